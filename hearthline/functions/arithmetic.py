@@ -1,7 +1,7 @@
 """Rounding, ratios, and sums and means that do not depend on the order of their rows."""
 
-# Sums and means carry this many decimal places of every value.
-_CARRIED_PLACES = 8
+# Sums and means carry this many decimal places of every value. A double has them right up to four billion.
+_CARRIED_PLACES = 6
 
 
 def rounded(value: str, places: int | None) -> str:

@@ -24,8 +24,11 @@ def month_key(number: str) -> str:
 
 
 def elapsed_days(start: str, end: str) -> str:
-    """Elapsed time in days, floored: two hours backwards is -1, two hours over midnight is 0."""
-    return f"int(floor(timestampdiff(SECOND, {start}, {end}) / {_SECONDS_PER_DAY}))"
+    """Elapsed time in days, floored: two hours backwards is -1, two hours over midnight is 0.
+
+    It subtracts because ``timestampdiff`` would take zone-free timestamps through the session's zone.
+    """
+    return f"int(floor(bigint({end} - {start}) / {_SECONDS_PER_DAY}))"
 
 
 def delivery_month(file_name: str) -> str:

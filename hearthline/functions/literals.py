@@ -4,13 +4,16 @@ from collections.abc import Iterable
 
 Value = str | float | int | None
 
+# Spark substitutes ${name} even inside quotes, so the dollar sign is escaped too.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(value: Value) -> str:
     """The SQL literal of ``value``; a float keeps every bit and stays a double."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, float):
         return f"double('{value!r}')"
     return str(value)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.concurrency import for_each_dataset, run_together
 from hearthline.frames import aggregate, stack_labelled
@@ -14,10 +14,26 @@ from hearthline.plans import exports, loading, preparation
 from hearthline.plans.journal import Journal
 from hearthline.plans.workspace import Workspace
 from hearthline.schema import LISTINGS, SOLD, Dataset
+from hearthline.sources.boundaries import read_boundary_files
 from hearthline.sources.delivery import MONTHLY_FEED, Feed
+from hearthline.sources.rates import read_rate_file
 from hearthline.sources.tables import clean_records
 
 
+def run_from_files(
+    spark: SparkSession,
+    delivery_dir: str,
+    rates_file: str,
+    boundaries_path: str,
+    output_dir: str,
+    feed: Feed = MONTHLY_FEED,
+    resume: bool = False,
+) -> Workspace:
+    """``run_all`` with the rates from a downloaded CSV file and the districts from GeoJSON."""
+    districts = loading.store_boundaries(Workspace(spark, output_dir), read_boundary_files(spark, boundaries_path))
+    return run_all(delivery_dir, output_dir, read_rate_file(spark, rates_file), districts, feed, resume)
+
+
 def run_all(
     delivery_dir: str,
     output_dir: str,

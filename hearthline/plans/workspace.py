@@ -50,7 +50,7 @@ class Workspace:
 
         def write(name: str) -> DataFrame:
             table = tables[name] if isinstance(tables[name], DataFrame) else tables[name]()
-            write_csv(table, f"{self.folder}/{group}/{name}")
+            write_csv(table, f"{self.folder}/{group}/{name}", mode="overwrite")
             log.info("wrote %s/%s", group, name)
             return self.read_export(group, name, table.schema)
 

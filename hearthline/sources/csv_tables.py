@@ -6,24 +6,26 @@ from pyspark.sql.types import StructType
 # Quoted line breaks keep a CSV file from being split on reading, so files are kept to a task's size.
 ROWS_PER_FILE = 500_000
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# Only a quote escapes anything. Left at its default, the second option would swallow NUL characters.
+DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 
-def write_csv(table: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path``. Null and empty text both become an empty field.
+def write_csv(table: DataFrame, path: str, mode: str) -> None:
+    """Write a CSV folder in one of Spark's save modes. Null and empty text both become an empty field.
 
     The files of a sorted table continue one another in name order.
     """
     table.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path,
-        mode="overwrite",
+        mode=mode,
+        header=True,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        **_DIALECT,
+        **DIALECT,
     )
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read what ``write_csv`` wrote, as text or by a schema. A record that does not fit is an error."""
-    return spark.read.csv(path, schema=schema, multiLine=True, mode="FAILFAST", **_DIALECT)
+    return spark.read.csv(path, schema=schema, header=True, multiLine=True, mode="FAILFAST", **DIALECT)

@@ -11,6 +11,7 @@ from functools import cached_property
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthline.frames import aggregate
 from hearthline.functions.literals import literal
@@ -18,6 +19,7 @@ from hearthline.functions.parsing import header_names, null_if_missing
 from hearthline.operators.joins import broadcast_if_small
 from hearthline.schema import FIELDS, LINEAGE_COLUMNS
 from hearthline.scratch import materialize_measuring
+from hearthline.sources.csv_tables import DIALECT
 
 KNOWN_COLUMNS = {field.column: field.header for field in FIELDS}
 
@@ -59,9 +61,9 @@ class Extracts:
         """(file_name, line_no, fields): each record's text by position, padded with nulls."""
         slots = [f"field_{position}" for position in range(self._width)]
         schema = ", ".join(f"{slot} string" for slot in slots)
-        parsed = rf"""from_csv(line_text, '{schema}', map('escape', '"', 'lineSep', '\n'))"""
         # Unlike a projection, the generator keeps later filters from parsing the line again.
-        return self.record_lines.selectExpr("file_name", "line_no", f"inline(array({parsed}))").selectExpr(
+        parsed = F.inline(F.array(F.from_csv("line_text", schema, DIALECT)))
+        return self.record_lines.select("file_name", "line_no", parsed).selectExpr(
             "file_name", "line_no", f"array({', '.join(slots)}) AS fields"
         )
 
