@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hearthline.frames import aggregate, require_values, with_columns
-from hearthline.functions.parsing import is_integer, is_number, null_if_missing
+from hearthline.functions.parsing import is_integer, is_number
 from hearthline.operators.cleaning import IS_RESIDENTIAL, parse_columns, without_nan
 from hearthline.operators.joins import align, broadcast_if_small
 from hearthline.schema import DATE_COLUMNS, LINEAGE_COLUMNS, NUMBER_COLUMNS
@@ -50,11 +50,6 @@ def header_profile(lines: DataFrame, feed: Feed = MONTHLY_FEED) -> DataFrame:
     Values are counted by file and position first, so only those counts meet the headers.
     """
     extracts = Extracts(feed.selected(lines))
-    values = (
-        extracts.fields()
-        .selectExpr("file_name", "posexplode(fields) AS (position, value)")
-        .where(f"{null_if_missing('value')} IS NOT NULL")
-    )
     tallies = {
         "value_count": "count(*)",
         "integer_count": f"count_if({is_integer('value')})",
@@ -62,9 +57,10 @@ def header_profile(lines: DataFrame, feed: Feed = MONTHLY_FEED) -> DataFrame:
     }
     files = feed.classify(extracts.headers)
     slots = files.selectExpr("dataset", "file_name", "names", "explode(array_distinct(names)) AS column_name")
-    slots = with_columns(slots, position="int(array_position(names, column_name)) - 1")
+    slots = with_columns(slots, position="int(array_position(names, column_name))")
+    slot = ["file_name", "position"]
     columns = aggregate(
-        slots.join(aggregate(values, ["file_name", "position"], **tallies), ["file_name", "position"], "left"),
+        slots.join(aggregate(extracts.fields(), slot, **tallies), slot, "left"),
         ["dataset", "column_name"],
         files_with="count(*)",
         **{name: f"coalesce(sum({name}), 0)" for name in tallies},
@@ -91,26 +87,24 @@ def parse_counting_losses(records: DataFrame) -> DataFrame:
 def repeated_records(records: DataFrame) -> DataFrame:
     """The listing keys that have several rows. A ``version_count`` of 1 means unchanged repeats only.
 
-    Repeated keys are found from the key columns alone; only their rows are compared in full.
+    Repeated keys are found from the key column alone. Only their rows are compared, and by a SHA-256
+    digest of their content, so that long remarks are never shuffled.
     """
     keyed = require_values(records, "listing_key")
     keys = aggregate(keyed, ["listing_key"], rows="count(*)").where("rows > 1").select("listing_key")
     repeats = without_nan(keyed).join(broadcast_if_small(materialize(keys)), "listing_key", "left_semi")
-    content = [f"`{name}`" for name in records.columns if name not in (*LINEAGE_COLUMNS, "listing_key")]
-    versions = aggregate(
-        repeats.selectExpr("listing_key", *content).distinct(), ["listing_key"], version_count="count(*)"
-    )
-    per_file = aggregate(
-        repeats, ["listing_key", "source_file"], rows="count(*)", first_row="min(row_id)", last_row="max(row_id)"
+    # Adding zero makes -0.0 print like the 0.0 that it equals.
+    content = ", ".join(
+        f"`{name}` + 0" if data_type == "double" else f"`{name}`"
+        for name, data_type in records.dtypes
+        if name not in LINEAGE_COLUMNS
     )
-    deliveries = aggregate(
-        per_file,
+    return aggregate(
+        with_columns(repeats, digest=f"unhex(sha2(to_json(struct({content})), 256))"),
         ["listing_key"],
-        row_count="sum(rows)",
-        file_count="count(*)",
-        first_file="min_by(source_file, first_row)",
-        last_file="max_by(source_file, last_row)",
-    )
-    return deliveries.join(versions, "listing_key").select(
-        "listing_key", "row_count", "file_count", "version_count", "first_file", "last_file"
+        row_count="count(*)",
+        file_count="count(DISTINCT source_file)",
+        version_count="count(DISTINCT digest)",
+        first_file="min_by(source_file, row_id)",
+        last_file="max_by(source_file, row_id)",
     )

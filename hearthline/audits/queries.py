@@ -12,7 +12,7 @@ from hearthline.schema import DATE_COLUMNS, SOLD
 from hearthline.scratch import materialize
 from hearthline.sources.delivery import MONTHLY_FEED
 from hearthline.sources.extracts import Extracts
-from hearthline.sources.tables import MarketTables, per_dataset
+from hearthline.sources.tables import MarketTables
 
 log = logging.getLogger(__name__)
 
@@ -42,31 +42,31 @@ def type_extract_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing keys delivered more than once, which monthly tables count twice: repeats or corrections."""
     tables = MarketTables(spark, data_dir)
-    return per_dataset(spark, lambda dataset: deliveries.repeated_records(tables.read(dataset.name)))
+    return tables.per_dataset(lambda dataset: deliveries.repeated_records(tables.read(dataset.name)))
 
 
 def property_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per property type, showing what the residential filter keeps and which spellings it loses."""
     tables = MarketTables(spark, data_dir)
-    return per_dataset(spark, lambda dataset: profiles.property_types(tables.read(dataset.name)))
+    return tables.per_dataset(lambda dataset: profiles.property_types(tables.read(dataset.name)))
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in every column of the residential records, marking columns too sparse to keep."""
     tables = MarketTables(spark, data_dir)
-    return per_dataset(spark, lambda dataset: profiles.missing_values(tables.residential(dataset)))
+    return tables.per_dataset(lambda dataset: profiles.missing_values(tables.residential(dataset)))
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, range, exact quartiles and mean of the key numbers before any cleaning."""
     tables = MarketTables(spark, data_dir)
-    return per_dataset(spark, lambda dataset: profiles.key_numbers(tables.typed(dataset), dataset))
+    return tables.per_dataset(lambda dataset: profiles.key_numbers(tables.typed(dataset), dataset))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many residential records each validity rule removes, in order, and how many remain."""
     tables = MarketTables(spark, data_dir)
-    return per_dataset(spark, lambda dataset: steps.cleaning_funnel(tables.residential(dataset), dataset))
+    return tables.per_dataset(lambda dataset: steps.cleaning_funnel(tables.residential(dataset), dataset))
 
 
 def feature_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,21 +82,23 @@ def feature_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def dom_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales and listings per days-on-market bucket."""
     tables = MarketTables(spark, data_dir)
-    return per_dataset(spark, lambda dataset: steps.dom_distribution(tables.clean(dataset)))
+    return tables.per_dataset(lambda dataset: steps.dom_distribution(tables.clean(dataset)))
 
 
 def quality_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clean records raise each timeline, coordinate and room-count flag."""
     tables = MarketTables(spark, data_dir)
-    return per_dataset(spark, lambda dataset: steps.quality_flag_counts(add_quality_flags(tables.clean(dataset), dataset)))
+    return tables.per_dataset(
+        lambda dataset: steps.quality_flag_counts(add_quality_flags(tables.clean(dataset), dataset))
+    )
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean records without a rate, coordinates or a district, and those that overlapping districts double."""
     tables = MarketTables(spark, data_dir)
     index = tables.district_index
-    coverage = per_dataset(
-        spark, lambda dataset: steps.enrichment_coverage(locate(tables.with_rate(tables.clean(dataset)), index))
+    coverage = tables.per_dataset(
+        lambda dataset: steps.enrichment_coverage(locate(tables.with_rate(tables.clean(dataset)), index))
     )
     return coverage.withColumnRenamed("row_count", "valid_rows")
 
@@ -105,7 +107,7 @@ def top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten unified school districts with the most sales and the ten with the most listings."""
     tables = MarketTables(spark, data_dir)
     index = tables.district_index
-    return per_dataset(spark, lambda dataset: steps.busiest_districts(add_district(tables.clean(dataset), index)))
+    return tables.per_dataset(lambda dataset: steps.busiest_districts(add_district(tables.clean(dataset), index)))
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hearthline.competition.rankings import AGENT
-from hearthline.frames import aggregate, require_values, stack, unfold, with_columns
+from hearthline.frames import aggregate, require_values, unfold, with_columns
 from hearthline.functions.arithmetic import exact_sum
 from hearthline.functions.text import business_name_key, loose_key
 from hearthline.operators.graphs import connected_components
@@ -36,8 +36,7 @@ def agent_groups(records: DataFrame) -> DataFrame:
     shared_desks = materialize(desks.where("first_node < last_node").drop("last_node"))
     links = mentions.join(broadcast_if_small(shared_desks), desk).select("node", "first_node")
 
-    pairs = aggregate(_merge_nodes(mentions, links), [*AGENT, "node"], record_count="sum(records)")
-    pairs = materialize(pairs)
+    pairs = materialize(aggregate(_merge_nodes(mentions, links), [*AGENT, "node"], record_count="sum(records)"))
     groups = aggregate(pairs, ["node"], head=f"min(struct({', '.join(AGENT)}))", size="count(*)")
     return pairs.join(broadcast_if_small(materialize(groups.where("size > 1"))), "node", "left").selectExpr(
         *AGENT,
@@ -66,7 +65,8 @@ def match_office_names(records: DataFrame) -> DataFrame:
         {"office_name": "list_office_name", "agent": loose_key("list_agent_email")},
         {"office_name": "buyer_office_name", "agent": "string(NULL)"},
     ]
-    uses = aggregate(require_values(unfold(records, [], sides), "office_name"), ["office_name", "agent"], uses="count(*)")
+    named = require_values(unfold(records, [], sides), "office_name")
+    uses = aggregate(named, ["office_name", "agent"], uses="count(*)")
     key = f"coalesce(nullif({business_name_key('office_name')}, ''), office_name)"
     uses = materialize(with_columns(uses, node=key))
 

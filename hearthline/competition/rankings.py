@@ -91,7 +91,9 @@ def market_shares(sales: DataFrame, market: Sequence[str] = ("county_or_parish",
         )
     )
     tier = [*market, "units_sold"]
-    tiers = aggregate(offices, tier, offices="count(*)", volume="sum(sales_volume)", squares="sum(pow(sales_volume, 2))")
+    tiers = aggregate(
+        offices, tier, offices="count(*)", volume="sum(sales_volume)", squares="sum(pow(sales_volume, 2))"
+    )
     whole = f"PARTITION BY {', '.join(market)}"
     standings = with_columns(
         tiers,

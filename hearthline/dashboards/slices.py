@@ -43,9 +43,10 @@ def cube(sales: DataFrame) -> DataFrame:
         partials |= {f"{name}_sum": f"sum({column})", f"{name}_count": f"count({column})"}
     merged = materialize_if_large(aggregate(sales, ["year_month", *CUBE_BITS, "close_price"], **partials))
 
+    subsets = 2 ** len(CUBE_BITS)
     lacking = " + ".join(f"if({column} IS NULL, {bit}, 0)" for column, bit in CUBE_BITS.items())
     slices = (
-        merged.selectExpr("*", f"explode(sequence(0, {sum(CUBE_BITS.values())})) AS slice_mask")
+        merged.selectExpr("*", f"explode(sequence(0, {subsets - 1})) AS slice_mask")
         .where(f"slice_mask & ({lacking}) = 0")
         .selectExpr(
             f"* EXCEPT ({', '.join(CUBE_BITS)})",
@@ -57,4 +58,4 @@ def cube(sales: DataFrame) -> DataFrame:
         "median_close_price": median("close_price"),
         **{name: ratio(f"sum({name}_sum)", f"sum({name}_count)") for name in _MEANS},
     }
-    return summarize(slices, ["slice_mask", "year_month", *CUBE_BITS], measures, weight="sales")
+    return summarize(slices, ["slice_mask", "year_month", *CUBE_BITS], measures, weight="sales", fan_out=subsets)

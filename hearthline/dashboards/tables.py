@@ -68,12 +68,14 @@ def zip_month_summary(sales: DataFrame) -> DataFrame:
 
 def zip_prices(summary: DataFrame) -> DataFrame:
     """The price map's columns of a ``zip_month_summary``, by postal code and month."""
-    return by_month(summary.select(*ZIP_KEYS, "median_close_price", "median_price_per_sqft", "homes_sold"), "postal_code")
+    table = summary.select(*ZIP_KEYS, "median_close_price", "median_price_per_sqft", "homes_sold")
+    return by_month(table, "postal_code")
 
 
 def zip_sales(summary: DataFrame) -> DataFrame:
     """The sales map's columns of a ``zip_month_summary``, by postal code and month."""
-    return by_month(summary.select(*ZIP_KEYS, "homes_sold", "median_close_price", "median_dom"), "postal_code")
+    table = summary.select(*ZIP_KEYS, "homes_sold", "median_close_price", "median_dom")
+    return by_month(table, "postal_code")
 
 
 def sale_detail(placed: DataFrame) -> DataFrame:

@@ -23,10 +23,6 @@ class SharedPath:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
-    def move_to(self, target: "SharedPath") -> None:
-        if not self._file_system.rename(self._path, target._path):
-            raise OSError(f"cannot move {self.uri()} to {target.uri()}")
-
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._path)
 

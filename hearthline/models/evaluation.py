@@ -35,7 +35,8 @@ def area_under_roc(predictions: DataFrame, outcome: str) -> DataFrame:
     Pairs within a narrow bin of probability are counted bin by bin. Pairs across bins need only the
     bins' totals, so the one unpartitioned window sees a fixed number of rows.
     """
-    scores = aggregate(predictions, ["probability"], hits=f"double(count_if({outcome}))", misses=f"count_if(NOT {outcome})")
+    tallies = {"hits": f"double(count_if({outcome}))", "misses": f"double(count_if(NOT {outcome}))"}
+    scores = aggregate(predictions, ["probability"], **tallies)
     scores = with_columns(scores, bin=f"floor(probability * {_PROBABILITY_BINS})")
     scores = with_columns(scores, beaten="sum(misses) OVER (PARTITION BY bin ORDER BY probability) - misses / 2")
     bins = aggregate(scores, ["bin"], hits="sum(hits)", misses="sum(misses)", within="sum(hits * beaten)")

@@ -27,15 +27,18 @@ def most_common(value: str) -> str:
     return f"mode({value}, true)"
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], measures: Measures, weight: str = "1") -> DataFrame:
+def summarize(
+    rows: DataFrame, keys: Sequence[str], measures: Measures, weight: str = "1", fan_out: int = 1
+) -> DataFrame:
     """One row of measures per combination of ``keys``, null being a key like any other.
 
     A measure is an SQL aggregate or a ``Quantile``; quantiles count each row ``weight`` times. A
     table that is known to be small takes a single aggregation. Any other has its quantiles found by
-    narrowing, which gives the same doubles however large a group is.
+    narrowing, which gives the same doubles however large a group is. ``fan_out`` tells the size check
+    that ``rows`` repeats each stored row that many times.
     """
     quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
-    if not quantiles or is_small(rows):
+    if not quantiles or is_small(rows, fan_out):
         in_memory = {name: quantile.in_memory(weight) for name, quantile in quantiles.items()}
         return aggregate(rows, keys, **{**measures, **in_memory})
     ordinary = {name: measure for name, measure in measures.items() if name not in quantiles}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.concurrency import for_each_dataset, run_together
 from hearthline.frames import aggregate, stack_labelled
 from hearthline.functions.arithmetic import exact_sum
-from hearthline.operators.cleaning import parse_columns, residential_only, without_nan
+from hearthline.operators.cleaning import residential_only, without_nan
 from hearthline.operators.outliers import trim_outliers
 from hearthline.plans import exports, loading, preparation
 from hearthline.plans.journal import Journal
@@ -54,7 +54,7 @@ def run_all(
         return workspace.stage(stage, dataset).read()
 
     def from_stage(stage: str, job: Callable[..., DataFrame], *lookups: DataFrame) -> None:
-        for_each_dataset(spark, lambda dataset: job(workspace, dataset, parse_columns(stored(stage, dataset)), *lookups))
+        for_each_dataset(spark, lambda dataset: job(workspace, dataset, stored(stage, dataset), *lookups))
 
     def validate() -> None:
         from_stage(loading.COMBINED, preparation.validate_and_enrich, loading.store_rates(workspace, published_rates))

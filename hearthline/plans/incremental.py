@@ -14,7 +14,7 @@ from hearthline.operators.summaries import summarize
 from hearthline.operators.versions import latest_versions
 from hearthline.plans.workspace import Workspace
 from hearthline.schema import Dataset
-from hearthline.scratch import materialize_measuring
+from hearthline.scratch import materialize, materialize_measuring
 
 _BY_MONTH = ["year_month"]
 
@@ -69,7 +69,8 @@ def merge_sales(workspace: Workspace, sales: DataFrame, delivery_no: int) -> Dat
     months = workspace.stage("monthly_sales")
     months.replace_partitions(summarize(history.read().where(touched), _BY_MONTH, measures), _BY_MONTH)
     rebuilt = f"rebuilt_for = {delivery_no}"
-    return with_columns(months.read(), added_sales=f"if({rebuilt}, added_sales, 0)", rebuilt=rebuilt).drop("rebuilt_for")
+    effects = with_columns(months.read(), added_sales=f"if({rebuilt}, added_sales, 0)", rebuilt=rebuilt)
+    return effects.drop("rebuilt_for")
 
 
 def merge_listings(workspace: Workspace, batch: DataFrame) -> DataFrame:
@@ -90,13 +91,21 @@ def merge_listings(workspace: Workspace, batch: DataFrame) -> DataFrame:
     arrivals = without_nan(batch).join(broadcast_if_small(new_files), "source_file", "left_semi")
     merged_files.write(new_files, version)
     workspace.batches("quarantined_listings", batch.schema).write(arrivals.where("listing_key IS NULL"), version)
-    candidates = with_columns(arrivals, first_row_id="row_id", first_source_file="source_file", deliveries="1L")
-    if current.exists():
-        candidates = stack([candidates, current.read()])
+    updates = with_columns(arrivals, first_row_id="row_id", first_source_file="source_file", deliveries="1L")
+    if not current.exists():
+        return current.write(_fold_versions(updates))
+    stored = current.read()
+    keys = broadcast_if_small(materialize(arrivals.select("listing_key").distinct()))
+    touched, untouched = (stored.join(keys, "listing_key", how) for how in ("left_semi", "left_anti"))
+    return current.write(stack([untouched, _fold_versions(stack([updates, touched]))]))
+
+
+def _fold_versions(versions: DataFrame) -> DataFrame:
+    """Each key's latest row, with the history of all its rows. Folding in steps gives the same as at once."""
     history = {
         "first_row_id": "min(first_row_id)",
         "first_source_file": "min_by(first_source_file, first_row_id)",
         "deliveries": "sum(deliveries)",
     }
-    content = [name for name in candidates.columns if name not in ("listing_key", *history)]
-    return current.write(latest_versions(candidates, content, **history))
+    content = [name for name in versions.columns if name not in ("listing_key", *history)]
+    return latest_versions(versions, content, **history)

@@ -57,8 +57,8 @@ def clean_and_engineer(workspace: Workspace, dataset: Dataset, residential: Data
     """
     kept, dropped = cleaning.drop_sparse_columns(residential, keep=(*LINEAGE_COLUMNS, "year_month", "rate_30yr_fixed"))
     log.info("sparse columns dropped from %s: %s", dataset.name, dropped)
-    needed = [rule.column for rule in cleaning.validity_rules(dataset)]
-    require_columns(kept, dict.fromkeys([*needed, "listing_contract_date", dataset.event_date]), f"cleaning {dataset.name}")
+    needed = {rule.column for rule in cleaning.validity_rules(dataset)} | {"listing_contract_date", dataset.event_date}
+    require_columns(kept, sorted(needed), f"cleaning {dataset.name}")
 
     typed = cleaning.parse_columns(kept)
     clean = workspace.stage(CLEAN, dataset).write(features.add_features(cleaning.valid_only(typed, dataset), dataset))
@@ -104,7 +104,8 @@ def flag_in_place(workspace: Workspace, dataset: Dataset, stage: str = WITH_DIST
     reports = {"quality_flags": steps.quality_flag_counts(records)}
     if dataset == SOLD:
         reports["feature_sample"] = steps.feature_sample(records)
-        reports["sale_metrics"] = lambda: steps.feature_check(records, steps.SALE_METRICS)
+        reports["metric_coverage"] = steps.feature_coverage(records, ["yr_mo", *steps.SALE_METRICS])
+        reports["metric_check"] = lambda: steps.feature_check(records, steps.SALE_METRICS)
     workspace.report(dataset, **reports)
     return records
 

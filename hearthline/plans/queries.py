@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.audits.steps import PRICE_FEATURES, SALE_METRICS
 from hearthline.concurrency import for_each_dataset
-from hearthline.frames import aggregate, stack, stack_labelled, with_columns
+from hearthline.frames import aggregate, stack, with_columns
 from hearthline.functions.dates import delivery_month
 from hearthline.functions.literals import literal
 from hearthline.operators.districts import locate, one_row_per_district
@@ -22,7 +22,7 @@ from hearthline.sources.archive import unpack_files, unpack_lines
 from hearthline.sources.boundaries import describe_shapes
 from hearthline.sources.delivery import LEGACY_FEED, MONTHLY_FEED, Feed
 from hearthline.sources.replay import split_into_batches
-from hearthline.sources.tables import MarketTables, per_dataset
+from hearthline.sources.tables import MarketTables
 
 
 def _monthly_delivery(tables: MarketTables) -> str:
@@ -54,8 +54,9 @@ def combine_legacy_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the older feed's many small Latin-1 files, accents intact; an empty delivery is no error."""
     delivery_dir = new_folder(spark, "delivery")
     unpack_files(MarketTables(spark, data_dir).read("legacy_files"), delivery_dir)
+    values = ["listing_key", "close_price", "list_price", "close_date"]
     names = ["county_or_parish", "city", "list_office_name", "list_agent_full_name"]
-    return _combine(spark, delivery_dir, LEGACY_FEED, ["listing_key", "close_price", "list_price", "close_date", *names])
+    return _combine(spark, delivery_dir, LEGACY_FEED, [*values, *names])
 
 
 def load_mortgage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +75,8 @@ def validate_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """File the validation reports of the residential records and store each with its month's rate."""
     tables, workspace = MarketTables(spark, data_dir), Workspace.fresh(spark, "validate")
     rates = tables.monthly_rates
-    enriched = per_dataset(
-        spark, lambda dataset: preparation.validate_and_enrich(workspace, dataset, tables.residential(dataset), rates)
+    enriched = tables.per_dataset(
+        lambda dataset: preparation.validate_and_enrich(workspace, dataset, tables.residential(dataset), rates)
     )
     return enriched.select("dataset", "row_id", "listing_key", "year_month", "rate_30yr_fixed")
 
@@ -83,8 +84,8 @@ def validate_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_and_engineer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop sparse columns and invalid records, and store the rest with calendar, price and speed features."""
     tables, workspace = MarketTables(spark, data_dir), Workspace.fresh(spark, "clean")
-    clean = per_dataset(
-        spark, lambda dataset: preparation.clean_and_engineer(workspace, dataset, tables.residential(dataset))
+    clean = tables.per_dataset(
+        lambda dataset: preparation.clean_and_engineer(workspace, dataset, tables.residential(dataset))
     )
     calendar = ["close_year", "close_month", "close_quarter", "list_year", "list_month"]
     return clean.select("dataset", "row_id", *calendar, *PRICE_FEATURES, "dom_bucket")
@@ -94,8 +95,8 @@ def add_school_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every clean sale and listing with the unified school district that its coordinates lie in."""
     tables, workspace = MarketTables(spark, data_dir), Workspace.fresh(spark, "districts")
     index = preparation.prepare_districts(workspace, tables.read("school_districts"))
-    placed = per_dataset(
-        spark, lambda dataset: preparation.add_school_districts(workspace, dataset, tables.clean(dataset), index)
+    placed = tables.per_dataset(
+        lambda dataset: preparation.add_school_districts(workspace, dataset, tables.clean(dataset), index)
     )
     return placed.select("dataset", "row_id", "district_id", "district_name")
 
@@ -112,7 +113,7 @@ def flag_and_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         return flagged
 
     flags = [*COORDINATE_FLAGS, *ROOM_FLAGS, *TIMELINE_FLAGS]
-    return per_dataset(spark, flag).select("dataset", "row_id", *flags, "yr_mo", *SALE_METRICS)
+    return tables.per_dataset(flag).select("dataset", "row_id", *flags, "yr_mo", *SALE_METRICS)
 
 
 def detect_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +189,7 @@ def store_stage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         stored = incremental.store_by_month(workspace, dataset, tables.residential(dataset))
         return incremental.describe_months(stored, dataset)
 
-    return per_dataset(spark, store)
+    return tables.per_dataset(store)
 
 
 def refresh_new_month(spark: SparkSession, data_dir: str) -> DataFrame:

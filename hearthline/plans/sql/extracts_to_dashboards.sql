@@ -9,13 +9,16 @@ WITH valid AS (
         round_even(price / number['OriginalListPrice'] * 1e4, 0) / 1e4 AS to_original
     FROM typed_extracts
     WHERE field['PropertyType'] = 'Residential' AND (dataset = 'listings' OR price > 0) AND number['ListPrice'] > 0
-        AND coalesce(number['OriginalListPrice'] > 0, true) AND coalesce(area > 0 AND area <= 20000, true) AND dom >= 0),
+        AND coalesce(number['OriginalListPrice'] > 0, true) AND coalesce(area > 0 AND area <= 20000, true)
+        AND dom >= 0),
 edges AS (
     SELECT district_id, a[1] AS x1, a[2] AS y1, b[1] AS x2, b[2] AS y2,
         unnest(generate_series(floor(least(x1, x2) * 500)::BIGINT, floor(greatest(x1, x2) * 500)::BIGINT)) AS lane
     FROM (
         SELECT district_id, unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b
-        FROM (SELECT district_id, unnest(flatten(boundary)) AS ring FROM school_districts WHERE district_type = 'Unified'))),
+        FROM (
+            SELECT district_id, unnest(flatten(boundary)) AS ring
+            FROM school_districts WHERE district_type = 'Unified'))),
 memberships AS (
     SELECT file_name, line_no
     FROM (

@@ -5,7 +5,8 @@ FROM valid_sales
 UNION ALL
 SELECT 'monthly_price_per_sqft', count(DISTINCT [year_month]), count(price_per_sqft) FROM valid_sales
 UNION ALL
-SELECT unnest(['monthly_inventory', 'monthly_absorption']), count(DISTINCT [year_month]), count(*) FILTER (dataset = 'sold')
+SELECT unnest(['monthly_inventory', 'monthly_absorption']),
+    count(DISTINCT [year_month]), count(*) FILTER (dataset = 'sold')
 FROM valid_records
 UNION ALL
 SELECT 'price_by_county', count(DISTINCT county_or_parish), count(county_or_parish) FROM valid_sales

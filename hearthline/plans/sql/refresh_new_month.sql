@@ -1,5 +1,6 @@
 WITH sales AS (
-    SELECT *, regexp_extract(source_file, '\d{6}') = (SELECT max(regexp_extract(source_file, '\d{6}')) FROM sold) AS is_new
+    SELECT *,
+        regexp_extract(source_file, '\d{6}') = (SELECT max(regexp_extract(source_file, '\d{6}')) FROM sold) AS is_new
     FROM valid_sales)
 SELECT year_month,
     count(*) AS sales_count,

@@ -56,11 +56,12 @@ def materialize_measuring(rows: DataFrame, measure: str) -> tuple[DataFrame, Any
     return stored, observation.get["measure"]
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the tables that ``rows`` is computed from are known to be small together.
+def is_small(rows: DataFrame, fan_out: int = 1) -> bool:
+    """Whether the tables that ``rows`` is computed from are known to be small, even ``fan_out`` times over.
 
     File sizes decide, not the optimizer's guess at the result. A source of unknown size is large.
     """
     limit = int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size())) < limit
+    stored_bytes = sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
+    return stored_bytes * fan_out < limit

@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches and short lists are kept for far more than the default 128 groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # The JVM never compiles a longer method; wide records run faster without whole-stage code than interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

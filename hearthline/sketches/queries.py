@@ -7,13 +7,15 @@ from hearthline.audits.steps import fence_report
 from hearthline.plans.workspace import Workspace
 from hearthline.schema import LISTINGS
 from hearthline.sketches import counts, quantiles
-from hearthline.sources.tables import MarketTables, per_dataset
+from hearthline.sources.tables import MarketTables
 
 
 def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass profile of the prices, areas and market times, with their tails."""
     tables = MarketTables(spark, data_dir)
-    return per_dataset(spark, lambda dataset: quantiles.approximate_profile(tables.typed(dataset), pricing_columns(dataset)))
+    return tables.per_dataset(
+        lambda dataset: quantiles.approximate_profile(tables.typed(dataset), pricing_columns(dataset))
+    )
 
 
 def approx_area_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,10 +110,11 @@ def join_lines(text_lines: DataFrame) -> DataFrame:
         line_no="records_before + if(start_parity = 0, even_ends, odd_ends) - int(ends_record)",
         whole="ends_record AND own_parity = 0",
     )
-    fragments = "sort_array(collect_list(struct(piece, block_start, position, text)))"
-    rejoined = aggregate(lines.where("NOT whole"), ["file_name", "line_no"], text=rf"array_join({fragments}.text, '\n')")
-    records = lines.where("whole").select(*rejoined.columns).union(rejoined)
-    return records.selectExpr("file_name", "line_no", r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS line_text")
+    record = ["file_name", "line_no"]
+    fragments = "sort_array(collect_list(struct(piece, block_start, position, text))).text"
+    rejoined = aggregate(lines.where("NOT whole"), record, text=rf"array_join({fragments}, '\n')")
+    records = lines.where("whole").select(*record, "text").union(rejoined)
+    return records.selectExpr(*record, r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS line_text")
 
 
 def _count_within_blocks(text_lines: DataFrame) -> DataFrame:
@@ -147,9 +148,9 @@ def _block_starts(counted: DataFrame) -> DataFrame:
         unclosed="sum(flips) OVER (PARTITION BY file_name) % 2 = 1",
     )
     ends = "if(start_parity = 0, even_ends, odd_ends)"
+    before = f"sum({ends}) OVER ({in_file}) - {ends} AS records_before"
     starts, broken_file = materialize_measuring(
-        blocks.selectExpr(*_BLOCK, "start_parity", "unclosed", f"sum({ends}) OVER ({in_file}) - {ends} AS records_before"),
-        "min(if(unclosed, file_name, NULL))",
+        blocks.selectExpr(*_BLOCK, "start_parity", before, "unclosed"), "min(if(unclosed, file_name, NULL))"
     )
     if broken_file is not None:
         raise DeliveryError(f"{broken_file} ends inside a quoted field")

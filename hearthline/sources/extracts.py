@@ -11,7 +11,6 @@ from functools import cached_property
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthline.frames import aggregate
 from hearthline.functions.literals import literal
@@ -58,29 +57,37 @@ class Extracts:
         return name_columns(row.name for row in sorted(seen, key=lambda row: row.first_seen))
 
     def fields(self) -> DataFrame:
-        """(file_name, line_no, fields): each record's text by position, padded with nulls."""
-        slots = [f"field_{position}" for position in range(self._width)]
-        schema = ", ".join(f"{slot} string" for slot in slots)
-        # Unlike a projection, the generator keeps later filters from parsing the line again.
-        parsed = F.inline(F.array(F.from_csv("line_text", schema, DIALECT)))
-        return self.record_lines.select("file_name", "line_no", parsed).selectExpr(
-            "file_name", "line_no", f"array({', '.join(slots)}) AS fields"
-        )
+        """(file_name, position, value) for every field that is not missing, positions counting from 1."""
+        picked = self._pick(self.record_lines, f"sequence(1, {self._width})")
+        values = picked.selectExpr("file_name", "posexplode(picked) AS (offset, value)").where("value IS NOT NULL")
+        return values.selectExpr("file_name", "offset + 1 AS position", "value")
 
     def records(self, columns: Mapping[str, str]) -> DataFrame:
         """(file_name, line_no) and, per ``column: header name``, the untrimmed text of that field.
 
         Of a repeated header name the first counts. Absent fields and missing-value tokens are null.
         """
-        offsets = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in columns.values())
-        layouts = self.headers.selectExpr("file_name", f"array({offsets}) AS offsets")
-        values = (
-            f"{null_if_missing(f'get(fields, offsets[{number}])')} AS `{column}`"
-            for number, column in enumerate(columns)
+        wanted = f"array({', '.join(map(literal, columns.values()))})"
+        layouts = self.headers.selectExpr(
+            "file_name", f"transform({wanted}, name -> nullifzero(int(array_position(names, name)))) AS positions"
         )
-        aligned = self.fields().join(broadcast_if_small(layouts), "file_name")
-        return aligned.selectExpr("file_name", "line_no", *values)
+        picked = self._pick(self.record_lines.join(broadcast_if_small(layouts), "file_name"), "positions")
+        values = (f"picked[{offset}] AS `{column}`" for offset, column in enumerate(columns))
+        return picked.selectExpr("file_name", "line_no", *values)
 
     def known_records(self, *columns: str) -> DataFrame:
         """``records`` for some of the known fields, given by column name."""
         return self.records({column: KNOWN_COLUMNS[column] for column in columns})
+
+    def _pick(self, lines: DataFrame, positions: str) -> DataFrame:
+        """Parse each line into ``picked``, its fields at the given positions with null for missing ones.
+
+        It is one generator because the optimizer would copy a projection, and so the parsing, into filters.
+        """
+        slots = [f"field_{position}" for position in range(1, self._width + 1)]
+        schema = ", ".join(f"{slot} string" for slot in slots)
+        options = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in DIALECT.items())
+        texts = f"transform({positions}, position -> elt(position, {', '.join(f'parsed.{slot}' for slot in slots)}))"
+        values = f"transform({texts}, text -> {null_if_missing('text')})"
+        once = f"transform(array(from_csv(line_text, '{schema}', map({options}))), parsed -> {values})"
+        return lines.selectExpr("file_name", "line_no", f"explode({once}) AS picked")

@@ -22,12 +22,6 @@ def clean_records(loaded: DataFrame, dataset: Dataset) -> DataFrame:
     return add_features(add_year_month(valid, dataset), dataset)
 
 
-def per_dataset(spark: SparkSession, build: Callable[[Dataset], DataFrame]) -> DataFrame:
-    """One table built for sales and for listings, stacked behind a ``dataset`` column."""
-    built = for_each_dataset(spark, build)
-    return stack_labelled("dataset", {dataset.name: table for dataset, table in built.items()})
-
-
 class MarketTables:
     """The tables ``<folder>/<name>.parquet``. The views are lazy, so unused columns are never read."""
 
@@ -84,4 +78,10 @@ class MarketTables:
         return index_filters(self.read("dashboard_filters"))
 
     def with_rate(self, records: DataFrame) -> DataFrame:
+        """The records with their month's mortgage rate."""
         return rates.add_monthly_rate(records, self.monthly_rates)
+
+    def per_dataset(self, build: Callable[[Dataset], DataFrame]) -> DataFrame:
+        """One table built for sales and for listings, stacked behind a ``dataset`` column."""
+        built = for_each_dataset(self.spark, build)
+        return stack_labelled("dataset", {dataset.name: table for dataset, table in built.items()})

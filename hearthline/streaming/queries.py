@@ -15,7 +15,7 @@ from hearthline.plans.workspace import Workspace
 from hearthline.schema import LISTINGS, SOLD, Dataset
 from hearthline.sources.archive import unpack_lines
 from hearthline.sources.replay import split_into_batches
-from hearthline.sources.tables import MarketTables, per_dataset
+from hearthline.sources.tables import MarketTables
 from hearthline.streaming import intake, matching, totals
 
 
@@ -32,13 +32,13 @@ def _backfill(tables: MarketTables, job: Callable[..., object], *datasets: Datas
 
 def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest monthly CSV files as they arrive, and count each file's stored records, keys and cities."""
-    workspace = Workspace.fresh(spark, "stream")
+    tables, workspace = MarketTables(spark, data_dir), Workspace.fresh(spark, "stream")
     delivery_dir = f"{workspace.folder}/inbox"
-    for files in split_into_batches(MarketTables(spark, data_dir).read("extract_lines"), "file_name"):
+    for files in split_into_batches(tables.read("extract_lines"), "file_name"):
         unpack_lines(files, delivery_dir)
         intake.ingest_extracts(workspace, delivery_dir)
     return aggregate(
-        per_dataset(spark, lambda dataset: intake.ingested(workspace, dataset).read()),
+        tables.per_dataset(lambda dataset: intake.ingested(workspace, dataset).read()),
         ["dataset", "source_file"],
         record_count="count(*)",
         key_count="count(DISTINCT listing_key)",

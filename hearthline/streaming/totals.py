@@ -92,8 +92,8 @@ def track_office_totals(workspace: Workspace, inbox: str) -> None:
         parts = [require_values(unfold(changes, [], entries), "list_office_name")]
         if totals.exists():
             parts.append(totals.read())
-        sums = aggregate(stack(parts), ["list_office_name"], units_sold="sum(units_sold)", sales_volume="sum(sales_volume)")
-        totals.write(sums.where("units_sold > 0"))
+        sums = {name: f"sum({name})" for name in ("units_sold", "sales_volume")}
+        totals.write(aggregate(stack(parts), ["list_office_name"], **sums).where("units_sold > 0"))
 
     counts = f"{IS_RESIDENTIAL} AND close_price > 0"
     arrivals = without_nan(stream_records(workspace.spark, inbox)).selectExpr(

@@ -18,7 +18,7 @@ _CORRUPTIONS = {
     "list_price": [None, NAN, 0.0, 0.5],
     "original_list_price": [None, NAN, 0.0, 1.0],
     "living_area": [None, NAN, 0.0, 0.5, 20_000.0, 20_000.5],
-    "days_on_market": [None, NAN, -1.0, 0.0, 0.5, 7.0, 7.25, 90.0, 3650.0, 1e9],
+    "days_on_market": [None, NAN, -1.0, 0.0, 0.5, 7.0, 7.25, 90.0, 3650.0, 1e12],
     "bedrooms_total": [None, NAN, -1.0],
     "latitude": [None, NAN, 0.0, 42.0, 1e300],
     "longitude": [None, NAN, 0.0, 118.0, -114.1],

@@ -12,7 +12,9 @@ def spark():
     session = (
         session_builder("hearthline-tests")
         .master("local[*]")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn600m")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.shuffle.partitions", "8")
         .getOrCreate()
     )

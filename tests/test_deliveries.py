@@ -52,7 +52,7 @@ def test_files_are_selected_by_name(spark, delivery):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_file_split_into_many_blocks_reads_like_the_csv_module(spark, delivery, line_end):
     chance = random.Random(8)
-    bits = ['"', '""', ",", "\n", "\n\n", "\r\n", "\\", " ", "#", "é", "\t", "\x00", "NA", "word", "x" * 150, "y\n" * 120]
+    bits = ['"', '""', ",", "\n", "\n\n", "\r\n", "\\", " ", "#", "é", "\t", "\x00", "NA", "x" * 150, "y\n" * 120]
     written = [
         ["".join(chance.choices(bits, k=chance.randrange(4))) for _ in range(chance.choice([2, 3, 3]))]
         for _ in range(300)
@@ -116,7 +116,10 @@ def test_a_dataset_without_files_stops_the_job_before_it_writes(workspace, deliv
 
 
 def test_the_legacy_feed_keeps_accents_and_stores_nothing_for_an_empty_dataset(workspace, delivery):
-    files = {"Sold_filled.csv": "PropertyType,City\r\nResidential,La Cañada", "Listing1.csv": "PropertyType\r\nLand\r\n"}
+    files = {
+        "Sold_filled.csv": "PropertyType,City\r\nResidential,La Cañada",
+        "Listing1.csv": "PropertyType\r\nLand\r\n",
+    }
     combined = combine_extracts(workspace, delivery(files, encoding="latin-1"), LEGACY_FEED)
     assert list(combined) == [SOLD] and rows(combined[SOLD], "city") == [("La Cañada",)]
     assert not workspace.stage("combined", LISTINGS).exists()
@@ -124,7 +127,8 @@ def test_the_legacy_feed_keeps_accents_and_stores_nothing_for_an_empty_dataset(w
 
 def test_unknown_headers_never_take_the_name_of_a_known_column():
     headers = ["CITY", "City", "HOAFee", "Hoa Fee", "SourceFile", "", "a`b.c"]
-    assert list(name_columns(headers)) == ["city_2", "city", "hoa_fee", "hoa_fee_2", "source_file_2", "unnamed", "a_b_c"]
+    columns = ["city_2", "city", "hoa_fee", "hoa_fee_2", "source_file_2", "unnamed", "a_b_c"]
+    assert name_columns(headers) == dict(zip(columns, headers))
 
 
 def test_lines_unpacked_in_pieces_read_back_unchanged(spark, tmp_path):

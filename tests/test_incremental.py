@@ -7,7 +7,8 @@ from tests.support import NAN, assert_same_rows, data_files, executed_plan, reco
 
 
 def test_one_month_reloads_without_reading_the_others(spark, workspace):
-    incremental.store_by_month(workspace, SOLD, records(spark, varying("close_date", ["2024-03-01", "04/02/2024", "TBD"])))
+    sold = records(spark, varying("close_date", ["2024-03-01", "04/02/2024", "TBD"]))
+    incremental.store_by_month(workspace, SOLD, sold)
     stored = workspace.stage("by_month", SOLD).read()
     april = stored.where("year_month = '2024-04'").select("row_id")
     assert rows(april) == [(2,)] and "PartitionFilters: [isnotnull(year_month" in executed_plan(april)
@@ -45,7 +46,8 @@ CURRENT = [(7, 5, "c.csv", "a.csv", 3, None), (8, 4, "b.csv", "b.csv", 1, 500_00
 def merge(spark, workspace, *names):
     batch = records(spark, [{**change, "source_file": name} for name in names for change in FILES[name]])
     current = incremental.merge_listings(workspace, batch)
-    return sorted(rows(current, "listing_key", "row_id", "source_file", "first_source_file", "deliveries", "list_price"))
+    origin = ("row_id", "source_file", "first_source_file", "deliveries")
+    return sorted(rows(current, "listing_key", *origin, "list_price"))
 
 
 def quarantined(workspace):

@@ -116,8 +116,8 @@ def exported(finished_run, name, *columns):
 
 def test_a_run_writes_all_tables_and_validation_reports(finished_run):
     workspace, _ = finished_run
-    sizes = {group: len(list(Path(workspace.folder, group).iterdir())) for group in ("segments", "market", "dashboards")}
-    assert sizes == {"segments": 5, "market": 10, "dashboards": 9}
+    for group, tables in {"segments": 5, "market": 10, "dashboards": 9}.items():
+        assert len(list(Path(workspace.folder, group).iterdir())) == tables
     for dataset in ("sold", "listings"):
         assert report(workspace, f"{dataset}_missing_values") and report(workspace, f"{dataset}_numeric_summary")
         assert [row["property_type"] for row in report(workspace, f"{dataset}_property_types")] == ["Residential"]

@@ -32,7 +32,8 @@ def test_county_buckets_sort_as_text_and_leave_out_zero_days(spark):
 def test_price_changes_never_bridge_a_gap(spark, either_plan):
     prices = [("2024-01", 100), ("2024-01", 100), ("2024-02", 400), ("2024-04", 200), ("2025-02", 500)]
     table = sales(spark, [{"close_date": f"{month}-15", "close_price": price} for month, price in prices])
-    assert sorted(rows(trends.price_changes(table), "year_month", "month_change", "year_change", "rolling_median_3m")) == [
+    changes = trends.price_changes(table)
+    assert sorted(rows(changes, "year_month", "month_change", "year_change", "rolling_median_3m")) == [
         ("2024-01", None, None, 100.0),
         ("2024-02", 3.0, None, 100.0),
         ("2024-04", None, None, 300.0),
@@ -111,11 +112,12 @@ def brute_force_comparables(home, closed):
         cosines = math.cos(math.radians(home["latitude"])) * math.cos(math.radians(sale["latitude"]))
         return 2 * 6_371_000 * math.asin(math.sqrt(math.sin(north) ** 2 + cosines * math.sin(east) ** 2))
 
+    listed_on = date.fromisoformat(home["listing_contract_date"])
     nearest = sorted(
         (metres(sale), sale["row_id"], sale["close_price"] / sale["living_area"])
         for sale in closed
         if sale["property_sub_type"] == home["property_sub_type"]
-        and 1 <= (date.fromisoformat(home["listing_contract_date"]) - date.fromisoformat(sale["close_date"])).days <= 180
+        and 1 <= (listed_on - date.fromisoformat(sale["close_date"])).days <= 180
         and (home["listing_key"] is None or sale["listing_key"] != home["listing_key"])
         and metres(sale) <= 1000
     )[:5]

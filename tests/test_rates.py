@@ -8,12 +8,12 @@ from hearthline.plans.loading import store_rates
 from hearthline.sources.rates import read_rate_file
 from tests.support import column, frame, report, rows, sales, varying
 
-PUBLISHED = [("2024-01-04", "6.5"), ("2024-01-11", "."), ("2024-01-18", " 7.0"), ("2024-02-01", "."), ("2024-04-04", "8")]
+PUBLISHED = {"2024-01-04": "6.5", "2024-01-11": ".", "2024-01-18": " 7.0", "2024-02-01": ".", "2024-04-04": "8"}
 
 
 @pytest.fixture
 def weekly(spark):
-    return rates.clean_weekly_rates(frame(spark, "any string, name string", PUBLISHED))
+    return rates.clean_weekly_rates(frame(spark, "any string, name string", PUBLISHED.items()))
 
 
 def test_a_month_without_observations_has_no_rate(spark, weekly):
@@ -39,5 +39,6 @@ def test_a_downloaded_file_is_stored_weekly_and_monthly(spark, workspace, tmp_pa
     monthly = store_rates(workspace, read_rate_file(spark, str(tmp_path / "rates.csv")))
     assert min(rows(monthly)) == ("2024-01", 1, 1.5)
     assert workspace.stage("weekly_rates").read().count() == 8
-    assert [row["year_month"] for row in report(workspace, "recent_rates")] == [f"2024-0{month}" for month in range(3, 9)]
+    recent = [row["year_month"] for row in report(workspace, "recent_rates")]
+    assert recent == [f"2024-0{month}" for month in range(3, 9)]
     assert list(report(workspace, "rate_summary")[0].values()) == ["8", "8", "2024-01-05", "2024-08-05", "1.5", "8.5"]

@@ -15,7 +15,8 @@ from tests.support import rows
 def homes(spark):
     return materialize(
         spark.range(0, 200_000, numPartitions=6).selectExpr(
-            "CASE WHEN id < 3 THEN 'Tiny' WHEN id % 3 = 0 THEN 'Hot' WHEN id % 50 > 0 THEN string(id % 4) END AS county",
+            "CASE WHEN id < 3 THEN 'Tiny' WHEN id % 3 = 0 THEN 'Hot' WHEN id % 50 > 0 THEN string(id % 4) END"
+            " AS county",
             "string(id % 5) AS month",
             "if(id % 7 = 0, 500000D, exp(13 + randn(1))) AS close_price",
             "double(NULL) AS unknown",

@@ -111,7 +111,8 @@ def test_every_pair_is_matched_once_whichever_side_comes_first(workspace, tmp_pa
     matching.match_listings_to_sales(workspace, str(listings), str(sales))
     deliver(sales, "second", [{"row_id": 2, "listing_key": 8}, {"row_id": 3, "listing_key": 7}])
     days = {12: "2023-03-02", 13: "2023-03-01", 14: "2024-03-02"}
-    deliver(listings, "second", [{"row_id": n, "listing_key": 7, "listing_contract_date": day} for n, day in days.items()])
+    late = [{"row_id": row_id, "listing_key": 7, "listing_contract_date": day} for row_id, day in days.items()]
+    deliver(listings, "second", late)
     matching.match_listings_to_sales(workspace, str(listings), str(sales))
     forget_last_commit(workspace, "listing_sale_matches")
     matching.match_listings_to_sales(workspace, str(listings), str(sales))
