@@ -64,8 +64,8 @@ def feature_sample(sales: DataFrame, size: int = 5) -> DataFrame:
 def dom_distribution(records: DataFrame) -> DataFrame:
     """Records per days-on-market bucket, in bucket order and with empty buckets."""
     subjects = {
-        bucket.label: {"bucket_no": str(number), "row_count": f"count_if(dom_bucket = {literal(bucket.label)})"}
-        for number, bucket in enumerate(DOM_BUCKETS, start=1)
+        label: {"bucket_no": str(number), "row_count": f"count_if(dom_bucket = {literal(label)})"}
+        for number, label in enumerate(DOM_BUCKETS, start=1)
     }
     return summarize_each(records, "dom_bucket", subjects).select("bucket_no", "dom_bucket", "row_count")
 

@@ -57,7 +57,9 @@ def leaders(
     """Within each ``group``, the leading values of the columns ``party``, once for each ranking in ``by``."""
     totals = aggregate(sales, [*group, *party], **TOTALS)
     entries = unfold(totals, ["*"], [{"rank_by": literal(name), "score": f"double({RANK_BY[name]})"} for name in by])
-    ranked = first_per_group(entries, [*group, "rank_by"], ["score DESC", *party], limit)
+    # A hash of the group goes first because it tells groups apart at the first comparison.
+    lists = [f"xxhash64({', '.join([*group, 'rank_by'])})", *group, "rank_by"]
+    ranked = first_per_group(entries, lists, ["score DESC", *party], limit)
     return ranked.select(*group, "rank_by", "rank_no", *party, *TOTALS)
 
 

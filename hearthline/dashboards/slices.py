@@ -8,7 +8,7 @@ from hearthline.operators.filters import match_filters
 from hearthline.operators.joins import align
 from hearthline.operators.quantiles import median
 from hearthline.operators.summaries import summarize
-from hearthline.scratch import materialize_if_large
+from hearthline.scratch import materialize
 
 # The filters of the cube, each with its bit in ``slice_mask``.
 CUBE_BITS = {"county_or_parish": 8, "city": 4, "postal_code": 2, "property_sub_type": 1}
@@ -41,7 +41,7 @@ def cube(sales: DataFrame) -> DataFrame:
     partials = {"sales": "count(*)"}
     for name, column in _MEANS.items():
         partials |= {f"{name}_sum": f"sum({column})", f"{name}_count": f"count({column})"}
-    merged = materialize_if_large(aggregate(sales, ["year_month", *CUBE_BITS, "close_price"], **partials))
+    merged = materialize(aggregate(sales, ["year_month", *CUBE_BITS, "close_price"], **partials))
 
     subsets = 2 ** len(CUBE_BITS)
     lacking = " + ".join(f"if({column} IS NULL, {bit}, 0)" for column, bit in CUBE_BITS.items())

@@ -24,10 +24,10 @@ def strictly_inside(x: str, y: str, edges: str) -> str:
     """
     side = f"((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1))"
     crossings = f"""aggregate({edges}, 0, (crossed, e) -> CASE
-        WHEN {y} < e.y1 OR {y} > e.y2 THEN crossed
-        WHEN {side} = 0 AND {x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2) THEN NULL
-        WHEN {y} < e.y2 AND {side} > 0 THEN crossed + 1
-        ELSE crossed END)"""
+        WHEN {y} < e.y1 OR {y} > e.y2 OR {x} > e.x1 AND {x} > e.x2 THEN crossed
+        WHEN {x} < e.x1 AND {x} < e.x2 OR {side} > 0 THEN if({y} < e.y2, crossed + 1, crossed)
+        WHEN {side} < 0 THEN crossed
+        ELSE NULL END)"""
     return f"({crossings} % 2 <=> 1)"
 
 

@@ -24,9 +24,8 @@ from hearthline.operators.ranking import first_per_group
 from hearthline.schema import LISTINGS, SOLD, Dataset
 from hearthline.scratch import materialize, materialize_measuring
 
-_SPOT = ["property_sub_type", "latitude", "longitude", "day"]
+_SPOT = ["latitude", "longitude", "day", "property_sub_type"]
 _SEARCH = [*_SPOT, "excluded_key"]
-_CELL = ["property_sub_type", "period", "cell_y", "cell_x"]
 _RADIUS_STEP = 3
 _SMALLEST_RADIUS_METRES = 0.01
 
@@ -39,7 +38,7 @@ class ComparableRule:
     radius_metres: float = 1000.0
     max_age_days: int = 180
     bounds: Bounds = STATE_BOUNDS
-    crowded_cell: int = 600
+    crowded_cell: int = 250
 
 
 def price_against_comparables(
@@ -52,18 +51,18 @@ def price_against_comparables(
     """
     closed = materialize(_choosable(_usable(sales, SOLD, rule), rule))
     homes = materialize(_with_excluded_key(_usable(listings, LISTINGS, rule), closed))
-    found = _search(homes.select(*_SEARCH).distinct(), closed, rule.radius_metres, rule)
-    prices = "sort_array(nearest.unit_price)"
-    middle = f"(get({prices}, int((size(nearest) - 1) / 2)) + get({prices}, int(size(nearest) / 2))) / 2"
-    results = found.selectExpr(
-        *_SEARCH,
-        "size(nearest) AS comparable_count",
-        "array_min(nearest).row_id AS nearest_sale_row_id",
-        f"{middle} AS comparable_price_per_sqft",
+    searches = materialize(aggregate(homes, _SEARCH, search_id="min(row_id)"))
+    prices = "sort_array(collect_list(unit_price))"
+    results = aggregate(
+        _search(searches, closed, rule.radius_metres, rule),
+        ["search_id"],
+        found="int(count(*))",
+        nearest_sale_row_id="min_by(row_id, rank_no)",
+        comparable_price_per_sqft=f"({prices}[int((count(*) - 1) / 2)] + {prices}[int(count(*) / 2)]) / 2",
     )
-    return join_groups(homes, materialize(results), _SEARCH).selectExpr(
+    return join_groups(homes, materialize(searches.join(results, "search_id", "left")), _SEARCH).selectExpr(
         "row_id",
-        "comparable_count",
+        "coalesce(found, 0) AS comparable_count",
         "nearest_sale_row_id",
         "comparable_price_per_sqft",
         f"{ratio('unit_price', 'comparable_price_per_sqft')} AS asking_ratio",
@@ -92,69 +91,72 @@ def _with_excluded_key(listings: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 class _Grid:
-    """Cells over place and time for one search radius."""
+    """Cells over subtype, place and time for one search radius. A cell is named by a hash of all four."""
 
     def __init__(self, radius: float, rule: ComparableRule):
         self.radius = radius
         angle = radius / MEAN_EARTH_RADIUS_METRES * 1.001
         narrowest = math.cos(math.radians(max(abs(rule.bounds.south), abs(rule.bounds.north))))
         north, east = math.degrees(angle), math.degrees(math.asin(math.sin(angle) / narrowest))
-        # Per axis: its column, and the least and the most by which a search can exceed a sale in reach.
-        self._axes = {
-            "cell_y": ("latitude", -north, north),
-            "cell_x": ("longitude", -east, east),
-            "period": ("day", 0.5, rule.max_age_days + 0.5),
-        }
-
-    def _cell(self, name: str, offset: float = 0.0) -> str:
-        column, least, most = self._axes[name]
+        # Per column, the least and the most by which a search can exceed a sale that is in its reach.
+        self._reach = {"latitude": (-north, north), "longitude": (-east, east), "day": (0.5, rule.max_age_days + 0.5)}
+
+    def _step(self, column: str, offset: float = 0.0) -> str:
+        least, most = self._reach[column]
         return f"floor(({column} + {offset}D) / {most - least}D)"
 
     def place(self, searches: DataFrame) -> DataFrame:
-        """Put each search in its one cell."""
-        return with_columns(searches, **{name: self._cell(name) for name in self._axes})
+        """Add each search's one ``cell``."""
+        steps = ", ".join(self._step(column) for column in self._reach)
+        return searches.selectExpr("*", f"xxhash64(property_sub_type, {steps}) AS cell")
 
     def offer(self, sales: DataFrame) -> DataFrame:
-        """Repeat each sale for the cells, two per axis, from which a search could reach it."""
-        for name, (_, least, most) in self._axes.items():
-            cells = f"sequence({self._cell(name, least)}, {self._cell(name, most)})"
-            sales = sales.selectExpr("*", f"explode({cells}) AS {name}")
-        return sales
+        """Repeat each sale for every ``cell``, two per axis, from which a search could reach it."""
+        offers = sales
+        for column, (least, most) in self._reach.items():
+            reached = f"sequence({self._step(column, least)}, {self._step(column, most)})"
+            offers = offers.selectExpr("*", f"explode({reached}) AS {column}_step")
+        steps = ", ".join(f"{column}_step" for column in self._reach)
+        return offers.selectExpr(*sales.columns, f"xxhash64(property_sub_type, {steps}) AS cell")
 
     @property
     def in_reach(self) -> str:
         """A join condition, cheap to test, that every ``home`` and ``sale`` within the radius meet."""
-        same_cell = [f"home.{key} = sale.{key}" for key in _CELL]
-        close = [
+        close = " AND ".join(
             f"home.{column} - sale.{column} >= {least}D AND home.{column} - sale.{column} <= {most}D"
-            for column, least, most in self._axes.values()
-        ]
-        return " AND ".join(same_cell + close)
+            for column, (least, most) in self._reach.items()
+        )
+        return f"home.cell = sale.cell AND home.property_sub_type = sale.property_sub_type AND {close}"
 
 
 def _search(searches: DataFrame, sales: DataFrame, radius: float, rule: ComparableRule) -> DataFrame:
-    """Every search with the list of its ``nearest`` sales within ``radius``."""
+    """(search_id, rank_no, row_id, unit_price) for each search's nearest sales within ``radius``."""
     grid = _Grid(radius, rule)
     placed, offers = grid.place(searches), grid.offer(sales)
     crowded = _crowded_cells(offers, rule) if radius > _SMALLEST_RADIUS_METRES else None
     if crowded is None:
         return _nearest(placed, offers, grid, rule)
 
-    crowded_searches = materialize(placed.join(crowded, _CELL, "left_semi").select(*_SEARCH))
-    crowded_sales = materialize(offers.join(crowded, _CELL, "left_semi").select(*sales.columns).distinct())
-    close_by = materialize(_search(crowded_searches, crowded_sales, radius / _RADIUS_STEP, rule))
-    finished = close_by.where(f"size(nearest) = {rule.count}")
-    retried = grid.place(close_by.where(f"size(nearest) < {rule.count}").drop("nearest"))
-    pending = stack([placed.join(crowded, _CELL, "left_anti"), retried])
-    return stack([finished, _nearest(pending, offers, grid, rule)])
+    crowded_searches = materialize(_in_cells(placed, crowded).drop("cell"))
+    crowded_sales = materialize(_in_cells(offers, crowded).drop("cell").distinct())
+    close_by = _search(crowded_searches, crowded_sales, radius / _RADIUS_STEP, rule)
+    counted = with_columns(close_by, found="count(*) OVER (PARTITION BY search_id)")
+    finished = materialize(counted.where(f"found = {rule.count}").drop("found"))
+    pending = materialize(placed.join(finished.where("rank_no = 1"), "search_id", "left_anti"))
+    wanted = _in_cells(offers, materialize(pending.select("cell").distinct()))
+    return stack([finished, _nearest(pending, wanted, grid, rule)])
+
+
+def _in_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(cells), "cell", "left_semi")
 
 
 def _crowded_cells(offers: DataFrame, rule: ComparableRule) -> DataFrame | None:
-    """The cells in which a smaller radius saves work, ready for joining, or None if there are none."""
+    """The cells in which a smaller radius saves work, or None if there are none."""
     spread_out = "min(latitude) < max(latitude) OR min(longitude) < max(longitude)"
-    cells = aggregate(offers, _CELL, crowded=f"count(*) > {rule.crowded_cell} AND ({spread_out})")
+    cells = aggregate(offers, ["cell"], crowded=f"count(*) > {rule.crowded_cell} AND ({spread_out})")
     crowded, found = materialize_measuring(cells.where("crowded"), "count(*)")
-    return broadcast_if_small(crowded) if found else None
+    return crowded if found else None
 
 
 def _nearest(searches: DataFrame, offers: DataFrame, grid: _Grid, rule: ComparableRule) -> DataFrame:
@@ -163,10 +165,6 @@ def _nearest(searches: DataFrame, offers: DataFrame, grid: _Grid, rule: Comparab
         f"{grid.in_reach} AND (home.excluded_key = sale.listing_key) IS NOT TRUE AND {distance} <= {grid.radius}D"
     )
     # The optimizer does not count the repeats of the offers and might broadcast them.
-    candidates = searches.alias("home").join(offers.hint("merge").alias("sale"), comparable, "left")
-    measured = candidates.selectExpr(
-        *(f"home.{key}" for key in _SEARCH), "row_id", "unit_price", f"{distance} AS distance"
-    )
-    chosen = first_per_group(measured, _SEARCH, ["distance", "row_id"], rule.count)
-    nearest = "collect_list(if(row_id IS NULL, NULL, struct(distance, row_id, unit_price)))"
-    return aggregate(chosen, _SEARCH, nearest=nearest)
+    candidates = searches.alias("home").join(offers.hint("merge").alias("sale"), comparable)
+    measured = candidates.selectExpr("search_id", "row_id", "unit_price", f"{distance} AS distance")
+    return first_per_group(measured, ["search_id"], ["distance", "row_id"], rule.count).drop("distance")

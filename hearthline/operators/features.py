@@ -1,7 +1,6 @@
 """Derived calendar, price and market-time columns. A missing input gives a missing feature."""
 
 import logging
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,33 +12,15 @@ from hearthline.schema import DATE_COLUMNS, SOLD, Dataset
 
 log = logging.getLogger(__name__)
 
-
-class DomBucket(NamedTuple):
-    """Days on market over ``above`` and up to and including ``up_to``."""
-
-    label: str
-    above: float
-    up_to: float
-
-    @property
-    def test(self) -> str:
-        return f"days_on_market > {literal(self.above)} AND days_on_market <= {literal(self.up_to)}"
-
-
-# The days-on-market buckets, in order.
-DOM_BUCKETS = (
-    DomBucket("0-7 days", 0, 7),
-    DomBucket("8-30 days", 7, 30),
-    DomBucket("31-90 days", 30, 90),
-    DomBucket("90+ days", 90, float("inf")),
-)
+# The days-on-market buckets in order, each with the number of days above which it starts.
+DOM_BUCKETS = {"0-7 days": 0, "8-30 days": 7, "31-90 days": 30, "90+ days": 90}
 
 
 def dom_bucket(include_zero: bool = False) -> str:
     """The bucket's label. Zero days, usually a deal entered after the fact, have none unless asked."""
-    cases = [f"WHEN {bucket.test} THEN {literal(bucket.label)}" for bucket in DOM_BUCKETS]
+    cases = [f"WHEN days_on_market > {start} THEN {literal(label)}" for label, start in reversed(DOM_BUCKETS.items())]
     if include_zero:
-        cases.append(f"WHEN days_on_market = 0 THEN {literal(DOM_BUCKETS[0].label)}")
+        cases.append(f"WHEN days_on_market = 0 THEN {literal(next(iter(DOM_BUCKETS)))}")
     return f"CASE {' '.join(cases)} END"
 
 

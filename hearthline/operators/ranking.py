@@ -28,7 +28,8 @@ def top_ranks(table: DataFrame, measure: str, keys: Sequence[str], limit: int) -
 def first_per_group(table: DataFrame, group: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
     """Each group's first ``limit`` rows by the SQL sort terms ``order``, numbered from 1 in ``rank_no``.
 
-    Spark applies the limit in every task before the shuffle, so a huge group never meets in one.
+    Spark applies the limit in every task before the shuffle, so a huge group never meets in one. Its
+    sort is fastest when the first of the ``group`` columns has the most distinct values.
     """
     window = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
     return with_columns(table, rank_no=f"row_number() OVER ({window})").where(f"rank_no <= {limit}")
