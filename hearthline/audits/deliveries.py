@@ -1,8 +1,9 @@
-"""What a delivery holds before anything is loaded, and what was delivered more than once."""
+"""What a delivery holds before anything is loaded, and what came late or more than once."""
 
 from pyspark.sql import DataFrame
 
 from hearthline.frames import aggregate, require_values, with_columns
+from hearthline.functions.dates import delivery_month, month_number
 from hearthline.functions.parsing import is_integer, is_number
 from hearthline.operators.cleaning import IS_RESIDENTIAL, parse_columns, without_nan
 from hearthline.operators.joins import align, broadcast_if_small
@@ -108,3 +109,19 @@ def repeated_records(records: DataFrame) -> DataFrame:
         first_file="min_by(source_file, row_id)",
         last_file="max_by(source_file, row_id)",
     )
+
+
+def reporting_lag(records: DataFrame) -> DataFrame:
+    """How each month filled up: its records by the months that they came late, and the share in by then.
+
+    It shows how far the newest months' figures can still move. Records dated after their delivery
+    count as on time.
+    """
+    files = aggregate(records, ["year_month", "source_file"], rows="count(*)")
+    late = f"{month_number(delivery_month('source_file'))} - {month_number('year_month')}"
+    lags = require_values(with_columns(files, lag_months=f"if({late} < 0, 0, {late})"), "lag_months")
+    month = "PARTITION BY year_month"
+    return with_columns(
+        aggregate(lags, ["year_month", "lag_months"], row_count="sum(rows)"),
+        reported_share=f"sum(row_count) OVER ({month} ORDER BY lag_months) / sum(row_count) OVER ({month})",
+    )

@@ -45,6 +45,12 @@ def repeated_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.per_dataset(lambda dataset: deliveries.repeated_records(tables.read(dataset.name)))
 
 
+def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month's clean records were after every delivery, and so how final recent months are."""
+    tables = MarketTables(spark, data_dir)
+    return tables.per_dataset(lambda dataset: deliveries.reporting_lag(tables.clean(dataset)))
+
+
 def property_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per property type, showing what the residential filter keeps and which spellings it loses."""
     tables = MarketTables(spark, data_dir)

@@ -1,4 +1,4 @@
-"""The command line: run the whole job on delivered files, or one query on loaded tables."""
+"""The command line: run the whole job on delivered files, or load them as tables and query those."""
 
 import argparse
 import inspect
@@ -8,17 +8,26 @@ from dataclasses import replace
 
 from hearthline.catalog import all_queries
 from hearthline.plans.full_run import run_from_files
+from hearthline.plans.loading import load_tables
 from hearthline.session import session_builder
 from hearthline.sources.csv_tables import write_csv
-from hearthline.sources.delivery import LEGACY_FEED, MONTHLY_FEED
+from hearthline.sources.delivery import LEGACY_FEED, MONTHLY_FEED, Feed
 
 FEEDS = {"monthly": MONTHLY_FEED, "legacy": LEGACY_FEED}
 
 
+def _feed(options: argparse.Namespace) -> Feed:
+    return replace(FEEDS[options.feed], name_prefix=options.name_prefix)
+
+
 def _run(options: argparse.Namespace) -> None:
-    feed = replace(FEEDS[options.feed], name_prefix=options.name_prefix)
-    spark = session_builder().getOrCreate()
-    run_from_files(spark, options.extracts, options.rates, options.boundaries, options.output, feed, options.resume)
+    paths = (options.extracts, options.rates, options.boundaries, options.output)
+    run_from_files(session_builder().getOrCreate(), *paths, _feed(options), options.resume)
+
+
+def _load(options: argparse.Namespace) -> None:
+    paths = (options.extracts, options.rates, options.boundaries, options.tables)
+    load_tables(session_builder().getOrCreate(), *paths, _feed(options))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -40,16 +49,22 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hearthline", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="turn monthly extracts into all stages, reports and analysis tables")
-    run.add_argument("--extracts", required=True, help="folder of Listing*.csv and Sold*.csv files")
-    run.add_argument("--rates", required=True, help="CSV file of weekly mortgage rates: date, percent")
-    run.add_argument("--boundaries", required=True, help="GeoJSON file of school districts, or a folder of them")
+    delivery = argparse.ArgumentParser(add_help=False)
+    delivery.add_argument("--extracts", required=True, help="folder of Listing*.csv and Sold*.csv files")
+    delivery.add_argument("--rates", required=True, help="CSV file of weekly mortgage rates: date, percent")
+    delivery.add_argument("--boundaries", required=True, help="GeoJSON file of school districts, or a folder of them")
+    delivery.add_argument("--feed", choices=FEEDS, default="monthly", help="monthly is UTF-8, legacy is ISO-8859-1")
+    delivery.add_argument("--name-prefix", default="", help="what the provider puts before Listing and Sold")
+
+    run = commands.add_parser("run", parents=[delivery], help="turn delivered files into all stages and tables")
     run.add_argument("--output", required=True, help="folder for the results")
-    run.add_argument("--feed", choices=FEEDS, default="monthly", help="monthly is UTF-8, legacy is ISO-8859-1")
-    run.add_argument("--name-prefix", default="", help="what the provider puts before Listing and Sold")
     run.add_argument("--resume", action="store_true", help="keep the steps that a stopped run finished")
     run.set_defaults(command=_run)
 
+    load = commands.add_parser("load", parents=[delivery], help="load delivered files into tables for 'query'")
+    load.add_argument("--tables", required=True, help="new folder for the Parquet tables")
+    load.set_defaults(command=_load)
+
     query = commands.add_parser("query", help="run one query on a folder of loaded Parquet tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the names that 'list' prints")
     query.add_argument("--tables", required=True, help="folder with sold.parquet, listings.parquet and so on")

@@ -38,6 +38,12 @@ def parse_number(text: str) -> str:
     return f"if({is_number(text)} AND abs({number}) < double('inf'), {number}, NULL)"
 
 
+def parse_key(text: str) -> str:
+    """A bigint for an identifier: the number itself for '17' and '17.0', otherwise a hash of the text."""
+    digits = rf"regexp_extract({text}, r'^ *(\d+)(\.0*)? *\z', 1)"
+    return f"if({text} IS NULL, NULL, coalesce(try_cast({digits} AS bigint), xxhash64({text})))"
+
+
 def parse_timestamp(text: str) -> str:
     """A zone-free timestamp from yyyy-MM-dd, yyyy-MM-dd HH:mm:ss or MM/dd/yyyy, else null.
 

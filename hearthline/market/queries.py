@@ -90,12 +90,23 @@ def above_below_original_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.against_original_list(MarketTables(spark, data_dir).sales)
 
 
+def price_cut_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long homes took and what they fetched, by subtype and by how far their asking price was cut."""
+    return trends.price_cut_outcomes(MarketTables(spark, data_dir).sales)
+
+
 def rate_market_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each county's prices, market time and sales move with the rate of up to three months earlier."""
     tables = MarketTables(spark, data_dir)
     return trends.rate_correlations(tables.sales, tables.monthly_rates)
 
 
+def mortgage_payment_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly payment on each county's median home, its yearly change split into price and rate."""
+    tables = MarketTables(spark, data_dir)
+    return trends.payment_trends(tables.sales, tables.monthly_rates)
+
+
 def rate_at_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per residential sale, the weekly rate in force when the offer was accepted and at closing."""
     tables = MarketTables(spark, data_dir)

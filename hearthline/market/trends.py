@@ -5,18 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.frames import aggregate, require_values
+from hearthline.frames import aggregate, require_values, with_columns
 from hearthline.functions.arithmetic import ratio
 from hearthline.functions.dates import month_key, month_number, month_number_of
 from hearthline.operators.quantiles import median
+from hearthline.operators.rates import add_monthly_rate
 from hearthline.operators.summaries import summarize
 
+# The standard loan: a fifth down, the rest over thirty years.
+LOAN_TO_VALUE = 0.8
+LOAN_MONTHS = 360
+
 
 def _dated(sales: DataFrame, area: str) -> DataFrame:
     months = sales.selectExpr(area, f"{month_number_of('close_date')} AS month", "close_price", "days_on_market")
     return require_values(months, area, "month")
 
 
+def _change(value: str, area: str, months: int) -> str:
+    """The relative change of ``value`` on the area's row exactly that many months earlier, null without one."""
+    earlier = f"PARTITION BY {area} ORDER BY month RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING"
+    return f"{value} / max({value}) OVER ({earlier}) - 1"
+
+
 def price_changes(sales: DataFrame, area: str = "county_or_parish") -> DataFrame:
     """Each area's monthly median price, its change on the month and the year, and a three-month median.
 
@@ -30,18 +41,13 @@ def price_changes(sales: DataFrame, area: str = "county_or_parish") -> DataFrame
         "rolling_median_3m": median("close_price"),
     }
     months = summarize(windows.withColumn("month", F.expr("month + age")), [area, "month"], measures)
-
-    def change(lag: int) -> str:
-        earlier = f"PARTITION BY {area} ORDER BY month RANGE BETWEEN {lag} PRECEDING AND {lag} PRECEDING"
-        return f"median_close_price / max(median_close_price) OVER ({earlier}) - 1"
-
     return months.where("sales_count > 0").selectExpr(
         area,
         f"{month_key('month')} AS year_month",
         "sales_count",
         "median_close_price",
-        f"{change(1)} AS month_change",
-        f"{change(12)} AS year_change",
+        f"{_change('median_close_price', area, 1)} AS month_change",
+        f"{_change('median_close_price', area, 12)} AS year_change",
         "rolling_median_3m",
     )
 
@@ -84,3 +90,44 @@ def rate_correlations(
 
     correlations = {f"{name}_corr": correlation(name) for name in series}
     return aggregate(pairs, [area, "lag_months"], month_count="count(rate)", **correlations)
+
+
+def payment_trends(sales: DataFrame, monthly_rates: DataFrame, area: str = "county_or_parish") -> DataFrame:
+    """The monthly mortgage payment on each area's median home, and how much of its yearly change is price or rate.
+
+    The payment is the price times a factor that depends on the rate alone, so the two effects multiply
+    to the whole change.
+    """
+    dated = require_values(sales, area, "year_month")
+    months = summarize(dated, [area, "year_month"], {"median_close_price": median("close_price")})
+    interest = "rate_30yr_fixed / 1200"
+    annuity = f"if({interest} = 0, 1 / {LOAN_MONTHS}, {interest} / (1 - pow(1 + {interest}, -{LOAN_MONTHS})))"
+    rated = with_columns(
+        add_monthly_rate(months, monthly_rates), month=month_number("year_month"), factor=f"{LOAN_TO_VALUE} * {annuity}"
+    )
+    return with_columns(rated, monthly_payment="median_close_price * factor").selectExpr(
+        area,
+        "year_month",
+        "median_close_price",
+        "rate_30yr_fixed",
+        "monthly_payment",
+        f"{_change('monthly_payment', area, 12)} AS payment_year_change",
+        f"{_change('median_close_price', area, 12)} AS price_effect",
+        f"{_change('factor', area, 12)} AS rate_effect",
+    )
+
+
+def price_cut_outcomes(sales: DataFrame) -> DataFrame:
+    """Per subtype and depth of the cut in the asking price, how long homes took and what they fetched."""
+    depth = """CASE WHEN price_reduction < 0 THEN 'raised' WHEN price_reduction = 0 THEN 'unchanged'
+        WHEN price_reduction_pct <= 3 THEN 'up to 3%' WHEN price_reduction_pct <= 7 THEN 'up to 7%'
+        ELSE 'over 7%' END"""
+    measures = {
+        "sales_count": "count(*)",
+        "median_dom": median("days_on_market"),
+        "median_list_to_close": median("list_to_close_ratio"),
+        "median_close_to_orig": median("close_to_original_list_ratio"),
+    }
+    cuts = with_columns(require_values(sales, "original_list_price", "property_sub_type"), price_cut=depth)
+    outcomes = summarize(cuts, ["property_sub_type", "price_cut"], measures)
+    return with_columns(outcomes, sales_share="sales_count / sum(sales_count) OVER (PARTITION BY property_sub_type)")

@@ -21,6 +21,7 @@ from hearthline.scratch import materialize, new_folder
 from hearthline.sources.archive import unpack_files, unpack_lines
 from hearthline.sources.boundaries import describe_shapes
 from hearthline.sources.delivery import LEGACY_FEED, MONTHLY_FEED, Feed
+from hearthline.sources.extracts import KNOWN_COLUMNS, Extracts, loaded_table
 from hearthline.sources.replay import split_into_batches
 from hearthline.sources.tables import MarketTables
 
@@ -59,6 +60,14 @@ def combine_legacy_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _combine(spark, delivery_dir, LEGACY_FEED, [*values, *names])
 
 
+def load_extract_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered record as a row of the loaded sales or listings table, numbered in load order."""
+    tables = MarketTables(spark, data_dir)
+    lines = tables.read("extract_lines")
+    loaded = tables.per_dataset(lambda dataset: loaded_table(Extracts(MONTHLY_FEED.selected(lines, dataset))))
+    return loaded.select("dataset", "row_id", "source_file", *KNOWN_COLUMNS)
+
+
 def load_mortgage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the usable weekly mortgage rates and their monthly means, and return the monthly series."""
     return loading.store_rates(Workspace.fresh(spark, "rates"), MarketTables(spark, data_dir).read("weekly_rates"))

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame
 
 from hearthline.frames import aggregate
 from hearthline.functions.literals import literal
-from hearthline.functions.parsing import header_names, null_if_missing
+from hearthline.functions.parsing import header_names, null_if_missing, parse_key, parse_number
 from hearthline.operators.joins import broadcast_if_small
-from hearthline.schema import FIELDS, LINEAGE_COLUMNS
-from hearthline.scratch import materialize_measuring
+from hearthline.schema import FIELDS, LINEAGE_COLUMNS, NUMBER_COLUMNS
+from hearthline.scratch import materialize, materialize_measuring
 from hearthline.sources.csv_tables import DIALECT
 
 KNOWN_COLUMNS = {field.column: field.header for field in FIELDS}
 
+_ROW_IDS_PER_FILE = 10**12
 _WORD_START = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")
 _RESERVED = {*LINEAGE_COLUMNS, "dataset", "file_name", "line_no"}
 
@@ -91,3 +92,21 @@ class Extracts:
         values = f"transform({texts}, text -> {null_if_missing('text')})"
         once = f"transform(array(from_csv(line_text, '{schema}', map({options}))), parsed -> {values})"
         return lines.selectExpr("file_name", "line_no", f"explode({once}) AS picked")
+
+
+def loaded_table(extracts: Extracts) -> DataFrame:
+    """All records in the layout of ``RECORD_SCHEMA``, followed by any other columns that the files have.
+
+    ``row_id`` rises with the file's name and then with the line; the window orders only the names. A
+    listing key that is not a whole number is replaced by its hash.
+    """
+    files = extracts.headers.selectExpr("file_name", "bigint(row_number() OVER (ORDER BY file_name)) AS file_no")
+    columns = {**KNOWN_COLUMNS, **extracts.columns}
+    values = {name: parse_number(name) if name in NUMBER_COLUMNS else f"`{name}`" for name in columns}
+    values["listing_key"] = parse_key("listing_key")
+    numbered = extracts.records(columns).join(broadcast_if_small(materialize(files)), "file_name")
+    return numbered.selectExpr(
+        f"file_no * {_ROW_IDS_PER_FILE} + line_no AS row_id",
+        "file_name AS source_file",
+        *(f"{value} AS `{name}`" for name, value in values.items()),
+    )

@@ -59,6 +59,12 @@ def test_parse_number_takes_only_decimal_numbers(spark):
     assert results == [*readable.values(), *[None] * len(unreadable)]
 
 
+def test_parse_key_keeps_whole_numbers_and_tells_other_keys_apart(spark):
+    texts = ["17", " 17.0", None, "OC17", "OC17", "17.5", "9" * 30]
+    keys = evaluate(spark, parsing.parse_key("x"), "x string", texts)
+    assert keys[:3] == [17, 17, None] and keys[3] == keys[4] and len(set(keys)) == 5
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
 def test_parse_timestamp_takes_three_formats_in_any_zone(spark, zone):
     readable = {

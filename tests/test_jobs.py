@@ -157,8 +157,18 @@ def test_resuming_a_finished_run_rewrites_no_stage(finished_run):
     assert data_files(workspace.stage_path(preparation.CLEAN, SOLD)) == before
 
 
-def test_the_command_line_lists_and_writes_queries(spark, data_root, tmp_path, capsys):
+def test_the_command_line_loads_delivered_files_and_queries_them(finished_run, tmp_path, capsys):
+    _, (_, *delivery, _) = finished_run
+    tables = f"--tables={tmp_path / 'tables'}"
+    cli.main(["load", *delivery, tables])
+    cli.main(["query", "price_by_district", tables, f"--output={tmp_path / 'districts'}"])
+    districts = [(row["district_name"], row["sales_count"]) for row in read_csv_folder(tmp_path / "districts")]
+    assert districts == [("North", "4"), ("Overlap", "1")]
+    cli.main(["query", "monthly_price_vs_rate", tables])
+    assert "6.75" in capsys.readouterr().out
+
+
+def test_the_command_line_describes_every_query(capsys):
     cli.main(["list"])
-    assert "monthly_dom: How long sold homes" in capsys.readouterr().out
-    cli.main(["query", "market_summary", f"--tables={data_root}/sf0.001", f"--output={tmp_path / 'summary'}"])
-    assert int(read_csv_folder(tmp_path / "summary")[0]["sales_count"]) > 0
+    described = capsys.readouterr().out
+    assert "monthly_dom: How long sold homes" in described and ": None" not in described

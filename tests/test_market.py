@@ -41,6 +41,16 @@ def test_price_changes_never_bridge_a_gap(spark, either_plan):
     ]
 
 
+def test_a_payment_change_splits_into_price_and_rate(spark):
+    deals = [{"close_date": "2024-03-01", "close_price": 500_000}, {"close_date": "2025-03-01", "close_price": 450_000}]
+    rates = frame(spark, "year_month string, rate_30yr_fixed double", [("2024-03", 6.0), ("2025-03", 0.0)])
+    payments = trends.payment_trends(sales(spark, deals), rates).orderBy("year_month")
+    assert rows(payments, "monthly_payment", "price_effect", "rate_effect") == [
+        (pytest.approx(2398.20, abs=0.01), None, None),
+        pytest.approx((1000, -0.1, 400_000 / 360 / 2398.2021 - 1)),
+    ]
+
+
 def test_a_correlation_needs_three_months_and_variation(spark):
     table = sales(spark, [{"close_date": f"2024-0{month}-15", "close_price": 900 - 100 * month} for month in (1, 2, 3)])
     rates = frame(spark, "year_month string, rate_30yr_fixed double", [(f"2024-0{m}", 6.1 + m) for m in (1, 2, 3)])
