@@ -64,4 +64,4 @@ def area_market_brief(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_takeaways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three to five most notable findings for the market report of every county, city and postal code."""
     tables = MarketTables(spark, data_dir)
-    return takeaways.takeaways(tables.trimmed_sales, tables.listings)
+    return takeaways.takeaways(tables.sales, tables.listings)

@@ -144,7 +144,8 @@ def takeaways(sales: DataFrame, listings: DataFrame, last_month: str | None = No
     """Each area's findings by rank, with their figures and a sentence for the report.
 
     The last twelve months end with ``last_month``. By default that is the month by which 99% of the
-    sales had closed, so that a few mistyped years do not move it.
+    sales had closed, so that a few mistyped years do not move it. Pass the sales untrimmed: medians and
+    counts withstand outliers, and trimming would make dear or slow areas look as if little sold there.
     """
     last = month_number(literal(last_month)) if last_month else literal(_latest_busy_month(sales))
     profiles = materialize(_area_profiles(sales, listings, last))

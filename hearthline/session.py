@@ -6,6 +6,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skip sorting the records for a lookup that is too large to broadcast but small per partition.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches and short lists are kept for far more than the default 128 groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # The JVM never compiles a longer method; wide records run faster without whole-stage code than interpreted.

@@ -6,6 +6,9 @@ from hearthline.plans.workspace import Workspace
 from hearthline.session import session_builder
 from tests.support import LARGE_TABLE_PLANS, settings
 
+# Thousands of tiny jobs gain nothing from the optimizing compiler or from a large young generation.
+SHORT_JOB_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn600m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -13,7 +16,7 @@ def spark():
         session_builder("hearthline-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn600m")
+        .config("spark.driver.extraJavaOptions", SHORT_JOB_JVM_OPTIONS)
         .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.shuffle.partitions", "8")
         .getOrCreate()

@@ -144,7 +144,12 @@ def data_files(folder):
 
 def executed_plan(table):
     table.collect()
-    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return final_plan(table)
+
+
+def final_plan(collected):
+    """The physical plan that a collected table ended up with."""
+    return collected._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 @contextmanager

@@ -7,7 +7,7 @@ import pytest
 
 from hearthline.catalog import all_queries, equivalent_sql
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.support import LARGE_TABLE_PLANS, assert_same_rows, executed_plan, rows, run_sql
+from tests.support import LARGE_TABLE_PLANS, assert_same_rows, final_plan, rows, run_sql
 
 QUERIES = all_queries()
 
@@ -53,7 +53,7 @@ def outcomes(request, spark, folder, settings):
         for key, value in settings.items():
             session.conf.set(key, value)
         result = QUERIES[name](session, folder)
-        return Outcome(folder, result.columns, rows(result), executed_plan(result))
+        return Outcome(folder, result.columns, rows(result), final_plan(result))
 
     selected = {item.callspec.params["name"]: None for item in request.session.items if item.cls is request.cls}
     pool = ThreadPoolExecutor(6)
