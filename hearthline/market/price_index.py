@@ -9,9 +9,9 @@ directly instead of by iterating over the data.
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthline.frames import aggregate, require_values
+from hearthline.operators.joins import broadcast_if_small
 from hearthline.scratch import materialize
 
 _INDEX_SCHEMA = pa.schema({"year_month": pa.string(), "sales_count": pa.int64(), "price_index": pa.float64()})
@@ -56,9 +56,8 @@ def _month_equations(cells: DataFrame, area: str, months: list[str]) -> tuple[np
         yield pa.record_batch({"row": rows, "column": columns, "value": sums[rows, columns]})
 
     numbers = cells.sparkSession.createDataFrame(pa.table({"year_month": months, "month": range(size)}))
-    histories = aggregate(
-        cells.join(F.broadcast(numbers), "year_month"), [area], history="collect_list(struct(month, sales, total))"
-    )
+    numbered = cells.join(broadcast_if_small(numbers), "year_month")
+    histories = aggregate(numbered, [area], history="collect_list(struct(month, sales, total))")
     parts = histories.select("history").mapInArrow(partial_sums, "row bigint, column bigint, value double")
     entries = aggregate(parts, ["row", "column"], value="sum(value)").toArrow()
     sums = np.zeros((size, size + 1))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hearthline.frames import aggregate, require_values, with_columns
 from hearthline.functions.arithmetic import ratio
 from hearthline.functions.dates import month_key, month_number, month_number_of
+from hearthline.operators.joins import broadcast_if_small
 from hearthline.operators.quantiles import median
 from hearthline.operators.rates import add_monthly_rate
 from hearthline.operators.summaries import summarize
@@ -73,14 +74,14 @@ def rate_correlations(
 ) -> DataFrame:
     """Per area and lag, how monthly price, market time and sales correlate with the rate of earlier months.
 
-    A correlation needs three months and two series that vary. The broadcast side has a row per month.
+    A correlation needs three months and two series that vary.
     """
     series = {"price": median("close_price"), "dom": median("days_on_market"), "sales": "count(*)"}
     months = summarize(_dated(sales, area), [area, "month"], series).selectExpr(
         "*", f"explode(array({', '.join(map(str, lags))})) AS lag_months"
     )
     rates = monthly_rates.selectExpr(f"{month_number('year_month')} AS rate_month", "rate_30yr_fixed AS rate")
-    pairs = months.join(F.broadcast(rates), F.expr("rate_month = month - lag_months"), "left")
+    pairs = months.join(broadcast_if_small(rates), F.expr("rate_month = month - lag_months"), "left")
 
     def correlation(name: str) -> str:
         paired = f"if(rate IS NULL, NULL, {name})"

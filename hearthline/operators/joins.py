@@ -10,9 +10,9 @@ from hearthline.scratch import is_small
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Broadcast a stored table whose measured size allows it.
+    """Broadcast a table if its stored size allows it; every broadcast in the library goes through here.
 
-    A larger one is left to a shuffle join. As it is read straight from storage, both sides of that
+    A larger one is left to a shuffle join. If it is read straight from storage, both sides of that
     join are plain shuffles, which lets adaptive execution split the partitions of hot keys.
     """
     return F.broadcast(lookup) if is_small(lookup) else lookup

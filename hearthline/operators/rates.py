@@ -33,12 +33,8 @@ def monthly_rates(weekly: DataFrame) -> DataFrame:
 
 
 def add_monthly_rate(records: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Attach the rate of each record's month; nothing is carried into a month without one.
-
-    The broadcast side has twelve short rows for each year of the series.
-    """
-    rates = F.broadcast(monthly.select("year_month", "rate_30yr_fixed"))
-    return records.join(rates, "year_month", "left")
+    """Attach the rate of each record's month; nothing is carried into a month without one."""
+    return records.join(broadcast_if_small(monthly.select("year_month", "rate_30yr_fixed")), "year_month", "left")
 
 
 def add_rates_in_force(records: DataFrame, weekly: DataFrame, /, **moments: str) -> DataFrame:

@@ -48,7 +48,7 @@ class Extracts:
     def __init__(self, lines: DataFrame):
         headers = lines.where("line_no = 0").selectExpr("file_name", f"{header_names('line_text')} AS names")
         self.headers, self._width = materialize_measuring(headers, "coalesce(max(size(names)), 1)")
-        self.record_lines = lines.where("line_no > 0 AND line_text != ''")
+        self._record_lines = lines.where("line_no > 0 AND line_text != ''")
 
     @cached_property
     def columns(self) -> dict[str, str]:
@@ -59,7 +59,7 @@ class Extracts:
 
     def fields(self) -> DataFrame:
         """(file_name, position, value) for every field that is not missing, positions counting from 1."""
-        picked = self._pick(self.record_lines, f"sequence(1, {self._width})")
+        picked = self._pick(self._record_lines, f"sequence(1, {self._width})")
         values = picked.selectExpr("file_name", "posexplode(picked) AS (offset, value)").where("value IS NOT NULL")
         return values.selectExpr("file_name", "offset + 1 AS position", "value")
 
@@ -72,7 +72,7 @@ class Extracts:
         layouts = self.headers.selectExpr(
             "file_name", f"transform({wanted}, name -> nullifzero(int(array_position(names, name)))) AS positions"
         )
-        picked = self._pick(self.record_lines.join(broadcast_if_small(layouts), "file_name"), "positions")
+        picked = self._pick(self._record_lines.join(broadcast_if_small(layouts), "file_name"), "positions")
         values = (f"picked[{offset}] AS `{column}`" for offset, column in enumerate(columns))
         return picked.selectExpr("file_name", "line_no", *values)
 

@@ -1,13 +1,42 @@
-"""Backfilling an incremental job from a table that already holds all its records."""
+"""Backfilling an incremental job from a table that already holds all its records.
+
+Every row goes into exactly one batch, and every batch is delivered. Rows are dealt by the hash of a key,
+so batches are of similar size, in no order of time, and the same if a task has to be repeated.
+"""
 
 from pyspark.sql import DataFrame
 
-BACKFILL_BATCHES = 3
+from hearthline.files import SharedPath
+from hearthline.frames import with_columns
+
+BATCH_NUMBERS = range(3)
+
+
+def _dealt(rows: DataFrame, key: str) -> DataFrame:
+    return with_columns(rows, batch_no=f"pmod(xxhash64({key}), {len(BATCH_NUMBERS)})")
+
+
+def split_into_batches(rows: DataFrame, key: str) -> list[DataFrame]:
+    """All rows as batches, those with the same ``key`` together."""
+    dealt = _dealt(rows, key)
+    return [dealt.where(f"batch_no = {number}").drop("batch_no") for number in BATCH_NUMBERS]
+
 
+class Replay:
+    """A table written as batches of Parquet files, in one pass, that wait to be moved into ``inbox``."""
 
-def split_into_batches(rows: DataFrame, key: str, batches: int = BACKFILL_BATCHES) -> list[DataFrame]:
-    """Deal all rows into batches, each row into exactly one and equal keys into the same.
+    def __init__(self, rows: DataFrame, key: str, folder: str):
+        self._rows = rows
+        self._waiting = f"{folder}/waiting"
+        self.inbox = f"{folder}/inbox"
+        _dealt(rows, key).write.partitionBy("batch_no").parquet(self._waiting)
+        SharedPath(rows.sparkSession, self.inbox).make_folder()
 
-    The deal is by hash, so batches are of similar size, in no order of time, and the same on a retry.
-    """
-    return [rows.where(f"pmod(xxhash64({key}), {batches}) = {number}") for number in range(batches)]
+    def deliver(self, batch_no: int) -> None:
+        """Move one batch into the inbox; one that got no rows arrives as an empty file."""
+        spark, arrival = self._rows.sparkSession, f"{self.inbox}/batch-{batch_no}"
+        batch = SharedPath(spark, f"{self._waiting}/batch_no={batch_no}")
+        if batch.exists():
+            batch.move_to(SharedPath(spark, arrival))
+        else:
+            self._rows.limit(0).write.parquet(arrival)

@@ -14,7 +14,7 @@ from hearthline.frames import aggregate, with_columns
 from hearthline.plans.workspace import Workspace
 from hearthline.schema import LISTINGS, SOLD, Dataset
 from hearthline.sources.archive import unpack_lines
-from hearthline.sources.replay import split_into_batches
+from hearthline.sources.replay import BATCH_NUMBERS, Replay, split_into_batches
 from hearthline.sources.tables import MarketTables
 from hearthline.streaming import intake, matching, totals
 
@@ -22,11 +22,15 @@ from hearthline.streaming import intake, matching, totals
 def _backfill(tables: MarketTables, job: Callable[..., object], *datasets: Dataset) -> Workspace:
     """Call ``job(workspace, *inboxes)`` after each batch of the datasets has landed in their inboxes."""
     workspace = Workspace.fresh(tables.spark, "stream")
-    inboxes = [f"{workspace.folder}/inbox/{dataset.name}" for dataset in datasets]
-    for batches in zip(*(split_into_batches(tables.read(dataset.name), "row_id") for dataset in datasets)):
-        deliveries = [partial(batch.write.parquet, inbox, mode="append") for batch, inbox in zip(batches, inboxes)]
-        run_together(tables.spark, deliveries)
-        job(workspace, *inboxes)
+    preparations = [
+        partial(Replay, tables.read(dataset.name), "row_id", f"{workspace.folder}/{dataset.name}")
+        for dataset in datasets
+    ]
+    replays = run_together(tables.spark, preparations)
+    for batch_no in BATCH_NUMBERS:
+        for replay in replays:
+            replay.deliver(batch_no)
+        job(workspace, *(replay.inbox for replay in replays))
     return workspace
 
 

@@ -15,8 +15,8 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def stream_records(spark: SparkSession, inbox: str) -> DataFrame:
-    """The loaded sales or listings that arrive in ``inbox`` as Parquet files."""
-    return spark.readStream.schema(RECORD_SCHEMA).parquet(inbox)
+    """The loaded sales or listings that arrive in ``inbox``, or in folders below it, as Parquet files."""
+    return spark.readStream.schema(RECORD_SCHEMA).parquet(inbox, recursiveFileLookup=True)
 
 
 def _start(workspace: Workspace, name: str, writer: DataStreamWriter) -> StreamingQuery:
