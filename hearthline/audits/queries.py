@@ -113,7 +113,9 @@ def top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten unified school districts with the most sales and the ten with the most listings."""
     tables = MarketTables(spark, data_dir)
     index = tables.district_index
-    return tables.per_dataset(lambda dataset: steps.busiest_districts(add_district(tables.clean(dataset), index)))
+    busiest = tables.per_dataset(lambda dataset: steps.busiest_districts(add_district(tables.clean(dataset), index)))
+    rank = "row_number() OVER (PARTITION BY dataset ORDER BY row_count DESC, district_name)"
+    return busiest.selectExpr("dataset", f"{rank} AS rank_no", "district_name", "row_count")
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:

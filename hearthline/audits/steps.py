@@ -14,7 +14,7 @@ from hearthline.operators.features import DOM_BUCKETS
 from hearthline.operators.outliers import Fences
 from hearthline.operators.quality import COORDINATE_FLAGS, LACKS_COORDINATES, ROOM_FLAGS, TIMELINE_FLAGS
 from hearthline.operators.quantiles import median
-from hearthline.operators.ranking import by_month, highest_first, load_order, top_ranks
+from hearthline.operators.ranking import by_month, highest_first, load_order
 from hearthline.operators.summaries import summarize_each
 from hearthline.schema import LINEAGE_COLUMNS, Dataset
 
@@ -127,7 +127,7 @@ def district_type_counts(districts: DataFrame) -> DataFrame:
 def busiest_districts(placed: DataFrame, limit: int = 10) -> DataFrame:
     """The district names with the most rows."""
     counts = aggregate(placed, ["district_name"], row_count="count(district_name)").where("row_count > 0")
-    return top_ranks(counts, "row_count", ["district_name"], limit)
+    return highest_first(counts, "row_count", ["district_name"], limit)
 
 
 def fence_report(sales: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:

@@ -19,12 +19,6 @@ def highest_first(table: DataFrame, measure: str, keys: Sequence[str], limit: in
     return ordered if limit is None else ordered.limit(limit)
 
 
-def top_ranks(table: DataFrame, measure: str, keys: Sequence[str], limit: int) -> DataFrame:
-    """The ``limit`` highest rows behind their ``rank_no``. Only those rows reach the window."""
-    rank = f"row_number() OVER (ORDER BY {measure} DESC, {', '.join(keys)})"
-    return highest_first(table, measure, keys, limit).selectExpr(f"{rank} AS rank_no", "*")
-
-
 def first_per_group(table: DataFrame, group: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
     """Each group's first ``limit`` rows by the SQL sort terms ``order``, numbered from 1 in ``rank_no``.
 

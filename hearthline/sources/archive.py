@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame
 from hearthline.files import SharedPath
 from hearthline.sources.delivery import PIECE_FORMAT, PIECE_SUFFIX
 
-LINES_PER_PIECE = 100_000
+# Pieces are cut to give every core a few, but are kept between a few megabytes and about a storage block.
+FEWEST_LINES_PER_PIECE = 10_000
+MOST_LINES_PER_PIECE = 400_000
 
 # File names come from the data, so they must not be able to point out of the folder or pose as a piece.
 _CHECKED_NAME = rf"""if(file_name RLIKE r'^\.*\z|[/\\]|{PIECE_SUFFIX}',
     raise_error(concat('not a plain file name: ', file_name)), file_name)"""
 
 
-def unpack_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def unpack_lines(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
     """Write (file_name, line_no, line_text) as UTF-8 files, long ones in pieces written side by side."""
-    piece = f"line_no div {lines_per_piece}"
+    piece = f"line_no div {lines_per_piece or _piece_size(lines)}"
     chunks = lines.selectExpr(f"{_CHECKED_NAME} AS file_name", "line_no", "line_text").selectExpr(
         f"if({piece} = 0, file_name, format_string('{PIECE_FORMAT}', file_name, {piece})) AS name",
         "line_no",
@@ -27,6 +29,11 @@ def unpack_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER
     _write_files(chunks.repartition("name").sortWithinPartitions("name", "line_no"), folder)
 
 
+def _piece_size(lines: DataFrame) -> int:
+    even_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+    return min(max(even_share, FEWEST_LINES_PER_PIECE), MOST_LINES_PER_PIECE)
+
+
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Write (file_name, file_bytes) as files, byte for byte."""
     _write_files(files.selectExpr(f"{_CHECKED_NAME} AS name", "file_bytes AS content"), folder)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hearthline.frames import with_columns
+
 # Quoted line breaks keep a CSV file from being split on reading, so files are kept to a task's size.
 ROWS_PER_FILE = 500_000
 
@@ -15,7 +17,8 @@ def write_csv(table: DataFrame, path: str, mode: str) -> None:
 
     The files of a sorted table continue one another in name order.
     """
-    table.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
+    numbers = {name: _plain_number(f"`{name}`") for name, data_type in table.dtypes if data_type == "double"}
+    with_columns(table, **numbers).write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path,
         mode=mode,
         header=True,
@@ -26,6 +29,12 @@ def write_csv(table: DataFrame, path: str, mode: str) -> None:
     )
 
 
+def _plain_number(value: str) -> str:
+    """A double as text that reads back equal. Spark by itself prints ten million dollars as 1.0E7."""
+    digits = rf"regexp_replace(string(CAST({value} AS decimal(38, 10))), r'(?<=\d)0+\z', '')"
+    return f"if(abs({value}) >= 1e7 AND abs({value}) < 1e21, {digits}, string({value}))"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read what ``write_csv`` wrote, as text or by a schema. A record that does not fit is an error."""
     return spark.read.csv(path, schema=schema, header=True, multiLine=True, mode="FAILFAST", **DIALECT)

@@ -5,4 +5,4 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_rate_file(spark: SparkSession, path: str) -> DataFrame:
     """A headed two-column CSV of dates and rates as text. Publishers rename the columns, so position counts."""
-    return spark.read.csv(path, schema="observation_date string, observation_value string", header=True)
+    return spark.read.csv(path, header=True).toDF("observation_date", "observation_value")

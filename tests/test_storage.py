@@ -66,10 +66,12 @@ def test_awkward_text_and_numbers_survive_an_export(spark, workspace):
     assert {int(row["number"]): row["opening"] for row in elsewhere} == dict(enumerate(texts))
 
 
-def test_exports_write_plain_dates_and_empty_fields(spark, workspace):
-    reloaded = export_records(workspace, "sold", sales(spark, [{"close_date": "2024-03-01 18:30:00", "city": ""}]))
+def test_exports_write_plain_dates_plain_numbers_and_empty_fields(spark, workspace):
+    sale = {"close_date": "2024-03-01 18:30:00", "city": "", "close_price": 1e7, "list_price": 376_188_865.93}
+    reloaded = export_records(workspace, "sold", sales(spark, [sale]))
     (line,) = read_csv_folder(f"{workspace.folder}/records/sold")
     assert (line["close_date"], line["city"], line["postal_code"]) == ("2024-03-01", "", "01234")
+    assert (line["close_price"], line["list_price"]) == ("10000000.0", "376188865.93")
     assert rows(reloaded, "city") == [(None,)]
 
 
