@@ -11,6 +11,9 @@ is found by narrowing instead:
 
 A range is *settled* as soon as its ends are the two values to interpolate between. Small groups and
 whole-number measures mostly settle in the first step. The input is read at most twice.
+
+The working columns: a *target* is a group with one ``_measure`` and ``_fraction``. Its current range runs
+from ``_low`` to ``_high`` and holds ``_size`` values, among which the quantile is at ``_position``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame
 
 from hearthline.frames import aggregate, stack, with_columns
 from hearthline.functions.arithmetic import rounded
+from hearthline.functions.parsing import null_if_nan
 from hearthline.operators.joins import join_groups
 from hearthline.scratch import materialize, materialize_measuring
 
@@ -36,7 +40,7 @@ _INTERPOLATED = """if(_low = _high OR _position = floor(_position), _low,
 
 @dataclass(frozen=True)
 class Quantile:
-    """The value at position (n - 1) * fraction of the n sorted non-null values, interpolated."""
+    """The value at position (n - 1) * fraction of the n sorted values, interpolated. Null and NaN are skipped."""
 
     value: str
     fraction: float
@@ -44,7 +48,7 @@ class Quantile:
 
     def in_memory(self, weight: str) -> str:
         """The same quantile from Spark's own aggregate, which suits small tables."""
-        return rounded(f"percentile(double({self.value}), {self.fraction}D, bigint({weight}))", self.places)
+        return rounded(f"percentile({_number(self.value)}, {self.fraction}D, bigint({weight}))", self.places)
 
 
 def median(value: str, places: int | None = None) -> Quantile:
@@ -52,23 +56,29 @@ def median(value: str, places: int | None = None) -> Quantile:
     return Quantile(value, 0.5, places)
 
 
+_CONSTANT = median("0")
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     quantiles: Mapping[str, Quantile],
     weight: str = "1",
+    size_as: str | None = None,
     sort_limit: int = SORT_LIMIT,
 ) -> DataFrame:
     """One column per named quantile, for each group that has a value.
 
-    ``weight`` is the positive number of times that each row counts.
+    ``weight`` is the positive number of times that each row counts. With ``size_as``, every group is
+    returned, with its total weight under that name: the size of the one band that a constant falls in.
     """
-    measures = list(dict.fromkeys(quantile.value for quantile in quantiles.values()))
+    asked = [*quantiles.values(), _CONSTANT] if size_as else list(quantiles.values())
+    measures = list(dict.fromkeys(quantile.value for quantile in asked))
     band = [*keys, "_measure", "_band"]
     target = [*keys, "_measure", "_fraction"]
     values = _banded_values(rows, keys, measures, weight)
 
-    bands = _with_positions(aggregate(values, band, **_EXTENT), target, measures, quantiles)
+    bands = _with_positions(aggregate(values, band, **_EXTENT), target, measures, asked)
     ranges, fullest = materialize_measuring(_pick_ranges(bands, target), _FULLEST_OPEN_RANGE)
     settled = [ranges.where("_settled")]
     candidates = _inside_open_ranges(values, ranges, band)
@@ -78,22 +88,26 @@ def exact_quantiles(
         candidates = materialize(aggregate(candidates, distinct, _weight="sum(_weight)"))
         ranges, fullest = materialize_measuring(_narrow(candidates, target, _SLICE), _FULLEST_OPEN_RANGE)
         settled.append(ranges.where("_settled"))
-        candidates = _inside_open_ranges(
-            candidates.drop("_position", "_low", "_high"), ranges, [*target, "_band"]
-        )
+        candidates = _inside_open_ranges(candidates.drop("_position", "_low", "_high"), ranges, [*target, "_band"])
     if fullest:
         settled.append(_narrow(candidates, target, "_value"))
 
-    def result(quantile: Quantile) -> str:
-        wanted = f"_measure = {measures.index(quantile.value)} AND _fraction = {quantile.fraction}D"
-        return rounded(f"max(if({wanted}, _value, NULL))", quantile.places)
+    def of(quantile: Quantile, column: str) -> str:
+        its_range = f"_measure = {measures.index(quantile.value)} AND _fraction = {quantile.fraction}D"
+        return f"max(if({its_range}, {column}, NULL))"
+
+    results = {name: rounded(of(quantile, "_value"), quantile.places) for name, quantile in quantiles.items()}
+    if size_as:
+        results[size_as] = f"coalesce({of(_CONSTANT, '_size')}, 0)"
+    return aggregate(with_columns(stack(settled), _value=_INTERPOLATED), keys, **results)
+
 
-    found = with_columns(stack(settled), _value=_INTERPOLATED)
-    return aggregate(found, keys, **{name: result(quantile) for name, quantile in quantiles.items()})
+def _number(value: str) -> str:
+    return null_if_nan(f"double({value})")
 
 
 def _banded_values(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], weight: str) -> DataFrame:
-    doubles = ", ".join(f"double({measure})" for measure in measures)
+    doubles = ", ".join(map(_number, measures))
     return (
         rows.selectExpr(*keys, f"{weight} AS _weight", f"posexplode(array({doubles})) AS (_measure, _value)")
         .where("_value IS NOT NULL")
@@ -102,13 +116,10 @@ def _banded_values(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]
 
 
 def _with_positions(
-    bands: DataFrame, target: Sequence[str], measures: Sequence[str], quantiles: Mapping[str, Quantile]
+    bands: DataFrame, target: Sequence[str], measures: Sequence[str], quantiles: Sequence[Quantile]
 ) -> DataFrame:
     """Repeat the bands for each fraction asked of their measure, with the position that it stands for."""
-    fractions = [
-        sorted({quantile.fraction for quantile in quantiles.values() if quantile.value == measure})
-        for measure in measures
-    ]
+    fractions = [sorted({each.fraction for each in quantiles if each.value == measure}) for measure in measures]
     by_measure = ", ".join("array(" + ", ".join(f"{each}D" for each in asked) + ")" for asked in fractions)
     return bands.selectExpr("*", f"explode(array({by_measure})[_measure]) AS _fraction").selectExpr(
         "*", f"(sum(_size) OVER (PARTITION BY {', '.join(target)}) - 1) * _fraction AS _position"

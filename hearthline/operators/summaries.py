@@ -42,8 +42,13 @@ def summarize(
         in_memory = {name: quantile.in_memory(weight) for name, quantile in quantiles.items()}
         return aggregate(rows, keys, **{**measures, **in_memory})
     ordinary = {name: measure for name, measure in measures.items() if name not in quantiles}
-    groups = aggregate(rows, keys, _rows="count(*)", **ordinary)
-    return align(keys, groups, exact_quantiles(rows, keys, quantiles, weight)).select(*keys, *measures)
+    if list(ordinary.values()) == ["count(*)"] and weight == "1":
+        # Narrowing counts the rows anyway, which saves reading them once more.
+        summary = exact_quantiles(rows, keys, quantiles, size_as=next(iter(ordinary)))
+    else:
+        groups = aggregate(rows, keys, _rows="count(*)", **ordinary)
+        summary = align(keys, groups, exact_quantiles(rows, keys, quantiles, weight))
+    return summary.select(*keys, *measures)
 
 
 def summarize_leaders(

@@ -17,8 +17,7 @@ def write_csv(table: DataFrame, path: str, mode: str) -> None:
 
     The files of a sorted table continue one another in name order.
     """
-    numbers = {name: _plain_number(f"`{name}`") for name, data_type in table.dtypes if data_type == "double"}
-    with_columns(table, **numbers).write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
+    _with_plain_numbers(table).write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path,
         mode=mode,
         header=True,
@@ -29,10 +28,17 @@ def write_csv(table: DataFrame, path: str, mode: str) -> None:
     )
 
 
-def _plain_number(value: str) -> str:
-    """A double as text that reads back equal. Spark by itself prints ten million dollars as 1.0E7."""
-    digits = rf"regexp_replace(string(CAST({value} AS decimal(38, 10))), r'(?<=\d)0+\z', '')"
-    return f"if(abs({value}) >= 1e7 AND abs({value}) < 1e21, {digits}, string({value}))"
+def _with_plain_numbers(table: DataFrame) -> DataFrame:
+    """Doubles as text that reads back equal. Spark by itself prints ten million dollars as 1.0E7."""
+    doubles = [name for name, data_type in table.dtypes if data_type == "double"]
+    if not doubles:
+        return table
+    digits = r"regexp_replace(string(CAST(number AS decimal(38, 10))), r'(?<=\d)0+\z', '')"
+    plain = f"if(abs(number) >= 1e7 AND abs(number) < 1e21, {digits}, string(number))"
+    # One loop over all columns keeps the generated code of a wide table short enough to be compiled.
+    numbers = ", ".join(f"`{name}`" for name in doubles)
+    printed = with_columns(table, _printed=f"transform(array({numbers}), number -> {plain})")
+    return with_columns(printed, **{name: f"_printed[{index}]" for index, name in enumerate(doubles)}).drop("_printed")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -4,26 +4,43 @@ Each delivers its whole tables in three batches. The stream is started afresh fr
 after every delivery, and the query returns the stored table that it ends up with.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.concurrency import run_together
 from hearthline.frames import aggregate, with_columns
+from hearthline.operators.cleaning import VALIDITY_RULES
 from hearthline.plans.workspace import Workspace
-from hearthline.schema import LISTINGS, SOLD, Dataset
+from hearthline.schema import DATASETS, LISTINGS, SOLD, Dataset
 from hearthline.sources.archive import unpack_lines
 from hearthline.sources.replay import BATCH_NUMBERS, Replay, split_into_batches
 from hearthline.sources.tables import MarketTables
 from hearthline.streaming import intake, matching, totals
 
-
-def _backfill(tables: MarketTables, job: Callable[..., object], *datasets: Dataset) -> Workspace:
+# What the streams that keep totals and matches read of a record. Their backfills copy nothing else.
+_MEASURED_COLUMNS = (
+    "row_id",
+    "source_file",
+    "listing_key",
+    "property_type",
+    *(rule.column for rule in VALIDITY_RULES),
+    *(dataset.event_date for dataset in DATASETS),
+    "latitude",
+    "longitude",
+    "county_or_parish",
+    "list_office_name",
+)
+
+
+def _backfill(
+    tables: MarketTables, job: Callable[..., object], *datasets: Dataset, columns: Sequence[str] = _MEASURED_COLUMNS
+) -> Workspace:
     """Call ``job(workspace, *inboxes)`` after each batch of the datasets has landed in their inboxes."""
     workspace = Workspace.fresh(tables.spark, "stream")
     preparations = [
-        partial(Replay, tables.read(dataset.name), "row_id", f"{workspace.folder}/{dataset.name}")
+        partial(Replay, tables.read(dataset.name).select(*columns), "row_id", f"{workspace.folder}/{dataset.name}")
         for dataset in datasets
     ]
     replays = run_together(tables.spark, preparations)
@@ -54,7 +71,7 @@ def stream_enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales as they arrive and attach their month, mortgage rate and school district."""
     tables = MarketTables(spark, data_dir)
     job = partial(intake.enrich_sales, rates=tables.monthly_rates, district_index=tables.district_index)
-    enriched = spark.read.parquet(_backfill(tables, job, SOLD).stage_path(intake.ENRICHED_SALES))
+    enriched = spark.read.parquet(_backfill(tables, job, SOLD, columns=["*"]).stage_path(intake.ENRICHED_SALES))
     return enriched.select("row_id", "district_id", "district_name", "year_month", "rate_30yr_fixed", "close_price")
 
 

@@ -98,6 +98,10 @@ def test_price_index_is_the_least_squares_fit(spark):
     assert_same_rows(index, expected)
 
 
+def test_a_single_month_is_its_own_base(spark):
+    assert rows(price_index(sales(spark, [{}, {}]))) == [("2024-03", 2, 100.0)]
+
+
 def scattered_homes(chance, count, date_column):
     """Homes over a town, in a dense block, and stacked on one spot, with many shared keys and days."""
     homes = []

@@ -5,7 +5,7 @@ import pytest
 
 from hearthline.operators.quantiles import Quantile, exact_quantiles, median
 from hearthline.operators.summaries import first_present, most_common, summarize, summarize_leaders
-from tests.support import LARGE_TABLE_PLANS, assert_same_rows, frame, rows, settings
+from tests.support import LARGE_TABLE_PLANS, NAN, assert_same_rows, frame, rows, settings
 
 FRACTIONS = (0.0, 0.01, 0.25, 0.5, 0.75, 1.0)
 QUANTILES = {f"q{index}": Quantile("x", fraction) for index, fraction in enumerate(FRACTIONS)}
@@ -28,7 +28,7 @@ def groups():
 
 @pytest.fixture(scope="module")
 def values(spark, groups):
-    pairs = [(key, x) for key, xs in groups.items() for x in [*xs, None]]
+    pairs = [(key, x) for key, xs in groups.items() for x in [*xs, None, NAN]]
     return frame(spark, "key string, x double", pairs).repartition(4)
 
 
@@ -53,9 +53,10 @@ def test_a_weight_counts_like_repeated_rows(spark, either_plan):
     assert rows(found) == [pytest.approx(tuple(np.quantile(repeated, FRACTIONS)))]
 
 
-def test_a_group_without_values_keeps_its_row(spark, either_plan):
+@pytest.mark.parametrize("size", ["count(*)", "sum(1)"])
+def test_a_group_without_values_keeps_its_row(spark, either_plan, size):
     table = frame(spark, "key string, x double", [("a", None), ("b", 1.0), ("b", 2.005)])
-    summary = summarize(table, ["key"], {"middle": median("x", 2), "size": "count(*)"})
+    summary = summarize(table, ["key"], {"middle": median("x", 2), "size": size})
     assert sorted(rows(summary)) == [("a", None, 1), ("b", 1.5, 2)]
 
 
