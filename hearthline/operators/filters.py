@@ -39,23 +39,22 @@ def index_filters(filters: DataFrame) -> DataFrame:
     entries = filters.selectExpr(
         "filter_id",
         *FILTER_LISTS,
-        f"int(array_position(transform({choices}, chosen -> size(chosen) > 0), true)) - 1 AS _list_no",
-    ).selectExpr("*", f"explode(array_distinct({choices}[_list_no])) AS _entry")
-    return materialize(require_values(entries, "_entry"))
+        f"int(array_position(transform({choices}, chosen -> size(chosen) > 0), true)) - 1 AS list_no",
+    ).selectExpr("*", f"explode(array_distinct({choices}[list_no])) AS value")
+    known = require_values(entries, "value")
+    return materialize(known.selectExpr("xxhash64(list_no, value) AS _entry", "filter_id", *FILTER_LISTS))
 
 
 def match_filters(records: DataFrame, index: DataFrame) -> DataFrame:
     """Repeat each record once for every saved filter that it passes, with that ``filter_id``.
 
     A record makes six hash lookups however many filters there are, and only the filters found that
-    way have their other lists checked.
+    way have their lists checked.
     """
-    lookups = records.selectExpr(
-        "*", f"posexplode(array({', '.join(FILTER_LISTS.values())}, '')) AS (_list_no, _entry)"
-    )
+    entries = (f"xxhash64({list_no}, {value})" for list_no, value in enumerate([*FILTER_LISTS.values(), "''"]))
+    lookups = records.selectExpr("*", f"explode(array({', '.join(entries)})) AS _entry")
     passes = " AND ".join(
         f"({name} IS NULL OR size({name}) = 0 OR array_contains({name}, {column}))"
         for name, column in FILTER_LISTS.items()
     )
-    matches = lookups.join(broadcast_if_small(index), ["_list_no", "_entry"]).where(passes)
-    return matches.drop("_list_no", "_entry", *FILTER_LISTS)
+    return lookups.join(broadcast_if_small(index), "_entry").where(passes).drop("_entry", *FILTER_LISTS)

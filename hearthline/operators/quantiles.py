@@ -20,12 +20,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthline.frames import aggregate, stack, with_columns
 from hearthline.functions.arithmetic import rounded
 from hearthline.functions.parsing import null_if_nan
-from hearthline.operators.joins import join_groups
-from hearthline.scratch import materialize, materialize_measuring
+from hearthline.operators.joins import broadcast_if_small, join_groups
+from hearthline.scratch import is_small, materialize, materialize_if_large, materialize_measuring
 
 # The most values of one group that a single task is asked to order.
 SORT_LIMIT = 500_000
@@ -150,7 +151,16 @@ def _pick_ranges(cells: DataFrame, target: Sequence[str]) -> DataFrame:
 
 
 def _inside_open_ranges(values: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values that lie in an unsettled range, next to that range.
+
+    Most values lie in none. A lookup by one hash turns them away several times faster than the join
+    would, and still fits a broadcast when the ranges themselves no longer do.
+    """
     unsettled = ranges.where("NOT _settled").drop("_size", "_settled")
+    key_hash = f"xxhash64({', '.join(keys)})"
+    open_hashes = materialize_if_large(unsettled.selectExpr(f"{key_hash} AS _open"))
+    if is_small(open_hashes):
+        values = values.join(broadcast_if_small(open_hashes), F.expr(f"_open = {key_hash}"), "left_semi")
     return join_groups(values, unsettled, keys, "_value >= _low AND _value <= _high")
 
 
