@@ -14,8 +14,8 @@ from hearthline.plans.loading import combine_extracts
 from hearthline.schema import LISTINGS, SOLD
 from hearthline.sources.archive import unpack_files, unpack_lines
 from hearthline.sources.delivery import LEGACY_FEED, DeliveryError, Feed, list_files, read_lines
-from hearthline.sources.extracts import Extracts, name_columns
-from tests.support import frame, report, rows, settings
+from hearthline.sources.extracts import Extracts, loaded_table, name_columns
+from tests.support import NAN, column, frame, records, report, rows, sales, settings
 
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 
@@ -147,6 +147,28 @@ def test_an_archived_name_cannot_point_out_of_the_folder(spark, tmp_path):
     assert not (tmp_path / "Sold1.csv").exists()
 
 
+def test_a_loaded_table_has_the_standard_layout_in_file_and_line_order(spark, delivery):
+    files = {"Sold2.csv": "PoolYN,ClosePrice\nY,3\n", "Sold1.csv": "ClosePrice\n1\n2.0\n"}
+    loaded = loaded_table(Extracts(read_lines(spark, delivery(files))))
+    assert loaded.dtypes == [*records(spark, []).dtypes, ("pool_yn", "string")]
+    assert column(loaded, "close_price") == [1, 2, 3]
+
+
+def test_repeats_are_told_from_corrections(spark):
+    repeats = [{"tax_year": NAN, "latitude": 0.0}, {"tax_year": None, "latitude": -0.0, "source_file": "Later.csv"}]
+    corrections = [{"city": "Ashby", "builder_name": None}, {"city": None, "builder_name": "Ashby"}, {"city": "ashby"}]
+    groups = {1: repeats, 2: corrections, 3: [{}], None: [{}, {}]}
+    table = records(spark, [{"listing_key": key, **change} for key, changes in groups.items() for change in changes])
+    audit = rows(deliveries.repeated_records(table), "listing_key", "file_count", "version_count", "last_file")
+    assert sorted(audit) == [(1, 2, 1, "Later.csv"), (2, 1, 3, "Sold202403_00.csv")]
+
+
+def test_a_month_fills_up_as_late_records_arrive(spark):
+    files = ["Sold202402.csv", "Sold202403.csv", "Sold202403.csv", "Sold202501.csv", "undated.csv"]
+    lags = deliveries.reporting_lag(sales(spark, [{"source_file": name} for name in files]))
+    assert sorted(rows(lags)) == [("2024-03", 0, 3, 0.75), ("2024-03", 10, 1, 1.0)]
+
+
 def test_header_profile_infers_the_narrowest_type(spark):
     files = {"Sold1.csv": ["A,B,C,D,A", "1, 2 ,x,NA,text", "-3,2.5,4"], "Sold2.csv": ["B"]}
     lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts)]

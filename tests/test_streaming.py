@@ -1,7 +1,10 @@
 from pathlib import Path
 
+import pytest
+
 from hearthline.operators.districts import index_districts
 from hearthline.schema import SOLD
+from hearthline.sources.replay import BATCH_NUMBERS, Replay, split_into_batches
 from hearthline.streaming import intake, matching, totals
 from tests.support import DISTRICT_SCHEMA, NAN, assert_same_rows, deliver, frame, rows, square
 
@@ -14,6 +17,20 @@ def forget_last_commit(workspace, stream):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+@pytest.mark.parametrize("size", [1, 100])
+def test_a_backfill_delivers_every_row_exactly_once(spark, tmp_path, size):
+    table = spark.range(size).selectExpr("id", "nullif(id % 10, 0) AS key")
+    batches = [rows(batch) for batch in split_into_batches(table, "key")]
+    assert_same_rows(sum(batches, []), rows(table))
+    assert sum(len({key for _, key in batch}) for batch in batches) == min(size, 10)
+
+    replay = Replay(table, "key", str(tmp_path))
+    for batch_no in BATCH_NUMBERS:
+        replay.deliver(batch_no)
+        arrived = spark.read.parquet(replay.inbox, recursiveFileLookup=True)
+        assert_same_rows(rows(arrived), sum(batches[: batch_no + 1], []))
+
+
 def test_each_file_is_ingested_once_whatever_its_header(workspace, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
