@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -21,7 +22,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     Results come in the order of the actions. An error is raised once all of them have ended.
     """
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -30,6 +30,11 @@ class SharedPath:
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._path)
 
+    def remove_early(self) -> None:
+        """Remove now what this run has marked for removal at exit, and nothing else."""
+        if self._file_system.cancelDeleteOnExit(self._path):
+            self._file_system.delete(self._path, True)
+
     def write_json(self, content: dict[str, Any]) -> None:
         stream = self._file_system.create(self._path, True)
         try:

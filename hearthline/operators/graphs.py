@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from hearthline.frames import aggregate, stack, unfold, with_columns
 from hearthline.functions.literals import literal
 from hearthline.operators.joins import broadcast_if_small
-from hearthline.scratch import materialize, materialize_measuring
+from hearthline.scratch import materialize, materialize_measuring, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,17 +16,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (algorithm A in Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components").
     The edges never multiply, and a chain takes a logarithmic number of passes rather than one per link.
     """
+    previous_pass = ()
     while True:
         pairs = edges.toDF("a", "b").where("a != b")
         links = materialize(pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+        release(*previous_pass)
         ends = unfold(links, ["low"], [{"node": "high"}, {"node": "low"}])
         nodes = aggregate(ends, ["node"], parent="min(low)", degree="count(*)")
         parents, inner_nodes = materialize_measuring(nodes, "count_if(parent != node AND degree > 1)")
         if not inner_nodes:
+            release(parents)
             return links.toDF("node", "component")
+        previous_pass = links, parents
         for end in ("high", "low"):
-            lookup = parents.selectExpr(f"node AS {end}", f"parent AS {end}_parent")
-            links = links.join(broadcast_if_small(lookup), end)
+            links = links.join(broadcast_if_small(parents).selectExpr(f"node AS {end}", f"parent AS {end}_parent"), end)
         edges = links.selectExpr("if(high_parent = low, high, high_parent)", "low_parent")
 
 
@@ -52,10 +55,10 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     stranded_score = "coalesce(sum(if(out_weight = 0, score, 0)), 0)"
     scores, stranded = materialize_measuring(with_columns(nodes, score=literal(even_share)), stranded_score)
     for _ in range(iterations):
-        senders = scores.where("out_weight > 0").selectExpr("node AS source", "score / out_weight AS per_weight")
-        passed = links.join(broadcast_if_small(senders), "source").selectExpr(
-            "target AS node", "weight * per_weight AS received"
-        )
+        previous = scores
+        senders = broadcast_if_small(scores).where("out_weight > 0")
+        passed = links.join(senders.selectExpr("node AS source", "score / out_weight AS per_weight"), "source")
+        passed = passed.selectExpr("target AS node", "weight * per_weight AS received")
         base = (1 - damping + damping * stranded) * even_share
         updated = aggregate(
             stack([nodes, passed]),
@@ -65,4 +68,6 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             score=f"{literal(base)} + {literal(damping)} * coalesce(sum(received), 0)",
         )
         scores, stranded = materialize_measuring(updated, stranded_score)
+        release(previous)
+    release(links, nodes)
     return scores

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.frames import aggregate, stack
-from hearthline.scratch import is_small
+from hearthline.scratch import fits_broadcast
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Broadcast a table if its stored size allows it; every broadcast in the library goes through here.
+    """Broadcast a table if its measured size allows it; every broadcast in the library goes through here.
 
     A larger one is left to a shuffle join. If it is read straight from storage, both sides of that
     join are plain shuffles, which lets adaptive execution split the partitions of hot keys.
     """
-    return F.broadcast(lookup) if is_small(lookup) else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], condition: str = "true") -> DataFrame:

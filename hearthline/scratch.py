@@ -6,18 +6,32 @@ outlives any executor and gives it a measured size instead of an estimated one.
 
 import tempfile
 import uuid
-from typing import Any
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.files import SharedPath
+from hearthline.functions.sizes import table_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_SETTING = "spark.hearthline.smallTableBytes"
 SMALL_TABLE_BYTES = 32 * 1024 * 1024
 
 
+class _Intermediate(NamedTuple):
+    folder: SharedPath
+    expanded_bytes: int
+
+
+_INTERMEDIATES: WeakKeyDictionary[DataFrame, _Intermediate] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[SharedPath] | None] = ContextVar("intermediates", default=None)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors see. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -36,12 +50,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return the stored copy, which lasts until the application ends."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "intermediate")
-    rows.write.parquet(path)
-    SharedPath(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once and return the stored copy, which lasts until it is released or the application ends."""
+    return materialize_measuring(rows, "count(*)")[0]
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
@@ -51,9 +61,53 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
 
 def materialize_measuring(rows: DataFrame, measure: str) -> tuple[DataFrame, Any]:
     """Materialize ``rows`` and, in the same pass, evaluate one aggregate over them."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "intermediate")
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"{measure} AS measure")))
-    return stored, observation.get["measure"]
+    measures = F.expr(f"{measure} AS measure"), F.expr(f"{table_bytes(rows.schema)} AS size")
+    rows.observe(observation, *measures).write.parquet(path, compression="zstd")
+    observed = observation.get
+    folder = SharedPath(spark, path)
+    folder.remove_at_exit()
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(folder)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _INTERMEDIATES[stored] = _Intermediate(folder, observed["size"])
+    return stored, observed["measure"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete stored copies that nothing will read again. A frame that ``materialize`` did not return is left alone."""
+    for table in tables:
+        if intermediate := _INTERMEDIATES.pop(table, None):
+            intermediate.folder.remove_early()
+
+
+@contextmanager
+def releasing_intermediates() -> Iterator[None]:
+    """Delete everything that the block materializes once it ends, for work whose results are stored elsewhere."""
+    made: list[SharedPath] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in made:
+            folder.remove_early()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows``, as they lie in memory, are under the broadcast limit.
+
+    The size of a stored copy is known. Other rows are counted and measured, unless their source files are
+    over the limit already: compressed files say little about how large a table is once it is read.
+    """
+    limit = int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+    if intermediate := _INTERMEDIATES.get(rows):
+        return intermediate.expanded_bytes < limit
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored_bytes = sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
+    return stored_bytes < limit and rows.selectExpr(table_bytes(rows.schema)).first()[0] < limit
 
 
 def is_small(rows: DataFrame, fan_out: int = 1) -> bool:
