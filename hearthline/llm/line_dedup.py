@@ -50,16 +50,20 @@ def dedup_lines(documents: DataFrame, overlap: Overlap = Overlap()) -> DataFrame
     exclusive) and ``n_removed_lines`` added or replaced. A null text stays null. Rows that are equal in id and
     text are neither earlier nor later than each other and get the same result.
     """
-    found, holder = unused_name(documents, "blocks"), unused_name(documents, "first_holder")
-    joined = attach(documents, _findings(documents, overlap, found, holder))
-    whole = rf"array(struct(0 AS start, size(split({TEXT}, '\n')) AS stop))"
-    is_later_copy = f"{holder} IS NOT NULL AND NOT doc_id <=> {holder}"
-    marked = with_columns(joined, removed_lines=f"if({is_later_copy}, {whole}, coalesce({found}, array()))")
-    return with_columns(
-        marked.drop(found, holder),
-        text=f"if(size(removed_lines) = 0, text, {_without_lines(TEXT, 'removed_lines')})",
-        n_removed_lines=covered("removed_lines"),
-    )
+    return with_columns(_delete(documents, overlap, "removed_lines"), n_removed_lines=covered("removed_lines"))
+
+
+def drop_repeated_blocks(documents: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """As ``dedup_lines``, but with the documents' own columns and without those that it leaves blank.
+
+    A column ``n_chars`` is brought up to date where the text changes.
+    """
+    removed = unused_name(documents, "removed_lines")
+    kept = _delete(documents, overlap, removed).where(rf"size({removed}) = 0 OR text RLIKE r'\S'")
+    if "n_chars" in documents.columns:
+        length = f"cast(length(text) AS {dict(documents.dtypes)['n_chars']})"
+        kept = with_columns(kept, n_chars=f"if(size({removed}) = 0, n_chars, {length})")
+    return kept.drop(removed)
 
 
 def patience_matches(earlier: Sequence, later: Sequence) -> list[tuple[int, int]]:
@@ -116,6 +120,16 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return longest[::-1]
 
 
+def _delete(documents: DataFrame, overlap: Overlap, removed: str) -> DataFrame:
+    """The documents with their new text, and the deleted blocks in the column named ``removed``."""
+    found, holder = unused_name(documents, "blocks"), unused_name(documents, "first_holder")
+    joined = attach(documents, _findings(documents, overlap, found, holder))
+    whole = rf"array(struct(0 AS start, size(split({TEXT}, '\n')) AS stop))"
+    is_later_copy = f"{holder} IS NOT NULL AND NOT doc_id <=> {holder}"
+    marked = with_columns(joined, **{removed: f"if({is_later_copy}, {whole}, coalesce({found}, array()))"})
+    return with_columns(marked.drop(found, holder), text=f"if(size({removed}) = 0, text, {_without_lines(TEXT, removed)})")
+
+
 def _findings(documents: DataFrame, overlap: Overlap, blocks: str, holder: str) -> DataFrame:
     """Per text that loses lines or has copies: the blocks that it loses, and the one id that may keep the rest."""
     texts = _hashed_lines(documents)

@@ -5,11 +5,30 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.llm.decontamination import find_contamination
 from hearthline.llm.expressions import TEXT
 from hearthline.llm.line_dedup import dedup_lines
+from hearthline.llm.main_text import extract_main_text
+from hearthline.llm.near_duplicates import near_duplicate_classes
+from hearthline.llm.personal_data import KINDS, find_personal_data
 from hearthline.llm.quality import judge_documents
+from hearthline.llm.repeated_spans import remove_repeated_spans
+from hearthline.llm.sentence_pieces import PieceModel, encode
 from hearthline.llm.sharding import write_shards
+from hearthline.llm.spans import covered
+from hearthline.llm.url_filter import Rule, apply_rules, filter_urls, train_url_model
 from hearthline.scratch import new_folder
 
 SHARDS = 16
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+TOKEN_DIGESTS = (
+    "bigint(size(ids)) AS n_tokens",
+    "sha2(concat_ws(',', cast(ids AS array<string>)), 256) AS ids_sha256",
+    "sha2(decoded, 256) AS decoded_sha256",
+)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +44,56 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its identifiers in plain sight by kind, and all spans including the disguised ones."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.stop)), ',')"
+
+    plain = "filter(personal_spans, span -> NOT span.disguised)"
+    return find_personal_data(_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter({plain}, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed(plain)}, 256) AS base_sha256",
+        f"{listed('personal_spans')} AS spans",
+        f"bigint(size(personal_spans) - size({plain})) AS n_disguised",
+    )
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of exact and near copies, named by the document that represents it."""
+    return near_duplicate_classes(_table(spark, data_dir, "documents")).select("doc_id", "class_id")
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, data_dir, "pages")).selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of SentencePiece ids, with checksums of them and of the text that they decode to."""
+    encoded = encode(_table(spark, data_dir, "documents"), PieceModel.load(), decode_again=True)
+    return encoded.selectExpr("doc_id", *TOKEN_DIGESTS)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on every page's URL. The URLs that the rules decide are the labels for deciding the others."""
+    pages = _table(spark, data_dir, "pages")
+    model = train_url_model(apply_rules(pages, URL_RULES).selectExpr("url", "verdict = 'block' AS blocked"))
+    return filter_urls(pages, URL_RULES, model).drop("url")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it lies in 200-byte strings that occur twice, and a checksum of the rest."""
+    return remove_repeated_spans(_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        f"bigint(octet_length({TEXT})) AS n_bytes",
+        f"{covered('removed_spans')} AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the blocks of lines that it repeats from earlier documents."""
     return dedup_lines(_table(spark, data_dir, "documents")).selectExpr(
