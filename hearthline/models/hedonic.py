@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hearthline.frames import aggregate, require_values, unfold, with_columns
 from hearthline.functions.literals import literal
 from hearthline.operators.joins import broadcast_if_small
-from hearthline.scratch import materialize, materialize_measuring
+from hearthline.scratch import materialize, materialize_measuring, release
 
 _RIDGE = 1e-4
 
@@ -44,52 +44,62 @@ def fit_hedonic(
     categories: Sequence[str],
     prior_sales: int,
     family: str = "gaussian",
+    robust_reach: float | None = None,
 ) -> HedonicModel | None:
     """Fit the expression ``label``, or return None if there is nothing to learn from.
 
-    A missing predictor counts as its mean. A category value with ``prior_sales`` sales gets half of its
-    mean residual as its effect. ``family`` is "gaussian", or "binomial" for a label of 0 or 1.
+    A missing predictor counts as its mean, and one that never varies is ignored. A category value with
+    ``prior_sales`` sales gets half of its mean residual as its effect. ``family`` is "gaussian", or "binomial"
+    for a label of 0 or 1. With ``robust_reach``, a sale whose residual exceeds that many mean absolute
+    residuals is weighted down in proportion (Huber's weights), so it pulls no harder than one at that distance.
     """
-    table = with_columns(homes, label=f"double({label})", **predictors).select("label", *predictors, *categories)
-    totals = f"struct(count(*) AS size, {', '.join(f'avg({name}) AS {name}' for name in predictors)})"
-    training, means = materialize_measuring(table, totals)
+    table = with_columns(homes, label=f"double({label})", weight="1D", **predictors)
+    table = table.select("label", "weight", *predictors, *categories)
+    centres = ", ".join(f"if(min({name}) < max({name}), avg({name}), NULL) AS {name}" for name in predictors)
+    stored, means = materialize_measuring(table, f"struct(count(*) AS size, {centres})")
     if not means["size"]:
         return None
     numbers = [f"coalesce({name} - {literal(means[name])}, 0D)" for name in predictors]
 
-    training = with_columns(training, residual=f"label - ({_regress(training, numbers, 'gaussian')})")
-    members = unfold(training, ["residual"], [{"category": literal(name), "value": name} for name in categories])
+    training = with_columns(stored, residual=f"label - ({_regress(stored, numbers, 'gaussian')})")
+    if robust_reach is not None:
+        limit = literal(robust_reach * aggregate(training, [], scale="avg(abs(residual))").first().scale)
+        training = with_columns(training, weight=f"if(abs(residual) > {limit}, {limit} / abs(residual), 1)")
+    variants = [{"category": literal(name), "value": name} for name in categories]
+    members = require_values(unfold(training, ["residual", "weight"], variants), "value")
     effects = materialize(
-        aggregate(require_values(members, "value"), ["category", "value"], total="sum(residual)", sales="count(*)")
+        aggregate(members, ["category", "value"], total="sum(weight * residual)", sales="sum(weight)")
     )
 
-    def effect(name: str, own_residual: str, own_count: int) -> str:
-        return f"coalesce(({name}_total - {own_residual}) / ({name}_sales + {prior_sales - own_count}), 0D)"
+    def effect(name: str, own_residual: str, own_weight: str) -> str:
+        others = f"{name}_total - {own_weight} * {own_residual}"
+        return f"coalesce(({others}) / ({name}_sales - {own_weight} + {prior_sales}), 0D)"
 
     formula = _regress(
         _with_effects(training, effects, categories),
-        numbers + [effect(name, "residual", 1) for name in categories],
+        numbers + [effect(name, "residual", "weight") for name in categories],
         family,
-        applied_to=numbers + [effect(name, "0", 0) for name in categories],
+        applied_to=numbers + [effect(name, "0", "0") for name in categories],
     )
+    release(stored)
     return HedonicModel(predictors, categories, effects, formula)
 
 
 def _with_effects(homes: DataFrame, effects: DataFrame, categories: Sequence[str]) -> DataFrame:
     for name in categories:
-        lookup = effects.where(f"category = {literal(name)}").selectExpr(
-            f"value AS {name}", f"total AS {name}_total", f"sales AS {name}_sales"
-        )
-        homes = homes.join(broadcast_if_small(lookup), name, "left")
+        own = broadcast_if_small(effects).where(f"category = {literal(name)}")
+        lookup = own.selectExpr(f"value AS {name}", f"total AS {name}_total", f"sales AS {name}_sales")
+        homes = homes.join(lookup, name, "left")
     return homes
 
 
 def _regress(training: DataFrame, terms: Sequence[str], family: str, applied_to: Sequence[str] = ()) -> str:
     """Regress ``label`` on ``terms`` and return the linear predictor as SQL, over ``applied_to`` if given."""
-    table = training.selectExpr("label", f"array({', '.join(terms)}) AS terms")
+    table = training.selectExpr("label", "weight", f"array({', '.join(terms)}) AS terms")
     if family != "gaussian":
         table = materialize(table)
-    regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4)
-    model = regression.fit(table.select("label", array_to_vector(F.col("terms")).alias("features")))
+    regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4, weightCol="weight")
+    model = regression.fit(table.select("label", "weight", array_to_vector(F.col("terms")).alias("features")))
+    release(table)
     weighted = (f"{literal(float(weight))} * {term}" for weight, term in zip(model.coefficients, applied_to or terms))
     return " + ".join([literal(model.intercept), *weighted])

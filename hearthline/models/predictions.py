@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame
 from hearthline.frames import require_values, with_columns
 from hearthline.functions.literals import literal
 from hearthline.models.hedonic import HedonicModel, fit_hedonic
-from hearthline.operators.outliers import find_fences
 
 # Broad to narrow; the narrow ones take over as they gain sales.
 CATEGORIES = ("property_sub_type", "county_or_parish", "city", "postal_code")
 
-# A price this many interquartile ranges out, on a log scale, is taken for a slipped digit.
-_SLIPPED_DIGIT_REACH = 3.0
-_TREND_YEARS = 5
+# The price trend levels off over about this many years, so that a mistyped year has little leverage.
+TREND_YEARS = 5
+
+# Beyond this, the exponential of a score is no longer a positive, finite double.
+_LARGEST_EXPONENT = 700
 
 
 def _plausible(column: str, lowest: float, highest: float) -> str:
@@ -46,23 +47,24 @@ def _scored(model: HedonicModel | None, homes: DataFrame) -> DataFrame:
     return model.score(homes) if model else with_columns(homes.where("false"), score="0D")
 
 
-def predict_close_price(sales: DataFrame, first_day: str) -> DataFrame:
-    """Value the sales from ``first_day`` on by building, place and date alone, never by what was asked."""
-    earlier, later = split_at(with_columns(sales, log_price="ln(close_price)"), first_day)
-    fences = find_fences(earlier, ["log_price"], _SLIPPED_DIGIT_REACH)["log_price"]
+def predict_close_price(sales: DataFrame, first_day: str, robust_reach: float = 2.0) -> DataFrame:
+    """Value the sales from ``first_day`` on by building, place and date alone, never by what was asked.
+
+    Every earlier sale trains the model. Prices with a slipped digit weigh less, as ``fit_hedonic`` describes.
+    """
+    earlier, later = split_at(sales, first_day)
     years = f"datediff(date(close_date), date({literal(first_day)})) / 365.25D"
-    predictors = {**_BUILDING, "years": _plausible(years, -_TREND_YEARS, _TREND_YEARS)}
-    trusted = earlier.where(f"NOT {fences.exclude('log_price')}")
-    model = fit_hedonic(trusted, "log_price", predictors, CATEGORIES, prior_sales=2)
-    within_fences = f"least(greatest(score, {literal(fences.lower_fence)}), {literal(fences.upper_fence)})"
-    return _scored(model, later).selectExpr("row_id", "close_price", f"exp({within_fences}) AS predicted_price")
+    predictors = {**_BUILDING, "trend": f"tanh({years} / {TREND_YEARS})"}
+    model = fit_hedonic(earlier, "ln(close_price)", predictors, CATEGORIES, prior_sales=2, robust_reach=robust_reach)
+    price = f"exp(least(greatest(score, -{_LARGEST_EXPONENT}), {_LARGEST_EXPONENT}))"
+    return _scored(model, later).selectExpr("row_id", "close_price", f"{price} AS predicted_price")
 
 
 def predict_days_on_market(sales: DataFrame, first_day: str) -> DataFrame:
     """Predict the market time of the sales from ``first_day`` on from what was known when they were listed."""
     earlier, later = split_at(sales, first_day)
     model = fit_hedonic(earlier, "log1p(days_on_market)", _KNOWN_WHEN_LISTED, CATEGORIES, prior_sales=15)
-    days = "expm1(least(greatest(score, 0), log1p(3650)))"
+    days = f"expm1(least(greatest(score, 0), {_LARGEST_EXPONENT}))"
     return _scored(model, later).selectExpr("row_id", "days_on_market", f"{days} AS predicted_days")
 
 

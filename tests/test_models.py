@@ -110,3 +110,12 @@ def test_market_clusters_are_tight(spark, folder):
 def test_identical_markets_form_one_cluster_and_single_sales_none(spark):
     table = sales(spark, [{"postal_code": code} for code in ("1", "1", "2", "2", "3", None, None)])
     assert sorted(rows(cluster_markets(table))) == [(code, 2, 510_000.0, 300.0, 20.0, 0) for code in "12"]
+
+
+def test_a_sale_with_an_extreme_price_still_trains_the_model(spark):
+    usual = [{"close_price": 500_000 + 1000 * number} for number in range(30)]
+    dear = [{"close_price": 50_000_000, "city": "Crest", "postal_code": "99999"}] * 3
+    later = [{"close_date": "2026-02-01"}, {"close_date": "2026-02-01", **dear[0]}]
+    predicted = predictions.predict_close_price(sales(spark, usual + dear + later), "2026-01-01")
+    (plain,), (crest,) = rows(predicted.orderBy("row_id"), "predicted_price")
+    assert plain == pytest.approx(515_000, rel=0.1) and crest > 20 * plain
