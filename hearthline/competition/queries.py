@@ -12,12 +12,15 @@ from hearthline.sources.tables import MarketTables
 
 def top_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 100 listing agents by dollar volume of trimmed sales, with their office and territory."""
-    return rankings.top_agents(MarketTables(spark, data_dir).trimmed_sales)
+    territory = ["county_or_parish", "city", "latitude", "longitude", "row_id"]
+    sales = MarketTables(spark, data_dir).stored_trimmed_sales(*rankings.AGENT, *rankings.PERFORMANCE_INPUTS, *territory)
+    return rankings.top_agents(sales)
 
 
 def top_offices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 100 listing offices by dollar volume of trimmed sales, with their number of agents."""
-    return rankings.top_offices(MarketTables(spark, data_dir).trimmed_sales)
+    sales = MarketTables(spark, data_dir).stored_trimmed_sales("list_agent_full_name", *rankings.PERFORMANCE_INPUTS)
+    return rankings.top_offices(sales)
 
 
 def leaders_by_units(spark: SparkSession, data_dir: str) -> DataFrame:

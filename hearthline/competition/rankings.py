@@ -17,6 +17,8 @@ from hearthline.scratch import materialize
 # An agent is a name together with an address; a sale that lacks either has no agent.
 AGENT = ["list_agent_full_name", "list_agent_email"]
 OFFICE = ["list_office_name"]
+# What both top lists read beyond the fields that outliers are trimmed on.
+PERFORMANCE_INPUTS = [*OFFICE, "close_to_original_list_ratio"]
 
 TOTALS = {"units_sold": "count(*)", "total_sales_volume": exact_sum("close_price", 2)}
 RANK_BY = {"volume": "total_sales_volume", "units": "units_sold"}
@@ -88,7 +90,7 @@ def market_shares(sales: DataFrame, market: Sequence[str] = ("county_or_parish",
             require_values(sales, *market, *OFFICE),
             [*market, *OFFICE],
             units_sold="count(*)",
-            sales_volume=exact_sum("close_price"),
+            sales_volume="sum(close_price)",
             in_house_units="count_if(buyer_office_name = list_office_name)",
         )
     )

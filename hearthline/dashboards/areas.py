@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthline.frames import aggregate, require_values, unfold
-from hearthline.functions.arithmetic import exact_sum
 from hearthline.functions.literals import literal
 from hearthline.operators.joins import align
 from hearthline.operators.quantiles import median
@@ -26,7 +25,7 @@ def market_brief(sales: DataFrame, listings: DataFrame, levels: Sequence[str] =
     keys = [*AREA, "year_month"]
     measures = {
         "closed_sales": "count(*)",
-        "sales_volume": exact_sum("close_price"),
+        "sales_volume": "sum(close_price)",
         "median_close_price": median("close_price"),
         "median_dom": median("days_on_market"),
         "median_price_per_sqft": median("price_per_sqft"),

@@ -12,7 +12,7 @@ from hearthline.sources.tables import MarketTables
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eleven monthly measures of price, speed, negotiation and rate over outlier-trimmed sales."""
     tables = MarketTables(spark, data_dir)
-    return dashboards.monthly_trends(tables.with_rate(tables.trimmed_sales))
+    return dashboards.monthly_trends(tables.stored_trimmed_sales(*dashboards.DEAL), tables.monthly_rates)
 
 
 def monthly_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,13 +23,13 @@ def monthly_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly sale measures together with new listings and absorption, for combination charts."""
     tables = MarketTables(spark, data_dir)
-    trends = dashboards.monthly_trends(tables.with_rate(tables.trimmed_sales))
+    trends = dashboards.monthly_trends(tables.stored_trimmed_sales(*dashboards.DEAL), tables.monthly_rates)
     return dashboards.combined_trends(trends, tables.listings)
 
 
 def zip_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Homes sold, median prices and market time per postal code and month, the source of both heat maps."""
-    return dashboards.zip_month_summary(MarketTables(spark, data_dir).trimmed_sales)
+    return dashboards.zip_month_summary(MarketTables(spark, data_dir).stored_trimmed_sales(*dashboards.ZIP_KEYS))
 
 
 def sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:

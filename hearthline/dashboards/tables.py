@@ -30,7 +30,7 @@ HOME = ("city", "county_or_parish", "postal_code", "property_sub_type", "bedroom
 DETAIL = (*DEAL, *LISTED_BY, *HOME)
 
 
-def monthly_trends(sales: DataFrame) -> DataFrame:
+def monthly_trends(sales: DataFrame, rates: DataFrame | None = None) -> DataFrame:
     """The market dashboard's monthly measures of price, speed, negotiation and mortgage rate."""
     measures = {
         "median_close_price": median("close_price", 4),
@@ -45,7 +45,7 @@ def monthly_trends(sales: DataFrame) -> DataFrame:
         "avg_rate_30yr_fixed": exact_mean("rate_30yr_fixed", 4),
         "closed_sales_count": "count(*)",
     }
-    return monthly(sales, measures)
+    return monthly(sales, measures, rates)
 
 
 def monthly_new_listings(listings: DataFrame) -> DataFrame:

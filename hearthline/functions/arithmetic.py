@@ -39,8 +39,8 @@ def _split_sums(value: str) -> tuple[str, str]:
     return f"sum(rint({value}))", f"sum(rint(({value} - rint({value})) * 1e{_CARRIED_PLACES}))"
 
 
-def exact_sum(value: str, places: int | None = None) -> str:
-    """Aggregate: a sum free of accumulated error, so that equal totals compare as equal."""
+def exact_sum(value: str, places: int) -> str:
+    """Aggregate: a rounded sum free of accumulated error, so that equal totals tie in a ranking."""
     whole, fraction = _split_sums(value)
     return rounded(f"({whole} + {fraction} / 1e{_CARRIED_PLACES})", places)
 

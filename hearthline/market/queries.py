@@ -8,7 +8,7 @@ from hearthline.operators.cleaning import parse_columns
 from hearthline.operators.districts import add_district, district_moves, index_districts, select_districts
 from hearthline.operators.rates import add_rates_in_force
 from hearthline.schema import LISTINGS, SOLD
-from hearthline.scratch import materialize_if_large
+from hearthline.scratch import materialize
 from hearthline.sources.boundaries import parse_documents, to_districts
 from hearthline.sources.tables import MarketTables
 
@@ -16,7 +16,7 @@ from hearthline.sources.tables import MarketTables
 def monthly_price_vs_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly median sale prices next to the mortgage rate."""
     tables = MarketTables(spark, data_dir)
-    return market.monthly_table(tables.with_rate(tables.sales), "monthly_price_vs_rate")
+    return market.monthly_table(tables.sales, "monthly_price_vs_rate", tables.monthly_rates)
 
 
 def monthly_dom(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def price_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = MarketTables(spark, data_dir)
     placed = add_district(tables.sales, tables.district_index)
     needed = placed.select("district_name", "close_price", "price_per_sqft", "days_on_market")
-    return market.price_by_area(materialize_if_large(needed), "district_name")
+    return market.price_by_area(materialize(needed), "district_name")
 
 
 def dom_by_county(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,14 +47,21 @@ MONTHLY_TABLES = {
 }
 
 
-def monthly(records: DataFrame, measures: Measures) -> DataFrame:
-    """``measures`` per month, in calendar order."""
-    return by_month(summarize(records, ["year_month"], measures))
+def monthly(records: DataFrame, measures: Measures, rates: DataFrame | None = None) -> DataFrame:
+    """``measures`` per month, in calendar order.
 
+    Given the monthly ``rates``, measures of the mortgage rate come from them, so the records need not carry it.
+    """
+    of_rates = {name: sql for name, sql in measures.items() if rates is not None and "rate_30yr_fixed" in str(sql)}
+    table = summarize(records, ["year_month"], {name: sql for name, sql in measures.items() if name not in of_rates})
+    if of_rates:
+        table = table.join(aggregate(rates, ["year_month"], **of_rates), "year_month", "left")
+    return by_month(table.select("year_month", *measures))
 
-def monthly_table(sales: DataFrame, name: str) -> DataFrame:
+
+def monthly_table(sales: DataFrame, name: str, rates: DataFrame | None = None) -> DataFrame:
     """One of the ``MONTHLY_TABLES``."""
-    return monthly(sales, MONTHLY_TABLES[name])
+    return monthly(sales, MONTHLY_TABLES[name], rates)
 
 
 def all_monthly_tables(sales: DataFrame) -> dict[str, DataFrame]:

@@ -12,7 +12,7 @@ from hearthline.functions.literals import literal
 from hearthline.operators.joins import broadcast_if_small
 from hearthline.operators.quantiles import Quantile, median
 from hearthline.operators.summaries import summarize, summarize_each
-from hearthline.scratch import materialize, materialize_measuring
+from hearthline.scratch import materialize, materialize_measuring, release
 
 log = logging.getLogger(__name__)
 
@@ -129,13 +129,15 @@ def trim_until_stable(sales: DataFrame, group: str, field: str, reach: float = R
         finished.append(with_columns(groups.where(f"NOT ({has_outliers})"), rounds=str(len(finished))))
         if not unfinished:
             break
-        fences = groups.where(has_outliers).select(group, "first_count", "lower_fence", "upper_fence")
-        remaining = materialize(
+        fences = broadcast_if_small(groups).where(has_outliers)
+        earlier, remaining = remaining, materialize(
             remaining.drop("first_count")
-            .join(broadcast_if_small(fences), group)
+            .join(fences.select(group, "first_count", "lower_fence", "upper_fence"), group)
             .where(f"{field} >= lower_fence AND {field} <= upper_fence")
             .drop("lower_fence", "upper_fence")
         )
+        release(earlier)
+    release(remaining)
     return stack(finished).selectExpr(
         group,
         "rounds",

@@ -10,7 +10,8 @@ is found by narrowing instead:
 3. Order the few values that are left and interpolate.
 
 A range is *settled* as soon as its ends are the two values to interpolate between. Small groups and
-whole-number measures mostly settle in the first step. The input is read at most twice.
+whole-number measures mostly settle in the first step. Ordinary aggregates ride along in that step, in the
+one band of a constant, so the input is read at most twice. The plan is the same at every size.
 
 The working columns: a *target* is a group with one ``_measure`` and ``_fraction``. Its current range runs
 from ``_low`` to ``_high`` and holds ``_size`` values, among which the quantile is at ``_position``.
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from hearthline.frames import aggregate, stack, with_columns
 from hearthline.functions.arithmetic import rounded
 from hearthline.functions.parsing import null_if_nan
-from hearthline.operators.joins import broadcast_if_small, join_groups
-from hearthline.scratch import is_small, materialize, materialize_if_large, materialize_measuring
+from hearthline.operators.joins import broadcast_if_small
+from hearthline.scratch import fits_broadcast, materialize, materialize_measuring, release
 
 # The most values of one group that a single task is asked to order.
 SORT_LIMIT = 500_000
@@ -34,7 +35,7 @@ SORT_LIMIT = 500_000
 _BAND = "floor(signum(_value) * log1p(abs(_value)) * 32)"
 _SLICE = "floor((_value - _low) / (_high - _low) * 4096)"
 _EXTENT = {"_size": "sum(_weight)", "_low": "min(_value)", "_high": "max(_value)"}
-_FULLEST_OPEN_RANGE = "coalesce(max(if(_settled, 0, _size)), 0)"
+_FULLEST_OPEN_RANGE = "max(if(_settled, 0, _size))"
 _INTERPOLATED = """if(_low = _high OR _position = floor(_position), _low,
     (ceil(_position) - _position) * _low + (_position - floor(_position)) * _high)"""
 
@@ -47,10 +48,6 @@ class Quantile:
     fraction: float
     places: int | None = None
 
-    def in_memory(self, weight: str) -> str:
-        """The same quantile from Spark's own aggregate, which suits small tables."""
-        return rounded(f"percentile({_number(self.value)}, {self.fraction}D, bigint({weight}))", self.places)
-
 
 def median(value: str, places: int | None = None) -> Quantile:
     """The middle value, or the average of the middle two."""
@@ -65,52 +62,52 @@ def exact_quantiles(
     keys: Sequence[str],
     quantiles: Mapping[str, Quantile],
     weight: str = "1",
-    size_as: str | None = None,
+    alongside: Mapping[str, str] | None = None,
     sort_limit: int = SORT_LIMIT,
 ) -> DataFrame:
-    """One column per named quantile, for each group that has a value.
+    """For every group, one column per named quantile and per SQL aggregate in ``alongside``.
 
-    ``weight`` is the positive number of times that each row counts. With ``size_as``, every group is
-    returned, with its total weight under that name: the size of the one band that a constant falls in.
+    ``weight`` is the positive number of times that each row counts in the quantiles.
     """
-    asked = [*quantiles.values(), _CONSTANT] if size_as else list(quantiles.values())
+    alongside = alongside or {}
+    asked = [_CONSTANT, *quantiles.values()]
     measures = list(dict.fromkeys(quantile.value for quantile in asked))
     band = [*keys, "_measure", "_band"]
     target = [*keys, "_measure", "_fraction"]
-    values = _banded_values(rows, keys, measures, weight)
+    values = _banded_values(rows, measures, weight)
 
-    bands = _with_positions(aggregate(values, band, **_EXTENT), target, measures, asked)
-    ranges, fullest = materialize_measuring(_pick_ranges(bands, target), _FULLEST_OPEN_RANGE)
+    totals = {f"_total{number}": f"if(_measure = 0, {sql}, NULL)" for number, sql in enumerate(alongside.values())}
+    bands = _with_positions(aggregate(values, band, **_EXTENT, **totals), target, measures, asked)
+    ranges, fullest = materialize_measuring(_pick_ranges(bands, target, list(totals)), _FULLEST_OPEN_RANGE)
+    if fullest is None:
+        return aggregate(rows.limit(0), keys, **dict.fromkeys(quantiles, "max(double(NULL))"), **alongside)
     settled = [ranges.where("_settled")]
-    candidates = _inside_open_ranges(values, ranges, band)
+    candidates = _inside_open_ranges(values, ranges, band) if fullest else None
 
+    stored = []
     while fullest > sort_limit:
         distinct = [name for name in candidates.columns if name != "_weight"]
-        candidates = materialize(aggregate(candidates, distinct, _weight="sum(_weight)"))
-        ranges, fullest = materialize_measuring(_narrow(candidates, target, _SLICE), _FULLEST_OPEN_RANGE)
+        stored.append(materialize(aggregate(candidates, distinct, _weight="sum(_weight)")))
+        release(*stored[:-1])
+        ranges, fullest = materialize_measuring(_narrow(stored[-1], target, _SLICE), _FULLEST_OPEN_RANGE)
         settled.append(ranges.where("_settled"))
-        candidates = _inside_open_ranges(candidates.drop("_position", "_low", "_high"), ranges, [*target, "_band"])
+        candidates = _inside_open_ranges(stored[-1], ranges, [*target, "_band"])
     if fullest:
         settled.append(_narrow(candidates, target, "_value"))
 
-    def of(quantile: Quantile, column: str) -> str:
+    def value_of(quantile: Quantile) -> str:
         its_range = f"_measure = {measures.index(quantile.value)} AND _fraction = {quantile.fraction}D"
-        return f"max(if({its_range}, {column}, NULL))"
+        return rounded(f"max(if({its_range}, _value, NULL))", quantile.places)
 
-    results = {name: rounded(of(quantile, "_value"), quantile.places) for name, quantile in quantiles.items()}
-    if size_as:
-        results[size_as] = f"coalesce({of(_CONSTANT, '_size')}, 0)"
+    results = {name: value_of(quantile) for name, quantile in quantiles.items()}
+    results |= {name: f"max({total})" for name, total in zip(alongside, totals)}
     return aggregate(with_columns(stack(settled), _value=_INTERPOLATED), keys, **results)
 
 
-def _number(value: str) -> str:
-    return null_if_nan(f"double({value})")
-
-
-def _banded_values(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], weight: str) -> DataFrame:
-    doubles = ", ".join(map(_number, measures))
+def _banded_values(rows: DataFrame, measures: Sequence[str], weight: str) -> DataFrame:
+    doubles = ", ".join(null_if_nan(f"double({value})") for value in measures)
     return (
-        rows.selectExpr(*keys, f"{weight} AS _weight", f"posexplode(array({doubles})) AS (_measure, _value)")
+        rows.selectExpr("*", f"{weight} AS _weight", f"posexplode(array({doubles})) AS (_measure, _value)")
         .where("_value IS NOT NULL")
         .selectExpr("*", f"{_BAND} AS _band")
     )
@@ -127,7 +124,7 @@ def _with_positions(
     )
 
 
-def _pick_ranges(cells: DataFrame, target: Sequence[str]) -> DataFrame:
+def _pick_ranges(cells: DataFrame, target: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """Of each target's cells keep the one that holds its position, now counted from the cell's start.
 
     A position on or after a cell's last value lies between that value and the next cell's first.
@@ -141,6 +138,7 @@ def _pick_ranges(cells: DataFrame, target: Sequence[str]) -> DataFrame:
     at_end = "_position >= _size - 1"
     return placed.where("_position >= 0 AND _position < _size").selectExpr(
         *target,
+        *carried,
         "_band",
         "_position",
         "_size",
@@ -153,15 +151,20 @@ def _pick_ranges(cells: DataFrame, target: Sequence[str]) -> DataFrame:
 def _inside_open_ranges(values: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The values that lie in an unsettled range, next to that range.
 
-    Most values lie in none. A lookup by one hash turns them away several times faster than the join
-    would, and still fits a broadcast when the ranges themselves no longer do.
+    Most values lie in none. Joining on one hash turns them away several times faster than joining on the
+    keys would, and the hashes alone still fit a broadcast when the ranges no longer do.
     """
-    unsettled = ranges.where("NOT _settled").drop("_size", "_settled")
     key_hash = f"xxhash64({', '.join(keys)})"
-    open_hashes = materialize_if_large(unsettled.selectExpr(f"{key_hash} AS _open"))
-    if is_small(open_hashes):
-        values = values.join(broadcast_if_small(open_hashes), F.expr(f"_open = {key_hash}"), "left_semi")
-    return join_groups(values, unsettled, keys, "_value >= _low AND _value <= _high")
+    unsettled = broadcast_if_small(ranges).where("NOT _settled")
+    if not fits_broadcast(ranges):
+        hashes = materialize(unsettled.selectExpr(f"{key_hash} AS _open"))
+        if fits_broadcast(hashes):
+            values = values.join(broadcast_if_small(hashes), F.expr(f"_open = {key_hash}"), "left_semi")
+    columns = dict.fromkeys([*keys, "_fraction", "_position", "_low", "_high"])
+    lookup = unsettled.selectExpr(f"{key_hash} AS _open", f"struct({', '.join(columns)}) AS _range")
+    same_keys = " AND ".join(f"{key} <=> _range.{key}" for key in keys)
+    inside = f"_open = {key_hash} AND _value >= _range._low AND if({same_keys}, _value, NULL) <= _range._high"
+    return values.join(lookup, F.expr(inside)).select("_range.*", "_value", "_weight")
 
 
 def _narrow(candidates: DataFrame, target: Sequence[str], cell: str) -> DataFrame:

@@ -57,10 +57,10 @@ def add_rates_in_force(records: DataFrame, weekly: DataFrame, /, **moments: str)
     )
     calendar, final_day = materialize_measuring(days, "max(_day)")
     for name, column in moments.items():
-        in_force = calendar.selectExpr(
+        in_force = broadcast_if_small(calendar).selectExpr(
             "_day", f"observation_date AS {name}_week", f"rate_30yr_fixed AS {name}_rate"
         )
         day = f"unix_date(date({column}))"
         same_day = F.expr(f"_day = if({day} > {literal(final_day)}, {literal(final_day)}, {day})")
-        records = records.join(broadcast_if_small(in_force), same_day, "left").drop("_day")
+        records = records.join(in_force, same_day, "left").drop("_day")
     return records

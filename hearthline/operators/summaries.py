@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from hearthline.frames import aggregate, require_values, unfold
 from hearthline.functions.literals import literal
-from hearthline.operators.joins import align, broadcast_if_small
+from hearthline.operators.joins import broadcast_if_small
 from hearthline.operators.quantiles import Quantile, exact_quantiles
 from hearthline.operators.ranking import highest_first
-from hearthline.scratch import is_small, materialize
+from hearthline.scratch import materialize
 
 Measures = Mapping[str, str | Quantile]
 
@@ -27,44 +27,29 @@ def most_common(value: str) -> str:
     return f"mode({value}, true)"
 
 
-def summarize(
-    rows: DataFrame, keys: Sequence[str], measures: Measures, weight: str = "1", fan_out: int = 1
-) -> DataFrame:
+def summarize(rows: DataFrame, keys: Sequence[str], measures: Measures, weight: str = "1") -> DataFrame:
     """One row of measures per combination of ``keys``, null being a key like any other.
 
-    A measure is an SQL aggregate or a ``Quantile``; quantiles count each row ``weight`` times. A
-    table that is known to be small takes a single aggregation. Any other has its quantiles found by
-    narrowing, which gives the same doubles however large a group is. ``fan_out`` tells the size check
-    that ``rows`` repeats each stored row that many times.
+    A measure is an SQL aggregate or a ``Quantile``; quantiles count each row ``weight`` times. With
+    quantiles, the first of at most two passes over ``rows`` runs during this call.
     """
     quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
-    if not quantiles or is_small(rows, fan_out):
-        in_memory = {name: quantile.in_memory(weight) for name, quantile in quantiles.items()}
-        return aggregate(rows, keys, **{**measures, **in_memory})
+    if not quantiles:
+        return aggregate(rows, keys, **measures)
     ordinary = {name: measure for name, measure in measures.items() if name not in quantiles}
-    if list(ordinary.values()) == ["count(*)"] and weight == "1":
-        # Narrowing counts the rows anyway, which saves reading them once more.
-        summary = exact_quantiles(rows, keys, quantiles, size_as=next(iter(ordinary)))
-    else:
-        groups = aggregate(rows, keys, _rows="count(*)", **ordinary)
-        summary = align(keys, groups, exact_quantiles(rows, keys, quantiles, weight))
-    return summary.select(*keys, *measures)
-
-
-def summarize_leaders(
-    rows: DataFrame, keys: Sequence[str], measures: Measures, rank_by: str, limit: int | None
-) -> DataFrame:
+    return exact_quantiles(rows, keys, quantiles, weight, ordinary).select(*keys, *measures)
+
+
+def summarize_leaders(rows: DataFrame, keys: Sequence[str], measures: Measures, rank_by: str, limit: int) -> DataFrame:
     """``summarize`` for the groups that are highest in the measure ``rank_by``, highest first.
 
-    Rows that lack a key are left out. On a large table the leaders are picked from that one measure,
-    so that quantiles and distinct counts are worked out for ``limit`` groups instead of for all.
+    Rows that lack a key are left out. The leaders are picked from that one measure, so that quantiles
+    and distinct counts are worked out for ``limit`` groups instead of for all.
     """
     rows = require_values(rows, *keys)
-    if limit is not None and not is_small(rows):
-        totals = aggregate(rows, keys, total=measures[rank_by])
-        leaders = materialize(highest_first(totals, "total", keys, limit))
-        rows = rows.join(broadcast_if_small(leaders), list(keys), "left_semi")
-    return highest_first(summarize(rows, keys, measures), rank_by, keys, limit)
+    leaders = materialize(highest_first(aggregate(rows, keys, total=measures[rank_by]), "total", keys, limit))
+    of_leaders = rows.join(broadcast_if_small(leaders), list(keys), "left_semi")
+    return highest_first(summarize(of_leaders, keys, measures), rank_by, keys, limit)
 
 
 def summarize_together(rows: DataFrame, keys: Sequence[str], tables: Mapping[str, Measures]) -> dict[str, DataFrame]:

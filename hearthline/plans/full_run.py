@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.concurrency import for_each_dataset, run_together
 from hearthline.frames import aggregate, stack_labelled
-from hearthline.functions.arithmetic import exact_sum
 from hearthline.operators.cleaning import residential_only, without_nan
 from hearthline.operators.outliers import trim_outliers
 from hearthline.plans import exports, loading, preparation
@@ -98,7 +97,7 @@ def run_sale_stages(workspace: Workspace, sold: DataFrame, resume: bool = False)
             [],
             row_count="count(*)",
             distinct_rows="count(DISTINCT row_id)",
-            total_close_price=f"coalesce({exact_sum('close_price')}, 0)",
+            total_close_price="coalesce(sum(close_price), 0)",
             finished_in_run=str(attempt),
         )
         for name, attempt in journal.finished_in.items()

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from hearthline.frames import aggregate, stack, with_columns
-from hearthline.functions.arithmetic import exact_sum
 from hearthline.functions.dates import delivery_month
 from hearthline.functions.literals import one_of
 from hearthline.operators.cleaning import parse_columns, without_nan
@@ -61,7 +60,7 @@ def merge_sales(workspace: Workspace, sales: DataFrame, delivery_no: int) -> Dat
     measures = {
         "sales_count": "count(*)",
         "added_sales": f"count_if(batch_no = {delivery_no})",
-        "total_close_price": exact_sum("close_price"),
+        "total_close_price": "sum(close_price)",
         "median_close_price": median("close_price"),
         "median_dom": median("days_on_market"),
         "rebuilt_for": f"{delivery_no}L",

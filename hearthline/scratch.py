@@ -54,11 +54,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_measuring(rows, "count(*)")[0]
 
 
-def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """Materialize costly rows ahead of a step that reads a large input more than once."""
-    return rows if is_small(rows) else materialize(rows)
-
-
 def materialize_measuring(rows: DataFrame, measure: str) -> tuple[DataFrame, Any]:
     """Materialize ``rows`` and, in the same pass, evaluate one aggregate over them."""
     spark = rows.sparkSession
@@ -108,14 +103,3 @@ def fits_broadcast(rows: DataFrame) -> bool:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     stored_bytes = sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
     return stored_bytes < limit and rows.selectExpr(table_bytes(rows.schema)).first()[0] < limit
-
-
-def is_small(rows: DataFrame, fan_out: int = 1) -> bool:
-    """Whether the tables that ``rows`` is computed from are known to be small, even ``fan_out`` times over.
-
-    File sizes decide, not the optimizer's guess at the result. A source of unknown size is large.
-    """
-    limit = int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
-    return stored_bytes * fan_out < limit

@@ -12,8 +12,9 @@ from hearthline.operators.cleaning import parse_columns, residential_only, valid
 from hearthline.operators.districts import index_districts, select_districts
 from hearthline.operators.features import add_features, add_sale_metrics, add_year_month
 from hearthline.operators.filters import index_filters
-from hearthline.operators.outliers import trim_outliers
+from hearthline.operators.outliers import OUTLIER_FIELDS, trim_outliers
 from hearthline.schema import LISTINGS, SOLD, Dataset
+from hearthline.scratch import materialize
 
 
 def clean_records(loaded: DataFrame, dataset: Dataset) -> DataFrame:
@@ -59,6 +60,13 @@ class MarketTables:
         """``sales`` without the market-wide outliers."""
         return trim_outliers(self.sales)
 
+    def stored_trimmed_sales(self, *columns: str) -> DataFrame:
+        """``trimmed_sales`` with the outlier fields and ``columns``, for analyses that take several passes.
+
+        The loaded table is read and parsed once. Fences and all later passes read a narrow stored copy.
+        """
+        return trim_outliers(materialize(self.sales.select(*dict.fromkeys([*OUTLIER_FIELDS, *columns]))))
+
     @cached_property
     def weekly_rates(self) -> DataFrame:
         return rates.clean_weekly_rates(self.read("weekly_rates"))

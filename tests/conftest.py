@@ -27,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -37,13 +39,13 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture
 def large_table_plans(spark):
-    """Treat every table as too large to broadcast or to aggregate in memory."""
+    """Treat every table as too large to broadcast."""
     with settings(spark, LARGE_TABLE_PLANS):
         yield
 
 
 @pytest.fixture(params=["small", "large"])
 def either_plan(spark, request):
-    """Run a test once with the plans for small tables and once with those for large ones."""
+    """Run a test once with broadcast joins and once with shuffle joins."""
     with settings(spark, LARGE_TABLE_PLANS if request.param == "large" else {}):
         yield

@@ -8,6 +8,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -152,6 +155,27 @@ def final_plan(collected):
     return collected._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans():
+    """Yield a list that gets the physical plan of everything that is written or collected, on any thread."""
+    plans = []
+
+    def recording(action):
+        def act(target, *arguments, **options):
+            table = target._df if isinstance(target, DataFrameWriter) else target
+            plans.append(table._jdf.queryExecution().sparkPlan().toString())
+            return action(target, *arguments, **options)
+
+        return act
+
+    actions = {DataFrameWriter: ("parquet", "csv", "save"), DataFrame: ("collect", "toArrow", "count", "isEmpty")}
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in actions.items():
+            for name in names:
+                patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield plans
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -3,13 +3,14 @@
 import pytest
 
 from hearthline.competition import queries as competition
+from hearthline.dashboards import queries as dashboards
 from hearthline.market import queries as market
 from hearthline.operators.districts import add_district
 from hearthline.operators.filters import match_filters
 from hearthline.operators.joins import broadcast_if_small
 from hearthline.scratch import materialize
 from hearthline.sources.tables import MarketTables
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, recorded_plans, settings
 
 
 @pytest.fixture
@@ -19,11 +20,22 @@ def folder(spark, data_root):
 
 
 def test_the_scan_gets_the_validity_rules_and_only_the_needed_columns(spark, folder):
-    plan = executed_plan(market.price_by_county(spark, folder))
+    with recorded_plans() as plans:
+        market.price_by_county(spark, folder).collect()
+    plan = "".join(plans)
     assert "EqualTo(property_type,Residential)" in plan and "GreaterThan(close_price,0.0)" in plan
     assert "public_remarks" not in plan and "close_date" not in plan
 
 
+@pytest.mark.parametrize(
+    "query", [dashboards.monthly_trends, competition.top_agents, competition.top_offices, market.monthly_price_vs_rate]
+)
+def test_the_sales_are_scanned_at_most_twice(spark, folder, query):
+    with recorded_plans() as plans:
+        query(spark, folder).collect()
+    assert "".join(plans).count("/sold.parquet") in (1, 2)
+
+
 def test_lookups_do_not_shuffle_the_records(spark, folder):
     tables = MarketTables(spark, folder)
     enriched = match_filters(add_district(tables.trimmed_sales, tables.district_index), tables.filter_index)

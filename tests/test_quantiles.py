@@ -5,7 +5,7 @@ import pytest
 
 from hearthline.operators.quantiles import Quantile, exact_quantiles, median
 from hearthline.operators.summaries import first_present, most_common, summarize, summarize_leaders
-from tests.support import LARGE_TABLE_PLANS, NAN, assert_same_rows, frame, rows, settings
+from tests.support import NAN, assert_same_rows, frame, rows
 
 FRACTIONS = (0.0, 0.01, 0.25, 0.5, 0.75, 1.0)
 QUANTILES = {f"q{index}": Quantile("x", fraction) for index, fraction in enumerate(FRACTIONS)}
@@ -39,11 +39,10 @@ def test_narrowing_finds_what_sorting_does(values, groups, sort_limit):
     assert_same_rows(rows(found), expected, tolerance=1e-15)
 
 
-def test_both_plans_give_identical_doubles(spark, values):
-    in_memory = rows(summarize(values, ["key"], QUANTILES))
-    with settings(spark, LARGE_TABLE_PLANS):
-        narrowed = rows(summarize(values, ["key"], QUANTILES))
-    assert_same_rows(narrowed, in_memory, tolerance=0)
+def test_narrowing_gives_the_same_doubles_as_sparks_percentile(values):
+    gathered = {name: f"percentile(nanvl(x, NULL), {each.fraction}D)" for name, each in QUANTILES.items()}
+    narrowed = summarize(values, ["key"], QUANTILES)
+    assert_same_rows(rows(narrowed), rows(summarize(values, ["key"], gathered)), tolerance=0)
 
 
 def test_a_weight_counts_like_repeated_rows(spark, either_plan):

@@ -7,7 +7,7 @@ import pytest
 
 from hearthline.catalog import all_queries, equivalent_sql
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.support import LARGE_TABLE_PLANS, assert_same_rows, final_plan, rows, run_sql
+from tests.support import LARGE_TABLE_PLANS, assert_same_rows, recorded_plans, rows, run_sql
 
 QUERIES = all_queries()
 
@@ -37,28 +37,41 @@ ROWS_WITHOUT_RECORDS = {
 }
 HEADER_REPORTS = ("extract_file_counts", "extract_schema_profile")
 
+# Operators that pair rows off, call Python per row or hold a whole group in memory.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "partial_percentile(")
+
 
 class Outcome(NamedTuple):
     folder: str
     columns: list[str]
     rows: list[tuple]
-    plan: str
+    plans: list[str]
 
 
 def outcomes(request, spark, folder, settings):
-    """Start all selected queries of the requesting class at once; on small tables they mostly wait."""
+    """Start all selected queries of the requesting class at once; on small tables they mostly wait.
+
+    Their outcomes share one list of all plans that have run so far, those of jobs and micro-batches included.
+    """
 
     def run(name):
         session = spark.newSession()
         for key, value in settings.items():
             session.conf.set(key, value)
         result = QUERIES[name](session, folder)
-        return Outcome(folder, result.columns, rows(result), final_plan(result))
+        return Outcome(folder, result.columns, rows(result), plans)
 
     selected = {item.callspec.params["name"]: None for item in request.session.items if item.cls is request.cls}
-    pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(run, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
+    with recorded_plans() as plans:
+        pool = ThreadPoolExecutor(6)
+        yield {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+def assert_plans_scale(outcome):
+    while outcome.plans:
+        plan = outcome.plans.pop()
+        assert not [operator for operator in UNSCALABLE if operator in plan], plan
 
 
 def assert_matches_sql(name, outcome):
@@ -81,9 +94,8 @@ class TestOnSamples:
         assert outcome.rows
         assert_matches_sql(name, outcome)
 
-    def test_plan_pairs_nothing_off_and_calls_no_python_per_row(self, results, name):
-        for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-            assert operator not in results[name].result().plan
+    def test_every_plan_scales(self, results, name):
+        assert_plans_scale(results[name].result())
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -99,8 +111,8 @@ class TestOnAwkwardTablesPlannedAsLarge:
         assert outcome.rows
         assert_matches_sql(name, outcome)
 
-    def test_plan_holds_no_group_in_memory(self, results, name):
-        assert "percentile(" not in results[name].result().plan
+    def test_every_plan_scales(self, results, name):
+        assert_plans_scale(results[name].result())
 
 
 @pytest.mark.parametrize("name", QUERIES)

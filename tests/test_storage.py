@@ -1,14 +1,16 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from hearthline import scratch
+from hearthline.concurrency import run_together
 from hearthline.plans.exports import export_records
-from tests.support import frame, read_csv_folder, rows, sales, settings
+from tests.support import data_files, frame, read_csv_folder, rows, sales, settings
 
 
 def test_a_table_can_be_replaced_by_something_computed_from_it(spark, workspace):
@@ -89,9 +91,30 @@ def test_a_cluster_without_a_shared_folder_is_an_error(master):
         scratch.shared_folder(session)
 
 
-def test_smallness_goes_by_the_stored_size_of_the_sources(spark):
-    stored = scratch.materialize(spark.range(100_000).selectExpr("xxhash64(id) AS noise"))
-    assert scratch.is_small(stored)
+def test_a_lookup_that_is_small_on_disk_but_has_millions_of_rows_is_not_broadcast(spark, tmp_path):
+    spark.range(3_000_000).selectExpr("id % 2 AS key").write.parquet(str(tmp_path / "keys"))
+    assert sum(file.stat().st_size for file in data_files(tmp_path)) < 1_000_000
+    keys = spark.read.parquet(str(tmp_path / "keys"))
+    assert not scratch.fits_broadcast(keys) and scratch.fits_broadcast(keys.distinct())
+
+
+def test_the_broadcast_check_counts_nested_values_and_distrusts_unknown_sizes(spark):
+    stored = scratch.materialize(spark.range(100).selectExpr("map(id, array(struct(repeat('x', 10000)))) AS nested"))
+    assert scratch.fits_broadcast(stored)
     with settings(spark, {scratch.SMALL_TABLE_SETTING: "500000"}):
-        assert not scratch.is_small(stored.where("noise = 0"))
-    assert not scratch.is_small(spark.createDataFrame([(1,)], "of_unknown_size int"))
+        assert not scratch.fits_broadcast(stored)
+    assert not scratch.fits_broadcast(spark.createDataFrame([(1,)], "of_unknown_size int"))
+
+
+def test_only_intermediates_are_released(spark, tmp_path):
+    def files(table):
+        return [Path(urlparse(file).path) for file in table.inputFiles()]
+
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, consumed = spark.read.parquet(str(tmp_path / "given")), scratch.materialize(spark.range(3))
+    lasting = scratch.materialize(consumed)
+    scratch.release(given, consumed)
+    with scratch.releasing_intermediates():
+        (scoped,) = run_together(spark, [lambda: scratch.materialize(lasting)])
+    assert all(file.exists() for file in files(given) + files(lasting))
+    assert not any(file.exists() for file in files(consumed) + files(scoped))
