@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.frames import with_columns
+from hearthline.frames import aggregate, with_columns
+from hearthline.operators.joins import broadcast_if_small
+from hearthline.scratch import materialize
 
 
 def by_month(table: DataFrame, *leading_keys: str) -> DataFrame:
@@ -29,6 +31,20 @@ def first_per_group(table: DataFrame, group: Sequence[str], order: Sequence[str]
     return with_columns(table, rank_no=f"row_number() OVER ({window})").where(f"rank_no <= {limit}")
 
 
+def running_total(table: DataFrame, order: Sequence[str], value: str) -> DataFrame:
+    """Add ``total_before``, the sum of ``value`` over the rows that precede each in the unique ``order``.
+
+    Rows are dealt into ranges that are summed side by side; only one total per range meets in a single task.
+    """
+    ranged = materialize(with_columns(table.repartitionByRange(*order), _range="spark_partition_id()"))
+    offsets = aggregate(ranged, ["_range"], total=f"sum({value})").selectExpr(
+        "_range", "sum(total) OVER (ORDER BY _range) - total AS _offset"
+    )
+    so_far = f"sum({value}) OVER (PARTITION BY _range ORDER BY {', '.join(order)})"
+    joined = ranged.join(broadcast_if_small(materialize(offsets)), "_range")
+    return with_columns(joined, total_before=f"_offset + {so_far} - ({value})").drop("_range", "_offset")
+
+
 def load_order(records: DataFrame) -> list[str]:
     """The columns that order records as they were loaded, from a table or straight from files."""
     return ["row_id"] if "row_id" in records.columns else ["source_file", "record_no"]

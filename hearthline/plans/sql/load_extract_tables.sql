@@ -1,5 +1,5 @@
 SELECT dataset,
-    file_no * 1_000_000_000_000 + line_no AS row_id,
+    (lines_before + line_no)::BIGINT AS row_id,
     file_name AS source_file,
     field['ListingKey']::BIGINT AS listing_key,
     field['PropertyType'] AS property_type,
@@ -34,5 +34,5 @@ SELECT dataset,
     number['TaxYear'] AS tax_year
 FROM typed_extracts
 JOIN (
-    SELECT file_name, row_number() OVER (PARTITION BY dataset ORDER BY file_name) AS file_no
-    FROM extract_files WHERE status = 'selected') USING (file_name)
+    SELECT file_name, sum(max(line_no)) OVER (PARTITION BY dataset ORDER BY file_name) - max(line_no) AS lines_before
+    FROM extract_records GROUP BY dataset, file_name) USING (file_name)

@@ -7,21 +7,22 @@ import pyarrow.fs
 from pyspark.sql import DataFrame
 
 from hearthline.files import SharedPath
-from hearthline.sources.delivery import PIECE_FORMAT, PIECE_SUFFIX
+from hearthline.sources.delivery import ESCAPED_PREFIX, PIECE_FORMAT, PIECE_SUFFIX
 
 # Pieces are cut to give every core a few, but are kept between a few megabytes and about a storage block.
 FEWEST_LINES_PER_PIECE = 10_000
 MOST_LINES_PER_PIECE = 400_000
 
-# File names come from the data, so they must not be able to point out of the folder or pose as a piece.
-_CHECKED_NAME = rf"""if(file_name RLIKE r'^\.*\z|[/\\]|{PIECE_SUFFIX}',
-    raise_error(concat('not a plain file name: ', file_name)), file_name)"""
+# Names come from the data. One that could point out of the folder, be hidden or pose as a piece is escaped.
+_PLAIN_NAME = rf"^(?!{ESCAPED_PREFIX}|.*{PIECE_SUFFIX})[A-Za-z0-9][\w .+-]*[A-Za-z0-9]\z"
+_NAME_ON_DISK = f"""if(file_name RLIKE r'{_PLAIN_NAME}', file_name,
+    '{ESCAPED_PREFIX}' || replace(replace(url_encode(file_name), '*', '%2A'), '.', '%2E'))"""
 
 
 def unpack_lines(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
     """Write (file_name, line_no, line_text) as UTF-8 files, long ones in pieces written side by side."""
     piece = f"line_no div {lines_per_piece or _piece_size(lines)}"
-    chunks = lines.selectExpr(f"{_CHECKED_NAME} AS file_name", "line_no", "line_text").selectExpr(
+    chunks = lines.selectExpr(f"{_NAME_ON_DISK} AS file_name", "line_no", "line_text").selectExpr(
         f"if({piece} = 0, file_name, format_string('{PIECE_FORMAT}', file_name, {piece})) AS name",
         "line_no",
         r"binary(concat(line_text, '\n')) AS content",
@@ -36,7 +37,7 @@ def _piece_size(lines: DataFrame) -> int:
 
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Write (file_name, file_bytes) as files, byte for byte."""
-    _write_files(files.selectExpr(f"{_CHECKED_NAME} AS name", "file_bytes AS content"), folder)
+    _write_files(files.selectExpr(f"{_NAME_ON_DISK} AS name", "file_bytes AS content"), folder)
 
 
 def _write_files(chunks: DataFrame, folder: str) -> None:

@@ -2,12 +2,18 @@
 
 Remarks contain quoted line breaks. Spark's CSV source copes with those only by giving a whole file to
 one task, and it aligns files by position although their headers drift. So files are read as ordinary
-splittable text instead. A line ends a record exactly when the file has had an even number of quotes
-by then, and that parity is a running sum which blocks of a file can work out side by side.
+splittable text instead. A block cannot know whether it starts inside a quoted field, so one narrow pass
+follows its lines for both cases. Only block totals, and the few records that cross an edge, are shuffled.
+
+A quote opens a quoted field only as the field's first character. Anywhere else, as in 12" tile, it is text.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.frames import aggregate, with_columns
@@ -20,10 +26,24 @@ from hearthline.scratch import materialize, materialize_measuring
 PIECE_FORMAT = "%s.piece%06d"
 PIECE_SUFFIX = r"\.piece\d{6}\z"
 
+# A name that a file system cannot hold is stored URL-encoded behind this prefix.
+ESCAPED_PREFIX = "escaped-"
+
 _NAME_ON_DISK = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-_FILE_NAME = f"regexp_replace({_NAME_ON_DISK}, r'{PIECE_SUFFIX}', '')"
+_WHOLE_NAME = f"regexp_replace({_NAME_ON_DISK}, r'{PIECE_SUFFIX}', '')"
+_UNESCAPED = f"try_url_decode(regexp_substr({_WHOLE_NAME}, '(?<=^{ESCAPED_PREFIX}).+'))"
+_FILE_NAME = f"coalesce({_UNESCAPED}, {_WHOLE_NAME})"
 _BLOCK = ["file_name", "piece", "block_start"]
 
+_QUOTED = '"(?:[^"]|"")*'
+_UNQUOTED = '(?:[^,"][^,]*)?'
+_ENDS_IN_QUOTES = f'^(?:(?:{_QUOTED}")?{_UNQUOTED},)*{_QUOTED}$'
+# Columns ending in 0 hold for a block that starts outside quotes, those ending in 1 for one that starts inside.
+_SCANNED = (
+    "file_name string, piece string, block_start bigint, position bigint, text string, "
+    "continues0 boolean, continues1 boolean, open0 boolean, open1 boolean, ended0 bigint, ended1 bigint"
+)
+
 
 class DeliveryError(ValueError):
     """A delivery cannot be loaded as it is."""
@@ -102,55 +122,83 @@ def _text_lines(text: DataFrame, feed: Feed, dataset: Dataset | None) -> DataFra
 
 def join_lines(text_lines: DataFrame) -> DataFrame:
     """Join lines of text into numbered records. Empty lines between records are dropped."""
-    counted = _count_within_blocks(text_lines)
-    lines = counted.join(broadcast_if_small(_block_starts(counted)), _BLOCK)
-    lines = with_columns(lines, ends_record="parity = start_parity").where("NOT (blank AND ends_record)")
+    scanned = materialize(text_lines.mapInArrow(_scan_blocks, _SCANNED))
     lines = with_columns(
-        lines,
-        line_no="records_before + if(start_parity = 0, even_ends, odd_ends) - int(ends_record)",
-        whole="ends_record AND own_parity = 0",
+        scanned.join(broadcast_if_small(_block_starts(scanned)), _BLOCK, "left"),
+        **{name: f"if(starts_inside, {name}1, {name}0)" for name in ("continues", "open", "ended")},
     )
+    lines = with_columns(lines, line_no="coalesce(records_before, 0) + ended - int(NOT open)")
     record = ["file_name", "line_no"]
     fragments = "sort_array(collect_list(struct(piece, block_start, position, text))).text"
-    rejoined = aggregate(lines.where("NOT whole"), record, text=rf"array_join({fragments}, '\n')")
-    records = lines.where("whole").select(*record, "text").union(rejoined)
+    rejoined = aggregate(lines.where("continues OR open"), record, text=rf"array_join({fragments}, '\n')")
+    records = lines.where(r"NOT (continues OR open OR text IN ('', '\r'))").select(*record, "text").union(rejoined)
     return records.selectExpr(*record, r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS line_text")
 
 
-def _count_within_blocks(text_lines: DataFrame) -> DataFrame:
-    """Running quote parity within each block, and the records ended so far for either starting parity."""
-    so_far = f"(PARTITION BY {', '.join(_BLOCK)} ORDER BY position ROWS UNBOUNDED PRECEDING)"
-    lines = with_columns(
-        text_lines,
-        position="monotonically_increasing_id()",
-        blank=r"text IN ('', '\r')",
-        own_parity="""(octet_length(text) - octet_length(replace(text, '"'))) % 2""",
-    )
-    lines = with_columns(lines, parity=f"sum(own_parity) OVER {so_far} % 2")
-    return materialize(
-        with_columns(
-            lines,
-            even_ends=f"count_if(parity = 0 AND NOT blank) OVER {so_far}",
-            odd_ends=f"count_if(parity = 1 AND NOT blank) OVER {so_far}",
-        )
+def _scan_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow the quoting through each block's lines, which arrive in order, from either starting state."""
+    current = None
+    for batch in batches:
+        changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("piece", "block_start")))
+        cuts = [0, *(pc.indices_nonzero(changes).to_numpy().astype(int) + 1), len(batch)]
+        for start, stop in zip(cuts, cuts[1:]):
+            lines = batch.slice(start, stop - start)
+            block = lines["piece"][0].as_py(), lines["block_start"][0].as_py()
+            if block != current:
+                may_start_inside = block[1] > 0 or not block[0].endswith(".csv")
+                current, position, inside, ended = block, 0, np.array([False, may_start_inside]), np.zeros(2, np.int64)
+            states = _quoting_states(lines["text"], inside)
+            has_text = ~pc.is_in(lines["text"], pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
+            counts = ended[:, None] + np.cumsum(~states[:, 1:] & has_text, axis=1)
+            yield _join_sure_breaks(lines, position, states, counts)
+            position, inside, ended = position + len(lines), states[:, -1], counts[:, -1]
+
+
+def _quoting_states(texts: pa.Array, inside: np.ndarray) -> np.ndarray:
+    """For both starting states, whether a quoted field is open before the first line and after each line.
+
+    A line keeps the state, flips it, or ends in the same state however it starts. So a line's state is that
+    after the last line of the third kind, flipped once for every line of the second kind since.
+    """
+    from_outside, from_inside = (
+        pc.match_substring_regex(each, _ENDS_IN_QUOTES).to_numpy(zero_copy_only=False)
+        for each in (texts, pc.binary_replace_slice(texts, 0, 0, '"'))
     )
+    flipped = np.concatenate([[False], np.logical_xor.accumulate(from_outside & ~from_inside)])
+    decides = np.concatenate([[True], from_outside == from_inside])
+    last = np.maximum.accumulate(np.where(decides, np.arange(len(decides)), 0))
+    return np.column_stack([inside, [from_outside, from_outside]])[:, last] ^ flipped ^ flipped[last]
 
 
-def _block_starts(counted: DataFrame) -> DataFrame:
-    """Per block, the quote parity and the number of records that earlier blocks of its file leave."""
-    in_file = "PARTITION BY file_name ORDER BY piece, block_start"
-    blocks = aggregate(
-        counted, _BLOCK, flips="sum(own_parity)", even_ends="max(even_ends)", odd_ends="max(odd_ends)"
-    )
-    blocks = with_columns(
-        blocks,
-        start_parity=f"(sum(flips) OVER ({in_file}) - flips) % 2",
-        unclosed="sum(flips) OVER (PARTITION BY file_name) % 2 = 1",
+def _join_sure_breaks(lines: pa.RecordBatch, position: int, states: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """The lines as ``_SCANNED`` rows, joined wherever the break between two is quoted in either case."""
+    firsts = np.flatnonzero(np.concatenate([[True], ~states[:, 1:-1].all(axis=0)]))
+    bounds = np.append(firsts, len(lines))
+    columns = {name: lines[name].take(firsts) for name in _BLOCK}
+    columns["position"] = position + firsts
+    columns["text"] = pc.binary_join(pa.ListArray.from_arrays(bounds, lines["text"].cast(pa.string())), "\n")
+    described = {"continues": states[:, firsts], "open": states[:, bounds[1:]], "ended": counts[:, bounds[1:] - 1]}
+    return pa.record_batch(columns | {f"{name}{case}": both[case] for name, both in described.items() for case in (0, 1)})
+
+
+def _block_starts(scanned: DataFrame) -> DataFrame:
+    """For every block but a file's first: whether it starts inside quotes, and the records that precede it.
+
+    Blocks pass the state on just as lines do. A file of one block, however many there are, needs no row.
+    """
+    earlier = "(PARTITION BY file_name ORDER BY piece, block_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    at_end = {f"{name}{case}": f"max_by({name}{case}, position)" for name in ("open", "ended") for case in (0, 1)}
+    blocks = with_columns(aggregate(scanned, _BLOCK, **at_end), flipped=f"count_if(open0 > open1) OVER {earlier} % 2 = 1")
+    decided = f"last(if(open0 = open1, open0 != flipped, NULL), true) OVER {earlier}"
+    blocks = with_columns(blocks, starts_inside=f"coalesce({decided}, false) != flipped").selectExpr(
+        *_BLOCK,
+        "starts_inside",
+        f"sum(if(starts_inside, ended1, ended0)) OVER {earlier} AS records_before",
+        "if(starts_inside, open1, open0)"
+        " AND lead(piece) OVER (PARTITION BY file_name ORDER BY piece, block_start) IS NULL AS unclosed",
     )
-    ends = "if(start_parity = 0, even_ends, odd_ends)"
-    before = f"sum({ends}) OVER ({in_file}) - {ends} AS records_before"
     starts, broken_file = materialize_measuring(
-        blocks.selectExpr(*_BLOCK, "start_parity", before, "unclosed"), "min(if(unclosed, file_name, NULL))"
+        blocks.where("records_before IS NOT NULL OR unclosed"), "min(if(unclosed, file_name, NULL))"
     )
     if broken_file is not None:
         raise DeliveryError(f"{broken_file} ends inside a quoted field")

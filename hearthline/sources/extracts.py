@@ -1,7 +1,7 @@
 """From the lines of CSV extracts to records, by header name.
 
 The input is (file_name, line_no, line_text) with each file's header at line 0, from a delivery folder
-or from an archive table. Each file's header becomes a row of positions that is joined to its records,
+or from an archive table. Each distinct header becomes a row of positions that is joined to the records,
 so any number of differing headers is handled by one plan.
 """
 
@@ -16,13 +16,13 @@ from hearthline.frames import aggregate
 from hearthline.functions.literals import literal
 from hearthline.functions.parsing import header_names, null_if_missing, parse_key, parse_number
 from hearthline.operators.joins import broadcast_if_small
+from hearthline.operators.ranking import running_total
 from hearthline.schema import FIELDS, LINEAGE_COLUMNS, NUMBER_COLUMNS
 from hearthline.scratch import materialize, materialize_measuring
 from hearthline.sources.csv_tables import DIALECT
 
 KNOWN_COLUMNS = {field.column: field.header for field in FIELDS}
 
-_ROW_IDS_PER_FILE = 10**12
 _WORD_START = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")
 _RESERVED = {*LINEAGE_COLUMNS, "dataset", "file_name", "line_no"}
 
@@ -46,7 +46,9 @@ class Extracts:
     """The files behind a table of lines. Their headers are read once, on creation."""
 
     def __init__(self, lines: DataFrame):
-        headers = lines.where("line_no = 0").selectExpr("file_name", f"{header_names('line_text')} AS names")
+        headers = lines.where("line_no = 0").selectExpr(
+            "file_name", "xxhash64(line_text) AS layout", f"{header_names('line_text')} AS names"
+        )
         self.headers, self._width = materialize_measuring(headers, "coalesce(max(size(names)), 1)")
         self._record_lines = lines.where("line_no > 0 AND line_text != ''")
 
@@ -59,9 +61,13 @@ class Extracts:
 
     def fields(self) -> DataFrame:
         """(file_name, position, value) for every field that is not missing, positions counting from 1."""
-        picked = self._pick(self._record_lines, f"sequence(1, {self._width})")
-        values = picked.selectExpr("file_name", "posexplode(picked) AS (offset, value)").where("value IS NOT NULL")
-        return values.selectExpr("file_name", "offset + 1 AS position", "value")
+        texts = self._split(self._record_lines).selectExpr("file_name", "posexplode(fields) AS (offset, text)")
+        values = texts.selectExpr("file_name", "offset + 1 AS position", f"{null_if_missing('text')} AS value")
+        return values.where("value IS NOT NULL")
+
+    def last_lines(self) -> DataFrame:
+        """(file_name, last_line) for every file that has a record."""
+        return aggregate(self._record_lines, ["file_name"], last_line="max(line_no)")
 
     def records(self, columns: Mapping[str, str]) -> DataFrame:
         """(file_name, line_no) and, per ``column: header name``, the untrimmed text of that field.
@@ -69,44 +75,48 @@ class Extracts:
         Of a repeated header name the first counts. Absent fields and missing-value tokens are null.
         """
         wanted = f"array({', '.join(map(literal, columns.values()))})"
-        layouts = self.headers.selectExpr(
-            "file_name", f"transform({wanted}, name -> nullifzero(int(array_position(names, name)))) AS positions"
-        )
-        picked = self._pick(self._record_lines.join(broadcast_if_small(layouts), "file_name"), "positions")
-        values = (f"picked[{offset}] AS `{column}`" for offset, column in enumerate(columns))
-        return picked.selectExpr("file_name", "line_no", *values)
+        distinct = self.headers.select("layout", "names").distinct()
+        positions = f"transform({wanted}, name -> nullifzero(int(array_position(names, name)))) AS positions"
+        layouts = broadcast_if_small(materialize(distinct.selectExpr("layout", positions)))
+        files = broadcast_if_small(self.headers.select("file_name", "layout"))
+        split = self._split(self._record_lines.join(files, "file_name").join(layouts, "layout"))
+        texts = (null_if_missing(f"try_element_at(fields, positions[{offset}])") for offset in range(len(columns)))
+        return split.selectExpr("file_name", "line_no", *(f"{text} AS `{name}`" for text, name in zip(texts, columns)))
 
     def known_records(self, *columns: str) -> DataFrame:
         """``records`` for some of the known fields, given by column name."""
         return self.records({column: KNOWN_COLUMNS[column] for column in columns})
 
-    def _pick(self, lines: DataFrame, positions: str) -> DataFrame:
-        """Parse each line into ``picked``, its fields at the given positions with null for missing ones.
+    def _split(self, lines: DataFrame) -> DataFrame:
+        """Parse each line into the array ``fields``.
 
-        It is one generator because the optimizer would copy a projection, and so the parsing, into filters.
+        It is a generator because the optimizer would copy a projection, and so the parsing, into filters.
         """
         slots = [f"field_{position}" for position in range(1, self._width + 1)]
         schema = ", ".join(f"{slot} string" for slot in slots)
         options = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in DIALECT.items())
-        texts = f"transform({positions}, position -> elt(position, {', '.join(f'parsed.{slot}' for slot in slots)}))"
-        values = f"transform({texts}, text -> {null_if_missing('text')})"
-        once = f"transform(array(from_csv(line_text, '{schema}', map({options}))), parsed -> {values})"
-        return lines.selectExpr("file_name", "line_no", f"explode({once}) AS picked")
+        fields = f"array({', '.join(f'parsed.{slot}' for slot in slots)})"
+        once = f"transform(array(from_csv(line_text, '{schema}', map({options}))), parsed -> {fields})"
+        return lines.selectExpr("* EXCEPT (line_text)", f"explode({once}) AS fields")
 
 
 def loaded_table(extracts: Extracts) -> DataFrame:
     """All records in the layout of ``RECORD_SCHEMA``, followed by any other columns that the files have.
 
-    ``row_id`` rises with the file's name and then with the line; the window orders only the names. A
-    listing key that is not a whole number is replaced by its hash.
+    ``row_id`` counts the lines through the files in the order of their names. A listing key that is not a
+    whole number is replaced by its hash.
     """
-    files = extracts.headers.selectExpr("file_name", "bigint(row_number() OVER (ORDER BY file_name)) AS file_no")
+    files = materialize(running_total(extracts.last_lines(), ["file_name"], "last_line"))
     columns = {**KNOWN_COLUMNS, **extracts.columns}
     values = {name: parse_number(name) if name in NUMBER_COLUMNS else f"`{name}`" for name in columns}
     values["listing_key"] = parse_key("listing_key")
-    numbered = extracts.records(columns).join(broadcast_if_small(materialize(files)), "file_name")
-    return numbered.selectExpr(
-        f"file_no * {_ROW_IDS_PER_FILE} + line_no AS row_id",
-        "file_name AS source_file",
-        *(f"{value} AS `{name}`" for name, value in values.items()),
+    offsets = broadcast_if_small(files).selectExpr("file_name", "total_before AS _lines_before")
+    return (
+        extracts.records(columns)
+        .join(offsets, "file_name")
+        .selectExpr(
+            "_lines_before + line_no AS row_id",
+            "file_name AS source_file",
+            *(f"{value} AS `{name}`" for name, value in values.items()),
+        )
     )

@@ -15,7 +15,7 @@ from hearthline.schema import LISTINGS, SOLD
 from hearthline.sources.archive import unpack_files, unpack_lines
 from hearthline.sources.delivery import LEGACY_FEED, DeliveryError, Feed, list_files, read_lines
 from hearthline.sources.extracts import Extracts, loaded_table, name_columns
-from tests.support import NAN, column, frame, records, report, rows, sales, settings
+from tests.support import NAN, column, frame, recorded_plans, records, report, rows, sales, settings
 
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 
@@ -73,6 +73,29 @@ def test_a_file_split_into_many_blocks_reads_like_the_csv_module(spark, delivery
     ]
 
 
+def test_inch_marks_in_unquoted_fields_lose_no_record(spark, delivery):
+    remarks = ['12" tile', *(f"plain {number}" for number in range(8)), '60" TV']
+    files = {"Sold1.csv": "\n".join(["PublicRemarks", *remarks]), "Sold2.csv": 'PublicRemarks\n36" doors\n'}
+    loaded = loaded_table(Extracts(read_lines(spark, delivery(files))))
+    assert column(loaded, "public_remarks") == [*remarks, '36" doors']
+
+
+def test_loosely_quoted_blocks_read_like_the_csv_module_and_their_text_is_not_shuffled(spark, delivery):
+    chance = random.Random(3)
+
+    def field():
+        text = "".join(chance.choices(['"', '"', "x", "x" * 40, " ", ",", "\n", "y\n" * 90], k=chance.randrange(1, 4)))
+        return '"' + text.replace('"', '""') + '"' if text[0] == '"' or "," in text or "\n" in text else text
+
+    text = "\n".join(["A,B", *(f"{field()},{field()}" for _ in range(300))])
+    small_parts = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, small_parts), recorded_plans() as plans:
+        lines = read_lines(spark, delivery({"Sold1.csv": text}))
+    assert all("Exchange" not in plan and "Window" not in plan for plan in plans if "FileScan text" in plan)
+    found = sorted(rows(Extracts(lines).records({"a": "A", "b": "B"}), "line_no", "a", "b"))
+    assert [list(record[1:]) for record in found] == list(csv.reader(io.StringIO(text)))[1:]
+
+
 def test_a_file_that_ends_inside_quotes_is_refused(spark, delivery):
     with pytest.raises(DeliveryError, match="Sold2.csv ends inside a quoted field"):
         read_lines(spark, delivery({"Sold1.csv": "A\n1\n", "Sold2.csv": 'A\n"cut off\n'}))
@@ -140,11 +163,13 @@ def test_lines_unpacked_in_pieces_read_back_unchanged(spark, tmp_path):
     assert list_files(spark, str(folder)).count() == 2
 
 
-def test_an_archived_name_cannot_point_out_of_the_folder(spark, tmp_path):
-    files = frame(spark, "file_name string, file_bytes binary", [("../Sold1.csv", b"A")])
-    with pytest.raises((PySparkException, Py4JJavaError), match="not a plain file name"):
-        unpack_files(files, str(tmp_path / "delivery"))
-    assert not (tmp_path / "Sold1.csv").exists()
+def test_any_archived_name_stays_in_the_folder_and_reads_back(spark, tmp_path):
+    names = ["../Sold1.csv", "old/notes.txt", "Sold 12:30*é.csv", "_Sold.csv", "..", "escaped-a", "Sold.csv.piece000001"]
+    folder = tmp_path / "delivery"
+    unpack_files(frame(spark, "file_name string, file_bytes binary", [(name, b"A") for name in names]), str(folder))
+    assert list(tmp_path.iterdir()) == [folder]
+    assert sorted(column(list_files(spark, str(folder)), "file_name")) == sorted(names)
+    assert rows(read_lines(spark, str(folder))) == [("Sold 12:30*é.csv", 0, "A")]
 
 
 def test_a_loaded_table_has_the_standard_layout_in_file_and_line_order(spark, delivery):
