@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from hearthline.frames import aggregate, stack, with_columns
-from hearthline.functions.dates import delivery_month
+from hearthline.frames import aggregate, require_values, stack, with_columns
+from hearthline.functions.dates import delivery_month, month_number
 from hearthline.functions.literals import one_of
 from hearthline.operators.cleaning import parse_columns, without_nan
 from hearthline.operators.features import add_year_month
@@ -13,14 +13,16 @@ from hearthline.operators.summaries import summarize
 from hearthline.operators.versions import latest_versions
 from hearthline.plans.workspace import Workspace
 from hearthline.schema import Dataset
-from hearthline.scratch import materialize, materialize_measuring
-
-_BY_MONTH = ["year_month"]
+from hearthline.scratch import materialize_measuring, releasing_intermediates
+from hearthline.sources.stored import PartitionedTable
 
+# Listing keys rise with time, so a delivery touches few ranges of them. Scattered keys wrap around.
+KEYS_PER_RANGE = 250_000
+KEY_RANGES = 8192
+BY_KEY_RANGE = f"pmod(listing_key div {KEYS_PER_RANGE}, {KEY_RANGES})"
+BY_MONTH_NUMBER = f"coalesce({month_number('year_month')}, -1)"
 
-def in_months_of(records: DataFrame) -> str:
-    """A condition for the months, the unknown one included, that the records fall in. It can prune files."""
-    return one_of("year_month", [row.year_month for row in records.select("year_month").distinct().collect()])
+_BY_MONTH = ["year_month"]
 
 
 def store_by_month(workspace: Workspace, dataset: Dataset, residential: DataFrame) -> DataFrame:
@@ -49,14 +51,20 @@ def describe_months(records: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
+@releasing_intermediates()
 def merge_sales(workspace: Workspace, sales: DataFrame, delivery_no: int) -> DataFrame:
-    """Add a delivery of clean sales to the stored ones and rebuild only the months that it has sales in.
+    """Add a delivery of clean sales to the stored ones and rebuild only the months that it changes.
 
-    A late record changes the month in which it closed. Merging a delivery again under its number
-    changes nothing. The result is the whole monthly table, showing what this delivery did to each month.
+    A late record changes the month in which it closed. A delivery that is sent again under its number
+    replaces the earlier one, also in the months that only the earlier one had sales in. The result is the
+    whole monthly table, showing what this delivery did to each month.
     """
     history = workspace.batches("delivered_sales", sales.schema)
-    touched = in_months_of(history.write(sales, delivery_no, partition_by=_BY_MONTH))
+    months = workspace.partitioned("monthly_sales", BY_MONTH_NUMBER)
+    changed = [history.write(sales, delivery_no, partition_by=_BY_MONTH)]
+    if months.exists():
+        changed.append(months.read().where(f"array_contains(deliveries, {delivery_no}L)"))
+    touched = dict(stack(changed).selectExpr("year_month", months.part).distinct().collect())
     measures = {
         "sales_count": "count(*)",
         "added_sales": f"count_if(batch_no = {delivery_no})",
@@ -64,39 +72,42 @@ def merge_sales(workspace: Workspace, sales: DataFrame, delivery_no: int) -> Dat
         "median_close_price": median("close_price"),
         "median_dom": median("days_on_market"),
         "rebuilt_for": f"{delivery_no}L",
+        "deliveries": "collect_set(batch_no)",
     }
-    months = workspace.stage("monthly_sales")
-    months.replace_partitions(summarize(history.read().where(touched), _BY_MONTH, measures), _BY_MONTH)
+    in_touched = history.read().where(one_of("year_month", touched))
+    months.write(summarize(in_touched, _BY_MONTH, measures), set(touched.values()))
     rebuilt = f"rebuilt_for = {delivery_no}"
     effects = with_columns(months.read(), added_sales=f"if({rebuilt}, added_sales, 0)", rebuilt=rebuilt)
-    return effects.drop("rebuilt_for")
+    return effects.drop("rebuilt_for", "deliveries")
+
+
+def current_listings(workspace: Workspace) -> PartitionedTable:
+    """The table that ``merge_listings`` keeps."""
+    return workspace.partitioned("current_listings", BY_KEY_RANGE)
 
 
-def merge_listings(workspace: Workspace, batch: DataFrame) -> DataFrame:
-    """Merge whole files of listings into a table of each key's latest version, and return that table.
+@releasing_intermediates()
+def merge_listings(workspace: Workspace, batch: DataFrame) -> None:
+    """Merge whole files of listings into the table of each key's latest version, touching only their key ranges.
 
     Files that were merged before are passed over, and rows without a key go to 'quarantined_listings'.
     Both are noted under the table's next version number before that version is written, so they count
     only once it is: a merge that stops leaves the previous table as it was, ready for any batch.
     """
-    current = workspace.stage("current_listings")
+    current = current_listings(workspace)
     version = current.version() + 1
     merged_files = workspace.batches("merged_files", "source_file string")
     unseen = batch.select("source_file").distinct().join(merged_files.read(before=version), "source_file", "left_anti")
     new_files, file_count = materialize_measuring(unseen, "count(*)")
     if not file_count and current.exists():
-        return current.read()
+        return
 
     arrivals = without_nan(batch).join(broadcast_if_small(new_files), "source_file", "left_semi")
     merged_files.write(new_files, version)
     workspace.batches("quarantined_listings", batch.schema).write(arrivals.where("listing_key IS NULL"), version)
-    updates = with_columns(arrivals, first_row_id="row_id", first_source_file="source_file", deliveries="1L")
-    if not current.exists():
-        return current.write(_fold_versions(updates))
-    stored = current.read()
-    keys = broadcast_if_small(materialize(arrivals.select("listing_key").distinct()))
-    touched, untouched = (stored.join(keys, "listing_key", how) for how in ("left_semi", "left_anti"))
-    return current.write(stack([untouched, _fold_versions(stack([updates, touched]))]))
+    keyed = require_values(arrivals, "listing_key")
+    updates = with_columns(keyed, first_row_id="row_id", first_source_file="source_file", deliveries="1L")
+    current.write(_fold_versions(current.with_stored(updates, current.parts_of(keyed))))
 
 
 def _fold_versions(versions: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from hearthline.concurrency import run_together
 from hearthline.schema import Dataset
 from hearthline.scratch import new_folder
 from hearthline.sources.csv_tables import read_csv, write_csv
-from hearthline.sources.stored import BatchTable, StoredTable
+from hearthline.sources.stored import BatchTable, PartitionedTable, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +41,9 @@ class Workspace:
     def stage(self, name: str, dataset: Dataset | None = None) -> StoredTable:
         return StoredTable(self.spark, self.stage_path(name, dataset))
 
+    def partitioned(self, name: str, part: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.stage_path(name), part)
+
     def batches(self, name: str, schema: StructType | str, dataset: Dataset | None = None) -> BatchTable:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return BatchTable(self.spark, self.stage_path(name, dataset), declared)

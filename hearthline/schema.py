@@ -72,3 +72,6 @@ _LOADED_TYPES = {"key": "bigint", "text": "string", "number": "double", "date":
 RECORD_SCHEMA = "row_id bigint, source_file string, " + ", ".join(
     f"{field.column} {_LOADED_TYPES[field.kind]}" for field in FIELDS
 )
+
+# Records straight from their files: every known field as text.
+DELIVERED_SCHEMA = "source_file string, record_no bigint, " + ", ".join(f"{field.column} string" for field in FIELDS)

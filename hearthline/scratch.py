@@ -6,7 +6,7 @@ outlives any executor and gives it a measured size instead of an estimated one.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, NamedTuple
@@ -91,6 +91,16 @@ def releasing_intermediates() -> Iterator[None]:
             folder.remove_early()
 
 
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and delete all the intermediates that it took to get there."""
+    with releasing_intermediates():
+        stored = materialize(build())
+        _SCOPE.get().remove(_INTERMEDIATES[stored].folder)
+    if (outer := _SCOPE.get()) is not None:
+        outer.append(_INTERMEDIATES[stored].folder)
+    return stored
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows``, as they lie in memory, are under the broadcast limit.
 

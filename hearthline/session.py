@@ -22,3 +22,8 @@ RECOMMENDED_SETTINGS = {
 def session_builder(app_name: str = "hearthline") -> SparkSession.Builder:
     """A builder with the recommended settings; master and sizing are left to the caller."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

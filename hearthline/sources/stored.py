@@ -1,12 +1,15 @@
 """Parquet tables that stay whole when the job writing them stops or runs twice."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hearthline.files import SharedPath
+from hearthline.frames import with_columns
+from hearthline.functions.literals import one_of
 
 _SLOTS = ("a", "b")
 _MARKER = "_complete.json"
@@ -19,12 +22,8 @@ def _overwriting(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWrite
     return rows.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
 
 
-class StoredTable:
-    """A table that is replaced all at once, and may be replaced by something computed from itself.
-
-    It alternates between two folders. A write fills the idle one and then marks it complete, so
-    readers keep getting the previous rows until then, and never get half-written ones.
-    """
+class _MarkedTable:
+    """A folder of which the newer of two markers says what the last complete write left in it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -42,11 +41,23 @@ class StoredTable:
     def exists(self) -> bool:
         return self.version() > 0
 
-    def read(self) -> DataFrame:
-        """The rows of the last complete write, with the column names, order and types written."""
+    def _complete(self) -> dict[str, Any]:
         marker = self._marker()
         if marker is None:
             raise FileNotFoundError(f"no complete table at {self.path}")
+        return marker
+
+
+class StoredTable(_MarkedTable):
+    """A table that is replaced all at once, and may be replaced by something computed from itself.
+
+    It alternates between two folders. A write fills the idle one and then marks it complete, so
+    readers keep getting the previous rows until then, and never get half-written ones.
+    """
+
+    def read(self) -> DataFrame:
+        """The rows of the last complete write, with the column names, order and types written."""
+        marker = self._complete()
         return self._load(marker["slot"], StructType.fromJson(marker["schema"]))
 
     def _load(self, slot: str, schema: StructType) -> DataFrame:
@@ -63,14 +74,51 @@ class StoredTable:
         )
         return self._load(slot, rows.schema)
 
-    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace only the partitions that ``rows`` has, in place. If it stops, run it again."""
-        marker = self._marker()
-        if marker is None:
-            self.write(rows, partition_by)
-        else:
-            writer = _overwriting(rows, partition_by).option("partitionOverwriteMode", "dynamic")
-            writer.parquet(f"{self.path}/{marker['slot']}")
+
+class PartitionedTable(_MarkedTable):
+    """A stored table of which a write reads and replaces only some partitions, all at once or not at all.
+
+    Every partition alternates between two folders of its own, and the marker names the ones that count.
+    ``part`` is SQL for the number of a row's partition, of which there must be a bounded count.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, part: str):
+        super().__init__(spark, path)
+        self.part = f"bigint({part})"
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The partitions in which the rows belong."""
+        return [number for (number,) in rows.selectExpr(self.part).distinct().collect()]
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all. No other partition's files are listed or opened."""
+        marker = self._complete()
+        slots = {number: slot for number, slot in marker["parts"] if parts is None or number in parts}
+        folders = [f"{self.path}/data/part={number}/slot={slot}" for number, slot in slots.items()]
+        return self.spark.read.schema(StructType.fromJson(marker["schema"])).parquet(*folders)
+
+    def with_stored(self, rows: DataFrame, parts: Collection[int]) -> DataFrame:
+        """The rows together with those that the given partitions hold, if the table exists."""
+        return rows.unionByName(self.read(parts), allowMissingColumns=True) if self.exists() else rows
+
+    def write(self, rows: DataFrame, parts: Collection[int] = ()) -> DataFrame:
+        """Replace the partitions that ``rows`` has, empty any others among ``parts``, and return the former."""
+        current = self._marker() or {"version": 0, "parts": []}
+        slots = dict(current["parts"])
+        in_first = one_of("part", [number for number, slot in slots.items() if slot == _SLOTS[0]])
+        placed = with_columns(with_columns(rows, part=self.part), slot=f"if({in_first}, '{_SLOTS[1]}', '{_SLOTS[0]}')")
+        written = Observation()
+        balanced = placed.hint("rebalance", "part").observe(written, F.expr("collect_set(struct(part, slot)) AS slots"))
+        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("part", "slot").parquet(f"{self.path}/data")
+
+        replaced = dict(written.get["slots"])
+        slots = {number: slot for number, slot in slots.items() if number not in parts} | replaced
+        version = current["version"] + 1
+        SharedPath(self.spark, f"{self.path}/{_SLOTS[version % 2]}/{_MARKER}").write_json(
+            {"version": version, "parts": list(slots.items()), "schema": rows.schema.jsonValue()}
+        )
+        return self.read(replaced)
 
 
 class BatchTable:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthline.concurrency import for_each_dataset
 from hearthline.frames import aggregate
-from hearthline.functions.dates import delivery_month
+from hearthline.functions.dates import delivery_month, month_number
 from hearthline.operators.cleaning import IS_RESIDENTIAL, is_valid, parse_columns
 from hearthline.operators.districts import add_district
 from hearthline.operators.features import add_year_month
@@ -16,10 +16,10 @@ from hearthline.operators.quality import STATE_BOUNDS
 from hearthline.operators.rates import add_monthly_rate
 from hearthline.plans.loading import residential_records
 from hearthline.plans.workspace import Workspace
-from hearthline.schema import LISTINGS, SOLD, Dataset
+from hearthline.schema import DELIVERED_SCHEMA, LISTINGS, SOLD, Dataset
 from hearthline.sources.delivery import MONTHLY_FEED, Feed, join_lines, stream_text_lines
 from hearthline.sources.extracts import KNOWN_COLUMNS, Extracts
-from hearthline.sources.stored import BatchTable
+from hearthline.sources.stored import BatchTable, PartitionedTable
 from hearthline.sources.tables import clean_records
 from hearthline.streaming.runner import catch_up, for_each_batch, keep_counts, stream_records
 
@@ -28,12 +28,10 @@ log = logging.getLogger(__name__)
 ENRICHED_SALES = "enriched_sales"
 DELIVERY_QUALITY = "delivery_quality"
 
-_INGESTED_SCHEMA = "source_file string, record_no bigint, " + ", ".join(f"{name} string" for name in KNOWN_COLUMNS)
-
 
 def ingested(workspace: Workspace, dataset: Dataset) -> BatchTable:
     """The table that ``ingest_extracts`` fills: every known field as text, behind file and position."""
-    return workspace.batches("ingested", _INGESTED_SCHEMA, dataset)
+    return workspace.batches("ingested", DELIVERED_SCHEMA, dataset)
 
 
 def ingest_extracts(workspace: Workspace, delivery_dir: str, feed: Feed = MONTHLY_FEED) -> None:
@@ -75,8 +73,13 @@ def enrich_sales(workspace: Workspace, inbox: str, rates: DataFrame, district_in
     return rows
 
 
+def delivery_quality(workspace: Workspace) -> PartitionedTable:
+    """The table that ``monitor_quality`` keeps, in a partition per delivery month."""
+    return workspace.partitioned(DELIVERY_QUALITY, f"coalesce({month_number(delivery_month('source_file'))}, -1)")
+
+
 def monitor_quality(workspace: Workspace, inbox: str) -> None:
-    """Keep the stage ``DELIVERY_QUALITY`` current: per listing file, its residential rows with each defect."""
+    """Keep ``delivery_quality`` current: per listing file, its residential rows with each defect."""
     defects = {
         "invalid_rows": f"({is_valid(LISTINGS)}) IS NOT TRUE",
         "bad_coordinate_rows": f"{STATE_BOUNDS.test} IS NOT TRUE",
@@ -90,4 +93,4 @@ def monitor_quality(workspace: Workspace, inbox: str) -> None:
         residential_rows=f"count_if({IS_RESIDENTIAL})",
         **{name: f"count_if({IS_RESIDENTIAL} AND {test})" for name, test in defects.items()},
     )
-    keep_counts(workspace, DELIVERY_QUALITY, counts)
+    keep_counts(workspace, DELIVERY_QUALITY, counts, "source_file", delivery_quality(workspace))

@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.frames import require_values, stack, stack_labelled
+from hearthline.frames import aggregate, require_values, stack, stack_labelled, with_columns
 from hearthline.operators.cleaning import parse_columns, residential_only
 from hearthline.operators.joins import broadcast_if_small
+from hearthline.plans.incremental import BY_KEY_RANGE
 from hearthline.plans.workspace import Workspace
 from hearthline.schema import LISTINGS, SOLD, Dataset
+from hearthline.scratch import materialize
+from hearthline.session import shuffle_partitions
 from hearthline.sources.stored import BatchTable
 from hearthline.streaming.runner import for_each_batch, stream_records
 
 MAX_DAYS_TO_CLOSE = 365
 
+# A key with more pairs than this is split over several tasks.
+PAIRS_PER_TASK = 1_000_000
+
 _MATCH_SCHEMA = "listing_row_id bigint, sale_row_id bigint, listing_key bigint, days_to_close int, price_move double"
 
 
@@ -25,8 +31,8 @@ def match_listings_to_sales(workspace: Workspace, listings_inbox: str, sales_inb
     """Append each pair of a listing row and a sale of the same key that closed within a year of it.
 
     No record is ever too late to match, so all must be remembered. A stream-to-stream join would hold
-    them in executor state, a hot key's in one task; here they are a narrow table that each batch is
-    joined to. A pair is found in the batch that brings its later half, and so exactly once.
+    them in executor state, a hot key's in one task; here they are a narrow table, of which a batch reads
+    and extends the key ranges that it touches. A pair is found in the batch that brings its later half.
     """
 
     def events(dataset: Dataset, inbox: str) -> DataFrame:
@@ -36,22 +42,48 @@ def match_listings_to_sales(workspace: Workspace, listings_inbox: str, sales_inb
         )
         return require_values(dated, "listing_key", "day")
 
+    seen = workspace.partitioned("listing_sale_events", BY_KEY_RANGE)
+
     def append(batch: DataFrame, batch_no: int) -> None:
-        seen = workspace.batches("listing_sale_events", batch.schema)
-        arrived = broadcast_if_small(seen.write(batch, batch_no))
-        pairs = [_pairs(listings=arrived, sales=seen.read()), _pairs(listings=seen.read(batch_no), sales=arrived)]
-        matches(workspace).write(stack(pairs), batch_no)
+        if seen.version() > batch_no:
+            return
+        arrived = materialize(batch)
+        known = seen.with_stored(with_columns(arrived, is_new="true"), seen.parts_of(arrived))
+        matches(workspace).write(_new_pairs(known), batch_no)
+        seen.write(known.drop("is_new"))
 
     streams = {LISTINGS.name: events(LISTINGS, listings_inbox), SOLD.name: events(SOLD, sales_inbox)}
     for_each_batch(workspace, "listing_sale_matches", stack_labelled("dataset", streams), append)
 
 
+def _new_pairs(events: DataFrame) -> DataFrame:
+    """The pairs with a new half. A hot key's listings are dealt into shares, and each share meets all its sales.
+
+    Adaptive execution would not split such a key, since it is small until it is joined.
+    """
+    is_listing = f"dataset = '{LISTINGS.name}'"
+    sizes = aggregate(
+        events, ["listing_key"], listed=f"count_if({is_listing})", sold=f"count_if(NOT {is_listing})", new="max(is_new)"
+    )
+    shares = f"int(least(listed, ceil(double(listed) * sold / {PAIRS_PER_TASK}))) AS shares"
+    keys = materialize(sizes.where("new AND listed > 0 AND sold > 0").selectExpr("listing_key", shares))
+    active = materialize(events.join(broadcast_if_small(keys), "listing_key"))
+    listed = with_columns(active.where(is_listing), share="int(pmod(xxhash64(row_id), shares))")
+    closed = active.where(f"NOT {is_listing}").selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
+    of_new_listings = _pairs(listed.where("is_new"), closed)
+    return stack([of_new_listings, _pairs(listed.where("is_new IS NULL"), closed.where("is_new"))])
+
+
 def _pairs(listings: DataFrame, sales: DataFrame) -> DataFrame:
-    listed = listings.where(f"dataset = '{LISTINGS.name}'").alias("listing")
-    closed = sales.where(f"dataset = '{SOLD.name}'").alias("sale")
+    tasks = shuffle_partitions(listings.sparkSession)
+    listed, closed = (side.repartition(tasks, "listing_key", "share").hint("merge") for side in (listings, sales))
     days = "datediff(sale.day, listing.day)"
-    same_home = F.expr(f"listing.listing_key = sale.listing_key AND {days} >= 0 AND {days} <= {MAX_DAYS_TO_CLOSE}")
-    return listed.join(closed, same_home).selectExpr(
+    same_home = F.expr(
+        "listing.listing_key = sale.listing_key AND listing.share = sale.share"
+        f" AND {days} >= 0 AND {days} <= {MAX_DAYS_TO_CLOSE}"
+    )
+    matched = listed.alias("listing").join(closed.alias("sale"), same_home)
+    return matched.selectExpr(
         "listing.row_id AS listing_row_id",
         "sale.row_id AS sale_row_id",
         "sale.listing_key",

@@ -78,19 +78,19 @@ def stream_enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each arriving listing file for invalid values, bad coordinates, unreadable dates and lateness."""
     workspace = _backfill(MarketTables(spark, data_dir), intake.monitor_quality, LISTINGS)
-    return workspace.stage(intake.DELIVERY_QUALITY).read()
+    return intake.delivery_quality(workspace).read()
 
 
 def stream_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each county's monthly sales, volume, median price and market time current, however late sales come."""
     workspace = _backfill(MarketTables(spark, data_dir), totals.track_county_trends, SOLD)
-    return workspace.stage(totals.COUNTY_TRENDS).read()
+    return totals.monthly_table(workspace, totals.COUNTY_TRENDS).read()
 
 
 def stream_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly absorption rate current from independent streams of listings and sales."""
     workspace = _backfill(MarketTables(spark, data_dir), totals.track_absorption, LISTINGS, SOLD)
-    return workspace.stage(totals.ABSORPTION).read()
+    return totals.monthly_table(workspace, totals.ABSORPTION).read()
 
 
 def stream_corrected_office_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,14 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hearthline.operators.joins import broadcast_if_small
 from hearthline.plans.workspace import Workspace
 from hearthline.schema import RECORD_SCHEMA
-
-# Running counts per month or per file need few state partitions, and each costs a file per batch.
-COUNT_STATE_PARTITIONS = 4
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from hearthline.scratch import materialize, releasing_intermediates
+from hearthline.sources.stored import PartitionedTable
 
 
 def stream_records(spark: SparkSession, inbox: str) -> DataFrame:
@@ -19,35 +18,41 @@ def stream_records(spark: SparkSession, inbox: str) -> DataFrame:
     return spark.readStream.schema(RECORD_SCHEMA).parquet(inbox, recursiveFileLookup=True)
 
 
-def _start(workspace: Workspace, name: str, writer: DataStreamWriter) -> StreamingQuery:
-    progress = f"{workspace.folder}/progress/{name}"
-    return writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+def own_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session like the caller's for a stream that needs another number of partitions, which it keeps for good."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return session
 
 
 def catch_up(workspace: Workspace, name: str, writer: DataStreamWriter) -> StreamingQuery:
     """Run a stream from the progress saved under ``name`` until nothing is left, and return it ended."""
-    query = _start(workspace, name, writer)
+    progress = f"{workspace.folder}/progress/{name}"
+    query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
 
 def for_each_batch(
-    workspace: Workspace, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None]
+    workspace: Workspace, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
     """Catch up by calling ``apply(batch, batch_no)``, which must cope with getting a batch twice."""
-    catch_up(workspace, name, stream.writeStream.foreachBatch(apply))
-
-
-def keep_counts(workspace: Workspace, name: str, counts: DataFrame) -> None:
-    """Catch up on a streaming aggregation with few groups, replacing the stage ``name`` after each batch."""
-    table = workspace.stage(name)
-    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda current, _: table.write(current))
-    settings = workspace.spark.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
-    # A stream takes its own copy of the settings when it starts.
-    settings.set(_SHUFFLE_PARTITIONS, COUNT_STATE_PARTITIONS)
-    try:
-        query = _start(workspace, name, writer)
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
-    query.awaitTermination()
+    catch_up(workspace, name, stream.writeStream.outputMode(mode).foreachBatch(releasing_intermediates()(apply)))
+
+
+def keep_counts(workspace: Workspace, name: str, counts: DataFrame, key: str, table: PartitionedTable) -> None:
+    """Catch up on a streaming aggregation by ``key``, replacing in ``table`` the rows that each batch changes."""
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        rows = changed = materialize(batch)
+        if table.exists():
+            keys = broadcast_if_small(changed).selectExpr(f"{key} AS _changed")
+            stored = table.read(table.parts_of(changed))
+            rows = changed.unionByName(stored.join(keys, F.expr(f"{key} <=> _changed"), "left_anti"))
+        table.write(rows)
+
+    for_each_batch(workspace, name, counts, upsert, mode="update")

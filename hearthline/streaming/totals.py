@@ -2,30 +2,40 @@
 
 from pyspark.sql import DataFrame
 
-from hearthline.frames import aggregate, require_values, stack, stack_labelled, unfold
-from hearthline.functions.arithmetic import holds
+from hearthline.frames import aggregate, require_values, stack, stack_labelled, unfold, with_columns
 from hearthline.market.tables import add_absorption_rate
 from hearthline.operators.cleaning import IS_RESIDENTIAL, without_nan
 from hearthline.operators.joins import broadcast_if_small
 from hearthline.operators.quantiles import median
 from hearthline.operators.summaries import summarize
 from hearthline.operators.versions import latest_versions
-from hearthline.plans.incremental import in_months_of
+from hearthline.plans.incremental import BY_KEY_RANGE, BY_MONTH_NUMBER
 from hearthline.plans.workspace import Workspace
 from hearthline.schema import LISTINGS, SOLD
+from hearthline.scratch import materialize
+from hearthline.sources.stored import PartitionedTable
 from hearthline.sources.tables import clean_records
-from hearthline.streaming.runner import for_each_batch, keep_counts, stream_records
+from hearthline.streaming.runner import for_each_batch, keep_counts, own_session, stream_records
 
 ABSORPTION = "absorption"
 COUNTY_TRENDS = "county_trends"
 OFFICE_TOTALS = "office_totals"
 
+# There are few months, and every partition of a stream's state costs a file per batch.
+MONTH_STATE_PARTITIONS = 4
+
+
+def monthly_table(workspace: Workspace, name: str) -> PartitionedTable:
+    """The table ``ABSORPTION`` or ``COUNTY_TRENDS``, which is kept in a partition per month."""
+    return workspace.partitioned(name, BY_MONTH_NUMBER)
+
 
 def track_absorption(workspace: Workspace, listings_inbox: str, sales_inbox: str) -> None:
-    """Keep the stage ``ABSORPTION`` current. The streams are counted together, so either may run ahead."""
+    """Keep the table ``ABSORPTION`` current. The streams are counted together, so either may run ahead."""
     inboxes = {LISTINGS: listings_inbox, SOLD: sales_inbox}
+    session = own_session(workspace.spark, MONTH_STATE_PARTITIONS)
     months = {
-        dataset.name: clean_records(stream_records(workspace.spark, inbox), dataset).select("year_month")
+        dataset.name: clean_records(stream_records(session, inbox), dataset).select("year_month")
         for dataset, inbox in inboxes.items()
     }
     counts = aggregate(
@@ -34,14 +44,14 @@ def track_absorption(workspace: Workspace, listings_inbox: str, sales_inbox: str
         new_listings=f"count_if(dataset = '{LISTINGS.name}')",
         sales_count=f"count_if(dataset = '{SOLD.name}')",
     )
-    keep_counts(workspace, ABSORPTION, add_absorption_rate(counts))
+    keep_counts(workspace, ABSORPTION, add_absorption_rate(counts), "year_month", monthly_table(workspace, ABSORPTION))
 
 
 def track_county_trends(workspace: Workspace, inbox: str) -> None:
-    """Keep the stage ``COUNTY_TRENDS`` current: sales, volume, exact median price and market time per month.
+    """Keep the table ``COUNTY_TRENDS`` current: sales, volume, exact median price and market time per month.
 
-    A median cannot be updated from a running total, so each batch is stored as counts per price, in
-    month order, and the months that it touches are recomputed from those counts.
+    A median cannot be updated from a running total, so counts per price are kept for every month. A batch
+    is added to the counts of the months that it touches, and only those are recomputed.
     """
     keys = ["county_or_parish", "year_month"]
     measures = {
@@ -50,16 +60,15 @@ def track_county_trends(workspace: Workspace, inbox: str) -> None:
         "median_close_price": median("close_price"),
         "mean_dom": "sum(days) / sum(sales)",
     }
-    trends = workspace.stage(COUNTY_TRENDS)
+    prices = workspace.partitioned("price_counts", BY_MONTH_NUMBER)
 
     def upsert(sales: DataFrame, batch_no: int) -> None:
-        counts = aggregate(sales, [*keys, "close_price"], sales="count(*)", days="sum(days_on_market)")
-        prices = workspace.batches("price_counts", counts.schema)
-        touched = in_months_of(prices.write(counts.orderBy("year_month", "close_price"), batch_no))
-        months = [summarize(prices.read().where(touched), keys, measures, weight="sales")]
-        if trends.exists():
-            months.append(trends.read().where(f"NOT {holds(touched)}"))
-        trends.write(stack(months))
+        added = materialize(aggregate(sales, [*keys, "close_price"], sales="count(*)", days="sum(days_on_market)"))
+        touched = prices.parts_of(added)
+        if prices.version() <= batch_no:
+            both = prices.with_stored(added, touched)
+            prices.write(aggregate(both, [*keys, "close_price"], sales="sum(sales)", days="sum(days)"))
+        monthly_table(workspace, COUNTY_TRENDS).write(summarize(prices.read(touched), keys, measures, weight="sales"))
 
     valid = require_values(clean_records(stream_records(workspace.spark, inbox), SOLD), "county_or_parish")
     for_each_batch(workspace, COUNTY_TRENDS, valid.select(*keys, "close_price", "days_on_market"), upsert)
@@ -71,29 +80,19 @@ def track_office_totals(workspace: Workspace, inbox: str) -> None:
     For each key in a batch, the version that counted before is taken back and the one that counts now
     is added. Volumes are stored as decimals, so that taking back leaves no residue.
     """
-    totals = workspace.stage(OFFICE_TOTALS)
+    totals, versions = workspace.stage(OFFICE_TOTALS), workspace.partitioned("sale_versions", BY_KEY_RANGE)
+    content = ["row_id", "office", "price"]
 
     def correct(sales: DataFrame, batch_no: int) -> None:
-        if totals.version() > batch_no:
-            return
-        newest = latest_versions(sales, ["row_id", "office", "price"])
-        versions = workspace.batches("sale_versions", newest.schema)
-        keys = versions.write(newest, batch_no).select("listing_key")
-        changes = aggregate(
-            versions.read().join(broadcast_if_small(keys), "listing_key", "left_semi"),
-            ["listing_key"],
-            old=f"max_by(struct(office, price), row_id) FILTER (WHERE batch_no < {batch_no})",
-            new="max_by(struct(office, price), row_id)",
-        )
-        entries = [
-            {"list_office_name": f"{side}.office", "units_sold": f"{sign}1L", "sales_volume": f"{sign}{side}.price"}
-            for side, sign in (("old", "-"), ("new", "+"))
-        ]
-        parts = [require_values(unfold(changes, [], entries), "list_office_name")]
-        if totals.exists():
-            parts.append(totals.read())
-        sums = {name: f"sum({name})" for name in ("units_sold", "sales_volume")}
-        totals.write(aggregate(stack(parts), ["list_office_name"], **sums).where("units_sold > 0"))
+        newest = materialize(latest_versions(sales, content))
+        known = versions.with_stored(with_columns(newest, is_new="true"), versions.parts_of(newest))
+        # The totals go first, while the stored versions still say what counted before.
+        if totals.version() <= batch_no:
+            sent = known.join(broadcast_if_small(newest), "listing_key", "left_semi")
+            parts = [_corrections(sent), *([totals.read()] if totals.exists() else [])]
+            sums = {name: f"sum({name})" for name in ("units_sold", "sales_volume")}
+            totals.write(aggregate(stack(parts), ["list_office_name"], **sums).where("units_sold > 0"))
+        versions.write(latest_versions(known, content))
 
     counts = f"{IS_RESIDENTIAL} AND close_price > 0"
     arrivals = without_nan(stream_records(workspace.spark, inbox)).selectExpr(
@@ -103,3 +102,18 @@ def track_office_totals(workspace: Workspace, inbox: str) -> None:
         f"CAST(if({counts}, close_price, NULL) AS decimal(38, 10)) AS price",
     )
     for_each_batch(workspace, OFFICE_TOTALS, arrivals, correct)
+
+
+def _corrections(versions: DataFrame) -> DataFrame:
+    """Per key, an entry that takes back the version that counted so far and one that adds the latest."""
+    changes = aggregate(
+        versions,
+        ["listing_key"],
+        old="max_by(struct(office, price), row_id) FILTER (WHERE is_new IS NULL)",
+        new="max_by(struct(office, price), row_id)",
+    )
+    entries = [
+        {"list_office_name": f"{side}.office", "units_sold": f"{sign}1L", "sales_volume": f"{sign}{side}.price"}
+        for side, sign in (("old", "-"), ("new", "+"))
+    ]
+    return require_values(unfold(changes, [], entries), "list_office_name")

@@ -145,6 +145,19 @@ def data_files(folder):
     return set(Path(folder).rglob("*.parquet"))
 
 
+@contextmanager
+def untouched(workspace, stage, part):
+    """Make a partition's files unreadable for the length of the block, which must also leave them as they are."""
+    folder = f"{workspace.stage_path(stage)}/data/part={part}"
+    contents = {file: file.read_bytes() for file in data_files(folder)}
+    for file in contents:
+        file.write_bytes(b"deliberately corrupted for the test")
+    yield
+    assert contents and data_files(folder) == set(contents)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def executed_plan(table):
     table.collect()
     return final_plan(table)

@@ -2,8 +2,8 @@ import pytest
 
 from hearthline.plans import incremental
 from hearthline.schema import RECORD_SCHEMA, SOLD
-from hearthline.sources.stored import StoredTable
-from tests.support import NAN, assert_same_rows, data_files, executed_plan, records, rows, sales, varying
+from hearthline.sources.stored import PartitionedTable
+from tests.support import NAN, assert_same_rows, data_files, executed_plan, records, rows, sales, untouched, varying
 
 
 def test_one_month_reloads_without_reading_the_others(spark, workspace):
@@ -20,7 +20,7 @@ def test_a_delivery_rebuilds_only_its_months_and_only_once(spark, workspace):
     late = {"close_date": "2024-01-20", "close_price": 310_000}
     delivery = sales(spark, [late, {"close_date": "2024-03-05"}, {"close_date": None}])
     incremental.merge_sales(workspace, history, delivery_no=0)
-    february = data_files(f"{workspace.stage_path('monthly_sales')}/a/year_month=2024-02")
+    february = data_files(f"{workspace.stage_path('monthly_sales')}/data/part={2024 * 12 + 1}")
     for _ in range(2):
         months = incremental.merge_sales(workspace, delivery, delivery_no=1)
         assert_same_rows(
@@ -35,6 +35,25 @@ def test_a_delivery_rebuilds_only_its_months_and_only_once(spark, workspace):
     assert february and february <= data_files(workspace.stage_path("monthly_sales"))
 
 
+def test_a_corrected_delivery_takes_back_the_months_that_it_no_longer_has(spark, workspace):
+    def merged(delivery_no, *days):
+        months = incremental.merge_sales(workspace, sales(spark, varying("close_date", days)), delivery_no)
+        return dict(rows(months, "year_month", "sales_count"))
+
+    merged(0, "2024-02-05")
+    assert merged(1, "2024-02-06", "2024-03-05", "2024-04-05") == {"2024-02": 2, "2024-03": 1, "2024-04": 1}
+    assert merged(1, "2024-03-05") == {"2024-02": 1, "2024-03": 1}
+
+
+def test_a_merge_neither_reads_nor_rewrites_other_key_ranges(spark, workspace):
+    later_key = incremental.KEYS_PER_RANGE
+    incremental.merge_listings(workspace, records(spark, varying("listing_key", [1, later_key])))
+    with untouched(workspace, "current_listings", 0):
+        correction = {"row_id": 9, "listing_key": later_key, "source_file": "b.csv"}
+        incremental.merge_listings(workspace, records(spark, [correction]))
+    assert sorted(rows(incremental.current_listings(workspace).read(), "row_id", "deliveries")) == [(1, 1), (9, 2)]
+
+
 FILES = {
     "a.csv": [{"row_id": 1, "listing_key": 7}, {"row_id": 2, "listing_key": None}],
     "b.csv": [{"row_id": 3, "listing_key": 7}, {"row_id": 4, "listing_key": 8}],
@@ -45,7 +64,8 @@ CURRENT = [(7, 5, "c.csv", "a.csv", 3, None), (8, 4, "b.csv", "b.csv", 1, 500_00
 
 def merge(spark, workspace, *names):
     batch = records(spark, [{**change, "source_file": name} for name in names for change in FILES[name]])
-    current = incremental.merge_listings(workspace, batch)
+    incremental.merge_listings(workspace, batch)
+    current = incremental.current_listings(workspace).read()
     origin = ("row_id", "source_file", "first_source_file", "deliveries")
     return sorted(rows(current, "listing_key", *origin, "list_price"))
 
@@ -58,7 +78,7 @@ def test_merging_listings_ignores_order_and_replays(spark, workspace):
     merge(spark, workspace, "c.csv", "a.csv")
     assert merge(spark, workspace, "a.csv", "b.csv") == CURRENT
     assert merge(spark, workspace, "b.csv") == CURRENT
-    assert quarantined(workspace) == [(2,)] and workspace.stage("current_listings").version() == 2
+    assert quarantined(workspace) == [(2,)] and incremental.current_listings(workspace).version() == 2
 
 
 def test_a_stopped_merge_counts_for_nothing(spark, workspace, monkeypatch):
@@ -67,7 +87,7 @@ def test_a_stopped_merge_counts_for_nothing(spark, workspace, monkeypatch):
 
     before = merge(spark, workspace, "c.csv")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "write", stop)
+        patch.setattr(PartitionedTable, "write", stop)
         merge(spark, workspace, "a.csv")
     assert merge(spark, workspace, "c.csv") == before
     merge(spark, workspace, "b.csv")

@@ -47,6 +47,15 @@ def test_partitioned_tables_reload_with_their_own_order_and_types(spark, workspa
     assert workspace.stage("codes").write(codes.limit(0), partition_by=["code"]).dtypes == codes.dtypes
 
 
+def test_a_failed_write_of_some_partitions_leaves_all_as_they_were(spark, workspace):
+    table = workspace.partitioned("numbers", "id div 10")
+    table.write(spark.range(30))
+    table.write(table.read([1]).where("id = 15"), parts=[1, 2])
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        table.write(spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id"))
+    assert (table.version(), sorted(rows(table.read()))) == (2, [(number,) for number in [*range(10), 15]])
+
+
 def test_writing_a_batch_again_replaces_it(spark, workspace):
     table = workspace.batches("log", "id bigint")
     assert table.read().count() == 0
@@ -116,5 +125,7 @@ def test_only_intermediates_are_released(spark, tmp_path):
     scratch.release(given, consumed)
     with scratch.releasing_intermediates():
         (scoped,) = run_together(spark, [lambda: scratch.materialize(lasting)])
-    assert all(file.exists() for file in files(given) + files(lasting))
-    assert not any(file.exists() for file in files(consumed) + files(scoped))
+    steps = []
+    result = scratch.materialize_only(lambda: steps.append(scratch.materialize(lasting)) or steps[0])
+    assert all(file.exists() for file in files(given) + files(lasting) + files(result))
+    assert not any(file.exists() for file in files(consumed) + files(scoped) + files(steps[0]))

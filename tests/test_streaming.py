@@ -1,12 +1,14 @@
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from hearthline.operators.districts import index_districts
+from hearthline.plans.incremental import KEYS_PER_RANGE
 from hearthline.schema import SOLD
 from hearthline.sources.replay import BATCH_NUMBERS, Replay, split_into_batches
 from hearthline.streaming import intake, matching, totals
-from tests.support import DISTRICT_SCHEMA, NAN, assert_same_rows, deliver, frame, rows, square
+from tests.support import DISTRICT_SCHEMA, NAN, assert_same_rows, deliver, frame, rows, square, untouched
 
 
 def forget_last_commit(workspace, stream):
@@ -68,7 +70,7 @@ def test_a_late_sale_updates_its_month_even_after_a_far_future_one(workspace, tm
     forget_last_commit(workspace, totals.COUNTY_TRENDS)
     totals.track_county_trends(workspace, str(inbox))
     assert_same_rows(
-        rows(workspace.stage(totals.COUNTY_TRENDS).read().drop("county_or_parish")),
+        rows(totals.monthly_table(workspace, totals.COUNTY_TRENDS).read().drop("county_or_parish")),
         [
             ("2024-03", 2, 300.0, 150.0, 25.0),
             ("2042-01", 1, 510_000.0, 510_000.0, 20.0),
@@ -82,7 +84,7 @@ def test_absorption_is_current_whichever_stream_runs_ahead(workspace, tmp_path):
 
     def catch_up():
         totals.track_absorption(workspace, str(listings), str(sales))
-        return rows(workspace.stage(totals.ABSORPTION).read())
+        return rows(totals.monthly_table(workspace, totals.ABSORPTION).read())
 
     listings.mkdir()
     deliver(sales, "first", [{}])
@@ -103,7 +105,7 @@ def test_a_file_that_spans_batches_is_scored_as_one(workspace, tmp_path):
     for name, changes in batches.items():
         deliver(inbox, name, changes)
         intake.monitor_quality(workspace, str(inbox))
-    assert rows(workspace.stage(intake.DELIVERY_QUALITY).read()) == [("Sold202403_00.csv", 4, 3, 1, 1, 1, 1)]
+    assert rows(intake.delivery_quality(workspace).read()) == [("Sold202403_00.csv", 4, 3, 1, 1, 1, 1)]
 
 
 def test_a_correction_takes_back_the_version_that_it_replaces(workspace, tmp_path):
@@ -138,3 +140,39 @@ def test_every_pair_is_matched_once_whichever_side_comes_first(workspace, tmp_pa
         (12, 1, 7, 365, 10_000.0),
         (12, 3, 7, 365, 10_000.0),
     ]
+
+
+def test_a_key_that_is_hot_on_both_sides_is_matched_in_shares(workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(matching, "PAIRS_PER_TASK", 50)
+    deliver(tmp_path / "inbox", "first", [{"listing_key": 7}] * 20)
+    matching.match_listings_to_sales(workspace, str(tmp_path / "inbox"), str(tmp_path / "inbox"))
+    found = rows(matching.matches(workspace).read(), "listing_row_id", "sale_row_id")
+    assert sorted(found) == [(listing, sale) for listing in range(1, 21) for sale in range(1, 21)]
+
+
+MARCH_2024 = 2024 * 12 + 2
+
+
+def match_both_ways(workspace, inbox):
+    matching.match_listings_to_sales(workspace, inbox, inbox)
+
+
+@pytest.mark.parametrize(
+    "job, stages, part",
+    [
+        (totals.track_county_trends, ["price_counts", totals.COUNTY_TRENDS], MARCH_2024),
+        (totals.track_office_totals, ["sale_versions"], 0),
+        (intake.monitor_quality, [intake.DELIVERY_QUALITY], MARCH_2024),
+        (match_both_ways, ["listing_sale_events"], 0),
+    ],
+)
+def test_a_batch_neither_reads_nor_rewrites_the_partitions_that_it_misses(workspace, tmp_path, job, stages, part):
+    inbox = tmp_path / "inbox"
+    deliver(inbox, "march", [{}])
+    job(workspace, str(inbox))
+    april = {"row_id": 2, "listing_key": KEYS_PER_RANGE, "close_date": "2024-04-02", "source_file": "Sold202404.csv"}
+    deliver(inbox, "april", [april])
+    with ExitStack() as guards:
+        for stage in stages:
+            guards.enter_context(untouched(workspace, stage, part))
+        job(workspace, str(inbox))
