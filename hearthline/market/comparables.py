@@ -1,10 +1,12 @@
 """Comparable sales: for every listing, exactly the nearest recent sales of the same subtype.
 
-Listings and sales meet in the cells of a grid over place and time. Three things keep that from turning
+Listings and sales meet in the cells of a grid over place and time. Four things keep that from turning
 into all pairs where homes are dense:
 
-* Where a cell is crowded, the search first runs with a smaller radius. A listing that finds its full
-  number there is finished, because nothing farther away can be nearer.
+* Only sparse cells are joined. A crowded cell's sales are searched through a k-d tree, in as many tasks as
+  its listings and sales call for.
+* Where a cell has more sales than one tree may hold, the search first runs with a smaller radius. A listing
+  that finds its full number there is finished, because nothing farther away can be nearer.
 * Of the sales that share a spot and a day, only the few that can ever be chosen take part.
 * Listings that share a spot and a day share one search.
 """
@@ -12,33 +14,42 @@ into all pairs where homes are dense:
 import math
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.frames import aggregate, require_values, stack, with_columns
 from hearthline.functions.arithmetic import ratio
 from hearthline.functions.geometry import MEAN_EARTH_RADIUS_METRES, great_circle_metres
+from hearthline.market.sale_tree import SaleTree
 from hearthline.operators.joins import broadcast_if_small, join_groups
 from hearthline.operators.quality import STATE_BOUNDS, Bounds
 from hearthline.operators.ranking import first_per_group
 from hearthline.schema import LISTINGS, SOLD, Dataset
-from hearthline.scratch import materialize, materialize_measuring
+from hearthline.scratch import materialize, materialize_measuring, release
+from hearthline.session import shuffle_partitions
 
 _SPOT = ["latitude", "longitude", "day", "property_sub_type"]
 _SEARCH = [*_SPOT, "excluded_key"]
+_OFFERED = ["row_id", "unit_price", "latitude", "longitude"]
+_TREE_PAIRS = (
+    "search_id bigint, north double, east double, row_id bigint, unit_price double, latitude double, longitude double"
+)
 _RADIUS_STEP = 3
 _SMALLEST_RADIUS_METRES = 0.01
 
 
 @dataclass(frozen=True)
 class ComparableRule:
-    """Which sales are comparable. ``crowded_cell`` only tunes the search and never changes its result."""
+    """Which sales are comparable. The last three fields only tune the search and never change its result."""
 
     count: int = 5
     radius_metres: float = 1000.0
     max_age_days: int = 180
     bounds: Bounds = STATE_BOUNDS
     crowded_cell: int = 250
+    sales_per_tree: int = 250_000
+    searches_per_task: int = 10_000
 
 
 def price_against_comparables(
@@ -60,7 +71,9 @@ def price_against_comparables(
         nearest_sale_row_id="min_by(row_id, rank_no)",
         comparable_price_per_sqft=f"({prices}[int((count(*) - 1) / 2)] + {prices}[int(count(*) / 2)]) / 2",
     )
-    return join_groups(homes, materialize(searches.join(results, "search_id", "left")), _SEARCH).selectExpr(
+    answered = materialize(searches.join(results, "search_id", "left"))
+    release(closed, searches)
+    return join_groups(homes, answered, _SEARCH).selectExpr(
         "row_id",
         "coalesce(found, 0) AS comparable_count",
         "nearest_sale_row_id",
@@ -133,38 +146,70 @@ def _search(searches: DataFrame, sales: DataFrame, radius: float, rule: Comparab
     """(search_id, rank_no, row_id, unit_price) for each search's nearest sales within ``radius``."""
     grid = _Grid(radius, rule)
     placed, offers = grid.place(searches), grid.offer(sales)
-    crowded = _crowded_cells(offers, rule) if radius > _SMALLEST_RADIUS_METRES else None
-    if crowded is None:
-        return _nearest(placed, offers, grid, rule)
-
-    crowded_searches = materialize(_in_cells(placed, crowded).drop("cell"))
-    crowded_sales = materialize(_in_cells(offers, crowded).drop("cell").distinct())
-    close_by = _search(crowded_searches, crowded_sales, radius / _RADIUS_STEP, rule)
-    counted = with_columns(close_by, found="count(*) OVER (PARTITION BY search_id)")
-    finished = materialize(counted.where(f"found = {rule.count}").drop("found"))
-    pending = materialize(placed.join(finished.where("rank_no = 1"), "search_id", "left_anti"))
-    wanted = _in_cells(offers, materialize(pending.select("cell").distinct()))
-    return stack([finished, _nearest(pending, wanted, grid, rule)])
-
-
-def _in_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_small(cells), "cell", "left_semi")
-
-
-def _crowded_cells(offers: DataFrame, rule: ComparableRule) -> DataFrame | None:
-    """The cells in which a smaller radius saves work, or None if there are none."""
     spread_out = "min(latitude) < max(latitude) OR min(longitude) < max(longitude)"
-    cells = aggregate(offers, ["cell"], crowded=f"count(*) > {rule.crowded_cell} AND ({spread_out})")
-    crowded, found = materialize_measuring(cells.where("crowded"), "count(*)")
-    return crowded if found else None
+    is_overfull = f"count(*) > {rule.sales_per_tree} AND ({spread_out}) AND {radius > _SMALLEST_RADIUS_METRES}"
+    cells = aggregate(offers, ["cell"], sales="count(*)", overfull=is_overfull)
+    crowded, overfull = materialize_measuring(cells.where(f"sales > {rule.crowded_cell}"), "max(overfull)")
+    if overfull is None:
+        return _nearest(_joined_pairs(placed, offers, grid), grid, rule)
+
+    found = []
+    if overfull:
+        dense = crowded.where("overfull").select("cell")
+        dense_searches = materialize(_in_cells(placed, dense).drop("cell"))
+        dense_sales = materialize(_in_cells(offers, dense).drop("cell").distinct())
+        close_by = _search(dense_searches, dense_sales, radius / _RADIUS_STEP, rule)
+        counted = with_columns(close_by, found="count(*) OVER (PARTITION BY search_id)")
+        found.append(materialize(counted.where(f"found = {rule.count}").drop("found")))
+        release(dense_searches, dense_sales)
+        placed = materialize(placed.join(found[0].where("rank_no = 1"), "search_id", "left_anti"))
+    sparse = (_in_cells(side, crowded, "left_anti") for side in (placed, offers))
+    candidates = stack([_joined_pairs(*sparse, grid), _pairs_from_trees(placed, offers, crowded, grid, rule)])
+    return stack([*found, _nearest(candidates, grid, rule)])
+
+
+def _in_cells(rows: DataFrame, cells: DataFrame, how: str = "left_semi") -> DataFrame:
+    return rows.join(broadcast_if_small(cells), "cell", how)
+
+
+def _joined_pairs(searches: DataFrame, offers: DataFrame, grid: _Grid) -> DataFrame:
+    comparable = F.expr(f"{grid.in_reach} AND (home.excluded_key = sale.listing_key) IS NOT TRUE")
+    # The optimizer does not count the repeats of the offers and might broadcast them.
+    candidates = searches.alias("home").join(offers.hint("merge").alias("sale"), comparable)
+    distance = great_circle_metres("home.latitude", "home.longitude", "sale.latitude", "sale.longitude")
+    return candidates.selectExpr("search_id", "row_id", "unit_price", f"{distance} AS distance")
 
 
-def _nearest(searches: DataFrame, offers: DataFrame, grid: _Grid, rule: ComparableRule) -> DataFrame:
-    distance = great_circle_metres("home.latitude", "home.longitude", "sale.latitude", "sale.longitude")
-    comparable = F.expr(
-        f"{grid.in_reach} AND (home.excluded_key = sale.listing_key) IS NOT TRUE AND {distance} <= {grid.radius}D"
+def _pairs_from_trees(
+    searches: DataFrame, offers: DataFrame, crowded: DataFrame, grid: _Grid, rule: ComparableRule
+) -> DataFrame:
+    """Each search in a crowded cell with its nearest sales of every tree that the cell's sales are dealt into."""
+
+    def search_tree(homes: pa.Table, sales: pa.Table) -> pa.Table:
+        asking, chosen = SaleTree(sales).nearest(homes, rule.count, grid.radius, rule.max_age_days)
+        sides = homes.select(["search_id", "latitude", "longitude"]).take(asking), sales.select(_OFFERED).take(chosen)
+        return pa.table([*sides[0].columns, *sides[1].columns], ["search_id", "north", "east", *_OFFERED])
+
+    demand = aggregate(_in_cells(searches, crowded), ["cell"], shares=f"int(ceil(count(*) / {rule.searches_per_task}))")
+    supply = crowded.selectExpr("cell", f"int(ceil(sales / {rule.sales_per_tree})) AS trees")
+    splits = broadcast_if_small(materialize(demand.join(supply, "cell")))
+    homes = searches.join(splits, "cell").selectExpr(
+        *searches.columns, "int(pmod(xxhash64(search_id), shares)) AS share", "explode(sequence(0, trees - 1)) AS tree"
     )
-    # The optimizer does not count the repeats of the offers and might broadcast them.
-    candidates = searches.alias("home").join(offers.hint("merge").alias("sale"), comparable)
-    measured = candidates.selectExpr("search_id", "row_id", "unit_price", f"{distance} AS distance")
-    return first_per_group(measured, ["search_id"], ["distance", "row_id"], rule.count).drop("distance")
+    sales = offers.join(splits, "cell").selectExpr(
+        *offers.columns, "explode(sequence(0, shares - 1)) AS share", "int(pmod(xxhash64(row_id), trees)) AS tree"
+    )
+    # A fixed number of tasks keeps adaptive execution from merging these small but laborious groups.
+    task, tasks = ["cell", "property_sub_type", "share", "tree"], shuffle_partitions(homes.sparkSession)
+    homes, sales = (side.repartition(tasks, *task).groupBy(*task) for side in (homes, sales))
+    distance = great_circle_metres("north", "east", "latitude", "longitude")
+    return (
+        homes.cogroup(sales)
+        .applyInArrow(search_tree, _TREE_PAIRS)
+        .selectExpr("search_id", "row_id", "unit_price", f"{distance} AS distance")
+    )
+
+
+def _nearest(pairs: DataFrame, grid: _Grid, rule: ComparableRule) -> DataFrame:
+    within = pairs.where(f"distance <= {grid.radius}D")
+    return first_per_group(within, ["search_id"], ["distance", "row_id"], rule.count).drop("distance")
