@@ -1,18 +1,23 @@
 """A monthly price index that is not moved by which postal codes happened to sell.
 
 The log price per square foot is fitted as a postal-code effect plus a month effect. Taking out each
-postal code's mean removes the code effects exactly and leaves one equation per month. Spark sums
-those equations over the codes; their size depends only on the number of months, and they are solved
-directly instead of by iterating over the data.
+postal code's mean removes the code effects exactly and leaves one equation per month. They are solved
+by conjugate gradients, each step being one pass over the stored sales per code and month. The equations are
+never written out, so thousands of mistyped months cost no more than their own rows.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hearthline.frames import aggregate, require_values
 from hearthline.operators.joins import broadcast_if_small
-from hearthline.scratch import materialize
+from hearthline.scratch import materialize, release
+
+# The fit has converged once no month's mean residual, in log price, is larger.
+TOLERANCE = 1e-13
 
 _INDEX_SCHEMA = pa.schema({"year_month": pa.string(), "sales_count": pa.int64(), "price_index": pa.float64()})
 
@@ -25,51 +30,67 @@ def price_index(sales: DataFrame, area: str = "postal_code") -> DataFrame:
         aggregate(priced, [area, "year_month"], sales="count(*)", total="sum(ln(close_price / living_area))")
     )
     per_month = dict(sorted(aggregate(cells, ["year_month"], sales="sum(sales)").collect()))
-    months, counts = list(per_month), list(per_month.values())
+    months, counts = list(per_month), np.array(list(per_month.values()), np.int64)
     index = np.full(len(months), np.nan)
     if months:
-        overlap, excess = _month_equations(cells, area, months)
+        numbers = spark.createDataFrame(pa.table({"year_month": months, "month": range(len(months))}))
+        numbered = cells.join(broadcast_if_small(numbers), "year_month")
+        per_area = aggregate(numbered, [area], history="collect_list(struct(month, sales, total))")
+        histories = materialize(per_area.select("history"))
         base = int(np.argmax(counts))
-        free = _linked_to(base, overlap)
-        equations = np.diag(counts) - overlap
-        index[base] = 100
-        index[free] = 100 * np.exp(np.linalg.solve(equations[np.ix_(free, free)], excess[free]))
+        effects, linked = _month_effects(histories, counts), _linked_to(base, histories, len(months))
+        index[linked] = 100 * np.exp(effects[linked] - effects[base])
+        release(histories)
+    release(cells)
     return spark.createDataFrame(pa.table([months, counts, pa.array(index, from_pandas=True)], schema=_INDEX_SCHEMA))
 
 
-def _month_equations(cells: DataFrame, area: str, months: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """How much each pair of months shares areas, and each month's log prices in excess of its areas' means."""
-    size = len(months)
+def _month_effects(histories: DataFrame, counts: np.ndarray) -> np.ndarray:
+    """Conjugate gradients, preconditioned by the months' sales. Effects are determined up to a constant."""
+
+    def excess(effects: np.ndarray | None) -> np.ndarray:
+        """Per month, its sales' log prices, or else the given effects, in excess of their areas' means."""
+
+        def in_excess(areas: np.ndarray, months: np.ndarray, sales: np.ndarray, totals: np.ndarray) -> np.ndarray:
+            totals = totals if effects is None else sales * effects[months]
+            return totals - sales * (np.bincount(areas, totals) / np.bincount(areas, sales))[areas]
+
+        return _sum_by_month(histories, in_excess, len(counts))
+
+    effects, residual = np.zeros(len(counts)), excess(None)
+    direction = residual / counts
+    for _ in range(10 * len(counts) + 10):
+        if np.abs(residual / counts).max() <= TOLERANCE:
+            return effects
+        remaining, response = residual @ (residual / counts), excess(direction)
+        step = remaining / (direction @ response)
+        effects, residual = effects + step * direction, residual - step * response
+        direction = residual / counts + residual @ (residual / counts) / remaining * direction
+    raise ArithmeticError("the month effects do not converge")
+
+
+def _linked_to(base: int, histories: DataFrame, size: int) -> np.ndarray:
+    """A mask of the months that a chain of shared areas connects with ``base``."""
+    reached = np.arange(size) == base
+
+    def in_reached_area(areas: np.ndarray, months: np.ndarray, *_: np.ndarray) -> np.ndarray:
+        return np.bincount(areas, reached[months])[areas]
+
+    while not reached.all() and ((wider := _sum_by_month(histories, in_reached_area, size) > 0) != reached).any():
+        reached = wider
+    return reached
+
+
+def _sum_by_month(histories: DataFrame, per_cell: Callable[..., np.ndarray], size: int) -> np.ndarray:
+    """One pass: the sum by month of ``per_cell(areas, months, sales, totals)``, which sees whole areas."""
 
     def partial_sums(batches):
-        sums = np.zeros((size, size + 1))
         for batch in batches:
-            history = batch["history"]
-            where = history.value_parent_indices().to_numpy(), history.flatten().field("month").to_numpy()
-            sales, totals = np.zeros((2, len(history), size))
-            sales[where] = history.flatten().field("sales").to_numpy()
-            totals[where] = history.flatten().field("total").to_numpy()
-            shares = sales / sales.sum(axis=1, keepdims=True)
-            sums[:, :size] += shares.T @ sales
-            sums[:, size] += totals.sum(axis=0) - shares.T @ totals.sum(axis=1)
-        rows, columns = np.nonzero(sums)
-        yield pa.record_batch({"row": rows, "column": columns, "value": sums[rows, columns]})
-
-    numbers = cells.sparkSession.createDataFrame(pa.table({"year_month": months, "month": range(size)}))
-    numbered = cells.join(broadcast_if_small(numbers), "year_month")
-    histories = aggregate(numbered, [area], history="collect_list(struct(month, sales, total))")
-    parts = histories.select("history").mapInArrow(partial_sums, "row bigint, column bigint, value double")
-    entries = aggregate(parts, ["row", "column"], value="sum(value)").toArrow()
-    sums = np.zeros((size, size + 1))
-    sums[entries["row"].to_numpy(), entries["column"].to_numpy()] = entries["value"].to_numpy()
-    return sums[:, :size], sums[:, size]
-
-
-def _linked_to(base: int, overlap: np.ndarray) -> np.ndarray:
-    """A mask of the other months that a chain of overlaps connects with ``base``."""
-    is_base = np.arange(len(overlap)) == base
-    reached = frontier = is_base
-    while frontier.any():
-        frontier = (overlap[frontier] > 0).any(axis=0) & ~reached
-        reached = reached | frontier
-    return reached & ~is_base
+            areas = batch["history"].value_parent_indices().to_numpy()
+            months, sales, totals = (field.to_numpy() for field in batch["history"].flatten().flatten())
+            sums = np.bincount(months, per_cell(areas, months, sales, totals))
+            yield pa.record_batch({"month": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+    sums = aggregate(histories.mapInArrow(partial_sums, "month bigint, value double"), ["month"], value="sum(value)")
+    found = sums.toArrow()
+    return np.bincount(found["month"].to_numpy(), found["value"].to_numpy(), size)

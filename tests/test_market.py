@@ -4,9 +4,10 @@ import statistics
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from hearthline.market import inventory, trends
+from hearthline.market import inventory, sale_tree, trends
 from hearthline.market import tables as market
 from hearthline.market.comparables import ComparableRule, price_against_comparables
 from hearthline.market.price_index import price_index
@@ -98,6 +99,18 @@ def test_price_index_is_the_least_squares_fit(spark):
     assert_same_rows(index, expected)
 
 
+def test_thousands_of_stray_months_each_get_their_own_ratio(spark):
+    usual = [{"postal_code": code, "close_price": price} for code, price in (("1", 100), ("2", 300))] * 2
+    strays = [
+        {"postal_code": "12"[month % 2], "close_date": f"{year}-{month:02d}-01", "close_price": year}
+        for year in range(3000, 3500)
+        for month in range(1, 13)
+    ]
+    index = dict(rows(price_index(sales(spark, usual + strays)), "year_month", "price_index"))
+    assert len(index) == 6001
+    assert [index[month] for month in ("2024-03", "3300-01", "3300-02")] == pytest.approx([100, 1100, 3300])
+
+
 def test_a_single_month_is_its_own_base(spark):
     assert rows(price_index(sales(spark, [{}, {}]))) == [("2024-03", 2, 100.0)]
 
@@ -141,13 +154,38 @@ def brute_force_comparables(home, closed):
     return home["row_id"], len(nearest), nearest[0][1], price, home["list_price"] / home["living_area"] / price
 
 
-@pytest.mark.parametrize("crowded_cell", [10_000, 120])
-def test_comparables_agree_with_brute_force_however_the_search_is_tuned(spark, crowded_cell):
+@pytest.mark.parametrize(
+    "tuning",
+    [
+        {"crowded_cell": 10_000},
+        {"crowded_cell": 3},
+        {"crowded_cell": 30, "sales_per_tree": 120, "searches_per_task": 20},
+    ],
+)
+def test_comparables_agree_with_brute_force_however_the_search_is_tuned(spark, tuning):
     chance = random.Random(9)
     listed, closed = scattered_homes(chance, 300, "listing_contract_date"), scattered_homes(chance, 600, "close_date")
     unusable = [{"latitude": None}, {"latitude": 42.1}, {"living_area": None}, {"property_sub_type": None}]
     found = price_against_comparables(
-        listings(spark, listed + unusable), sales(spark, closed + unusable), ComparableRule(crowded_cell=crowded_cell)
+        listings(spark, listed + unusable), sales(spark, closed + unusable), ComparableRule(**tuning)
     )
     closed_rows = record_rows(closed)
     assert_same_rows(rows(found), [brute_force_comparables(home, closed_rows) for home in record_rows(listed)])
+
+
+def test_homes_far_from_a_dense_block_are_compared_with_few_of_its_sales(monkeypatch):
+    size, chance, measured = 50_000, np.random.default_rng(1), []
+
+    def block(latitude, day, count, key):
+        offsets = chance.uniform(0, 0.0004, (2, count))
+        spots = {"latitude": latitude + offsets[0], "longitude": -120 + offsets[1], "day": np.full(count, day)}
+        return pa.table({**spots, "row_id": np.arange(count), key: pa.nulls(count, pa.int64())})
+
+    def counting(north, east, cosines, haversine=sale_tree.haversine):
+        measured.append(north.size)
+        return haversine(north, east, cosines)
+
+    monkeypatch.setattr(sale_tree, "haversine", counting)
+    tree = sale_tree.SaleTree(block(37, 0, size, "listing_key"))
+    asking, _ = tree.nearest(block(37.005, 1, 1000, "excluded_key"), count=5, metres=1000, max_age_days=180)
+    assert len(asking) == 5000 and sum(measured) < 1000 * size / 50
