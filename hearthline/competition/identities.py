@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hearthline.competition.rankings import AGENT
-from hearthline.frames import aggregate, require_values, unfold, with_columns
+from hearthline.frames import aggregate, require_values, stack, unfold, with_columns
 from hearthline.functions.arithmetic import exact_sum
 from hearthline.functions.text import business_name_key, loose_key
 from hearthline.operators.graphs import connected_components
@@ -13,6 +13,10 @@ from hearthline.scratch import materialize
 # The most single-character edits by which a mistyped office name differs from the right one.
 MAX_TYPING_ERRORS = 2
 
+# A name without agents can be a slip only for one that is used this many times as often and is this long.
+MIN_USUAL_RATIO = 5
+MIN_USUAL_LENGTH = 8
+
 
 def agent_groups(records: DataFrame) -> DataFrame:
     """Every name and email pair with the smallest pair and the size of the group that it is linked into.
@@ -57,20 +61,20 @@ def match_office_names(records: DataFrame) -> DataFrame:
     """(office_name, brokerage_name, spelling_count) for every listing or buyer office name.
 
     Names that differ only in case, accents, punctuation or legal form are one brokerage. So are names a
-    typing error apart, but only on the evidence that the same agents list under both, because many
-    different firms have nearly the same name. Branch numbers always tell offices apart. A brokerage
-    goes by its most used spelling.
+    typing error apart, but only on evidence, because many different firms have nearly the same name: the same
+    agents list under both, or a rare name that has no agents turns up in the cities of a common one. Branch
+    numbers always tell offices apart. A brokerage goes by its most used spelling.
     """
     sides = [
         {"office_name": "list_office_name", "agent": loose_key("list_agent_email")},
         {"office_name": "buyer_office_name", "agent": "string(NULL)"},
     ]
-    named = require_values(unfold(records, [], sides), "office_name")
-    uses = aggregate(named, ["office_name", "agent"], uses="count(*)")
+    named = require_values(unfold(records, ["city"], sides), "office_name")
+    uses = aggregate(named, ["office_name", "agent", "city"], uses="count(*)")
     key = f"coalesce(nullif({business_name_key('office_name')}, ''), office_name)"
-    uses = materialize(with_columns(uses, node=key))
+    uses = materialize(with_columns(uses, node=key, city=loose_key("city")))
 
-    merged = _merge_nodes(uses, _typing_errors(require_values(uses, "agent")))
+    merged = _merge_nodes(uses, stack([_typing_errors(require_values(uses, "agent")), _buyer_side_errors(uses)]))
     spellings = materialize(aggregate(merged, ["node", "office_name"], uses="sum(uses)"))
     brokerages = aggregate(
         spellings, ["node"], brokerage_name="min(struct(-uses, office_name)).office_name", spelling_count="count(*)"
@@ -86,13 +90,39 @@ def _typing_errors(uses: DataFrame) -> DataFrame:
     habits = materialize(aggregate(uses, ["agent", "node"], uses="sum(uses)"))
     agents = aggregate(habits, ["agent"], usual="min(struct(-uses, node)).node", offices="count(*)")
     compared = habits.join(broadcast_if_small(materialize(agents.where("offices > 1"))), "agent")
-    digits = "regexp_replace({}, '[^0-9]', '')".format
-    alike = f"levenshtein(node, usual, {MAX_TYPING_ERRORS}) > 0 AND {digits('node')} = {digits('usual')}"
+    alike = f"levenshtein(node, usual, {MAX_TYPING_ERRORS}) > 0 AND {_digits('node')} = {_digits('usual')}"
     support = aggregate(compared.where(alike), ["node", "usual"], support="sum(uses)")
     totals = aggregate(habits, ["node"], uses="sum(uses)")
     return support.join(totals, "node").where("2 * support > uses").select("node", "usual")
 
 
+def _buyer_side_errors(uses: DataFrame) -> DataFrame:
+    """Link a rare name without agents to a common one a slip away, if it is mostly used in that one's cities.
+
+    Names a slip apart become equal when each loses at most one character. Among those that do, every name
+    is compared with the most used one alone.
+    """
+    names = materialize(aggregate(uses, ["node"], uses="sum(uses)", has_agents="count(agent) > 0"))
+    shortened = f"xxhash64(overlay(node PLACING '' FROM place FOR 1), {_digits('node')})"
+    blocked = names.selectExpr(
+        "*", f"explode(array_distinct(transform(sequence(1, length(node) + 1), place -> {shortened}))) AS block"
+    )
+    most_used = {"usual": "min(struct(-uses, node)).node", "usual_uses": "max(uses)"}
+    blocks = materialize(aggregate(blocked, ["block"], names="count(*)", **most_used).where("names > 1"))
+    suspects = blocked.join(broadcast_if_small(blocks), "block").where(
+        f"NOT has_agents AND usual_uses >= {MIN_USUAL_RATIO} * uses AND length(usual) >= {MIN_USUAL_LENGTH}"
+    )
+    guesses = aggregate(suspects, ["node", "uses"], usual="min(struct(-usual_uses, usual)).usual")
+    cities = aggregate(uses, ["node", "city"], there="sum(uses)")
+    shared = guesses.join(cities, "node").join(cities.selectExpr("node AS usual", "city"), ["usual", "city"])
+    support = aggregate(shared, ["node", "usual", "uses"], support="sum(there)")
+    return support.where("2 * support > uses").select("node", "usual")
+
+
+def _digits(name: str) -> str:
+    return f"regexp_replace({name}, '[^0-9]', '')"
+
+
 def rank_brokerages(names: DataFrame, sales: DataFrame) -> DataFrame:
     """Add to a ``match_office_names`` table each brokerage's merged sales and its rank by homes listed and sold.
 
@@ -104,7 +134,7 @@ def rank_brokerages(names: DataFrame, sales: DataFrame) -> DataFrame:
         {"office_name": "buyer_office_name", "listed": "double(NULL)", "bought": "close_price"},
     ]
     counts = {"listed_sales": "count(listed)", "bought_sales": "count(bought)"}
-    volumes = {"listed_volume": exact_sum("listed"), "bought_volume": exact_sum("bought")}
+    volumes = {"listed_volume": exact_sum("listed", 2), "bought_volume": exact_sum("bought", 2)}
     per_spelling = aggregate(unfold(sales, [], sides), ["office_name"], **counts, **volumes)
     totals = materialize(
         aggregate(

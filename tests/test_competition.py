@@ -103,6 +103,20 @@ def test_office_names_merge_by_spelling_and_by_typing_errors_of_their_own_agents
     ]
 
 
+def test_a_rare_buyer_side_slip_merges_but_similar_real_firms_stay_apart(spark):
+    bought = [
+        *[("Alder Realty", "Ashby")] * 10,
+        ("Alder Raelty", "Ashby"),
+        *[("Elder Realty", "Ashby")] * 6,
+        ("Alden Realty", "Faraway"),
+    ]
+    changes = [{"buyer_office_name": name, "city": city} for name, city in bought]
+    changes.append({"list_office_name": "Older Realty", "list_agent_email": "oz@older.example"})
+    brokerage = dict(rows(identities.match_office_names(records(spark, changes)), "office_name", "brokerage_name"))
+    assert brokerage.pop("Alder Raelty") == "Alder Realty"
+    assert all(name == merged for name, merged in brokerage.items())
+
+
 def test_network_rank_agrees_with_dense_power_iteration(spark):
     chance = random.Random(7)
     deals = [(chance.randrange(12), chance.choice([3, 3, chance.randrange(2, 15)])) for _ in range(80)]
