@@ -1,12 +1,11 @@
 """The three to five things most worth saying about each area in its market report.
 
-A candidate finding sets a figure against a benchmark: the whole market, or the area's own previous
-twelve months. Its notability is the gap, in units of what readers would call a clear difference,
+A candidate finding sets a figure against a benchmark: the whole market, areas with about as many sales, or
+the area's own previous twelve months. Its notability is the gap, in units of a clear difference,
 discounted when few records stand behind it. Each topic fields its most notable finding. The best
 three are always reported, and the others only if their gap is clear.
 """
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,10 +13,10 @@ from pyspark.sql import DataFrame
 from hearthline.dashboards.areas import AREA, AREA_LEVELS, per_area
 from hearthline.frames import aggregate, require_values, unfold, with_columns
 from hearthline.functions.arithmetic import ratio
-from hearthline.functions.dates import month_number, month_number_of
+from hearthline.functions.dates import delivery_month, month_number, month_number_of
 from hearthline.functions.literals import literal
-from hearthline.operators.joins import align
-from hearthline.operators.quantiles import Quantile, median
+from hearthline.operators.joins import align, broadcast_if_small
+from hearthline.operators.quantiles import median
 from hearthline.operators.ranking import first_per_group
 from hearthline.operators.summaries import summarize
 from hearthline.scratch import materialize
@@ -32,7 +31,7 @@ class Finding(NamedTuple):
     """A candidate finding. Its figures are SQL over an area's profile, where ``market_`` marks the market's.
 
     ``clear_gap`` is relative to the mean of value and benchmark. ``wording`` is a format that takes
-    value, benchmark, "above" or "below", and the area's leading office.
+    value, benchmark, "above" or "below", and the area's leading office. ``records`` counts the ``unit``s behind it.
     """
 
     topic: str
@@ -42,6 +41,7 @@ class Finding(NamedTuple):
     records: str
     clear_gap: float
     wording: str
+    unit: str = "sale"
 
 
 _BOTH_YEARS = "least(recent_sales, earlier_sales)"
@@ -62,6 +62,7 @@ FINDINGS = (
         value="recent_unit_price",
         benchmark="earlier_unit_price",
         records=_BOTH_YEARS,
+        unit="sale a year",
         clear_gap=0.05,
         wording="A square foot cost $%1$,.0f in the last twelve months, %3$s the $%2$,.0f of the year before.",
     ),
@@ -71,6 +72,7 @@ FINDINGS = (
         value="if(sales = 0, asking_price, NULL)",
         benchmark="market_asking_price",
         records="listings",
+        unit="listing",
         clear_gap=0.15,
         wording="The median listing asks $%1$,.0f, %3$s the market's $%2$,.0f.",
     ),
@@ -89,6 +91,7 @@ FINDINGS = (
         value="recent_days",
         benchmark="earlier_days",
         records=_BOTH_YEARS,
+        unit="sale a year",
         clear_gap=0.3,
         wording="Homes took %1$.0f days to sell in the last twelve months, %3$s the %2$.0f of the year before.",
     ),
@@ -98,6 +101,7 @@ FINDINGS = (
         value="if(sales = 0, listed_days, NULL)",
         benchmark="market_listed_days",
         records="listings",
+        unit="listing",
         clear_gap=0.3,
         wording="The median listing has been on offer for %1$.0f days, %3$s the market's %2$.0f.",
     ),
@@ -106,7 +110,7 @@ FINDINGS = (
         name="sales_trend",
         value="recent_sales",
         benchmark="if(sales = 0, NULL, earlier_sales)",
-        records="(recent_sales + earlier_sales) div 2",
+        records="recent_sales + earlier_sales",
         clear_gap=0.2,
         wording="%1$,.0f homes sold in the last twelve months, %3$s the %2$,.0f of the year before.",
     ),
@@ -116,6 +120,7 @@ FINDINGS = (
         value=ratio("100 * sales", "listings"),
         benchmark=ratio("100 * market_sales", "market_listings"),
         records="listings",
+        unit="listing",
         clear_gap=0.15,
         wording="%1$.0f homes sold per 100 new listings, %3$s the market's %2$.0f.",
     ),
@@ -132,23 +137,29 @@ FINDINGS = (
         topic="competition",
         name="leading_office",
         value=ratio("100 * leader_sales", "sales"),
-        benchmark=ratio("100 * market_leader_sales", "market_sales"),
-        records="leader_sales",
+        benchmark="100 * peer_leader_share",
+        records="sales",
         clear_gap=0.4,
-        wording="%4$s leads with %1$.0f%% of sales, %3$s the %2$.0f%% of the market's leading office.",
+        wording="%4$s leads with %1$.0f%% of sales, %3$s the %2$.0f%% usual in areas of this size.",
     ),
 )
 
 
-def takeaways(sales: DataFrame, listings: DataFrame, last_month: str | None = None) -> DataFrame:
-    """Each area's findings by rank, with their figures and a sentence for the report.
+def takeaways(
+    sales: DataFrame,
+    listings: DataFrame,
+    basis: str = "outliers included",
+    last_month: str | None = None,
+    only: str = "true",
+) -> DataFrame:
+    """Each area's findings by rank, with their figures and a sentence that says how many records it rests on.
 
-    The last twelve months end with ``last_month``. By default that is the month by which 99% of the
-    sales had closed, so that a few mistyped years do not move it. Pass the sales untrimmed: medians and
-    counts withstand outliers, and trimming would make dear or slow areas look as if little sold there.
+    ``basis`` tells the reader which sales these are. The last twelve months end with ``last_month``, by default
+    the month of the newest delivery, which no mistyped year can move. ``only`` is a condition on ``area_level``
+    and ``area`` that picks the areas to report on.
     """
-    last = month_number(literal(last_month)) if last_month else literal(_latest_busy_month(sales))
-    profiles = materialize(_area_profiles(sales, listings, last))
+    last = month_number(literal(last_month or newest_month(sales)))
+    profiles = materialize(_area_profiles(sales, listings, last, f"area_level = 'market' OR ({only})"))
     market = profiles.where("area_level = 'market'").drop(*AREA).first()
     benchmarks = {
         f"market_{name}": literal(market and market[name]) for name in profiles.columns if name not in AREA
@@ -158,6 +169,10 @@ def takeaways(sales: DataFrame, listings: DataFrame, last_month: str | None = No
     order = ["notability DESC", "finding"]
     best_of_topic = first_per_group(_candidates(areas), [*AREA, "topic"], order, 1)
     ranked = first_per_group(best_of_topic, AREA, order, 5)
+    relation = "CASE WHEN value > benchmark THEN 'above' WHEN value < benchmark THEN 'below' ELSE 'level with' END"
+    units = "if(record_count = 1, unit, regexp_replace(unit, '^[a-z]+', '$0s'))"
+    which = f"if(unit = 'listing', '', {literal(', ' + basis)})"
+    evidence = f"format_string('Based on %,d %s%s.', record_count, {units}, {which})"
     return ranked.where(f"rank_no <= {ALWAYS_REPORTED} OR notability >= 1").selectExpr(
         *AREA,
         "rank_no",
@@ -167,23 +182,25 @@ def takeaways(sales: DataFrame, listings: DataFrame, last_month: str | None = No
         "benchmark",
         "record_count",
         "notability",
-        """format_string(wording, value, benchmark,
-            CASE WHEN value > benchmark THEN 'above' WHEN value < benchmark THEN 'below' ELSE 'level with' END,
-            leader) AS takeaway""",
+        f"format_string(wording, value, benchmark, {relation}, leader) || ' ' || {evidence} AS takeaway",
     )
 
 
-def _latest_busy_month(sales: DataFrame) -> int | None:
-    month = summarize(sales, [], {"month": Quantile(month_number_of("close_date"), 0.99)}).first().month
-    return None if month is None else math.floor(month)
+def newest_month(sales: DataFrame) -> str | None:
+    """The latest month in the names of the sales' files or, if no name has one, in which a sale closed."""
+    files = aggregate(sales, ["source_file"], closed="max(year_month)")
+    delivered = delivery_month("source_file")
+    is_month = f"{delivered} RLIKE '-(0[1-9]|1[0-2])'"
+    return aggregate(files, [], month=f"coalesce(max(if({is_month}, {delivered}, NULL)), max(closed))").first().month
 
 
-def _area_profiles(sales: DataFrame, listings: DataFrame, last_month: str) -> DataFrame:
-    """One row of figures per area, and one for the whole market."""
+def _area_profiles(sales: DataFrame, listings: DataFrame, last_month: str, wanted: str) -> DataFrame:
+    """One row of figures per wanted area, and one for the whole market."""
 
     def everywhere(records: DataFrame) -> DataFrame:
-        return per_area(with_columns(records, market="'all'"), (*AREA_LEVELS, "market"))
+        return per_area(with_columns(records, market="'all'"), (*AREA_LEVELS, "market")).where(wanted)
 
+    leaders = _leading_offices(per_area(sales)).where(wanted)
     sales = everywhere(with_columns(sales, years_ago=f"floor(({last_month} - {month_number_of('close_date')}) / 12)"))
     measures = {
         "sales": "count(*)",
@@ -198,10 +215,6 @@ def _area_profiles(sales: DataFrame, listings: DataFrame, last_month: str) -> Da
             f"{period}_days": median(f"if(years_ago = {years_ago}, days_on_market, NULL)"),
         }
     supply = {"listings": "count(*)", "asking_price": median("list_price"), "listed_days": median("days_on_market")}
-    offices = aggregate(require_values(sales, "list_office_name"), [*AREA, "list_office_name"], units="count(*)")
-    leaders = aggregate(
-        offices, AREA, leader="min(struct(-units, list_office_name)).list_office_name", leader_sales="max(units)"
-    )
     return align(
         AREA,
         summarize(sales, AREA, measures),
@@ -211,6 +224,25 @@ def _area_profiles(sales: DataFrame, listings: DataFrame, last_month: str) -> Da
     )
 
 
+def _leading_offices(sales: DataFrame) -> DataFrame:
+    """Each area's leading office, and the leaders' mean share in other areas within a factor of two of its size."""
+    offices = aggregate(sales, [*AREA, "list_office_name"], units="count(*)")
+    named = "FILTER (WHERE list_office_name IS NOT NULL)"
+    leaders = aggregate(
+        offices,
+        AREA,
+        leader=f"(min(struct(-units, list_office_name)) {named}).list_office_name",
+        leader_sales=f"max(units) {named}",
+        share=f"max(units) {named} / sum(units)",
+        size_class="length(bin(sum(units)))",
+    )
+    leaders = materialize(require_values(leaders, "leader"))
+    classes = materialize(aggregate(leaders, ["size_class"], shares="sum(share)", areas="count(*)"))
+    return leaders.join(broadcast_if_small(classes), "size_class").selectExpr(
+        *AREA, "leader", "leader_sales", f"{ratio('shares - share', 'areas - 1', 6)} AS peer_leader_share"
+    )
+
+
 def _candidates(areas: DataFrame) -> DataFrame:
     variants = [
         {
@@ -221,6 +253,7 @@ def _candidates(areas: DataFrame) -> DataFrame:
             "record_count": f"bigint({finding.records})",
             "clear_gap": literal(finding.clear_gap),
             "wording": literal(finding.wording),
+            "unit": literal(finding.unit),
         }
         for finding in FINDINGS
     ]

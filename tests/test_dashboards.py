@@ -3,7 +3,7 @@ from collections import defaultdict
 import pytest
 
 from hearthline.dashboards import queries, slices
-from hearthline.dashboards.takeaways import takeaways
+from hearthline.dashboards.takeaways import newest_month, takeaways
 from hearthline.operators.filters import FILTER_LISTS, index_filters, match_filters, slice_market
 from tests.support import column, frame, listings, rows, sales
 
@@ -44,7 +44,7 @@ def test_the_planted_story_of_each_city_is_its_first_takeaway(spark):
         return [
             {"city": city, "close_date": day, "list_office_name": f"Office {number % 10}", **both_years, **change}
             for number in range(60)
-            for day, change in (("2024-06-01", {}), ("2025-06-01", this_year))
+            for day, change in (("2024-06-01", {}), ("2025-06-01", {"source_file": "Sold202506.csv", **this_year}))
         ]
 
     deals = [
@@ -56,9 +56,27 @@ def test_the_planted_story_of_each_city_is_its_first_takeaway(spark):
     ]
     found = takeaways(sales(spark, deals), listings(spark, deals)).where("area_level = 'city' AND rank_no = 1")
     first = dict(rows(found, "area", "takeaway"))
-    assert first["Boom"] == "A square foot cost $400 in the last twelve months, above the $300 of the year before."
-    assert first["Slow"] == "The median home took 80 days to sell, above the market's 20."
-    assert first["Captive"].startswith("Only Office leads with 100% of sales, above")
+    assert first["Boom"] == (
+        "A square foot cost $400 in the last twelve months, above the $300 of the year before."
+        " Based on 60 sales a year, outliers included."
+    )
+    assert first["Slow"] == (
+        "The median home took 80 days to sell, above the market's 20. Based on 120 sales, outliers included."
+    )
+    assert first["Captive"].startswith("Only Office leads with 100% of sales, above the 10% usual in areas of this")
+
+
+def test_an_area_with_one_sale_says_so_and_its_leader_is_no_news(spark):
+    deals = [{"list_office_name": f"Office {number}"} for number in range(20)] + [{"city": "Lone"}, {"city": "Alone"}]
+    found = takeaways(sales(spark, deals), listings(spark, [{}])).where("area = 'Lone'").collect()
+    assert found and all(row.takeaway.endswith("Based on 1 sale, outliers included.") for row in found)
+    assert all(row.notability == 0 for row in found if row.topic == "competition")
+
+
+def test_the_last_twelve_months_end_with_the_newest_delivery(spark):
+    history = [{"close_date": f"{2006 + number // 12}-{number % 12 + 1:02d}-01"} for number in range(246)]
+    newest = [{"source_file": "Sold202606_00.csv", "close_date": "2042-01-01"}, {"source_file": "Sold999999.csv"}]
+    assert newest_month(sales(spark, history + newest)) == "2026-06"
 
 
 def test_every_area_gets_three_to_five_takeaways_on_different_topics(spark, data_root):
