@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.concurrency import for_each_dataset, run_together
 from hearthline.frames import aggregate, stack_labelled
-from hearthline.operators.cleaning import residential_only, without_nan
+from hearthline.operators.cleaning import parse_columns, residential_only, without_nan
 from hearthline.operators.outliers import trim_outliers
 from hearthline.plans import exports, loading, preparation
 from hearthline.plans.journal import Journal
 from hearthline.plans.workspace import Workspace
-from hearthline.schema import LISTINGS, SOLD, Dataset
+from hearthline.schema import DATASETS, DELIVERED_SCHEMA, LISTINGS, SOLD, Dataset
 from hearthline.sources.boundaries import read_boundary_files
 from hearthline.sources.delivery import MONTHLY_FEED, Feed
 from hearthline.sources.rates import read_rate_file
@@ -44,6 +44,7 @@ def run_all(
     """From a folder of monthly CSV files to every stage, report and analysis table.
 
     Districts are attached once, so a record in two overlapping districts counts twice from there on.
+    A dataset of which the feed delivers nothing goes through every step as an empty table.
     A new run replaces all output; with ``resume`` the steps that a stopped run finished are kept.
     """
     spark = districts.sparkSession
@@ -55,8 +56,15 @@ def run_all(
     def from_stage(stage: str, job: Callable[..., DataFrame], *lookups: DataFrame) -> None:
         for_each_dataset(spark, lambda dataset: job(workspace, dataset, stored(stage, dataset), *lookups))
 
+    def combine() -> None:
+        combined = loading.combine_extracts(workspace, delivery_dir, feed)
+        for dataset in set(DATASETS) - set(combined):
+            workspace.stage(loading.COMBINED, dataset).write(spark.createDataFrame([], DELIVERED_SCHEMA))
+
     def validate() -> None:
-        from_stage(loading.COMBINED, preparation.validate_and_enrich, loading.store_rates(workspace, published_rates))
+        rates = loading.store_rates(workspace, published_rates)
+        typed = {each: parse_columns(stored(loading.COMBINED, each)) for each in DATASETS}
+        for_each_dataset(spark, lambda each: preparation.validate_and_enrich(workspace, each, typed[each], rates))
 
     def place() -> None:
         index = preparation.prepare_districts(workspace, districts)
@@ -73,7 +81,7 @@ def run_all(
         run_together(spark, jobs)
 
     journal = Journal(workspace, resume)
-    journal.step("combine", partial(loading.combine_extracts, workspace, delivery_dir, feed))
+    journal.step("combine", combine)
     journal.step("validate", validate)
     journal.step("clean", partial(from_stage, preparation.WITH_RATES, preparation.clean_and_engineer))
     journal.step("place", place)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from hearthline.files import SharedPath
 from hearthline.plans.workspace import Workspace
+from hearthline.scratch import releasing_intermediates
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,8 @@ class Journal:
         if name in self.finished_in:
             log.info("%s was finished in attempt %d", name, self.finished_in[name])
             return
-        action()
+        with releasing_intermediates():
+            action()
         self.finished_in[name] = self.attempt
         self._save()
 
