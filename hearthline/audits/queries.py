@@ -130,6 +130,12 @@ def outlier_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.outlier_impact(flag_outliers(sales, find_fences(sales)), OUTLIER_FIELDS)
 
 
+def outlier_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count and percent of sales with any outlier flag and with none, and what each field alone removes."""
+    sales = MarketTables(spark, data_dir).sales
+    return steps.outlier_flag_counts(flag_outliers(sales, find_fences(sales)), OUTLIER_FIELDS)
+
+
 def local_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that are extreme for the sale's own county and subtype, which market-wide fences miss."""
     return peer_outliers(MarketTables(spark, data_dir).sales)

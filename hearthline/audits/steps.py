@@ -144,6 +144,14 @@ def fence_report(sales: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
     return summarize_each(sales, "field_name", subjects)
 
 
+def outlier_flag_counts(flagged: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The sales with any outlier flag and with none, and for each field those that it alone removes."""
+    raised = " + ".join(f"int({field}_outlier_flag)" for field in fields)
+    flags = {"any_outlier": "any_outlier_flag", "no_outlier": "NOT any_outlier_flag"}
+    flags |= {f"only_{field}": f"{field}_outlier_flag AND {raised} = 1" for field in fields}
+    return count_flags(flagged, flags).toDF("flag_name", "sales_count", "sales_percent")
+
+
 def outlier_impact(flagged: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The number of sales and each field's median, before and after the outliers are trimmed."""
     sizes = {"before_value": "double(count(*))", "after_value": "double(count_if(NOT any_outlier_flag))"}

@@ -7,11 +7,17 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from hearthline.catalog import all_queries
+from hearthline.dashboards.areas import AREA_LEVELS
+from hearthline.operators.filters import FILTER_LISTS
+from hearthline.plans import area_report
+from hearthline.plans.exports import export_views
 from hearthline.plans.full_run import run_from_files
 from hearthline.plans.loading import load_tables
+from hearthline.plans.workspace import Workspace
 from hearthline.session import session_builder
 from hearthline.sources.csv_tables import write_csv
 from hearthline.sources.delivery import LEGACY_FEED, MONTHLY_FEED, Feed
+from hearthline.sources.tables import MarketTables
 
 FEEDS = {"monthly": MONTHLY_FEED, "legacy": LEGACY_FEED}
 
@@ -40,6 +46,18 @@ def _query(options: argparse.Namespace) -> None:
         result.write.parquet(options.output)
 
 
+def _views(options: argparse.Namespace) -> None:
+    spark = session_builder().getOrCreate()
+    chosen = {name: getattr(options, name) for name in FILTER_LISTS}
+    export_views(Workspace(spark, options.output), MarketTables(spark, options.tables), **chosen)
+
+
+def _report(options: argparse.Namespace) -> None:
+    tables = MarketTables(session_builder().getOrCreate(), options.tables)
+    workspace, sales = Workspace(tables.spark, options.output), tables.stored_trimmed_sales(*area_report.SALE_COLUMNS)
+    area_report.write_area_report(workspace, sales, tables.listings, options.level, options.area)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in all_queries().items():
         print(f"{name}: {inspect.getdoc(query)}")
@@ -51,8 +69,6 @@ def _parser() -> argparse.ArgumentParser:
 
     delivery = argparse.ArgumentParser(add_help=False)
     delivery.add_argument("--extracts", required=True, help="folder of Listing*.csv and Sold*.csv files")
-    delivery.add_argument("--rates", required=True, help="CSV file of weekly mortgage rates: date, percent")
-    delivery.add_argument("--boundaries", required=True, help="GeoJSON file of school districts, or a folder of them")
     delivery.add_argument("--feed", choices=FEEDS, default="monthly", help="monthly is UTF-8, legacy is ISO-8859-1")
     delivery.add_argument("--name-prefix", default="", help="what the provider puts before Listing and Sold")
 
@@ -61,13 +77,31 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--resume", action="store_true", help="keep the steps that a stopped run finished")
     run.set_defaults(command=_run)
 
-    load = commands.add_parser("load", parents=[delivery], help="load delivered files into tables for 'query'")
+    load = commands.add_parser("load", parents=[delivery], help="load delivered files into Parquet tables")
     load.add_argument("--tables", required=True, help="new folder for the Parquet tables")
     load.set_defaults(command=_load)
 
-    query = commands.add_parser("query", help="run one query on a folder of loaded Parquet tables")
+    for command, required in ((run, True), (load, False)):
+        command.add_argument("--rates", required=required, help="CSV file of weekly mortgage rates: date, percent")
+        command.add_argument("--boundaries", required=required, help="GeoJSON of school districts: file or folder")
+
+    loaded = argparse.ArgumentParser(add_help=False)
+    loaded.add_argument("--tables", required=True, help="folder with sold.parquet, listings.parquet and so on")
+
+    views = commands.add_parser("views", parents=[loaded], help="export the dashboard views under one filter")
+    for name, column in FILTER_LISTS.items():
+        views.add_argument(f"--{name.replace('_', '-')}", nargs="+", metavar=column.upper(), help="values to keep")
+    views.add_argument("--output", required=True, help="folder for the six CSV tables")
+    views.set_defaults(command=_views)
+
+    report = commands.add_parser("report", parents=[loaded], help="write the one-page market report of an area")
+    report.add_argument("--level", choices=AREA_LEVELS, default=AREA_LEVELS[0])
+    report.add_argument("--area", required=True, help="the county, city or postal code, spelled as in the records")
+    report.add_argument("--output", required=True, help="folder for the report and its figures")
+    report.set_defaults(command=_report)
+
+    query = commands.add_parser("query", parents=[loaded], help="run one query on a folder of loaded Parquet tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the names that 'list' prints")
-    query.add_argument("--tables", required=True, help="folder with sold.parquet, listings.parquet and so on")
     query.add_argument("--output", help="new folder for the result; without it, the first rows are printed")
     query.add_argument("--format", choices=("csv", "parquet"), default="csv")
     query.add_argument("--rows", type=int, default=40, help="how many rows to print")

@@ -12,8 +12,8 @@ from hearthline.sources.tables import MarketTables
 
 def top_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 100 listing agents by dollar volume of trimmed sales, with their office and territory."""
-    territory = ["county_or_parish", "city", "latitude", "longitude", "row_id"]
-    sales = MarketTables(spark, data_dir).stored_trimmed_sales(*rankings.AGENT, *rankings.PERFORMANCE_INPUTS, *territory)
+    described_by = [*rankings.AGENT, "county_or_parish", "city", "latitude", "longitude", "row_id"]
+    sales = MarketTables(spark, data_dir).stored_trimmed_sales(*described_by, *rankings.PERFORMANCE_INPUTS)
     return rankings.top_agents(sales)
 
 

@@ -69,14 +69,18 @@ def leading_parties(
     sales: DataFrame, group: Sequence[str], limit: int, by: Sequence[str] = tuple(RANK_BY)
 ) -> DataFrame:
     """``leaders`` among agents and among offices in one pass, told apart by ``kind``."""
+    return leaders(per_party(sales, [*group, "close_price"]), [*group, "kind"], _PARTY, limit, by)
+
+
+def per_party(sales: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of each sale, once for its agent and once for its office, as (kind, party_name, email)."""
     agent = {
         "kind": "'agent'",
         "party_name": "if(list_agent_email IS NULL, NULL, list_agent_full_name)",
         "email": "list_agent_email",
     }
     office = {"kind": "'office'", "party_name": "list_office_name", "email": "string(NULL)"}
-    parties = require_values(unfold(sales, [*group, "close_price"], [agent, office]), "party_name")
-    return leaders(parties, [*group, "kind"], _PARTY, limit, by)
+    return require_values(unfold(sales, columns, [agent, office]), "party_name")
 
 
 def market_shares(sales: DataFrame, market: Sequence[str] = ("county_or_parish", "close_year")) -> DataFrame:

@@ -22,7 +22,12 @@ def per_area(records: DataFrame, levels: Sequence[str] = AREA_LEVELS) -> DataFra
 
 def market_brief(sales: DataFrame, listings: DataFrame, levels: Sequence[str] = AREA_LEVELS) -> DataFrame:
     """Per area and month: activity, dollar volume, prices, speed and negotiation."""
-    keys = [*AREA, "year_month"]
+    brief = brief_figures(per_area(sales, levels), per_area(listings, levels), [*AREA, "year_month"])
+    return require_values(brief, "year_month")
+
+
+def brief_figures(sales: DataFrame, listings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The report's measures for every combination of ``keys`` that has a sale or a listing."""
     measures = {
         "closed_sales": "count(*)",
         "sales_volume": "sum(close_price)",
@@ -31,7 +36,6 @@ def market_brief(sales: DataFrame, listings: DataFrame, levels: Sequence[str] =
         "median_price_per_sqft": median("price_per_sqft"),
         "mean_close_to_orig": "avg(close_to_original_list_ratio)",
     }
-    listed = aggregate(per_area(listings, levels), keys, new_listings="count(listing_key)")
-    closed = summarize(per_area(sales, levels), keys, measures)
-    brief = align(keys, listed, closed, zero_filled=["new_listings", "closed_sales", "sales_volume"])
-    return require_values(brief, "year_month")
+    listed = aggregate(listings, keys, new_listings="count(listing_key)")
+    closed = summarize(sales, keys, measures)
+    return align(keys, listed, closed, zero_filled=["new_listings", "closed_sales", "sales_volume"])

@@ -36,9 +36,12 @@ class SharedPath:
             self._file_system.delete(self._path, True)
 
     def write_json(self, content: dict[str, Any]) -> None:
+        self.write_text(json.dumps(content))
+
+    def write_text(self, text: str) -> None:
         stream = self._file_system.create(self._path, True)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
 

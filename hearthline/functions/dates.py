@@ -31,7 +31,11 @@ def elapsed_days(start: str, end: str) -> str:
     return f"int(floor(bigint({end} - {start}) / {_SECONDS_PER_DAY}))"
 
 
+def delivery_digits(file_name: str) -> str:
+    """The first six digits in a row of an extract's name, its yyyyMM, else null."""
+    return f"regexp_substr({file_name}, '[0-9]{{6}}')"
+
+
 def delivery_month(file_name: str) -> str:
     """The yyyy-MM that an extract's name carries in its first six digits, else null."""
-    digits = f"regexp_substr({file_name}, '[0-9]{{6}}')"
-    return f"overlay({digits} PLACING '-' FROM 5 FOR 0)"
+    return f"overlay({delivery_digits(file_name)} PLACING '-' FROM 5 FOR 0)"

@@ -51,7 +51,17 @@ def _quartiles(value: str) -> dict[str, Quantile]:
 
 def _with_fences(quartiles: DataFrame, reach: float) -> DataFrame:
     margin = f"{reach}D * (q3 - q1)"
-    return with_columns(quartiles, lower_fence=f"q1 - {margin}", upper_fence=f"q3 + {margin}").drop("q1", "q3")
+    return with_columns(quartiles, lower_fence=f"q1 - {margin}", upper_fence=f"q3 + {margin}")
+
+
+def _per_field(sales: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    return unfold(sales, keep, [{"field_name": literal(field), "field_value": f"double({field})"} for field in fields])
+
+
+def group_fences(sales: DataFrame, group: Sequence[str], fields: Sequence[str], reach: float = REACH) -> DataFrame:
+    """Per group and ``field_name``, the quartiles and fences of that group's own sales."""
+    quartiles = summarize(_per_field(sales, group, fields), [*group, "field_name"], _quartiles("field_value"))
+    return _with_fences(quartiles, reach)
 
 
 def find_fences(
@@ -94,12 +104,11 @@ def peer_outliers(
     reach: float = REACH,
 ) -> DataFrame:
     """One row per sale and field whose value lies outside the fences of the sale's own peer group."""
-    variants = [{"field_name": literal(field), "field_value": f"double({field})"} for field in fields]
-    values = unfold(require_values(sales, *peers), ["row_id", *peers], variants)
-    group = [*peers, "field_name"]
-    fences = materialize(_with_fences(summarize(values, group, _quartiles("field_value")), reach))
+    grouped = require_values(sales, *peers)
+    fences = materialize(group_fences(grouped, peers, fields, reach))
     return (
-        values.join(broadcast_if_small(fences), group)
+        _per_field(grouped, ["row_id", *peers], fields)
+        .join(broadcast_if_small(fences), [*peers, "field_name"])
         .where("field_value < lower_fence OR field_value > upper_fence")
         .select("row_id", "field_name", *peers, "field_value", "lower_fence", "upper_fence")
     )

@@ -20,13 +20,16 @@ class Bounds(NamedTuple):
     west: float
     east: float
 
-    @property
-    def test(self) -> str:
+    def contains(self, latitude: str, longitude: str) -> str:
         return (
-            f"(latitude >= {self.south}D AND latitude <= {self.north}D"
-            f" AND longitude >= {self.west}D AND longitude <= {self.east}D)"
+            f"({latitude} >= {self.south}D AND {latitude} <= {self.north}D"
+            f" AND {longitude} >= {self.west}D AND {longitude} <= {self.east}D)"
         )
 
+    @property
+    def test(self) -> str:
+        return self.contains("latitude", "longitude")
+
 
 # The approximate extent of California.
 STATE_BOUNDS = Bounds(south=32.5, north=42.0, west=-124.5, east=-114.1)

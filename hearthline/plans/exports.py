@@ -1,6 +1,6 @@
 """Jobs that write analysis tables as CSV. Each replaces its earlier output and returns it as read back."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from hearthline.competition.rankings import top_agents, top_offices
 from hearthline.concurrency import run_together
 from hearthline.dashboards import tables as dashboards
+from hearthline.dashboards import views
+from hearthline.dashboards.public import MIN_HOMES, PUBLIC_KEYS, assign_cells, describe_cells
 from hearthline.frames import aggregate, present, stack_labelled
 from hearthline.market import segments
 from hearthline.market import tables as market
 from hearthline.operators.features import dates_only
+from hearthline.operators.filters import FILTER_LISTS, slice_market
 from hearthline.operators.ranking import by_month
 from hearthline.plans.workspace import Workspace
-from hearthline.scratch import materialize
+from hearthline.scratch import materialize, release
+from hearthline.sources.tables import MarketTables
 
 # Each segment's table, by the column that it groups on.
 SEGMENT_TABLES = {
@@ -98,6 +102,29 @@ def export_dashboard_tables(
     return workspace.export("dashboards", tables)
 
 
+def export_views(workspace: Workspace, tables: MarketTables, **chosen: Collection[str] | None) -> DataFrame:
+    """The six dashboard views under one filter, given as for ``slice_market``; it returns them stacked.
+
+    Outliers are trimmed by the fences of the whole market before the filter applies.
+    """
+    sales = tables.stored_trimmed_sales(*FILTER_LISTS.values(), *views.SALE_COLUMNS)
+    stacked = materialize(views.dashboard_views(slice_market(sales, **chosen), slice_market(tables.listings, **chosen)))
+    in_order = stacked.orderBy("rank_no", F.asc_nulls_last("label"))
+    workspace.export("views", {name: in_order.where(f"view_name = '{name}'").drop("view_name") for name in views.VIEWS})
+    return stacked
+
+
+def export_public_heat_map(workspace: Workspace, sales: DataFrame, min_homes: int = MIN_HOMES) -> DataFrame:
+    """Write the publishable cells, and nothing else, under ``public/``, and report the sales of each level."""
+    assigned = assign_cells(sales, min_homes)
+    cells = materialize(describe_cells(assigned))
+    levels = assigned.selectExpr("coalesce(string(cell_level), 'withheld') AS cell_level")
+    workspace.export("public", {"heat_map": cells})
+    workspace.report(published_sales=aggregate(levels, ["cell_level"], sales_count="count(*)").orderBy("cell_level"))
+    release(assigned)
+    return cells
+
+
 def manifest(exported: Mapping[str, DataFrame], total_name: str, count_columns: Sequence[str]) -> DataFrame:
     """Per exported table, its rows and the records behind them, for reconciling an export with its input.
 

@@ -5,21 +5,22 @@ read the stored Parquet, and of that only the columns which they describe.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from hearthline.audits import profiles, steps
-from hearthline.frames import present, require_columns
+from hearthline.concurrency import for_each_dataset
+from hearthline.frames import aggregate, present, require_columns, with_columns
 from hearthline.functions.literals import one_of
-from hearthline.operators import cleaning, features, outliers
-from hearthline.operators.districts import add_district, index_districts, select_districts
+from hearthline.operators import cleaning, features, outliers, positions
+from hearthline.operators.districts import add_district, index_districts, locate, select_districts
 from hearthline.operators.quality import COORDINATE_FLAGS, add_quality_flags
 from hearthline.operators.ranking import highest_first
 from hearthline.operators.rates import add_monthly_rate
 from hearthline.plans.workspace import Workspace
 from hearthline.schema import LINEAGE_COLUMNS, SOLD, Dataset
-from hearthline.scratch import materialize
+from hearthline.scratch import materialize, releasing_intermediates
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,7 @@ CLEAN = "clean"
 WITH_DISTRICTS = "with_districts"
 OUTLIERS_FLAGGED = "outliers_flagged"
 TRIMMED = "trimmed"
+REPAIRED = "repaired"
 
 
 def validate_and_enrich(workspace: Workspace, dataset: Dataset, residential: DataFrame, rates: DataFrame) -> DataFrame:
@@ -88,6 +90,34 @@ def add_school_districts(workspace: Workspace, dataset: Dataset, clean: DataFram
     return placed
 
 
+@releasing_intermediates()
+def repair_coordinates(
+    workspace: Workspace, clean: Mapping[Dataset, DataFrame], index: DataFrame
+) -> dict[Dataset, DataFrame]:
+    """Store both tables with repaired or estimated positions and the district of each, the first by name.
+
+    A report counts the rows by where their position came from, and those that gained a district by it.
+    """
+    centres = positions.postal_centres(clean.values())
+
+    def repair(dataset: Dataset) -> DataFrame:
+        located = locate(positions.repair_positions(clean[dataset], centres), index)
+        named = with_columns(located, district_name="array_min(districts.district_name)").drop("districts")
+        stored = workspace.stage(REPAIRED, dataset).write(named)
+        as_delivered = stored.selectExpr(
+            "position_source",
+            "district_name",
+            *(f"if(position_source = 'given', NULL, delivered_{axis}) AS {axis}" for axis in positions.AXES),
+        )
+        had_none = "position_source != 'given' AND array_min(districts.district_name) IS NULL"
+        counts = {"row_count": "count(*)", "gained_district": f"count(district_name) FILTER (WHERE {had_none})"}
+        sources = aggregate(locate(as_delivered, index), ["position_source"], **counts)
+        workspace.report(dataset, position_sources=sources)
+        return stored
+
+    return for_each_dataset(workspace.spark, repair)
+
+
 def flag_in_place(workspace: Workspace, dataset: Dataset, stage: str = WITH_DISTRICTS) -> DataFrame:
     """Replace a stored stage by a version with quality flags, sale metrics and plain dates.
 
@@ -117,7 +147,10 @@ def detect_outliers(
     fences = outliers.find_fences(sales, fields)
     flagged = workspace.stage(OUTLIERS_FLAGGED, SOLD).write(outliers.flag_outliers(sales, fences))
     workspace.stage(TRIMMED, SOLD).write(outliers.without_outliers(flagged))
-    reports = {"outlier_impact": lambda: steps.outlier_impact(flagged, list(fences))}
+    reports = {
+        "outlier_impact": lambda: steps.outlier_impact(flagged, list(fences)),
+        "outlier_flags": steps.outlier_flag_counts(flagged, list(fences)),
+    }
     if fences:
         reports["outlier_fences"] = steps.fence_report(flagged, fences)
     workspace.report(SOLD, **reports)

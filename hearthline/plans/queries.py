@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.audits.steps import PRICE_FEATURES, SALE_METRICS
 from hearthline.concurrency import for_each_dataset
-from hearthline.frames import aggregate, stack, with_columns
+from hearthline.frames import aggregate, require_values, stack, stack_labelled, with_columns
 from hearthline.functions.dates import delivery_month
 from hearthline.functions.literals import literal
 from hearthline.operators.districts import locate, one_row_per_district
 from hearthline.operators.quality import COORDINATE_FLAGS, ROOM_FLAGS, TIMELINE_FLAGS
-from hearthline.plans import exports, incremental, loading, preparation
+from hearthline.operators.ranking import highest_first
+from hearthline.plans import area_report, exports, incremental, loading, preparation, restatements
 from hearthline.plans.full_run import run_all
 from hearthline.plans.workspace import Workspace
-from hearthline.schema import LISTINGS, SOLD, Dataset
+from hearthline.schema import DATASETS, LISTINGS, SOLD, Dataset
 from hearthline.scratch import materialize, new_folder
 from hearthline.sources.archive import unpack_files, unpack_lines
 from hearthline.sources.boundaries import describe_shapes
@@ -215,6 +216,51 @@ def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all listing files, in three batches, into a table that holds the latest version of each listing."""
     listings, workspace = MarketTables(spark, data_dir).read(LISTINGS.name), Workspace.fresh(spark, "listings")
     for batch in split_into_batches(listings, "source_file"):
-        current = incremental.merge_listings(workspace, batch)
+        incremental.merge_listings(workspace, batch)
+    current = incremental.current_listings(workspace).read()
     origin = ["row_id", "source_file", "first_source_file", "deliveries"]
     return current.select("listing_key", *origin, "listing_status", "list_price", "days_on_market")
+
+
+def backfill_monthly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trimmed monthly figures as each past delivery's run gave them, and how each run restated the last."""
+    tables = MarketTables(spark, data_dir)
+    runs = restatements.deliveries_of(tables.read(SOLD.name))
+    return restatements.backfill_runs(Workspace.fresh(spark, "backfill"), tables.sales, runs)
+
+
+def repair_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store clean sales and listings with flagged coordinates repaired or estimated, and placed in districts."""
+    tables = MarketTables(spark, data_dir)
+    clean = {dataset: tables.clean(dataset) for dataset in DATASETS}
+    repaired = preparation.repair_coordinates(Workspace.fresh(spark, "positions"), clean, tables.district_index)
+    both = stack_labelled("dataset", {dataset.name: table for dataset, table in repaired.items()})
+    return both.select("dataset", "row_id", "position_source", "latitude", "longitude", "district_name")
+
+
+def public_heat_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export heat-map figures that may be published, pooling cells of fewer than five homes into wider areas."""
+    sales = MarketTables(spark, data_dir).stored_trimmed_sales("listing_key", *exports.PUBLIC_KEYS)
+    return exports.export_public_heat_map(Workspace.fresh(spark, "public"), sales)
+
+
+def one_area_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the one-page market report of the county with the most sales, and return its figures."""
+    tables, level = MarketTables(spark, data_dir), "county_or_parish"
+    sales = tables.stored_trimmed_sales(*area_report.SALE_COLUMNS)
+    counties = aggregate(require_values(sales, level), [level], sales="count(*)")
+    busiest = highest_first(counties, "sales", [level]).first()
+    if busiest is None:
+        return spark.createDataFrame([], area_report.FIGURE_SCHEMA)
+    workspace = Workspace.fresh(spark, "report")
+    return area_report.write_area_report(workspace, sales, tables.listings, level, busiest[level])
+
+
+def adhoc_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a CSV delivery and export both dashboards' views for houses and condominiums in 2025."""
+    workspace = Workspace.fresh(spark, "views")
+    loaded = MarketTables(spark, f"{workspace.folder}/tables")
+    loading.load_tables(spark, _monthly_delivery(MarketTables(spark, data_dir)), None, None, loaded.folder)
+    months = [f"2025-{month:02d}" for month in range(1, 13)]
+    homes = ["SingleFamilyResidence", "Condominium"]
+    return exports.export_views(workspace, loaded, year_months=months, sub_types=homes)

@@ -178,7 +178,8 @@ def _join_sure_breaks(lines: pa.RecordBatch, position: int, states: np.ndarray,
     columns["position"] = position + firsts
     columns["text"] = pc.binary_join(pa.ListArray.from_arrays(bounds, lines["text"].cast(pa.string())), "\n")
     described = {"continues": states[:, firsts], "open": states[:, bounds[1:]], "ended": counts[:, bounds[1:] - 1]}
-    return pa.record_batch(columns | {f"{name}{case}": both[case] for name, both in described.items() for case in (0, 1)})
+    columns |= {f"{name}{case}": both[case] for name, both in described.items() for case in (0, 1)}
+    return pa.record_batch(columns)
 
 
 def _block_starts(scanned: DataFrame) -> DataFrame:
@@ -188,7 +189,8 @@ def _block_starts(scanned: DataFrame) -> DataFrame:
     """
     earlier = "(PARTITION BY file_name ORDER BY piece, block_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     at_end = {f"{name}{case}": f"max_by({name}{case}, position)" for name in ("open", "ended") for case in (0, 1)}
-    blocks = with_columns(aggregate(scanned, _BLOCK, **at_end), flipped=f"count_if(open0 > open1) OVER {earlier} % 2 = 1")
+    blocks = aggregate(scanned, _BLOCK, **at_end)
+    blocks = with_columns(blocks, flipped=f"count_if(open0 AND NOT open1) OVER {earlier} % 2 = 1")
     decided = f"last(if(open0 = open1, open0 != flipped, NULL), true) OVER {earlier}"
     blocks = with_columns(blocks, starts_inside=f"coalesce({decided}, false) != flipped").selectExpr(
         *_BLOCK,

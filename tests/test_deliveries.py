@@ -164,7 +164,7 @@ def test_lines_unpacked_in_pieces_read_back_unchanged(spark, tmp_path):
 
 
 def test_any_archived_name_stays_in_the_folder_and_reads_back(spark, tmp_path):
-    names = ["../Sold1.csv", "old/notes.txt", "Sold 12:30*é.csv", "_Sold.csv", "..", "escaped-a", "Sold.csv.piece000001"]
+    names = ["../Sold1.csv", "old/notes.txt", "Sold 12:30*é.csv", "_Sold.csv", "..", "escaped-a", "a.piece000001"]
     folder = tmp_path / "delivery"
     unpack_files(frame(spark, "file_name string, file_bytes binary", [(name, b"A") for name in names]), str(folder))
     assert list(tmp_path.iterdir()) == [folder]

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,20 @@ from hearthline.frames import MissingColumnError
 from hearthline.plans import exports, full_run, preparation
 from hearthline.plans.workspace import Workspace
 from hearthline.schema import FIELDS, SOLD
-from tests.support import data_files, read_csv_folder, record_rows, records, report, rows, sales, square, varying
+from hearthline.sources.delivery import LEGACY_FEED
+from tests.support import (
+    DISTRICT_SCHEMA,
+    data_files,
+    frame,
+    read_csv_folder,
+    record_rows,
+    records,
+    report,
+    rows,
+    sales,
+    square,
+    varying,
+)
 
 
 def test_cleaning_drops_and_reports_sparse_columns(spark, workspace):
@@ -123,6 +137,26 @@ def test_a_run_writes_all_tables_and_validation_reports(finished_run):
         assert [row["property_type"] for row in report(workspace, f"{dataset}_property_types")] == ["Residential"]
 
 
+def test_unreadable_text_counts_as_missing_in_a_whole_run(finished_run):
+    workspace, _ = finished_run
+    missing, numbers = (
+        next(row for row in report(workspace, f"sold_{name}") if row["column_name"] == "close_price")
+        for name in ("missing_values", "numeric_summary")
+    )
+    assert (missing["missing_count"], numbers["value_count"]) == ("1", "4")
+    assert workspace.stage(preparation.WITH_RATES, SOLD).read().count() == 5
+
+
+def test_a_legacy_run_without_sales_neither_stops_nor_reuses_old_ones(spark, workspace, tmp_path):
+    workspace.stage("combined", SOLD).write(records(spark, [{}]))
+    (tmp_path / "extracts").mkdir()
+    write_extract(tmp_path / "extracts/Listing202403.csv", [{}])
+    rates, districts = frame(spark, "day string, rate string", []), frame(spark, DISTRICT_SCHEMA, [])
+    full_run.run_all(str(tmp_path / "extracts"), workspace.folder, rates, districts, LEGACY_FEED)
+    trends = workspace.read_export("dashboards", "combined_trends")
+    assert rows(trends, "year_month", "closed_sales_count", "new_listings_count") == [("2024-01", "0", "1")]
+
+
 def test_market_tables_keep_outliers_and_count_a_sale_once_per_district(finished_run):
     assert exported(finished_run, "market/monthly_price_vs_rate", "year_month", "avg_rate_30yr", "sales_count") == [
         ("2024-03", "6.75", "1"),
@@ -168,6 +202,22 @@ def test_the_command_line_loads_delivered_files_and_queries_them(finished_run, t
     assert "6.75" in capsys.readouterr().out
 
 
+def test_one_command_each_gives_filtered_views_and_a_countys_report(finished_run, tmp_path):
+    _, (_, extracts, *_) = finished_run
+    tables, output = f"--tables={tmp_path / 'tables'}", f"--output={tmp_path}"
+    cli.main(["load", extracts, tables])
+    cli.main(["views", tables, output, "--counties", "Birch", "Nowhere", "--year-months", "2024-04"])
+    assert len(list((tmp_path / "views").iterdir())) == 6
+    (month,) = read_csv_folder(tmp_path / "views/months")
+    assert (month["label"], month["closed_sales"]) == ("2024-04", "1")
+
+    cli.main(["report", tables, output, "--area=Alder"])
+    page = (tmp_path / "area_report/report.md").read_text()
+    assert re.findall("^## (.*)", page, re.MULTILINE) == ["Overview", "Pricing", "Activity", "Competition", "Takeaways"]
+    assert "| all | 5 | 2 | $1,020,000 |" in page and "| 1 | Acorn Realty | 2 |" in page
+    assert 3 <= page.count("Based on") <= 5 and read_csv_folder(tmp_path / "area_report/figures")
+
+
 def test_the_command_line_describes_every_query(capsys):
     cli.main(["list"])
     described = capsys.readouterr().out

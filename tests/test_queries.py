@@ -32,6 +32,7 @@ ROWS_WITHOUT_RECORDS = {
     "market_analysis_export": 10,
     "market_summary": 1,
     "numeric_profile": 17,
+    "outlier_flag_summary": 7,
     "outlier_impact": 6,
     "quality_flag_summary": 19,
 }
