@@ -1,8 +1 @@
 """Preparing text for language-model training: extraction, filtering, deduplication, tokenizing and sharding."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Functions of this package travel with their tasks, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

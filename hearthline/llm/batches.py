@@ -25,6 +25,11 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def portions(count: int, size: int) -> Iterator[slice]:
+    """Slices of at most ``size`` that cover ``count`` elements, for work whose memory must stay bounded."""
+    return (slice(start, start + size) for start in range(0, count, size))
+
+
 def slices(batch: pa.RecordBatch, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Cut a batch wherever the label changes from one row to the next."""
     bounds = run_bounds(labels)

@@ -55,10 +55,6 @@ def discarding_shuffle_files(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def unused_name(documents: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of the documents has it."""
     taken = {column.lower() for column in documents.columns}

@@ -28,6 +28,7 @@ AMBIGUOUS_DIGITS = ("un", "oh")
 _NOT_LATIN = "[^\x00-\x7f\xc0-\u024f]"
 _SPELLED = rf"(?:(?:{'|'.join(MULTIPLES)})[ -])?(?:{'|'.join(DIGITS)})\b"
 _LABEL = "[A-Za-z0-9-]{1,63}"
+_MAILBOX_ENDING = r"(?:[._]\w{1,32}|[a-z][0-9]{1,8})"
 _PLAIN_DOMAIN = rf"(?:{_LABEL}\.){{1,8}}[A-Za-z]{{2,24}}\b(?![\w.%+-]{{0,64}}@)"
 
 
@@ -135,7 +136,7 @@ TRANSDUCERS = (
     _replacing(r"(?i:\bplus |[\[(]plus[\])] ?)(?=[0-9])", "+"),
     _replacing(rf"(?i: at |-at-)(?!(?i:the|an?|this|that) )(?=(?:{_LABEL}\.){{0,8}}{_LABEL}?(?:{_DOT})\w)", "@"),
     _replacing(rf" AT (?<=[a-z0-9] AT )(?={_PLAIN_DOMAIN})", "@"),
-    Transducer(re.compile(rf"(?:[._]\w{{1,32}}|[a-z][0-9]{{1,8}}) at (?={_PLAIN_DOMAIN})"), lambda name: name[:-4] + "@"),
+    Transducer(re.compile(f"{_MAILBOX_ENDING} at (?={_PLAIN_DOMAIN})"), lambda name: name[:-4] + "@"),
     _replacing(rf"(?<=\w)(?:{_AT})(?=\w)", "@"),
     _replacing(rf"(?<=\w)(?:{_DOT})(?=\w)|(?<=[0-9]) (?i:point|punkt|punto) (?=[0-9])", "."),
 )

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from hearthline.llm.batches import bounds_of, flat_bytes
+from hearthline.llm.batches import bounds_of, flat_bytes, portions
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -12,6 +12,8 @@ MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # Words consist of digits, letters and everything outside ASCII. This table lowers A-Z and zeroes separators.
 WORD_BYTES = bytes(code if code >= 0x80 or chr(code).isalnum() else 0 for code in range(256)).lower()
 
+_SPANS_AT_ONCE = 65_536
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijection on unsigned 64-bit integers in which every input bit moves every output bit."""
@@ -27,12 +29,15 @@ def octets(data: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash for each non-empty span ``data[start:end]``, taken eight bytes at a time."""
-    counts = (ends - starts + 7) >> 3
-    firsts = bounds_of(counts)
-    positions = np.repeat(starts - 8 * firsts[:-1], counts) + 8 * np.arange(firsts[-1])
-    remaining = np.repeat(ends, counts) - positions
-    parts = octets(data)[positions] << (8 * np.maximum(8 - remaining, 0)).view(np.uint64)
-    return np.add.reduceat(mix(parts + remaining.view(np.uint64) * GOLDEN), firsts[:-1])
+    source, hashes = octets(data), np.empty(len(starts), np.uint64)
+    for some in portions(len(starts), _SPANS_AT_ONCE):
+        counts = (ends[some] - starts[some] + 7) >> 3
+        firsts = bounds_of(counts)
+        positions = np.repeat(starts[some] - 8 * firsts[:-1], counts) + 8 * np.arange(firsts[-1])
+        remaining = np.repeat(ends[some], counts) - positions
+        parts = source[positions] << (8 * np.maximum(8 - remaining, 0)).view(np.uint64)
+        hashes[some] = np.add.reduceat(mix(parts + remaining.view(np.uint64) * GOLDEN), firsts[:-1])
+    return hashes
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hearthline.frames import aggregate, with_columns
+from hearthline.llm.batches import portions
 from hearthline.llm.corpus import attach, unused_name
 from hearthline.llm.expressions import TEXT, TEXT_KEY, let
 from hearthline.llm.spans import covered, merge_spans
@@ -127,7 +128,8 @@ def _delete(documents: DataFrame, overlap: Overlap, removed: str) -> DataFrame:
     whole = rf"array(struct(0 AS start, size(split({TEXT}, '\n')) AS stop))"
     is_later_copy = f"{holder} IS NOT NULL AND NOT doc_id <=> {holder}"
     marked = with_columns(joined, **{removed: f"if({is_later_copy}, {whole}, coalesce({found}, array()))"})
-    return with_columns(marked.drop(found, holder), text=f"if(size({removed}) = 0, text, {_without_lines(TEXT, removed)})")
+    shortened = f"if(size({removed}) = 0, text, {_without_lines(TEXT, removed)})"
+    return with_columns(marked.drop(found, holder), text=shortened)
 
 
 def _findings(documents: DataFrame, overlap: Overlap, blocks: str, holder: str) -> DataFrame:
@@ -173,10 +175,10 @@ def _overlapping_pairs(texts: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _align(min_block_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for offset in range(0, len(batch), _ROWS_AT_ONCE):
+        for some in portions(len(batch), _ROWS_AT_ONCE):
             blocks = [
                 {"text_id": pair["text_id"], "start": start, "stop": stop}
-                for pair in batch.slice(offset, _ROWS_AT_ONCE).to_pylist()
+                for pair in batch[some].to_pylist()
                 for start, stop in common_blocks(pair["partner_hashes"], pair["hashes"])
                 if sum(pair["sizes"][start:stop]) >= min_block_chars
             ]

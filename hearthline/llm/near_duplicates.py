@@ -212,11 +212,12 @@ def _remaining_tiles(parties: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
         .selectExpr("*", "explode(sequence(if(party = other, part, 0), other_parts - 1)) AS other_part")
-        .selectExpr("*", "xxhash64(party, part, other, other_part) AS tile", "party = other AND part = other_part AS own")
+        .selectExpr("*", "xxhash64(party, part, other, other_part) AS tile")
     )
+    with_itself = "(party = other AND part = other_part)"
     sides = [
-        {"party": "party", "part": "part", "is_probe": "true", "is_target": "own"},
-        {"party": "other", "part": "other_part", "is_probe": "false", "is_target": "NOT own"},
+        {"party": "party", "part": "part", "is_probe": "true", "is_target": with_itself},
+        {"party": "other", "part": "other_part", "is_probe": "false", "is_target": f"NOT {with_itself}"},
     ]
     needed = unfold(tiles, ["tile"], sides).where("is_probe OR is_target")
     return needed.join(members, ["party", "part"]).selectExpr(

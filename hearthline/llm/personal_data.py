@@ -9,9 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.frames import with_columns
 from hearthline.llm.deobfuscation import CLUE, Deobfuscated
-from hearthline.llm.expressions import TEXT, let
+from hearthline.llm.expressions import TEXT
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -48,21 +47,12 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
 
     Overlapping spans become one mask, and a null text stays null.
     """
-    hidden = (
-        "aggregate(sort_array(transform(personal_spans, span -> struct(span.start, span.stop, span.kind))), "
-        "cast(array() AS array<struct<start: int, stop: int, kind: string>>), (masks, span) -> "
-        "if(span.start < try_element_at(masks, -1).stop, "
-        "array_append(slice(masks, 1, size(masks) - 1), struct(element_at(masks, -1).start AS start, "
-        "greatest(span.stop, element_at(masks, -1).stop) AS stop, element_at(masks, -1).kind AS kind)), "
-        "array_append(masks, span)))"
-    )
-    piece = "substring(source, low + 1, coalesce(mask.start, length(source)) - low) || coalesce('[' || mask.kind || ']', '')"
-    masked = let(
-        f"array_join(zip_with(array_prepend(masks.stop, 0), masks, (low, mask) -> {piece}), '')",
-        source=TEXT,
-        masks=hidden,
-    )
-    return with_columns(find_personal_data(documents), text=f"if(size(personal_spans) = 0, text, {masked})")
+
+    @F.arrow_udf("string")
+    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(_masked, texts.to_pylist(), spans.to_pylist()), pa.string())
+
+    return find_personal_data(documents).withColumn("text", mask(F.make_valid_utf8("text"), "personal_spans"))
 
 
 def plain_spans(text: str) -> Iterator[Span]:
@@ -108,6 +98,15 @@ def _revealed(source: str, normalized: Deobfuscated) -> Iterator[Span]:
                 yield "phone", start, stop
 
 
+def _masked(text: str | None, spans: list[dict]) -> str | None:
+    pieces, position = [], 0
+    for span in sorted(spans, key=lambda span: span["start"]):
+        if span["start"] >= position:
+            pieces += [text[position : span["start"]], f"[{span['kind']}]"]
+        position = max(position, span["stop"])
+    return "".join([*pieces, text[position:]]) if spans else text
+
+
 def _emails(text: str) -> Iterator[Span]:
     """Find each domain and read its mailbox backwards, which stays linear on long runs of letters."""
     floor = 0

@@ -148,8 +148,9 @@ def _repeat_words(words: str) -> str:
     window = ", ".join(f"{words}[start + {offset}]" for offset in range(REPEAT_WORDS))
     last_start = f"size({words}) - {REPEAT_WORDS}"
     hashed = f"transform(sequence(0, {last_start}), start -> shiftleft(xxhash64({window}), 32) + start)"
+    places = f"sequence(gram.start, gram.start + {REPEAT_WORDS - 1})"
     count = let(
-        f"size(array_distinct(flatten(transform(repeats, gram -> sequence(gram.start, gram.start + {REPEAT_WORDS - 1})))))",
+        f"size(array_distinct(flatten(transform(repeats, gram -> {places}))))",
         hashes=f"sort_array({hashed})",
         suspects=f"transform({_with_twin('hashes', 'shiftright({}, 32)')}, packed -> int(packed & {2**31 - 1}))",
         grams=f"sort_array(transform(suspects, start -> struct(concat_ws(' ', {window}) AS joined, start AS start)))",

@@ -22,13 +22,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from hearthline.frames import stack, with_columns
-from hearthline.llm.batches import binary_array, bounds_of, flat_bytes, run_bounds
-from hearthline.llm.corpus import attach, discarding_shuffle_files, distinct_texts, shuffle_partitions
+from hearthline.llm.batches import binary_array, bounds_of, flat_bytes, portions, run_bounds
+from hearthline.llm.corpus import attach, discarding_shuffle_files, distinct_texts
 from hearthline.llm.expressions import TEXT, let
 from hearthline.llm.hashing import GOLDEN, octets, sliding_minimum, span_hashes
 from hearthline.llm.spans import merge_spans
 from hearthline.llm.tallies import Tally, read_with_tallies
 from hearthline.scratch import materialize, release
+from hearthline.session import shuffle_partitions
 
 REPEAT_BYTES = 200
 HASH_BYTES = 8
@@ -38,7 +39,7 @@ SLICE_PHRASES = 32_768
 CROWD = 1024
 
 _SPANS = "text_id long, start long, stop long"
-_HASHED_AT_ONCE = 16_384
+_ROWS_AT_ONCE = 16_384
 _ENTRY = np.dtype([("phrase", "i8"), ("content", "u8"), ("text_id", "i8"), ("start", "i8")])
 
 
@@ -102,21 +103,23 @@ def _repeated_phrases(length: int, chunk: pa.RecordBatch, tally: Tally) -> Itera
     data, bounds = flat_bytes(chunk["text"])
     phrases = parse(data, bounds, length)
     counts = tally.of(phrases.hashes)
-    hashes, starts, leads, text_of = (field[counts > 1] for field in phrases)
-    margin = trigger_gap(length) - 1
-    contexts = sliding_window_view(np.pad(data, (margin, length)), margin + length)[starts]
-    contexts[:, :margin] *= np.arange(margin, 0, -1) <= leads[:, None]
-    yield pa.record_batch(
-        {
-            "phrase": hashes.view(np.int64),
-            "occurrences": counts[counts > 1],
-            "text_id": chunk["text_id"].take(text_of),
-            "start": starts - bounds[text_of],
-            "lead": leads,
-            "reach": np.minimum(bounds[text_of + 1] - starts, length),
-            "context": binary_array(contexts.ravel(), (margin + length) * np.arange(len(starts) + 1)),
-        }
-    )
+    repeated, margin = np.flatnonzero(counts > 1), trigger_gap(length) - 1
+    around = sliding_window_view(np.pad(data, (margin, length)), margin + length)
+    for some in portions(len(repeated), _ROWS_AT_ONCE):
+        hashes, starts, leads, text_of = (field[repeated[some]] for field in phrases)
+        contexts = around[starts]
+        contexts[:, :margin] *= np.arange(margin, 0, -1) <= leads[:, None]
+        yield pa.record_batch(
+            {
+                "phrase": hashes.view(np.int64),
+                "occurrences": counts[repeated[some]],
+                "text_id": chunk["text_id"].take(text_of),
+                "start": starts - bounds[text_of],
+                "lead": leads,
+                "reach": np.minimum(bounds[text_of + 1] - starts, length),
+                "context": binary_array(contexts.ravel(), (margin + length) * np.arange(len(starts) + 1)),
+            }
+        )
 
 
 def _repeats(occurrences: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
@@ -194,8 +197,7 @@ def _pack_suffixes(rows: pa.Table, contexts: np.ndarray, by_lead: list, length:
     entries["phrase"], entries["text_id"] = rows["phrase"].to_numpy()[holders], rows["text_id"].to_numpy()[holders]
     entries["start"] = rows["start"].to_numpy()[holders] - leads
     windows = sliding_window_view(contexts, length, axis=1)
-    for offset in range(0, len(holders), _HASHED_AT_ONCE):
-        part = slice(offset, offset + _HASHED_AT_ONCE)
+    for part in portions(len(holders), _ROWS_AT_ONCE):
         spelled = windows[holders[part], -1 - leads[part]].ravel()
         firsts = np.arange(0, len(spelled), length)
         entries["content"][part] = span_hashes(spelled, firsts, firsts + length)

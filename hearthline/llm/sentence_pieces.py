@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from hearthline.functions.sizes import quoted
-from hearthline.llm.batches import binary_array, bounds_of, flat_bytes, flat_lists, list_array, text_chunks
+from hearthline.llm.batches import binary_array, bounds_of, flat_bytes, flat_lists, list_array, portions, text_chunks
 from hearthline.llm.expressions import TEXT
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -96,9 +96,8 @@ def decode(encoded: DataFrame, model: PieceModel, id_column: str = "doc_id") ->
     def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(model)
         for batch in batches:
-            for offset in range(0, len(batch), _ROWS_AT_ONCE):
-                rows = batch.slice(offset, _ROWS_AT_ONCE)
-                yield pa.record_batch({"id": rows["id"], "text": decoder.decode_lists(rows["ids"])})
+            for some in portions(len(batch), _ROWS_AT_ONCE):
+                yield pa.record_batch({"id": batch["id"][some], "text": decoder.decode_lists(batch["ids"][some])})
 
     lists = encoded.selectExpr(f"{quoted(id_column)} AS id", "ids")
     return lists.mapInArrow(decode_batches, f"id {lists.dtypes[0][1]}, text string").withColumnRenamed("id", id_column)

@@ -10,10 +10,11 @@ import math
 from pyspark.sql import DataFrame
 
 from hearthline.frames import aggregate, with_columns
-from hearthline.llm.corpus import discarding_shuffle_files, shuffle_partitions
+from hearthline.llm.corpus import discarding_shuffle_files
 from hearthline.llm.expressions import let
 from hearthline.operators.joins import broadcast_if_small
 from hearthline.scratch import materialize, materialize_measuring, release, releasing_intermediates
+from hearthline.session import shuffle_partitions
 
 BUCKET_BYTES = 4 * 1024 * 1024
 
@@ -62,7 +63,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
     return placed.selectExpr("record.*", f"int({shard}) AS shard", f"start + place - {shard_start} AS slot")
 
 
-def write_shards(rows: DataFrame, folder: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def write_shards(
+    rows: DataFrame, folder: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Shuffle the rows into Parquet files under ``folder/shard=N``, which must not exist yet, and return them.
 
     A shard's files in the order of their names hold its rows in the order of their slots.

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 
 from hearthline.frames import stack, with_columns
 from hearthline.llm.batches import binary_array, flat_bytes, owners, run_bounds, slices, text_chunks
-from hearthline.llm.corpus import DistinctTexts, discarding_shuffle_files, shuffle_partitions
+from hearthline.llm.corpus import DistinctTexts, discarding_shuffle_files
 from hearthline.scratch import materialize, release
+from hearthline.session import shuffle_partitions
 
 # Blocks grow with the corpus, up to what a task can sort, so that the packed rows stay well filled.
 MIN_BLOCK_BYTES = 8 * 1024 * 1024

@@ -5,6 +5,7 @@ Two sets draw the same sample with a probability equal to their weighted Jaccard
 
 import numpy as np
 
+from hearthline.llm.batches import portions
 from hearthline.llm.hashing import GOLDEN, mix
 
 _STREAMS = 5
@@ -18,8 +19,7 @@ def consistent_samples(members: np.ndarray, weights: np.ndarray, count: int) ->
     seeds = mix(members + np.arange(1, _STREAMS + 1, dtype=np.uint64)[:, None, None] * GOLDEN).astype(np.uint32)
     log_weights = np.log(weights).astype(np.float32)
     lowest, samples = np.full(count, np.inf, np.float32), np.zeros(count, np.uint64)
-    for start in range(0, len(members), _MEMBERS_AT_ONCE):
-        part = slice(start, start + _MEMBERS_AT_ONCE)
+    for part in portions(len(members), _MEMBERS_AT_ONCE):
         draws = _uniform(seeds[:, :, part] * multipliers)
         step, scale, phase = -np.log(draws[0] * draws[1]), -np.log(draws[2] * draws[3]), draws[4]
         levels = np.floor(log_weights[part] / step + phase)

@@ -60,7 +60,8 @@ def test_only_the_copy_without_an_id_is_later_than_another_row(awkward):
 
 
 def test_the_character_count_follows_the_text(spark):
-    table = frame(spark, "doc_id long, text string, n_chars long", [(1, text("a"), None), (2, text("a") + "\néé", 99)])
+    given = [(1, text("a"), None), (2, text("a") + "\néé", 99)]
+    table = frame(spark, "doc_id long, text string, n_chars long", given)
     assert in_order(rows(drop_repeated_blocks(table))) == [(1, text("a"), None), (2, "éé", 2)]
 
 

@@ -37,7 +37,8 @@ def brute_force(text):
 
 def test_plain_spans_equal_the_plain_patterns_and_always_stay():
     rng, kinds = random.Random(1), set()
-    parts = ["a", "b.", "@", ".", "1.", "0002.", "256", "4111", "1111 ", "+4", "-", " ", "(", "é", " at ", " dot ", "one"]
+    parts = ["a", "b.", "@", ".", "1.", "0002.", "256", "4111", "1111 ", "+4", "-", " ", "(", "é"]
+    parts += [" at ", " dot ", "one"]
     for _ in range(4000):
         text = "".join(rng.choices(rng.sample(parts, 5), k=30))
         expected = list(brute_force(text))

@@ -24,7 +24,8 @@ def model():
 
 def test_ids_equal_the_librarys(library, model):
     rng, pieces = random.Random(5), list(model.ids)
-    odd = [" ", "  ", "\n", "\t", "\r", "\0", "▁", "<s>", "<0x41>", "<unk>", "\ufffd", "\ufeff", "🫠", "e\u0301", "a", "="]
+    odd = [" ", "  ", "\n", "\t", "\r", "\0", "▁", "<s>", "<0x41>", "<unk>"]
+    odd += ["\ufffd", "\ufeff", "🫠", "e\u0301", "a", "="]
     texts = ["".join(rng.choice(rng.choice([pieces, odd])) for _ in range(rng.randint(0, 12))) for _ in range(6000)]
     texts += [mark * count + tail for mark in " -a." for count in range(70) for tail in ("", "the")]
     texts += [*pieces[::7], "ab" * 20_000]
