@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from hearthline.frames import aggregate, with_columns
 from hearthline.functions.sizes import quoted
 from hearthline.llm.batches import text_chunks
-from hearthline.llm.page_shapes import FURNITURE_WORDS, HEADING_TAGS, read_page
+from hearthline.llm.page_shapes import HEADING_TAGS, furniture_words, read_page
 from hearthline.llm.wrappers import GROUP, SLOT, Term, infer_wrapper
 from hearthline.operators.joins import broadcast_if_small
 from hearthline.scratch import materialize, release
@@ -30,13 +30,18 @@ SHAPES_PER_WRAPPER = 256
 # A slot is a menu if this share of its text is links, and template if unchanged on this share of the pages.
 MENU_LINK_SHARE = 0.7
 TEMPLATE_PAGE_SHARE = 0.25
-# The article is the first container after the headline with this share of the fullest one's text.
-ARTICLE_SHARE = 0.25
+# The article is the first container after the headline with this share of the fullest one's text. In that
+# yardstick, repeated records such as comments count only in part, since they can outweigh any article.
+ARTICLE_SHARE = 0.5
+RECORD_DISCOUNT = 0.3
+# A <main> or <article> element without a headline is trusted if it has this share of the page's text.
+LANDMARK_SHARE = 0.1
 
 # Elements that are parts of running text rather than containers of it.
 TEXT_TAGS = HEADING_TAGS | {GROUP, *"address blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split()}
 
 _SUMS, _DIGESTS = ("chars", "link_chars"), ("text", "page")
+_CHOSEN = "layout binary, is_article array<boolean>"
 _READ = (
     "shape string, blocks array<struct<slot: int, text: string>>, "
     "slots array<struct<chars: long, link_chars: long, text: long, page: long>>"
@@ -49,6 +54,7 @@ class Slot(NamedTuple):
     term: Term
     path: tuple[Term, ...]
     weight: float
+    varies: bool
     is_template: bool
     is_menu: bool
 
@@ -107,7 +113,7 @@ def _choose_slots(pages: DataFrame) -> DataFrame:
     shapes = materialize(aggregate(per_slot, ["host", "layout"], shape="max(shape)", evidence=evidence))
     hosts = materialize(aggregate(shapes, ["host"], wrappers=f"ceil(count(*) / {SHAPES_PER_WRAPPER})"))
     dealt = with_columns(shapes.join(broadcast_if_small(hosts), "host"), wrapper="pmod(xxhash64(layout), wrappers)")
-    chosen = materialize(dealt.groupBy("host", "wrapper").applyInArrow(_wrap, "layout binary, is_article array<boolean>"))
+    chosen = materialize(dealt.groupBy("host", "wrapper").applyInArrow(_wrap, _CHOSEN))
     release(shapes, hosts)
     return chosen
 
@@ -127,7 +133,10 @@ def _wrap(shapes: pa.Table) -> pa.Table:
 
 
 def _slots(term: Term, path: tuple[Term, ...], evidence: list[list[dict]], all_pages: int) -> Iterator[Slot]:
-    """The slots outside furniture. A slot weighs its characters outside links per page; fixed text counts once."""
+    """The slots outside furniture, and a headline that changes even if a header holds it.
+
+    A slot weighs its characters outside links per page, and text that never changes counts only once.
+    """
     if term.label == SLOT:
         held = [evidence[number][own] for number, owns in term.uses.items() for own in owns]
         pages = sum(evidence[number][0]["pages"] for number in term.uses)
@@ -138,50 +147,68 @@ def _slots(term: Term, path: tuple[Term, ...], evidence: list[list[dict]], all_p
         is_template = pages_vary and not text_varies and pages >= TEMPLATE_PAGE_SHARE * all_pages
         weight = (chars - link_chars) / pages / (pages if is_template else 1)
         is_menu = link_chars >= MENU_LINK_SHARE * chars and path[-1].tag not in HEADING_TAGS
-        yield Slot(term, path, weight, is_template, is_menu)
-    elif not _is_furniture(term, path):
-        for child in term.children:
-            yield from _slots(child, (*path, term), evidence, all_pages)
+        yield Slot(term, path, weight, text_varies, is_template, is_menu)
+        return
+    inside = (slot for child in term.children for slot in _slots(child, (*path, term), evidence, all_pages))
+    if not _is_furniture(term, path):
+        yield from inside
+    elif furniture_words(term.label) == {"header"}:
+        yield from (slot for slot in inside if slot.varies and _is_headline(slot))
 
 
 def _is_furniture(element: Term, path: tuple[Term, ...]) -> bool:
     """Named as furniture, and neither an article's own header nor a frame such as ``with-sidebar`` around it."""
-    named = FURNITURE_WORDS.intersection(element.label.split("."))
+    named = furniture_words(element.label)
     if not named or (named == {"header"} and any(outer.tag in ("article", "main") for outer in path)):
         return False
     inside = {inner.tag for inner in element.descendants()}
-    return element.tag in ("header", "nav", "aside", "footer") or not ("main" in inside or inside >= {"h1", "p"})
+    is_frame = "main" in inside or (inside >= {"h1", "p"} and (named != {"header"} or inside & {"article", "div"}))
+    return element.tag in ("header", "nav", "aside", "footer") or not is_frame
 
 
 def _article(slots: list[Slot]) -> list[Slot]:
     """Of one shape's slots, those of the headline and of the container in which the article runs."""
-    slots = [slot for slot in slots if not slot.is_menu]
-    for landmark in ("main", "article"):
-        inside = [slot for slot in slots if any(outer.tag == landmark and not outer.repeated for outer in slot.path)]
-        if any(_is_headline(slot) for slot in inside) or _weight(inside) >= ARTICLE_SHARE * _weight(slots) > 0:
-            slots = inside
+    slots = _within_landmarks([slot for slot in slots if not slot.is_menu])
     if not slots:
         return []
-    headline = next((place for place, slot in enumerate(slots) if _is_headline(slot)), None)
-    body = [slot for slot in slots[headline:] if slot.path[-1].tag not in HEADING_TAGS] or slots
-    weights: Counter = Counter()
-    for slot in body:
-        weights[_container(slot)] += slot.weight
-    enough = max(weights.values()) * (1 if headline is None else ARTICLE_SHARE)
-    core = next(container for container, weight in weights.items() if weight >= enough)
-
+    core, core_weight = _main_container(slots)
     places = [place for place, slot in enumerate(slots) if _container(slot) is core]
     above = slots[places[0]].path[: slots[places[0]].path.index(core) + 1]
     article = next((outer for outer in reversed(above) if outer.tag == "article"), None)
+    headline = next((slot for slot in slots[places[0] :: -1] if _is_headline(slot)), None)
     region = [
         slot
         for place, slot in enumerate(slots)
-        if place == headline or article in slot.path or _continues(slot, above, places[0] <= place <= places[-1])
+        if slot is headline
+        or article in slot.path
+        or _is_within(slot, above, places[0] <= place <= places[-1])
+        or _continues(slot, above, core_weight)
     ]
     changing = [slot for slot in region if not slot.is_template or (article and slot.path[-1].tag == "h1")]
     return changing if 2 * _weight(changing) > _weight(region) else region
 
 
+def _within_landmarks(slots: list[Slot]) -> list[Slot]:
+    """Narrow a page to its <main> and <article> elements, if it has them, and a headline just before them."""
+    for landmark in ("main", "article"):
+        inside = [slot for slot in slots if any(outer.tag == landmark and not outer.repeated for outer in slot.path)]
+        if any(map(_is_headline, inside)) or _weight(inside) >= LANDMARK_SHARE * _weight(slots) > 0:
+            slots = [*filter(_is_headline, slots[: slots.index(inside[0])][-1:]), *inside]
+    return slots
+
+
+def _main_container(slots: list[Slot]) -> tuple[Term, float]:
+    """The element that holds the article's running text, and the weight of that text."""
+    first_headline = next((place for place, slot in enumerate(slots) if _is_headline(slot)), None)
+    weights, yardsticks = Counter(), Counter()
+    for slot in [slot for slot in slots[first_headline:] if slot.path[-1].tag not in HEADING_TAGS] or slots:
+        is_record = any(outer.repeated and outer.tag not in TEXT_TAGS for outer in slot.path)
+        weights[_container(slot)] += slot.weight
+        yardsticks[_container(slot)] += slot.weight * (RECORD_DISCOUNT if is_record else 1)
+    enough = max(yardsticks.values()) * (1 if first_headline is None else ARTICLE_SHARE)
+    return next((container, weight) for container, weight in weights.items() if weight >= enough)
+
+
 def _is_headline(slot: Slot) -> bool:
     return slot.path[-1].tag == "h1" and not slot.is_template
 
@@ -196,10 +223,20 @@ def _container(slot: Slot) -> Term:
     return next(outer for outer in reversed(slot.path[:single]) if outer.tag not in TEXT_TAGS)
 
 
-def _continues(slot: Slot, above: tuple[Term, ...], is_amid_text: bool) -> bool:
-    """Whether a slot is in the article's container, but in no box before or after the text, or in a namesake."""
+def _is_within(slot: Slot, above: tuple[Term, ...], is_amid_text: bool) -> bool:
+    """Whether a slot is in the article's container, the last of ``above``, but in no box before or after the text."""
+    in_no_box = all(inner.tag != "div" for inner in slot.path[len(above) :])
+    return slot.path[: len(above)] == above and (is_amid_text or in_no_box)
+
+
+def _continues(slot: Slot, above: tuple[Term, ...], core_weight: float) -> bool:
+    """Whether a slot lies in a sibling of the article's container that is more of the same.
+
+    Siblings without a class must be paragraphs in all but name: bare text of comparable length.
+    """
     depth, core = len(above), above[-1]
-    if slot.path[:depth] == above:
-        return is_amid_text or all(inner.tag != "div" for inner in slot.path[depth:])
-    is_sibling = slot.path[: depth - 1] == above[:-1] and len(slot.path) >= depth
-    return is_sibling and slot.path[depth - 1].label == core.label and core.label not in ("div", "td")
+    sibling = slot.path[depth - 1] if len(slot.path) >= depth and slot.path[: depth - 1] == above[:-1] else core
+    if sibling is core or sibling.label != core.label:
+        return False
+    is_bare = all(child.label == SLOT for box in (core, sibling) for child in box.children)
+    return not core.is_anonymous or (core.tag == "div" and is_bare and slot.weight >= ARTICLE_SHARE * core_weight)

@@ -1,11 +1,13 @@
 """Reading a web page as its blocks of text and its shape, the stream of block-level tokens around them.
 
-A shape is tokens separated by spaces: ``<div.story`` opens an element, ``>`` closes it, ``>+`` closes one that
-occurred several times in a row, and ``#`` is a slot for text. Pages made from one template have few shapes.
+A shape is tokens separated by spaces: ``<div.story:post`` opens an element with the class "story" and an id
+such as "post-17", ``>`` closes it, ``>+`` closes one that occurred several times in a row, and ``#`` is a slot for
+text. Pages made from one template have few shapes.
 """
 
 import html
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -33,8 +35,8 @@ IMPLIED_ENDS = {
 
 # Tags, and words of classes, ids and roles, that name the furniture around an article.
 FURNITURE_WORDS = frozenset(
-    "aside banner breadcrumb breadcrumbs complementary contentinfo dialog foot footer form header masthead menu menubar "
-    "modal nav navbar navigation pager pagination popup rail search side sidebar toolbar topbar widget "
+    "aside banner breadcrumb breadcrumbs complementary contentinfo dialog foot footer form header masthead menu "
+    "menubar modal nav navbar navigation pager pagination popup rail search side sidebar toolbar topbar widget "
     "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored "
     "alert consent cookie cookies copyright disclaimer gdpr legal newsletter notice signup subscribe "
     "comment comments discussion disqus recommended related replies reply share sharing social".split()
@@ -51,7 +53,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -70,6 +72,11 @@ class Page(NamedTuple):
     slots: list[list[int]]
 
 
+def furniture_words(label: str) -> frozenset[str]:
+    """The words of an element's label that name it as furniture."""
+    return FURNITURE_WORDS.intersection(word.rstrip(string.digits) for word in re.split("[.:]", label))
+
+
 def read_page(markup: str) -> Page:
     """Read any text as HTML. Tags may be unclosed or stray, and elements without text leave no token."""
     reader, position = _Reader(), 0
@@ -125,7 +132,7 @@ class _Reader:
         if tag in VOID_TAGS:
             self._break_line(tag)
             return
-        words, hidden = _describe(attributes) if attributes and tag not in ("html", "body") else ((), False)
+        names, hidden = _describe(attributes) if attributes and tag not in ("html", "body") else ("", False)
         parent = self.stack[-1]
         if tag in BLOCK_TAGS:
             if self.open_tags["p"]:
@@ -133,11 +140,11 @@ class _Reader:
             self._end_block()
             while self.stack[-1].tag in IMPLIED_ENDS.get(tag, ()):
                 self._close()
-            label = ".".join([tag, *words]) if len(self.stack) < MAX_DEPTH else ""
+            label = tag + names if len(self.stack) < MAX_DEPTH else ""
             self._open(tag, label, hidden or self.stack[-1].silent)
         elif not attributes.endswith("/"):
             self.in_link = self.in_link or (tag == "a" and "href" in attributes.lower())
-            if parent.silent or hidden or tag in SILENT_TAGS or not FURNITURE_WORDS.isdisjoint(words):
+            if parent.silent or hidden or tag in SILENT_TAGS or furniture_words(names):
                 self._open(tag, "", True)
 
     def end(self, tag: str) -> None:
@@ -178,11 +185,11 @@ class _Reader:
         element = self.stack.pop()
         self.open_tags[element.tag] -= 1
         if element.label and element.parts:
-            self._add(_enclose(element), element.tag in SERIAL_TAGS, is_named=element.label != element.tag)
+            self._add(_enclose(element), element.tag in SERIAL_TAGS, is_named="." in element.label)
         return element.tag
 
     def _add(self, part: _Part, is_serial: bool, is_named: bool = False) -> None:
-        """Fold a part into an identical one before it, unless both are anonymous and may differ in purpose."""
+        """Fold a part into an identical one before it, unless they have no class and may differ in purpose."""
         siblings = self.stack[-1].parts
         if siblings and (is_serial or is_named) and siblings[-1].tokens == part.tokens:
             siblings[-1].repeated = not is_serial
@@ -197,13 +204,18 @@ def _enclose(element: _Open) -> _Part:
     return _Part(" ".join([f"<{element.label}", *inner, ">"]), [slot for part in element.parts for slot in part.slots])
 
 
-def _describe(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, without numbers, and whether it is hidden."""
-    words, hidden = set(), False
+def _describe(attributes: str) -> tuple[str, bool]:
+    """The words of an element's class, id and role, as they follow its tag in a label, and whether it is hidden.
+
+    Numbers in ids, and long ones that stand alone in classes, tell pages apart rather than parts of a page.
+    """
+    names, hidden = set(), False
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role"):
-            words.update(word.lower() for word in _NAME_WORD.findall(value))
+        if name == "class":
+            names.update(f".{word}" for word in _NAME_WORD.findall(value) if len(word) < 3 or not word.isdigit())
+        elif name in ("id", "role"):
+            names.update(f":{word.rstrip(string.digits)}" for word in _NAME_WORD.findall(value))
         elif name == "hidden" or (name == "style" and _INVISIBLE_STYLE.search(value)):
             hidden = True
-    return sorted(words), hidden
+    return "".join(sorted(names)).lower(), hidden

@@ -31,7 +31,12 @@ class Term:
 
     @property
     def tag(self) -> str:
-        return self.label.partition(".")[0]
+        return self.label.partition(".")[0].partition(":")[0]
+
+    @property
+    def is_anonymous(self) -> bool:
+        """Whether it is a box whose label says nothing about how it differs from the next."""
+        return self.tag in ("article", "div", "td") and "." not in self.label
 
     def descendants(self) -> Iterator["Term"]:
         for child in self.children:
@@ -176,4 +181,4 @@ def _likeness(left: set, right: set) -> float:
 
 def _alike(left: Term, right: Term) -> bool:
     """Whether two neighbours are one thing twice. Anonymous containers must also be built the same way."""
-    return _key(left) == _key(right) and (left.label not in ("div", "td") or _contents(left) == _contents(right))
+    return _key(left) == _key(right) and (not left.is_anonymous or _contents(left) == _contents(right))

@@ -18,9 +18,12 @@ PAGES = "page_id long, url string, html string, text string, layout string"
 
 TEMPLATES = {
     "landmarks": "<header><h1>Site</h1><p>Tagline</p></header><nav>{menu}</nav><main><article><header><h1>{title}</h1>"
-    "</header>{start}<aside>{teaser}</aside>{rest}<footer>{teaser}</footer></article><section>{comments}</section></main>",
+    "</header>{start}<aside>{teaser}</aside>{rest}<footer>{teaser}</footer></article><section>{comments}</section>",
     "classes": '<div class="cookie-bar">{legal}</div><div class="page with-sidebar"><div class="post"><h1>{title}</h1>'
-    '{start}<div class="adSlot2">{teaser}</div>{rest}</div><div id="sidebar">{teaser}</div><div id="comments">{comments}',
+    '{start}<div class="adSlot2">{teaser}</div>{rest}</div><div id="sidebar">{teaser}</div><div id=comments>{comments}',
+    "numbered": '<div class="c1">{menu}</div><div class="post-header"><h1>{title}</h1><p>{teaser}</p></div>'
+    '<div class="c3ad9">{start}{rest}</div><div class="c3ad8"><p>{teaser}</p></div>',
+    "ids": '<h1>{title}</h1><div id="b1">{start}{rest}</div><div id="b2"><p>{teaser}</p></div><div id="b3">{comments}',
     "anonymous": "<div>{menu}</div><div><p>{legal}</p></div><div><div><h1>{title}</h1>{start}<div>Sign up today</div>"
     "{rest}</div><div><h3>Opinions</h3>{comments}</div></div><div><p>{teaser}</p></div><div>{legal}</div>",
     "split": '<div class="a">{menu}</div><div class="b"><h1>{title}</h1></div><div class="c">{start}</div>'
@@ -86,7 +89,7 @@ def test_mismatches_become_optional_and_repeated_groups():
 
 def test_every_slot_of_every_shape_ends_up_in_the_wrapper_once():
     rng = random.Random(7)
-    tokens = ["x", "x", "<div>", "</div>", "<div class=a>", "<p>", "<h2>", "</h2>", "<li>", "<dt>", "<dd>", "<pre>y</pre>"]
+    tokens = ["x", "x", "<div>", "</div>", "<div class=a>", "<p>", "<h2>", "</h2>", "<li>", "<dt>", "<dd>", "<pre>"]
     for size in (5, 20, 60, 900) * 10:
         read = [read_page("x" + "".join(rng.choices(rng.sample(tokens, 8), k=size))) for _ in range(8)]
         slots = [term for term in infer_wrapper(page.shape for page in read).descendants() if term.label == SLOT]
@@ -111,6 +114,7 @@ def test_awkward_pages(spark):
         (2, None, "bare text", "bare text"),
         (2, None, "bare text", "bare text"),
         (None, "http://b.example/", "<nav>Home</nav><footer>Imprint</footer>", ""),
+        (4, "http://d.example/", "<div><div>First part</div><div>Second part</div></div>", "First part\n\nSecond part"),
         (3, "http://c.example/", long_page, "\n\n".join(long_blocks)),
     ]
     found = rows(extract_main_text(pages(spark, [case[:3] for case in cases])))
