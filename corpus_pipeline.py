@@ -5,6 +5,8 @@ last return the columns that they were given. Null texts and ids, repeated rows
 the stage's operator describes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.llm.decontamination import drop_contaminated
@@ -13,7 +15,7 @@ from hearthline.llm.near_duplicates import drop_near_duplicates
 from hearthline.llm.quality import drop_low_quality
 from hearthline.llm.queries import TOKEN_DIGESTS
 from hearthline.llm.sentence_pieces import PieceModel, encode
-from hearthline.scratch import materialize, release
+from hearthline.scratch import materialize_only, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,6 +56,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table, storing each one's result as Parquet in the shared folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        previous, docs = docs, materialize_only(partial(stage, spark, docs, sf_dir))
         release(previous)
     return docs
