@@ -9,7 +9,7 @@ from hearthline.concurrency import run_together
 from hearthline.dashboards.areas import AREA_LEVELS, brief_figures
 from hearthline.dashboards.takeaways import takeaways
 from hearthline.files import SharedPath
-from hearthline.frames import stack, unfold, with_columns
+from hearthline.frames import stack, unfold
 from hearthline.functions.literals import literal
 from hearthline.plans.workspace import Workspace
 from hearthline.scratch import releasing_intermediates

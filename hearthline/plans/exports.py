@@ -9,7 +9,7 @@ from hearthline.competition.rankings import top_agents, top_offices
 from hearthline.concurrency import run_together
 from hearthline.dashboards import tables as dashboards
 from hearthline.dashboards import views
-from hearthline.dashboards.public import MIN_HOMES, PUBLIC_KEYS, assign_cells, describe_cells
+from hearthline.dashboards.public import MIN_HOMES, assign_cells, describe_cells
 from hearthline.frames import aggregate, present, stack_labelled
 from hearthline.market import segments
 from hearthline.market import tables as market

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.audits.steps import PRICE_FEATURES, SALE_METRICS
 from hearthline.concurrency import for_each_dataset
+from hearthline.dashboards.public import PUBLIC_KEYS
 from hearthline.frames import aggregate, require_values, stack, stack_labelled, with_columns
 from hearthline.functions.dates import delivery_month
 from hearthline.functions.literals import literal
@@ -240,7 +241,7 @@ def repair_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def public_heat_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export heat-map figures that may be published, pooling cells of fewer than five homes into wider areas."""
-    sales = MarketTables(spark, data_dir).stored_trimmed_sales("listing_key", *exports.PUBLIC_KEYS)
+    sales = MarketTables(spark, data_dir).stored_trimmed_sales("listing_key", *PUBLIC_KEYS)
     return exports.export_public_heat_map(Workspace.fresh(spark, "public"), sales)
 
 
