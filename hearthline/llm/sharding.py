@@ -9,7 +9,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from hearthline.frames import aggregate, with_columns
+from hearthline.frames import aggregate, stack, with_columns
 from hearthline.llm.corpus import discarding_shuffle_files
 from hearthline.llm.expressions import let
 from hearthline.operators.joins import broadcast_if_small
@@ -17,6 +17,7 @@ from hearthline.scratch import materialize, materialize_measuring, release, rele
 from hearthline.session import shuffle_partitions
 
 BUCKET_BYTES = 4 * 1024 * 1024
+BUCKETS_PER_TASK = 16
 
 # Running totals over buckets, and the numbering of a row's copies, go in runs of this length.
 _RUN = 4096
@@ -49,15 +50,12 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
         numbered = described.selectExpr("record", "digest", "0L AS copy_no")
     release(tallies)
 
-    scattered = with_columns(numbered, bucket=bucket).repartitionById(buckets, "bucket")
-    loaded = aggregate(scattered, ["bucket"], members="collect_list(struct(digest, copy_no, record))")
+    loaded = _load_buckets(with_columns(numbered, bucket=bucket), starts, buckets)
     shuffled = let(
         f"transform({fisher_yates('size(members)', f'{seed}L, bucket')}, pick -> members[arrival[pick].place].record)",
         arrival="sort_array(transform(members, (it, place) -> struct(it.digest, it.copy_no, place AS place)))",
     )
-    placed = loaded.join(broadcast_if_small(starts), "bucket").selectExpr(
-        "start", f"posexplode({shuffled}) AS (place, record)"
-    )
+    placed = loaded.selectExpr("start", f"posexplode({shuffled}) AS (place, record)")
     shard = f"(start + place) * {shards} div {max(total, 1)}"
     shard_start = f"({shard} * {total} + {shards - 1}) div {shards}"
     return placed.selectExpr("record.*", f"int({shard}) AS shard", f"start + place - {shard_start} AS slot")
@@ -107,6 +105,17 @@ def draw(step: str, seed: str) -> str:
     return f"int(pmod(xxhash64({seed}, {step}), {step} + 1))"
 
 
+def _load_buckets(scattered: DataFrame, starts: DataFrame, buckets: int) -> DataFrame:
+    """One row per bucket, with its ``members`` and its ``start``, which travels in the same shuffle.
+
+    Each task gets a few neighbouring buckets, so the tasks in their order hold the permutation in its order.
+    """
+    tasks = min(buckets, max(math.ceil(buckets / BUCKETS_PER_TASK), shuffle_partitions(scattered.sparkSession)))
+    dealt = with_columns(stack([scattered, starts]), task=f"int(bucket * {tasks}L div {buckets})")
+    members = "collect_list(nvl2(digest, struct(digest, copy_no, record), NULL))"
+    return aggregate(dealt.repartitionById(tasks, "task"), ["task", "bucket"], members=members, start="max(start)")
+
+
 def _number_copies(described: DataFrame, repeated: DataFrame) -> DataFrame:
     """Give identical rows different numbers, or they would all hash to one bucket."""
     lookup = broadcast_if_small(repeated)
