@@ -25,6 +25,9 @@ MULTIPLES = {"double": 2, "triple": 3}
 # These are ordinary words unless they stand next to another spelled digit.
 AMBIGUOUS_DIGITS = ("un", "oh")
 
+# Domains that are known for their mailboxes rather than as places to look things up.
+MAIL_PROVIDERS = ("aol", "gmail", "gmx", "hotmail", "icloud", "outlook", "protonmail", "yahoo")
+
 _NOT_LATIN = "[^\x00-\x7f\xc0-\u024f]"
 _SPELLED = rf"(?:(?:{'|'.join(MULTIPLES)})[ -])?(?:{'|'.join(DIGITS)})\b"
 _LABEL = "[A-Za-z0-9-]{1,63}"
@@ -34,7 +37,7 @@ _PLAIN_DOMAIN = rf"(?:{_LABEL}\.){{1,8}}[A-Za-z]{{2,24}}\b(?![\w.%+-]{{0,64}}@)"
 
 def _marked(word: str, sign: str) -> str:
     """A word or its sign in any brackets, or the word between underscores or hyphens."""
-    return rf" ?[\[({{<] ?(?:{word}|{sign}) ?[\])}}>] ?| ?_{word}_ ?| -{word}- "
+    return rf" {{0,3}}[\[({{<] ?(?:{word}|{sign}) ?[\])}}>] {{0,3}}| ?_{word}_ ?| -{word}- "
 
 
 _DOT = rf"(?i:{_marked('dot', '[.]')}| dot |-dot-)|&#46;| \. "
@@ -128,14 +131,15 @@ def _replacing(pattern: str, replacement: str) -> Transducer:
 
 
 # A bare "at" is a common word. It counts as a sign only if the domain is disguised too, if it is in capitals,
-# or if what precedes it looks like a mailbox rather than a word.
+# if a mail provider follows it, or if what precedes it looks like a mailbox rather than a word.
 TRANSDUCERS = (
     Transducer(re.compile(_NOT_LATIN), _plain_character),
-    Transducer(re.compile(rf"\b{_SPELLED}(?:(?:, | - |[ -]){_SPELLED})*", re.IGNORECASE), _figures),
+    Transducer(re.compile(rf"\b{_SPELLED}(?:[\s,-]{{1,3}}{_SPELLED})*", re.IGNORECASE), _figures),
     Transducer(re.compile(r"\b[OoIl]*[0-9][0-9OoIl]*\b"), lambda number: number.translate(LETTER_DIGITS)),
     _replacing(r"(?i:\bplus |[\[(]plus[\])] ?)(?=[0-9])", "+"),
     _replacing(rf"(?i: at |-at-)(?!(?i:the|an?|this|that) )(?=(?:{_LABEL}\.){{0,8}}{_LABEL}?(?:{_DOT})\w)", "@"),
     _replacing(rf" AT (?<=[a-z0-9] AT )(?={_PLAIN_DOMAIN})", "@"),
+    _replacing(rf" at (?=(?:{'|'.join(MAIL_PROVIDERS)})\.)(?={_PLAIN_DOMAIN})", "@"),
     Transducer(re.compile(f"{_MAILBOX_ENDING} at (?={_PLAIN_DOMAIN})"), lambda name: name[:-4] + "@"),
     _replacing(rf"(?<=\w)(?:{_AT})(?=\w)", "@"),
     _replacing(rf"(?<=\w)(?:{_DOT})(?=\w)|(?<=[0-9]) (?i:point|punkt|punto) (?=[0-9])", "."),

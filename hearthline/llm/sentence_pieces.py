@@ -60,11 +60,13 @@ class PieceModel:
             else:
                 ids[piece], scores[piece] = number, source.get_score(number)
                 surfaces.append(piece.encode())
-        probe = " \uff21  b\tc\u0301\n "
-        keeps_text = source.normalize(probe).replace(SPACE_MARK, " ") == f" {probe}"
-        if not keeps_text or len(byte_ids) != 256 or any(" " in piece.lstrip(" ") for piece in ids):
-            raise ValueError("the model must have byte fallback, identity normalization and no piece across words")
-        return cls(ids, scores, byte_ids, surfaces)
+        model = cls(ids, scores, byte_ids, surfaces)
+        if len(byte_ids) != 256 or any(" " in piece.lstrip(" ") for piece in ids):
+            raise ValueError("the model must have byte fallback and no piece that spans two words")
+        probe = " \uff21  b\tc\u0301\n " + "".join(list(ids)[::97])
+        if next(Encoder(model).encode_texts(pa.array([probe])))[1].to_pylist() != [source.encode(probe)]:
+            raise ValueError("the model must be of the merge type and must not normalize text")
+        return model
 
 
 def encode(documents: DataFrame, model: PieceModel, id_column: str = "doc_id", decode_again: bool = False) -> DataFrame:

@@ -55,6 +55,8 @@ def test_plain_spans_equal_the_plain_patterns_and_always_stay():
         ("email", "ada dot quill at example dot org"),
         ("email", "ada.quill at example.org"),
         ("email", "ada AT example.org"),
+        ("email", "ada  {at}  example DOT org"),
+        ("email", "ada at gmail.example"),
         ("email", "ada＠example．org"),
         ("email", "\u0430da@ex\u0430mple.\u043erg"),
         ("email", "a\u200bda@exam\u200bple.org"),
