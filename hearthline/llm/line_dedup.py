@@ -2,6 +2,8 @@
 
 Each telling line that documents share pairs every holder with the first, so pairs grow with the lines and never
 with the square of a group. A pair is aligned by patience diff, and the later document loses the common blocks.
+No block is longer than the shorter document, so of a much longer one only that many lines around the telling
+ones take part. A compilation of thousands of sources is therefore not read once for each of them.
 """
 
 from bisect import bisect_left
@@ -136,8 +138,12 @@ def _findings(documents: DataFrame, overlap: Overlap, blocks: str, holder: str)
     """Per text that loses lines or has copies: the blocks that it loses, and the one id that may keep the rest."""
     texts = _hashed_lines(documents)
     pairs = _overlapping_pairs(texts, overlap)
-    later = texts.select("text_id", "hashes", "sizes").join(broadcast_if_small(pairs), "text_id")
-    both = later.join(texts.selectExpr("text_id AS partner", "hashes AS partner_hashes"), "partner")
+    later = texts.join(broadcast_if_small(pairs), "text_id").selectExpr(
+        *pairs.columns, *(f"slice({name}, own.low + 1, own.high - own.low) AS {name}" for name in ("hashes", "sizes"))
+    )
+    both = later.join(texts.selectExpr("text_id AS partner", "hashes AS earlier"), "partner").selectExpr(
+        "text_id", "own.low", "hashes", "sizes", "slice(earlier, theirs.low + 1, theirs.high - theirs.low) AS earlier"
+    )
     aligned = both.mapInArrow(partial(_align, overlap.min_block_chars), "text_id long, start int, stop int")
     is_block = f"aggregate(sizes, 0L, (total, size) -> total + size) >= {overlap.min_block_chars}"
     found = texts.join(merge_spans(aligned, "text_id"), "text_id", "left").selectExpr(
@@ -160,14 +166,31 @@ def _hashed_lines(documents: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(texts: DataFrame, overlap: Overlap) -> DataFrame:
-    """(text_id, partner) where the partner is first to hold telling lines of the text that add up to a block."""
-    age = "struct(first_doc_id IS NULL, first_doc_id, xxhash64(text_key), text_id) AS age"
-    lines = texts.selectExpr("text_id", age, "inline(arrays_zip(hashes, sizes)) AS (line, size)").where("size > 0")
-    holders = aggregate(lines.distinct(), ["line", "size"], holders="count(*)", partner="min(age).text_id")
+    """(text_id, partner) where the partner is first to hold telling lines of the text that add up to a block.
+
+    ``own`` and ``theirs`` are the ranges of lines, in the text and in the partner, that such blocks can reach.
+    """
+    age = "struct(first_doc_id IS NULL, first_doc_id, xxhash64(text_key), text_id, size(hashes) AS length) AS age"
+    placed = texts.selectExpr(age, "posexplode(arrays_zip(hashes, sizes)) AS (place, each)").selectExpr(
+        "age", "place", "each.hashes AS line", "each.sizes AS size"
+    )
+    lines = aggregate(placed.where("size > 0"), ["line", "size", "age"], first="min(place)", last="max(place)")
+    holders = aggregate(lines, ["line", "size"], holders="count(*)", origin="min(struct(age, first, last))")
     is_telling = f"holders > 1 AND (holders <= {overlap.rare_in} OR size >= {overlap.passage_chars})"
     telling = materialize(holders.where(is_telling).drop("holders"))
-    shared = lines.join(broadcast_if_small(telling), ["line", "size"]).where("text_id != partner")
-    weighed = aggregate(shared, ["text_id", "partner"], size="sum(size)")
+    shared = placed.join(broadcast_if_small(telling), ["line", "size"])
+    shared = with_columns(shared, text_id="age.text_id", partner="origin.age.text_id")
+
+    def reach(first: str, last: str, other: str) -> str:
+        return f"struct(greatest(min({first} - {other}.length), 0) AS low, max({last} + {other}.length) AS high)"
+
+    weighed = aggregate(
+        shared.where("text_id != partner"),
+        ["text_id", "partner"],
+        size="sum(size)",
+        own=reach("place", "place", "origin.age"),
+        theirs=reach("origin.first", "origin.last", "age"),
+    )
     pairs = materialize(weighed.where(f"size >= {overlap.min_block_chars}").drop("size"))
     release(telling)
     return pairs
@@ -177,9 +200,9 @@ def _align(min_block_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
     for batch in batches:
         for some in portions(len(batch), _ROWS_AT_ONCE):
             blocks = [
-                {"text_id": pair["text_id"], "start": start, "stop": stop}
+                {"text_id": pair["text_id"], "start": pair["low"] + start, "stop": pair["low"] + stop}
                 for pair in batch[some].to_pylist()
-                for start, stop in common_blocks(pair["partner_hashes"], pair["hashes"])
+                for start, stop in common_blocks(pair["earlier"], pair["hashes"])
                 if sum(pair["sizes"][start:stop]) >= min_block_chars
             ]
             yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)

@@ -53,6 +53,13 @@ def test_later_documents_lose_their_aligned_blocks(spark, large_table_plans):
     assert (found[1].removed_lines, found[1].n_removed_lines) == ([(1, 4)], 3)
 
 
+def test_a_long_compilation_loses_what_it_took_and_gives_to_those_that_take_from_it(spark):
+    sources = [text(f"{number}a", "", f"{number}b") for number in range(200)]
+    given = [*sources[:100], "\n".join(reversed(sources)), *(f"{source}\nNew." for source in sources[100:])]
+    found = rows(dedup_lines(numbered(spark, given)).orderBy("doc_id"), "text")
+    assert [kept for (kept,) in found] == [*sources[:100], "\n".join(reversed(sources[100:])), *["New."] * 100]
+
+
 def test_only_the_copy_without_an_id_is_later_than_another_row(awkward):
     kept = drop_repeated_blocks(awkward)
     assert kept.columns == awkward.columns
