@@ -2,8 +2,9 @@
 
 There are too many places for a coefficient each, and most have few sales. So a first regression uses
 the numbers alone, and each category value is represented by the mean of its residuals, pulled towards
-zero when it rests on few. A second regression weighs the numbers and those effects together. A sale's
-own residual is left out of the effects that it is trained on, and an unseen value has no effect.
+zero when it rests on few. A second regression weighs the numbers and those effects together. A sale is
+trained on effects that leave out its whole fold, since leaving out the sale alone would give its residual
+away wherever nearly all sales share a value. An unseen value has no effect.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 from hearthline.frames import aggregate, require_values, unfold, with_columns
 from hearthline.functions.literals import literal
 from hearthline.operators.joins import broadcast_if_small
+from hearthline.operators.ranking import load_order
 from hearthline.scratch import materialize, materialize_measuring, release
 
 _RIDGE = 1e-4
+_FOLDS = 10
 
 
 @dataclass(frozen=True)
@@ -53,8 +56,9 @@ def fit_hedonic(
     for a label of 0 or 1. With ``robust_reach``, a sale whose residual exceeds that many mean absolute
     residuals is weighted down in proportion (Huber's weights), so it pulls no harder than one at that distance.
     """
-    table = with_columns(homes, label=f"double({label})", weight="1D", **predictors)
-    table = table.select("label", "weight", *predictors, *categories)
+    fold = f"int(pmod(xxhash64({', '.join(load_order(homes))}), {_FOLDS}))"
+    table = with_columns(homes, label=f"double({label})", weight="1D", fold=fold, **predictors)
+    table = table.select("label", "weight", "fold", *predictors, *categories)
     centres = ", ".join(f"if(min({name}) < max({name}), avg({name}), NULL) AS {name}" for name in predictors)
     stored, means = materialize_measuring(table, f"struct(count(*) AS size, {centres})")
     if not means["size"]:
@@ -66,21 +70,20 @@ def fit_hedonic(
         limit = literal(robust_reach * aggregate(training, [], scale="avg(abs(residual))").first().scale)
         training = with_columns(training, weight=f"if(abs(residual) > {limit}, {limit} / abs(residual), 1)")
     variants = [{"category": literal(name), "value": name} for name in categories]
-    members = require_values(unfold(training, ["residual", "weight"], variants), "value")
-    effects = materialize(
-        aggregate(members, ["category", "value"], total="sum(weight * residual)", sales="sum(weight)")
-    )
-
-    def effect(name: str, own_residual: str, own_weight: str) -> str:
-        others = f"{name}_total - {own_weight} * {own_residual}"
-        return f"coalesce(({others}) / ({name}_sales - {own_weight} + {prior_sales}), 0D)"
-
-    formula = _regress(
-        _with_effects(training, effects, categories),
-        numbers + [effect(name, "residual", "weight") for name in categories],
-        family,
-        applied_to=numbers + [effect(name, "0", "0") for name in categories],
-    )
+    members = require_values(unfold(training, ["residual", "weight", "fold"], variants), "value")
+
+    def without_each_fold(amount: str) -> str:
+        """The sums that leave out fold 0, fold 1 and so on, followed by the sum of all."""
+        return f"array({', '.join(f'sum(if(fold = {number}, 0, {amount}))' for number in range(_FOLDS + 1))})"
+
+    sums = {"total": without_each_fold("weight * residual"), "sales": without_each_fold("weight")}
+    effects = materialize(aggregate(members, ["category", "value"], **sums))
+
+    def effects_without(left_out: str | int) -> list[str]:
+        return [f"coalesce({of}_total[{left_out}] / ({of}_sales[{left_out}] + {prior_sales}), 0D)" for of in categories]
+
+    described = _with_effects(training, effects, categories)
+    formula = _regress(described, numbers + effects_without("fold"), family, numbers + effects_without(_FOLDS))
     release(stored)
     return HedonicModel(predictors, categories, effects, formula)
 
