@@ -14,20 +14,30 @@ from hearthline.scratch import materialize_measuring
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The two parts of a monotonically increasing id.
+_PARTITION, _ROW = "shiftright(text_id, 33)", f"(text_id % {2**33})"
+
 
 class DistinctTexts(NamedTuple):
     """A stored table of (text_id, text_key, text, copies, first_doc_id), with its row count and text bytes.
 
-    ``text_id`` counts up along each stored file, so a range of ids is a run of neighbouring rows.
+    It was written in ``partitions`` of at most ``partition_rows``, and ``text_id`` counts up along each.
     """
 
     table: DataFrame
     count: int
     size: int
+    partitions: int
+    partition_rows: int
+
+    def blocks(self, block_bytes: int) -> tuple[str, int]:
+        """SQL that numbers runs of neighbouring texts with about so many bytes from 0, and how many there are.
 
-    def parts(self, bytes_per_part: int) -> int:
-        """Into how many parts to cut the texts for each to have about so many bytes."""
-        return max(1, math.ceil(self.size / bytes_per_part))
+        The texts lie in the order of their hashes, so equal numbers of them have similar sizes.
+        """
+        per_partition = max(1, math.ceil(self.partition_rows * self.size / max(self.count, 1) / block_bytes))
+        rows = math.ceil(self.partition_rows / per_partition)
+        return f"int({_PARTITION} * {per_partition} + {_ROW} div {rows})", self.partitions * per_partition
 
 
 def distinct_texts(documents: DataFrame) -> DistinctTexts:
@@ -36,8 +46,10 @@ def distinct_texts(documents: DataFrame) -> DistinctTexts:
         documents.selectExpr("doc_id", f"{TEXT} AS text"), ["text"], copies="count(*)", first_doc_id="min(doc_id)"
     )
     numbered = with_columns(grouped, text_id="monotonically_increasing_id()", text_key=TEXT_KEY)
+    extents = ", ".join(f"coalesce(max({part}), 0) + 1" for part in (_PARTITION, _ROW))
+    measures = f"struct(count(*), coalesce(sum(octet_length(text)), 0), {extents})"
     with discarding_shuffle_files(documents.sparkSession):
-        table, totals = materialize_measuring(numbered, "struct(count(*), coalesce(sum(octet_length(text)), 0))")
+        table, totals = materialize_measuring(numbered, measures)
     return DistinctTexts(table, *totals)
 
 

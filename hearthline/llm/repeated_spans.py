@@ -37,6 +37,7 @@ HASH_BYTES = 8
 # A slice sorts about SLICE_PHRASES occurrences, and gets those of one phrase in shares of about CROWD.
 SLICE_PHRASES = 32_768
 CROWD = 1024
+SLICES_PER_TASK = 16
 
 _SPANS = "text_id long, start long, stop long"
 _ROWS_AT_ONCE = 16_384
@@ -124,7 +125,9 @@ def _repeated_phrases(length: int, chunk: pa.RecordBatch, tally: Tally) -> Itera
 
 def _repeats(occurrences: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """The stored outcome of sorting all slices, and the repeated spans that follow from it."""
-    slices = max(math.ceil(occurrences.count() / SLICE_PHRASES), shuffle_partitions(occurrences.sparkSession))
+    needed = max(1, math.ceil(occurrences.count() / SLICE_PHRASES))
+    tasks = max(math.ceil(needed / SLICES_PER_TASK), shuffle_partitions(occurrences.sparkSession))
+    slices = tasks * math.ceil(needed / tasks)
 
     def sort_slice(rows: pa.Table) -> pa.Table:
         return _sort_slice(rows, length, slices)
@@ -134,7 +137,7 @@ def _repeats(occurrences: DataFrame, length: int) -> tuple[DataFrame, DataFrame]
 
     share = f"pmod(xxhash64(text_id, start), ceil(occurrences / {CROWD}))"
     dealt = with_columns(occurrences, slice=f"int(pmod(xxhash64(phrase, {share}), {slices}))")
-    grouped = dealt.repartitionById(slices, "slice").groupBy("slice")
+    grouped = with_columns(dealt, task=f"slice % {tasks}").repartitionById(tasks, "task").groupBy("task", "slice")
     outcome = materialize(grouped.applyInArrow(sort_slice, f"{_SPANS}, meeting long, entries binary"))
     unsettled = outcome.where("meeting IS NOT NULL").select("meeting", "entries")
     across = unsettled.groupBy("meeting").applyInArrow(merge_slices, _SPANS)

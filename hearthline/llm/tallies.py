@@ -6,7 +6,6 @@ its own fingerprints and sends them, packed into one row per range of hashes, to
 that repeat are sent back. However frequent a fingerprint is, it costs one entry per block.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -26,7 +25,7 @@ MIN_BLOCK_BYTES = 8 * 1024 * 1024
 MAX_BLOCK_BYTES = 64 * 1024 * 1024
 PREFERRED_BLOCKS = 2048
 
-_PACKED = "block long, fingerprints binary, counts binary"
+_PACKED = "block int, fingerprints binary, counts binary"
 
 
 class Tally(NamedTuple):
@@ -54,17 +53,16 @@ def read_with_tallies(texts: DistinctTexts, fingerprint: Fingerprinter, read: Re
     gets a run of (text_id, text) rows and a tally that covers their fingerprints, and yields rows of ``schema``.
     """
     spark = texts.table.sparkSession
-    block_count = texts.parts(min(max(texts.size // PREFERRED_BLOCKS, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES))
-    tasks = max(block_count, shuffle_partitions(spark))
-    rows_per_block = max(1, math.ceil(texts.count / block_count))
-    blocks = texts.table.selectExpr(f"text_id div {rows_per_block} AS block", "text_id", "text")
+    block, block_count = texts.blocks(min(max(texts.size // PREFERRED_BLOCKS, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES))
+    blocks = texts.table.selectExpr(f"{block} AS block", "text_id", "text")
+    shards = max(block_count, shuffle_partitions(spark))
 
-    sent = blocks.mapInArrow(partial(_count_blocks, fingerprint, tasks), f"shard int, {_PACKED}")
-    totals = sent.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(_add_up, _PACKED)
+    sent = blocks.mapInArrow(partial(_count_blocks, fingerprint, shards), f"shard int, {_PACKED}")
+    totals = sent.repartitionById(shards, "shard").groupBy("shard").applyInArrow(_add_up, _PACKED)
     with discarding_shuffle_files(spark):
         repeated = materialize(totals)
         both = with_columns(stack([repeated, blocks]), is_text="text IS NOT NULL")
-        by_block = both.repartition(tasks, "block").sortWithinPartitions("block", "is_text")
+        by_block = both.repartitionById(block_count, "block").sortWithinPartitions("block", "is_text")
         result = materialize(by_block.mapInArrow(partial(_read_blocks, read), schema))
     release(repeated)
     return result
