@@ -3,7 +3,8 @@
 A sequence of pieces is the encoding of its text exactly if every two neighbours, encoded on their own, stay as
 they are. So each prefix of a word has one last piece: among the pieces that an Aho-Corasick automaton finds
 ending there, the one that is compatible with the last piece of the prefix before it. The table of these is
-filled left to right and read backwards, in time linear in the word.
+filled left to right and read backwards, in time linear in the word. Words here are what is left when a text is
+cut between all characters that no piece has side by side, since no merge can cross such a place.
 """
 
 import math
@@ -46,7 +47,7 @@ class PieceModel:
     def load(cls, path: str | None = None) -> "PieceModel":
         """Read a model file, by default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
 
-        It must be a BPE model with byte fallback that leaves text unnormalized and keeps pieces within words.
+        It must be a BPE model with byte fallback that leaves text unnormalized.
         """
         source = sentencepiece.SentencePieceProcessor(model_file=path or f"{os.environ['TOKENIZER_DIR']}/{MODEL_FILE}")
         ids, scores, byte_ids, surfaces = {}, {}, [], []
@@ -61,8 +62,8 @@ class PieceModel:
                 ids[piece], scores[piece] = number, source.get_score(number)
                 surfaces.append(piece.encode())
         model = cls(ids, scores, byte_ids, surfaces)
-        if len(byte_ids) != 256 or any(" " in piece.lstrip(" ") for piece in ids):
-            raise ValueError("the model must have byte fallback and no piece that spans two words")
+        if len(byte_ids) != 256:
+            raise ValueError("the model must have byte fallback")
         probe = " \uff21  b\tc\u0301\n " + "".join(list(ids)[::97])
         if next(Encoder(model).encode_texts(pa.array([probe])))[1].to_pylist() != [source.encode(probe)]:
             raise ValueError("the model must be of the merge type and must not normalize text")
@@ -114,12 +115,13 @@ class Encoder:
         for piece in model.ids:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
+        self.separable = _separable_bytes(model.ids)
         self.merges: dict[str, list | None] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def encode_texts(self, texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         """The id lists of the texts, a few rows at a time, each with the number of its first row."""
-        words, bounds = _split_words(texts)
+        words, bounds = _split_words(texts, self.separable)
         order = pc.sort_indices(words.dictionary)
         encodings = self._encode_sorted(words.dictionary.take(order).to_pylist()).take(np.argsort(order))
         for offset in range(0, len(texts), _ROWS_AT_ONCE):
@@ -232,14 +234,23 @@ class Decoder:
         return binary_array(np.delete(data, bounds[:-1][padded]), bounds - bounds_of(padded)).view(pa.string())
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Put a space before each text and cut it before every run of spaces; also the bounds of its words."""
+def _separable_bytes(pieces: Iterable[str]) -> np.ndarray:
+    """For every two bytes in a row, whether the second starts a character and no piece holds the two."""
+    separable = np.ones((256, 256), bool)
+    separable[:, 0x80:0xC0] = False
+    data, bounds = flat_bytes(pa.array(list(pieces)))
+    inner = np.setdiff1d(np.arange(len(data)), bounds)
+    separable[data[inner - 1], data[inner]] = False
+    return separable
+
+
+def _split_words(texts: pa.Array, separable: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Put a space before each text and cut it wherever it is separable; also the bounds of its words."""
     data, bounds = flat_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
     has_text = np.diff(bounds) > 0
     data, bounds = np.insert(data, bounds[:-1][has_text], ord(" ")), bounds + bounds_of(has_text)
-    is_space = data == ord(" ")
     is_cut = np.zeros(len(data) + 1, bool)
-    np.greater(is_space[1:], is_space[:-1], out=is_cut[1:-1])
+    is_cut[1:-1] = separable[data[:-1], data[1:]]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts).view(pa.string()).dictionary_encode(), np.searchsorted(cuts, bounds)
