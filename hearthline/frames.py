@@ -42,6 +42,14 @@ def unfold(rows: DataFrame, keep: Sequence[str], variants: Sequence[Mapping[str,
     return rows.selectExpr(*keep, f"inline(array({structs}))")
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """``name``, lengthened until no column of the frames has it."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def present(rows: DataFrame, columns: Iterable[str]) -> list[str]:
     """Those of ``columns`` that the frame has, in the order given."""
     available = set(rows.columns)

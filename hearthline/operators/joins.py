@@ -5,12 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.frames import aggregate, stack
-from hearthline.scratch import fits_broadcast
+from hearthline.frames import aggregate, stack, unused_name, with_columns
+from hearthline.functions.sizes import quoted
+from hearthline.scratch import fits_broadcast, materialize, materialize_measuring, release
+from hearthline.session import shuffle_partitions
+
+# The joins in which a lookup row without a partner leaves no trace, so that it may be repeated.
+LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Broadcast a table if its measured size allows it; every broadcast in the library goes through here.
+    """Broadcast a table if its measured size allows it, as is done with every table that can grow with the data.
 
     A larger one is left to a shuffle join. If it is read straight from storage, both sides of that
     join are plain shuffles, which lets adaptive execution split the partitions of hot keys.
@@ -18,6 +23,45 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a table with few rows per key, although one key may hold much of ``rows``.
+
+    A lookup of a small measured size is broadcast. Otherwise the rows are counted by key, and those of a key
+    that would fill more than half a task are dealt into shares, each of which meets its own copy of the lookup's
+    rows. The share follows from the partition that a row is read in, so identical rows spread too, and a task
+    that is run again deals alike. A null key is spread like any other, and matches nothing.
+    """
+    if how not in LOOKUP_JOINS:
+        raise ValueError(f"a lookup join is one of {', '.join(LOOKUP_JOINS)}, not {how}")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    crowd, share = unused_name("crowd", rows, lookup), unused_name("share", rows, lookup)
+    typed_keys = [f"try_cast({quoted(key)} AS {dict(rows.dtypes)[key]})" for key in keys]
+    key_hash, shares = f"xxhash64({', '.join(typed_keys)})", f"coalesce({crowd}.shares, 1)"
+    crowded = F.broadcast(_crowded_keys(rows, key_hash).selectExpr(f"struct(*) AS {crowd}"))
+
+    def dealt(side: DataFrame, its_share: str) -> DataFrame:
+        marked = side.join(crowded, F.expr(f"{key_hash} = {crowd}.key_hash"), "left")
+        return with_columns(marked, **{share: its_share}).drop(crowd)
+
+    copies = dealt(lookup, f"explode(sequence(0, {shares} - 1))")
+    return dealt(rows, f"spark_partition_id() % {shares}").join(copies, [*keys, share], how).drop(share)
+
+
+def _crowded_keys(rows: DataFrame, key_hash: str) -> DataFrame:
+    """The hashes of the keys with more than half a task's rows, and how many ``shares`` each needs.
+
+    Whatever the data, that is two numbers for fewer than two keys per task, so it can always be broadcast.
+    """
+    most_shares = 2 * shuffle_partitions(rows.sparkSession)
+    per_key = aggregate(rows.selectExpr(f"{key_hash} AS key_hash"), ["key_hash"], size="count(*)")
+    counts, total = materialize_measuring(per_key, "sum(size)")
+    sized = counts.selectExpr("key_hash", f"int(ceil(size / {total or 1}L * {most_shares})) AS shares")
+    crowded = materialize(sized.where("shares > 1"))
+    release(counts)
+    return crowded
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], condition: str = "true") -> DataFrame:
     """Inner join to a stored table of per-group values, in which a null key is a group like any other."""
     same_group = [f"member.{key} <=> per_group.{key}" for key in keys]
