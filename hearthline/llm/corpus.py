@@ -7,9 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.frames import aggregate, with_columns
+from hearthline.frames import aggregate, unused_name, with_columns
 from hearthline.llm.expressions import TEXT, TEXT_KEY
-from hearthline.operators.joins import broadcast_if_small
+from hearthline.operators.joins import join_lookup
 from hearthline.scratch import materialize_measuring
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -67,14 +67,6 @@ def discarding_shuffle_files(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
-def unused_name(documents: DataFrame, name: str) -> str:
-    """``name``, lengthened until no column of the documents has it."""
-    taken = {column.lower() for column in documents.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def attach(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """The documents with the other columns of a table keyed by ``text_key``, null where it lacks their text.
 
@@ -91,6 +83,7 @@ def without(documents: DataFrame, rejected: DataFrame, key: str = TEXT_KEY) -> D
 
 def _join_by_content(documents: DataFrame, findings: DataFrame, key: str, how: str) -> DataFrame:
     """Joining by content rather than by id gives null and repeated ids a result like any other."""
-    name = unused_name(documents, "text_key")
-    lookup = broadcast_if_small(findings).withColumnRenamed("text_key", name)
-    return with_columns(documents, **{name: key}).join(lookup, name, how).drop(name)
+    own = next((name for name in documents.columns if name.lower() == "text_key"), "text_key")
+    aside = unused_name("own_text_key", documents, findings)
+    keyed = with_columns(documents.withColumnRenamed(own, aside), text_key=key)
+    return join_lookup(keyed, findings, ["text_key"], how).drop("text_key").withColumnRenamed(aside, own)

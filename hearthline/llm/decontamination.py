@@ -20,7 +20,7 @@ from hearthline.llm.corpus import without
 from hearthline.llm.expressions import TEXT, TEXT_KEY
 from hearthline.llm.hashing import gram_hashes, sliding_minimum, word_hashes
 from hearthline.llm.spans import covered, merge_spans
-from hearthline.operators.joins import broadcast_if_small
+from hearthline.operators.joins import broadcast_if_small, join_lookup
 from hearthline.scratch import materialize, materialize_measuring, release
 
 WINDOW_WORDS = 10
@@ -117,7 +117,7 @@ def _extend(probes: DataFrame, items: DataFrame) -> DataFrame:
         same = f"zip_with({side}, item_{side}, (ours, theirs) -> ours = theirs)"
         return f"(array_position(array_append({same}, false), false) - 1)"
 
-    joined = probes.join(broadcast_if_small(items), "fingerprint")
+    joined = join_lookup(probes, items, ["fingerprint"])
     grown = with_columns(joined, start=f"position - {agreeing('before')}", stop=f"position + {agreeing('onward')}")
     return grown.where("stop - start >= needed").select("row_no", "item_id", "start", "stop")
 

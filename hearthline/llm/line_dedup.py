@@ -16,12 +16,12 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hearthline.frames import aggregate, with_columns
+from hearthline.frames import aggregate, unused_name, with_columns
 from hearthline.llm.batches import portions
-from hearthline.llm.corpus import attach, unused_name
+from hearthline.llm.corpus import attach
 from hearthline.llm.expressions import TEXT, TEXT_KEY, let
 from hearthline.llm.spans import covered, merge_spans
-from hearthline.operators.joins import broadcast_if_small
+from hearthline.operators.joins import broadcast_if_small, join_lookup
 from hearthline.scratch import materialize, release
 
 _BLOCKS = pa.schema({"text_id": pa.int64(), "start": pa.int32(), "stop": pa.int32()})
@@ -61,7 +61,7 @@ def drop_repeated_blocks(documents: DataFrame, overlap: Overlap = Overlap()) ->
 
     A column ``n_chars`` is brought up to date where the text changes.
     """
-    removed = unused_name(documents, "removed_lines")
+    removed = unused_name("removed_lines", documents)
     kept = _delete(documents, overlap, removed).where(rf"size({removed}) = 0 OR text RLIKE r'\S'")
     if "n_chars" in documents.columns:
         length = f"cast(length(text) AS {dict(documents.dtypes)['n_chars']})"
@@ -125,7 +125,7 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _delete(documents: DataFrame, overlap: Overlap, removed: str) -> DataFrame:
     """The documents with their new text, and the deleted blocks in the column named ``removed``."""
-    found, holder = unused_name(documents, "blocks"), unused_name(documents, "first_holder")
+    found, holder = unused_name("blocks", documents), unused_name("first_holder", documents)
     joined = attach(documents, _findings(documents, overlap, found, holder))
     whole = rf"array(struct(0 AS start, size(split({TEXT}, '\n')) AS stop))"
     is_later_copy = f"{holder} IS NOT NULL AND NOT doc_id <=> {holder}"
@@ -138,12 +138,12 @@ def _findings(documents: DataFrame, overlap: Overlap, blocks: str, holder: str)
     """Per text that loses lines or has copies: the blocks that it loses, and the one id that may keep the rest."""
     texts = _hashed_lines(documents)
     pairs = _overlapping_pairs(texts, overlap)
-    later = texts.join(broadcast_if_small(pairs), "text_id").selectExpr(
-        *pairs.columns, *(f"slice({name}, own.low + 1, own.high - own.low) AS {name}" for name in ("hashes", "sizes"))
-    )
-    both = later.join(texts.selectExpr("text_id AS partner", "hashes AS earlier"), "partner").selectExpr(
-        "text_id", "own.low", "hashes", "sizes", "slice(earlier, theirs.low + 1, theirs.high - theirs.low) AS earlier"
+    by_partner = pairs.selectExpr("text_id AS later_id", "partner AS text_id", "own", "theirs")
+    earlier = join_lookup(by_partner, texts, ["text_id"]).selectExpr(
+        "later_id AS text_id", "own", "slice(hashes, theirs.low + 1, theirs.high - theirs.low) AS earlier"
     )
+    in_reach = [f"slice({name}, own.low + 1, own.high - own.low) AS {name}" for name in ("hashes", "sizes")]
+    both = earlier.join(broadcast_if_small(texts), "text_id").selectExpr("text_id", "own.low", *in_reach, "earlier")
     aligned = both.mapInArrow(partial(_align, overlap.min_block_chars), "text_id long, start int, stop int")
     is_block = f"aggregate(sizes, 0L, (total, size) -> total + size) >= {overlap.min_block_chars}"
     found = texts.join(merge_spans(aligned, "text_id"), "text_id", "left").selectExpr(
@@ -174,11 +174,12 @@ def _overlapping_pairs(texts: DataFrame, overlap: Overlap) -> DataFrame:
     placed = texts.selectExpr(age, "posexplode(arrays_zip(hashes, sizes)) AS (place, each)").selectExpr(
         "age", "place", "each.hashes AS line", "each.sizes AS size"
     )
-    lines = aggregate(placed.where("size > 0"), ["line", "size", "age"], first="min(place)", last="max(place)")
+    placed = placed.where("size > 0")
+    lines = aggregate(placed, ["line", "size", "age"], first="min(place)", last="max(place)")
     holders = aggregate(lines, ["line", "size"], holders="count(*)", origin="min(struct(age, first, last))")
     is_telling = f"holders > 1 AND (holders <= {overlap.rare_in} OR size >= {overlap.passage_chars})"
     telling = materialize(holders.where(is_telling).drop("holders"))
-    shared = placed.join(broadcast_if_small(telling), ["line", "size"])
+    shared = join_lookup(placed, telling, ["line", "size"])
     shared = with_columns(shared, text_id="age.text_id", partner="origin.age.text_id")
 
     def reach(first: str, last: str, other: str) -> str:

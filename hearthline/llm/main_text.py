@@ -21,7 +21,7 @@ from hearthline.functions.sizes import quoted
 from hearthline.llm.batches import text_chunks
 from hearthline.llm.page_shapes import HEADING_TAGS, furniture_words, read_page
 from hearthline.llm.wrappers import GROUP, SLOT, Term, infer_wrapper
-from hearthline.operators.joins import broadcast_if_small
+from hearthline.operators.joins import join_lookup
 from hearthline.scratch import materialize, release
 
 # A host with more shapes than this gets several wrappers, each inferred in a task of its own.
@@ -80,7 +80,7 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame
     read = source.mapInArrow(read_pages, f"id {source.dtypes[0][1]}, url string, {_READ}")
     hosted = with_columns(read, host="lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)'))")
     stored = materialize(with_columns(hosted, layout="unhex(sha2(host || '/' || shape, 256))"))
-    return stored.join(broadcast_if_small(_choose_slots(stored)), "layout", "left").selectExpr(
+    return join_lookup(stored, _choose_slots(stored), ["layout"], "left").selectExpr(
         f"id AS {quoted(id_column)}",
         "url",
         r"array_join(filter(blocks, block -> is_article[block.slot]).text, '\n\n') AS text",
@@ -112,7 +112,7 @@ def _choose_slots(pages: DataFrame) -> DataFrame:
     evidence = f"sort_array(collect_list(struct(slot, {', '.join(measures)})))"
     shapes = materialize(aggregate(per_slot, ["host", "layout"], shape="max(shape)", evidence=evidence))
     hosts = materialize(aggregate(shapes, ["host"], wrappers=f"ceil(count(*) / {SHAPES_PER_WRAPPER})"))
-    dealt = with_columns(shapes.join(broadcast_if_small(hosts), "host"), wrapper="pmod(xxhash64(layout), wrappers)")
+    dealt = with_columns(join_lookup(shapes, hosts, ["host"]), wrapper="pmod(xxhash64(layout), wrappers)")
     chosen = materialize(dealt.groupBy("host", "wrapper").applyInArrow(_wrap, _CHOSEN))
     release(shapes, hosts)
     return chosen

@@ -18,14 +18,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hearthline.frames import aggregate, stack, unfold, with_columns
+from hearthline.frames import aggregate, stack, unfold, unused_name, with_columns
 from hearthline.llm.batches import bounds_of, flat_lists, list_array, owners
-from hearthline.llm.corpus import DistinctTexts, attach, discarding_shuffle_files, distinct_texts, unused_name, without
+from hearthline.llm.corpus import DistinctTexts, attach, discarding_shuffle_files, distinct_texts, without
 from hearthline.llm.hashing import gram_hashes, word_hashes
 from hearthline.llm.tallies import Tally, read_with_tallies
 from hearthline.llm.weighted_sampling import band_keys, consistent_samples
 from hearthline.operators.graphs import connected_components
-from hearthline.operators.joins import broadcast_if_small
+from hearthline.operators.joins import broadcast_if_small, join_lookup
 from hearthline.scratch import materialize, release
 
 # Weights are whole multiples of 1 / WEIGHT_SCALE, so that their sums do not depend on the order of adding.
@@ -66,7 +66,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class, with all its columns: the smallest id, null last, and by hash among equals."""
     classes = _classes(documents, similarity)
-    keeper, rank = unused_name(documents, "keeper"), unused_name(documents, "rank")
+    keeper, rank = unused_name("keeper", documents), unused_name("rank", documents)
     firsts = classes.where("is_first").selectExpr("text_key", f"struct(text_id, class_id) AS {keeper}")
     tied = attach(documents, firsts).where(f"{keeper} IS NOT NULL AND doc_id <=> {keeper}.class_id")
     numbered = with_columns(
@@ -103,7 +103,7 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
         aggregate(members, ["component"], class_id="min(first_doc_id)", class_size="sum(copies)", first_text=first)
     )
     classes = materialize(
-        members.join(broadcast_if_small(totals), "component").selectExpr(
+        join_lookup(members, totals, ["component"]).selectExpr(
             "text_key", "text_id", "class_id", "class_size", "text_id = first_text AS is_first"
         )
     )
@@ -172,7 +172,7 @@ def _verified_links(vectors: DataFrame, similarity: Similarity) -> list[DataFram
     banded = vectors.selectExpr("text_id", "rarity", "load", "explode(bands) AS bucket")
     buckets = aggregate(banded, ["bucket"], texts="count(*)", best="min(struct(rarity, text_id))")
     buckets = materialize(buckets.where("texts > 1"))
-    colliding = banded.join(broadcast_if_small(buckets), "bucket")
+    colliding = join_lookup(banded, buckets, ["bucket"])
     followers = materialize(
         aggregate(colliding, ["text_id", "load"], leader="min(best).text_id", buckets="collect_list(bucket)")
     )
@@ -228,7 +228,7 @@ def _remaining_tiles(parties: DataFrame) -> DataFrame:
 def _in_parts(members: DataFrame, group: str) -> DataFrame:
     """Split each group into ``parts`` that fit one side of a tile, and give every member its ``part``."""
     sizes = materialize(aggregate(members, [group], parts=f"int(least(ceil(sum(load) / {TILE_LOAD}), count(*)))"))
-    return with_columns(members.join(broadcast_if_small(sizes), group), part="int(pmod(xxhash64(text_id), parts))")
+    return with_columns(join_lookup(members, sizes, [group]), part="int(pmod(xxhash64(text_id), parts))")
 
 
 def _verify(tiles: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:

@@ -13,7 +13,7 @@ from hearthline.functions.literals import literal
 from hearthline.functions.sizes import quoted
 from hearthline.llm.corpus import without
 from hearthline.llm.expressions import TEXT, let
-from hearthline.operators.joins import broadcast_if_small
+from hearthline.operators.joins import join_lookup
 from hearthline.scratch import materialize, materialize_measuring, release
 
 SYMBOLS = "[#*$%&|<>]"
@@ -64,8 +64,7 @@ def judge_documents(
     broken = ", ".join(f"if({test}, '{name}', NULL)" for name, test in rules.failures().items())
     measured = texts.selectExpr("id", "host", f"inline(array({_measures('text')}))")
     judged = materialize(with_columns(measured, failed_rules=f"array_compact(array({broken}))"))
-    hosts = broadcast_if_small(judge_hosts(judged, rules)).select("host", "host_failure_rate", "host_rejected")
-    return judged.join(hosts, "host", "left").selectExpr(
+    return join_lookup(judged, judge_hosts(judged, rules), ["host"], "left").selectExpr(
         f"id AS {quoted(id_column)}",
         *judged.columns[1:],
         "host_failure_rate",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from hearthline.frames import aggregate, stack, with_columns
 from hearthline.llm.corpus import discarding_shuffle_files
 from hearthline.llm.expressions import let
-from hearthline.operators.joins import broadcast_if_small
+from hearthline.operators.joins import join_lookup
 from hearthline.scratch import materialize, materialize_measuring, release, releasing_intermediates
 from hearthline.session import shuffle_partitions
 
@@ -118,11 +118,9 @@ def _load_buckets(scattered: DataFrame, starts: DataFrame, buckets: int) -> Data
 
 def _number_copies(described: DataFrame, repeated: DataFrame) -> DataFrame:
     """Give identical rows different numbers, or they would all hash to one bucket."""
-    lookup = broadcast_if_small(repeated)
-    single = described.join(lookup, "digest", "left_anti").selectExpr("record", "digest", "0L AS copy_no")
-    groups = aggregate(
-        described.join(lookup, "digest", "left_semi"), ["digest"], record="first(record)", copies="count(*)"
-    )
+    single = join_lookup(described, repeated, ["digest"], "left_anti").selectExpr("record", "digest", "0L AS copy_no")
+    copied = join_lookup(described, repeated, ["digest"], "left_semi")
+    groups = aggregate(copied, ["digest"], record="first(record)", copies="count(*)")
     return single.unionByName(_each_copy(groups).select(*single.columns))
 
 

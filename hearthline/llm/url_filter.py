@@ -14,7 +14,7 @@ from hearthline.frames import aggregate, unfold, with_columns
 from hearthline.functions.literals import literal
 from hearthline.functions.sizes import quoted
 from hearthline.llm.expressions import let
-from hearthline.operators.joins import broadcast_if_small
+from hearthline.operators.joins import join_lookup
 from hearthline.scratch import materialize, materialize_measuring, release
 
 # Blocking loses a page for good, so the trees must be this sure.
@@ -161,8 +161,8 @@ def _describe(urls: DataFrame, suffixes: DataFrame, blocked_share: float) -> Dat
     """Add ``features``: the lexical ones, and for each length of suffix how common and how often blocked it is."""
     features = list(LEXICAL_FEATURES.values())
     for labels in SUFFIX_LABELS:
-        known = broadcast_if_small(suffixes).toDF("suffix", f"urls{labels}", f"blocks{labels}")
-        urls = with_columns(urls, suffix=_suffix_key(labels, "half")).join(known, "suffix", "left")
+        known = join_lookup(with_columns(urls, suffix=_suffix_key(labels, "half")), suffixes, ["suffix"], "left")
+        urls = known.withColumnsRenamed({"urls": f"urls{labels}", "blocks": f"blocks{labels}"})
         seen, blocks = f"coalesce(urls{labels}, 0)", f"coalesce(blocks{labels}, 0)"
         prior = literal(SUFFIX_SMOOTHING * blocked_share)
         features += [f"log1p({seen})", f"({blocks} + {prior}) / ({seen} + {SUFFIX_SMOOTHING})"]
