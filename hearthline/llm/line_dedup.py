@@ -1,25 +1,29 @@
 """Deleting the blocks of lines that a document repeats from an earlier one, found by pairwise alignment.
 
 Each telling line that documents share pairs every holder with the first, so pairs grow with the lines and never
-with the square of a group. A pair is aligned by patience diff, and the later document loses the common blocks.
+with the square of a group. Lines too frequent to tell alone do so in runs as long as a passage, so no block escapes
+by having been copied often. A pair is aligned by patience diff, and the later document loses the common blocks.
 No block is longer than the shorter document, so of a much longer one only that many lines around the telling
 ones take part. A compilation of thousands of sources is therefore not read once for each of them.
 """
 
 from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthline.frames import aggregate, unused_name, with_columns
-from hearthline.llm.batches import portions
+from hearthline.llm.batches import bounds_of, flat_lists, list_array, owners, portions
 from hearthline.llm.corpus import attach
 from hearthline.llm.expressions import TEXT, TEXT_KEY, let
+from hearthline.llm.hashing import span_hashes
 from hearthline.llm.spans import covered, merge_spans
 from hearthline.operators.joins import broadcast_if_small, join_lookup
 from hearthline.scratch import materialize, release
@@ -32,9 +36,10 @@ _ROWS_AT_ONCE = 256
 class Overlap:
     """What counts as overlap between documents.
 
-    A shared line tells of copying if it is rare, in at most ``rare_in`` distinct texts, or a passage of at least
-    ``passage_chars``, however often that was copied. Other frequent lines, such as licence notices, pair no
-    documents, but go with a block that they are part of. Blocks under ``min_block_chars`` are chance and stay.
+    A shared line tells of copying if it is rare, in at most ``rare_in`` distinct texts. So does a passage, one line
+    or several in a row with at least ``passage_chars``, however often it was copied. Other frequent lines, such as
+    licence notices, pair no documents, but go with a block that they are part of. Blocks under ``min_block_chars``
+    are chance and stay.
     """
 
     rare_in: int = 50
@@ -73,7 +78,8 @@ def patience_matches(earlier: Sequence, later: Sequence) -> list[tuple[int, int]
     """The positions that patience diff aligns, in order.
 
     Lines that occur once on each side are matched along their longest common subsequence. Between these
-    anchors, equal lines at either end are matched, and what is left is treated in the same way.
+    anchors, equal lines at either end are matched, and what is left is treated in the same way. Where no common
+    line is unique, as when a block was pasted twice, the least frequent ones anchor instead.
     """
     matches = []
     gaps = [(0, len(earlier), 0, len(later))]
@@ -87,8 +93,7 @@ def patience_matches(earlier: Sequence, later: Sequence) -> list[tuple[int, int]
             matches.append((high_a, high_b))
         if low_a == high_a or low_b == high_b:
             continue
-        once_a, once_b = _unique_lines(earlier, low_a, high_a), _unique_lines(later, low_b, high_b)
-        anchors = _longest_rising([(place, once_b[line]) for line, place in once_a.items() if line in once_b])
+        anchors = _longest_rising(_rarest_pairs(_places(earlier, low_a, high_a), _places(later, low_b, high_b)))
         matches += anchors
         for place_a, place_b in [*anchors, (high_a, high_b)] if anchors else []:
             gaps.append((low_a, place_a, low_b, place_b))
@@ -104,9 +109,18 @@ def common_blocks(earlier: Sequence, later: Sequence) -> Iterator[tuple[int, int
         yield places[0], places[-1] + 1
 
 
-def _unique_lines(lines: Sequence, start: int, stop: int) -> dict:
-    counts = Counter(lines[start:stop])
-    return {lines[place]: place for place in range(start, stop) if counts[lines[place]] == 1}
+def _places(lines: Sequence, start: int, stop: int) -> dict:
+    places = defaultdict(list)
+    for place in range(start, stop):
+        places[lines[place]].append(place)
+    return places
+
+
+def _rarest_pairs(earlier: dict, later: dict) -> list[tuple[int, int]]:
+    """The places of the least frequent common lines, each occurrence paired with the same one on the other side."""
+    counts = {line: max(len(earlier[line]), len(later[line])) for line in earlier.keys() & later.keys()}
+    fewest = min(counts.values(), default=0)
+    return sorted(pair for line, count in counts.items() if count == fewest for pair in zip(earlier[line], later[line]))
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -170,11 +184,13 @@ def _overlapping_pairs(texts: DataFrame, overlap: Overlap) -> DataFrame:
 
     ``own`` and ``theirs`` are the ranges of lines, in the text and in the partner, that such blocks can reach.
     """
+
+    @F.arrow_udf("array<struct<place: int, line: long, size: int>>")
+    def clues(hashes: pa.Array, sizes: pa.Array) -> pa.Array:
+        return _lines_and_passages(hashes, sizes, overlap.passage_chars)
+
     age = "struct(first_doc_id IS NULL, first_doc_id, xxhash64(text_key), text_id, size(hashes) AS length) AS age"
-    placed = texts.selectExpr(age, "posexplode(arrays_zip(hashes, sizes)) AS (place, each)").selectExpr(
-        "age", "place", "each.hashes AS line", "each.sizes AS size"
-    )
-    placed = placed.where("size > 0")
+    placed = texts.select(F.expr(age), clues("hashes", "sizes").alias("clues")).selectExpr("age", "inline(clues)")
     lines = aggregate(placed, ["line", "size", "age"], first="min(place)", last="max(place)")
     holders = aggregate(lines, ["line", "size"], holders="count(*)", origin="min(struct(age, first, last))")
     is_telling = f"holders > 1 AND (holders <= {overlap.rare_in} OR size >= {overlap.passage_chars})"
@@ -197,6 +213,23 @@ def _overlapping_pairs(texts: DataFrame, overlap: Overlap) -> DataFrame:
     return pairs
 
 
+def _lines_and_passages(hashes: pa.Array, sizes: pa.Array, passage_chars: int) -> pa.Array:
+    """Per text, its filled lines and, as if it were one more line, the shortest passage that each short one opens."""
+    (lines, bounds), chars = flat_lists(hashes), flat_lists(sizes)[0]
+    text_of, before, filled = owners(bounds), bounds_of(chars), np.flatnonzero(chars)
+    stops = np.searchsorted(before, before[filled] + passage_chars)
+    is_run = (stops > filled + 1) & (stops <= bounds[text_of[filled] + 1])
+    runs = span_hashes(lines.view(np.uint8), lines.itemsize * filled[is_run], lines.itemsize * stops[is_run])
+    places = np.concatenate([filled, filled[is_run]])
+    found = {
+        "place": (places - bounds[text_of[places]]).astype(np.int32),
+        "line": np.concatenate([lines[filled], runs.view(np.int64)]),
+        "size": np.concatenate([chars[filled], np.full(len(runs), passage_chars, np.int32)]),
+    }
+    order = np.argsort(places, kind="stable")
+    return list_array(pa.record_batch(found).take(order).to_struct_array(), np.searchsorted(places[order], bounds))
+
+
 def _align(min_block_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for some in portions(len(batch), _ROWS_AT_ONCE):

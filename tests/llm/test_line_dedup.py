@@ -19,6 +19,11 @@ def test_patience_diff_anchors_on_unique_lines():
     assert patience_matches("", "abc") == []
 
 
+def test_a_block_that_was_pasted_twice_is_still_aligned():
+    assert list(common_blocks("xABCy", "uABCvABCw")) == [(1, 4)]
+    assert list(common_blocks("uABCvABCw", "xABCy")) == [(1, 4)]
+
+
 def test_alignments_are_common_subsequences_and_longest_without_repeats():
     rng = random.Random(2)
     for repeats in (True, False) * 200:
@@ -53,6 +58,21 @@ def test_later_documents_lose_their_aligned_blocks(spark, large_table_plans):
     assert (found[1].removed_lines, found[1].n_removed_lines) == ([(1, 4)], 3)
 
 
+def test_a_passage_of_short_lines_goes_however_often_it_was_copied(spark):
+    verse = "\n".join(prose(f"verse {number}", 5) if number != 6 else "" for number in range(13))
+    couplet = "\n".join(verse.split("\n")[:2])
+    given = [f"{line(f'above {number}')}\n{verse}\n{line(f'below {number}')}" for number in range(80)]
+    given.append(f"{line('quoting')}\n{couplet}")
+    found = rows(dedup_lines(numbered(spark, given)).orderBy("doc_id"), "text")
+    without_verse = [text(f"above {number}", f"below {number}") for number in range(1, 80)]
+    assert [kept for (kept,) in found] == [given[0], *without_verse, given[-1]]
+
+
+def test_texts_without_a_filled_line_stay_as_they_are(spark):
+    blank = [None, "", " \n\t\n"]
+    assert rows(dedup_lines(numbered(spark, blank)).orderBy("doc_id"), "text") == [(each,) for each in blank]
+
+
 def test_a_long_compilation_loses_what_it_took_and_gives_to_those_that_take_from_it(spark):
     sources = [text(f"{number}a", "", f"{number}b") for number in range(200)]
     given = [*sources[:100], "\n".join(reversed(sources)), *(f"{source}\nNew." for source in sources[100:])]
