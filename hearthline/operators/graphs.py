@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from hearthline.frames import aggregate, stack, unfold, with_columns
 from hearthline.functions.literals import literal
-from hearthline.operators.joins import broadcast_if_small
+from hearthline.operators.joins import broadcast_if_small, join_lookup
 from hearthline.scratch import materialize, materialize_measuring, release
 
 
@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return links.toDF("node", "component")
         previous_pass = links, parents
         for end in ("high", "low"):
-            links = links.join(broadcast_if_small(parents).selectExpr(f"node AS {end}", f"parent AS {end}_parent"), end)
+            with_parent = join_lookup(with_columns(links, node=end), parents, ["node"])
+            links = with_parent.drop("node", "degree").withColumnRenamed("parent", f"{end}_parent")
         edges = links.selectExpr("if(high_parent = low, high, high_parent)", "low_parent")
 
 

@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from hearthline.operators.graphs import connected_components
 from hearthline.operators.joins import LOOKUP_JOINS, join_lookup
 from tests.support import frame, rows, settings
 
@@ -31,6 +32,12 @@ def test_no_task_gets_a_whole_crowded_key(spark, large_table_plans):
     assert loads.total() == 4800 and max(loads.values()) < 4800 / 5
 
 
+def test_components_form_around_a_hub_whose_links_are_spread_over_tasks(spark, large_table_plans):
+    spokes = spark.range(0, 300, 1, 4).selectExpr("id", "if(id < 200, 1000, id + 2000) AS other")
+    expected = {(node, 0) for node in [*range(1, 200), 1000]} | {(node + 2000, node) for node in range(200, 300)}
+    assert sorted(rows(connected_components(spokes))) == sorted(expected)
+
+
 def test_an_empty_side_needs_no_special_care(spark, large_table_plans):
     some, none = frame(spark, "key int", [(1,), (1,)]), frame(spark, "key int", [])
     assert rows(join_lookup(none, some, ["key"], "left")) == []
