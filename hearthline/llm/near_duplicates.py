@@ -26,7 +26,7 @@ from hearthline.llm.tallies import Tally, read_with_tallies
 from hearthline.llm.weighted_sampling import band_keys, consistent_samples
 from hearthline.operators.graphs import connected_components
 from hearthline.operators.joins import broadcast_if_small, join_lookup
-from hearthline.scratch import materialize, release
+from hearthline.scratch import fits_broadcast, materialize, release
 
 # Weights are whole multiples of 1 / WEIGHT_SCALE, so that their sums do not depend on the order of adding.
 WEIGHT_SCALE = 1024
@@ -232,12 +232,17 @@ def _in_parts(members: DataFrame, group: str) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
+    """The stored links of all tiles. The leader of a huge family is in very many, which no one task should fill."""
+
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile.combine_chunks().to_batches()[0], similarity.threshold)
 
     tiles = materialize(tiles)
-    filled = vectors.drop("rarity", "load").join(broadcast_if_small(tiles), "text_id")
-    links = materialize(filled.groupBy("tile").applyInArrow(link, "probe long, target long"))
+    if fits_broadcast(tiles):
+        filled = vectors.join(broadcast_if_small(tiles), "text_id")
+    else:
+        filled = join_lookup(tiles, vectors, ["text_id"])
+    links = materialize(filled.drop("rarity", "load").groupBy("tile").applyInArrow(link, "probe long, target long"))
     release(tiles)
     return links
 
