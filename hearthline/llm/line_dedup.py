@@ -17,7 +17,6 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthline.frames import aggregate, unused_name, with_columns
 from hearthline.llm.batches import bounds_of, flat_lists, list_array, owners, portions
@@ -184,13 +183,11 @@ def _overlapping_pairs(texts: DataFrame, overlap: Overlap) -> DataFrame:
 
     ``own`` and ``theirs`` are the ranges of lines, in the text and in the partner, that such blocks can reach.
     """
-
-    @F.arrow_udf("array<struct<place: int, line: long, size: int>>")
-    def clues(hashes: pa.Array, sizes: pa.Array) -> pa.Array:
-        return _lines_and_passages(hashes, sizes, overlap.passage_chars)
-
-    age = "struct(first_doc_id IS NULL, first_doc_id, xxhash64(text_key), text_id, size(hashes) AS length) AS age"
-    placed = texts.select(F.expr(age), clues("hashes", "sizes").alias("clues")).selectExpr("age", "inline(clues)")
+    order = "first_doc_id IS NULL AS is_last, first_doc_id, xxhash64(text_key) AS tiebreak"
+    age = f"struct({order}, text_id, size(hashes) AS length) AS age"
+    aged = texts.selectExpr(age, "hashes", "sizes")
+    schema = f"age {aged.dtypes[0][1]}, place int, line long, size int"
+    placed = aged.mapInArrow(partial(_lines_and_passages, overlap.passage_chars), schema)
     lines = aggregate(placed, ["line", "size", "age"], first="min(place)", last="max(place)")
     holders = aggregate(lines, ["line", "size"], holders="count(*)", origin="min(struct(age, first, last))")
     is_telling = f"holders > 1 AND (holders <= {overlap.rare_in} OR size >= {overlap.passage_chars})"
@@ -213,21 +210,23 @@ def _overlapping_pairs(texts: DataFrame, overlap: Overlap) -> DataFrame:
     return pairs
 
 
-def _lines_and_passages(hashes: pa.Array, sizes: pa.Array, passage_chars: int) -> pa.Array:
-    """Per text, its filled lines and, as if it were one more line, the shortest passage that each short one opens."""
-    (lines, bounds), chars = flat_lists(hashes), flat_lists(sizes)[0]
-    text_of, before, filled = owners(bounds), bounds_of(chars), np.flatnonzero(chars)
-    stops = np.searchsorted(before, before[filled] + passage_chars)
-    is_run = (stops > filled + 1) & (stops <= bounds[text_of[filled] + 1])
-    runs = span_hashes(lines.view(np.uint8), lines.itemsize * filled[is_run], lines.itemsize * stops[is_run])
-    places = np.concatenate([filled, filled[is_run]])
-    found = {
-        "place": (places - bounds[text_of[places]]).astype(np.int32),
-        "line": np.concatenate([lines[filled], runs.view(np.int64)]),
-        "size": np.concatenate([chars[filled], np.full(len(runs), passage_chars, np.int32)]),
-    }
-    order = np.argsort(places, kind="stable")
-    return list_array(pa.record_batch(found).take(order).to_struct_array(), np.searchsorted(places[order], bounds))
+def _lines_and_passages(passage_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every filled line and, as if it were one more line, the shortest passage that each short line opens."""
+    for texts in (batch[some] for batch in batches for some in portions(len(batch), _ROWS_AT_ONCE)):
+        (lines, bounds), chars = flat_lists(texts["hashes"]), flat_lists(texts["sizes"])[0]
+        text_of, before, filled = owners(bounds), bounds_of(chars), np.flatnonzero(chars)
+        stops = np.searchsorted(before, before[filled] + passage_chars)
+        is_run = (stops > filled + 1) & (stops <= bounds[text_of[filled] + 1])
+        runs = span_hashes(lines.view(np.uint8), lines.itemsize * filled[is_run], lines.itemsize * stops[is_run])
+        places = np.concatenate([filled, filled[is_run]])
+        yield pa.record_batch(
+            {
+                "age": texts["age"].take(text_of[places]),
+                "place": (places - bounds[text_of[places]]).astype(np.int32),
+                "line": np.concatenate([lines[filled], runs.view(np.int64)]),
+                "size": np.concatenate([chars[filled], np.full(len(runs), passage_chars, np.int32)]),
+            }
+        )
 
 
 def _align(min_block_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
