@@ -30,6 +30,7 @@ SPACE_MARK = "\u2581"
 # Each distinct word is encoded once per so many bytes of text.
 _CHUNK_BYTES = 16 * 1024 * 1024
 _ROWS_AT_ONCE = 256
+_WORDS_AT_ONCE = 16_384
 _MAX_REMEMBERED_PAIRS = 400_000
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -83,6 +84,7 @@ def encode(documents: DataFrame, model: PieceModel, id_column: str = "doc_id", d
             for offset, ids in encoder.encode_texts(chunk["text"]):
                 decoded = {"decoded": decoder.decode_lists(ids)} if decode_again else {}
                 yield pa.record_batch({"id": chunk["id"].slice(offset, len(ids)), "ids": ids, **decoded})
+            pa.default_memory_pool().release_unused()
 
     texts = documents.selectExpr(f"{quoted(id_column)} AS id", f"{TEXT} AS text")
     added = "ids array<int>, decoded string" if decode_again else "ids array<int>"
@@ -121,12 +123,13 @@ class Encoder:
 
     def encode_texts(self, texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         """The id lists of the texts, a few rows at a time, each with the number of its first row."""
-        words, bounds = _split_words(texts, self.separable)
-        order = pc.sort_indices(words.dictionary)
-        encodings = self._encode_sorted(words.dictionary.take(order).to_pylist()).take(np.argsort(order))
+        distinct, words, bounds = _distinct_words(texts, self.separable)
+        order = pc.sort_indices(distinct)
+        in_order = (distinct.take(order[some]).to_pylist() for some in portions(len(order) or 1, _WORDS_AT_ONCE))
+        encodings = pa.concat_arrays([self._encode_sorted(some) for some in in_order]).take(np.argsort(order))
         for offset in range(0, len(texts), _ROWS_AT_ONCE):
             part = bounds[offset : offset + _ROWS_AT_ONCE + 1]
-            ids, word_bounds = flat_lists(encodings.take(words.indices[part[0] : part[-1]]))
+            ids, word_bounds = flat_lists(encodings.take(words[part[0] : part[-1]].combine_chunks()))
             yield offset, list_array(ids, word_bounds[part - part[0]])
 
     def _encode_sorted(self, words: list[str]) -> pa.Array:
@@ -244,8 +247,16 @@ def _separable_bytes(pieces: Iterable[str]) -> np.ndarray:
     return separable
 
 
-def _split_words(texts: pa.Array, separable: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Put a space before each text and cut it wherever it is separable; also the bounds of its words."""
+def _distinct_words(texts: pa.Array, separable: np.ndarray) -> tuple[pa.Array, pa.ChunkedArray, np.ndarray]:
+    """The distinct words of the texts, all words as numbers into them, and the bounds of each text's words."""
+    words, counts = zip(*(_split_words(texts[some], separable) for some in portions(len(texts) or 1, _ROWS_AT_ONCE)))
+    coded = pa.chunked_array(words).dictionary_encode().chunks
+    distinct = coded[-1].dictionary if coded else pa.array([], pa.string())
+    return distinct, pa.chunked_array([each.indices for each in coded], pa.int32()), bounds_of(np.concatenate(counts))
+
+
+def _split_words(texts: pa.Array, separable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Put a space before each text and cut it wherever it is separable; also how many words each has."""
     data, bounds = flat_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
     has_text = np.diff(bounds) > 0
     data, bounds = np.insert(data, bounds[:-1][has_text], ord(" ")), bounds + bounds_of(has_text)
@@ -253,4 +264,4 @@ def _split_words(texts: pa.Array, separable: np.ndarray) -> tuple[pa.DictionaryA
     is_cut[1:-1] = separable[data[:-1], data[1:]]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    return binary_array(data, cuts).view(pa.string()).dictionary_encode(), np.searchsorted(cuts, bounds)
+    return binary_array(data, cuts).view(pa.string()), np.diff(np.searchsorted(cuts, bounds))
