@@ -3,6 +3,7 @@
 Each telling line that documents share pairs every holder with the first, so pairs grow with the lines and never
 with the square of a group. Lines too frequent to tell alone do so in runs as long as a passage, so no block escapes
 by having been copied often. A pair is aligned by patience diff, and the later document loses the common blocks.
+One alignment keeps order, so what it misses of the telling lines, moved or pasted again, is aligned on its own.
 No block is longer than the shorter document, so of a much longer one only that many lines around the telling
 ones take part. A compilation of thousands of sources is therefore not read once for each of them.
 """
@@ -108,6 +109,33 @@ def common_blocks(earlier: Sequence, later: Sequence) -> Iterator[tuple[int, int
         yield places[0], places[-1] + 1
 
 
+def _copied_blocks(pair: dict, min_block_chars: int) -> Iterator[tuple[int, int]]:
+    """The long blocks of a pair's alignment, and one around each telling run of lines that these do not cover."""
+    earlier, later, low = pair["earlier"], pair["hashes"], pair["low"]
+    is_gone = [False] * len(later)
+
+    def candidates() -> Iterator[tuple[int, int]]:
+        yield from common_blocks(earlier, later)
+        for run in pair["runs"]:
+            start, stop = run["place"] - low, run["stop"] - low
+            if not all(is_gone[start:stop]):
+                yield _extended(earlier, later, start, stop, run["source"] - pair["their_low"] - start)
+
+    for start, stop in candidates():
+        if sum(pair["sizes"][start:stop]) >= min_block_chars:
+            is_gone[start:stop] = [True] * (stop - start)
+            yield start, stop
+
+
+def _extended(earlier: Sequence, later: Sequence, start: int, stop: int, shift: int) -> tuple[int, int]:
+    """The whole common block around lines of ``later`` that stand ``shift`` places further on in ``earlier``."""
+    while start > max(0, -shift) and earlier[start + shift - 1] == later[start - 1]:
+        start -= 1
+    while stop < min(len(later), len(earlier) - shift) and earlier[stop + shift] == later[stop]:
+        stop += 1
+    return start, stop
+
+
 def _places(lines: Sequence, start: int, stop: int) -> dict:
     places = defaultdict(list)
     for place in range(start, stop):
@@ -151,12 +179,15 @@ def _findings(documents: DataFrame, overlap: Overlap, blocks: str, holder: str)
     """Per text that loses lines or has copies: the blocks that it loses, and the one id that may keep the rest."""
     texts = _hashed_lines(documents)
     pairs = _overlapping_pairs(texts, overlap)
-    by_partner = pairs.selectExpr("text_id AS later_id", "partner AS text_id", "own", "theirs")
+    by_partner = pairs.selectExpr("text_id AS later_id", "partner AS text_id", "own", "theirs", "runs")
+    their_lines = "slice(hashes, theirs.low + 1, theirs.high - theirs.low) AS earlier"
     earlier = join_lookup(by_partner, texts, ["text_id"]).selectExpr(
-        "later_id AS text_id", "own", "slice(hashes, theirs.low + 1, theirs.high - theirs.low) AS earlier"
+        "later_id AS text_id", "own", "runs", "theirs.low AS their_low", their_lines
     )
     in_reach = [f"slice({name}, own.low + 1, own.high - own.low) AS {name}" for name in ("hashes", "sizes")]
-    both = earlier.join(broadcast_if_small(texts), "text_id").selectExpr("text_id", "own.low", *in_reach, "earlier")
+    both = earlier.join(broadcast_if_small(texts), "text_id").selectExpr(
+        "text_id", "own.low", *in_reach, "their_low", "earlier", "runs"
+    )
     aligned = both.mapInArrow(partial(_align, overlap.min_block_chars), "text_id long, start int, stop int")
     is_block = f"aggregate(sizes, 0L, (total, size) -> total + size) >= {overlap.min_block_chars}"
     found = texts.join(merge_spans(aligned, "text_id"), "text_id", "left").selectExpr(
@@ -182,11 +213,12 @@ def _overlapping_pairs(texts: DataFrame, overlap: Overlap) -> DataFrame:
     """(text_id, partner) where the partner is first to hold telling lines of the text that add up to a block.
 
     ``own`` and ``theirs`` are the ranges of lines, in the text and in the partner, that such blocks can reach.
+    ``runs`` lists the telling lines, from ``place`` to ``stop`` in the text and from ``source`` on in the partner.
     """
     order = "first_doc_id IS NULL AS is_last, first_doc_id, xxhash64(text_key) AS tiebreak"
     age = f"struct({order}, text_id, size(hashes) AS length) AS age"
     aged = texts.selectExpr(age, "hashes", "sizes")
-    schema = f"age {aged.dtypes[0][1]}, place int, line long, size int"
+    schema = f"age {aged.dtypes[0][1]}, place int, stop int, line long, size int"
     placed = aged.mapInArrow(partial(_lines_and_passages, overlap.passage_chars), schema)
     lines = aggregate(placed, ["line", "size", "age"], first="min(place)", last="max(place)")
     holders = aggregate(lines, ["line", "size"], holders="count(*)", origin="min(struct(age, first, last))")
@@ -204,6 +236,7 @@ def _overlapping_pairs(texts: DataFrame, overlap: Overlap) -> DataFrame:
         size="sum(size)",
         own=reach("place", "place", "origin.age"),
         theirs=reach("origin.first", "origin.last", "age"),
+        runs="sort_array(collect_list(struct(place, stop, origin.first AS source)))",
     )
     pairs = materialize(weighed.where(f"size >= {overlap.min_block_chars}").drop("size"))
     release(telling)
@@ -223,6 +256,7 @@ def _lines_and_passages(passage_chars: int, batches: Iterable[pa.RecordBatch]) -
             {
                 "age": texts["age"].take(text_of[places]),
                 "place": (places - bounds[text_of[places]]).astype(np.int32),
+                "stop": (np.concatenate([filled + 1, stops[is_run]]) - bounds[text_of[places]]).astype(np.int32),
                 "line": np.concatenate([lines[filled], runs.view(np.int64)]),
                 "size": np.concatenate([chars[filled], np.full(len(runs), passage_chars, np.int32)]),
             }
@@ -235,8 +269,7 @@ def _align(min_block_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
             blocks = [
                 {"text_id": pair["text_id"], "start": pair["low"] + start, "stop": pair["low"] + stop}
                 for pair in batch[some].to_pylist()
-                for start, stop in common_blocks(pair["earlier"], pair["hashes"])
-                if sum(pair["sizes"][start:stop]) >= min_block_chars
+                for start, stop in _copied_blocks(pair, min_block_chars)
             ]
             yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 

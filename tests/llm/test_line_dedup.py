@@ -68,6 +68,20 @@ def test_a_passage_of_short_lines_goes_however_often_it_was_copied(spark):
     assert [kept for (kept,) in found] == [given[0], *without_verse, given[-1]]
 
 
+def test_blocks_go_in_any_order_and_as_often_as_they_were_pasted(spark):
+    cases = {
+        "swapped": (text("a", "b", "c", "d"), text("c", "d", "own", "a", "b"), line("own")),
+        "crossed": (f"{line('e')}\nShare this.", f"Share this.\n{line('e')}", "Share this."),
+        "outvoted": (f"{line('f')}\nOne\nTwo\nThree", f"One\nTwo\nThree\n{line('f')}", "One\nTwo\nThree"),
+        "twice": (text("g", "h", "", "i"), text("j", "h", "", "i", "k", "h", "", "i", "l"), text("j", "k", "l")),
+        "far in": (text(*range(1, 40)), text(31, "m", 30), line("m")),
+    }
+    given = [each for first, later, _ in cases.values() for each in (first, later)]
+    found = [kept for (kept,) in rows(dedup_lines(numbered(spark, given)).orderBy("doc_id"), "text")]
+    assert found[::2] == given[::2]
+    assert dict(zip(cases, found[1::2])) == {name: kept for name, (_, _, kept) in cases.items()}
+
+
 def test_texts_without_a_filled_line_stay_as_they_are(spark):
     blank = [None, "", " \n\t\n"]
     assert rows(dedup_lines(numbered(spark, blank)).orderBy("doc_id"), "text") == [(each,) for each in blank]
