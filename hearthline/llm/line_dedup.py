@@ -1,11 +1,11 @@
 """Deleting the blocks of lines that a document repeats from an earlier one, found by pairwise alignment.
 
-Each telling line that documents share pairs every holder with the first, so pairs grow with the lines and never
-with the square of a group. Lines too frequent to tell alone do so in runs as long as a passage, so no block escapes
-by having been copied often. A pair is aligned by patience diff, and the later document loses the common blocks.
-One alignment keeps order, so what it misses of the telling lines, moved or pasted again, is aligned on its own.
-No block is longer than the shorter document, so of a much longer one only that many lines around the telling
-ones take part. A compilation of thousands of sources is therefore not read once for each of them.
+A passage is a line, or a shortest run of lines, that is long enough to be a block. Each one that documents share
+pairs every holder with the first, so pairs grow with the lines and never with the square of a group, and no block
+escapes by having been copied often. A pair is aligned by patience diff, and the later document loses the common
+blocks. One alignment keeps order, so each passage that it misses, moved or pasted again, is aligned on its own.
+No block is longer than the shorter document, so of a much longer one only that many lines around the shared
+passages take part. A compilation of thousands of sources is therefore not read once for each of them.
 """
 
 from bisect import bisect_left
@@ -36,14 +36,10 @@ _ROWS_AT_ONCE = 256
 class Overlap:
     """What counts as overlap between documents.
 
-    A shared line tells of copying if it is rare, in at most ``rare_in`` distinct texts. So does a passage, one line
-    or several in a row with at least ``passage_chars``, however often it was copied. Other frequent lines, such as
-    licence notices, pair no documents, but go with a block that they are part of. Blocks under ``min_block_chars``
-    are chance and stay.
+    A shared block, one line or several in a row, tells of copying if it has at least ``min_block_chars``, however
+    many texts hold it. Shorter ones are chance and stay.
     """
 
-    rare_in: int = 50
-    passage_chars: int = 200
     min_block_chars: int = 50
 
 
@@ -110,7 +106,7 @@ def common_blocks(earlier: Sequence, later: Sequence) -> Iterator[tuple[int, int
 
 
 def _copied_blocks(pair: dict, min_block_chars: int) -> Iterator[tuple[int, int]]:
-    """The long blocks of a pair's alignment, and one around each telling run of lines that these do not cover."""
+    """The long blocks of a pair's alignment, and one around each shared passage that these do not cover."""
     earlier, later, low = pair["earlier"], pair["hashes"], pair["low"]
     is_gone = [False] * len(later)
 
@@ -210,55 +206,57 @@ def _hashed_lines(documents: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(texts: DataFrame, overlap: Overlap) -> DataFrame:
-    """(text_id, partner) where the partner is first to hold telling lines of the text that add up to a block.
+    """(text_id, partner) where the partner is first to hold a passage of the text.
 
-    ``own`` and ``theirs`` are the ranges of lines, in the text and in the partner, that such blocks can reach.
-    ``runs`` lists the telling lines, from ``place`` to ``stop`` in the text and from ``source`` on in the partner.
+    ``own`` and ``theirs`` are the ranges of lines, in the text and in the partner, that their blocks can reach.
+    ``runs`` lists the passages, from ``place`` to ``stop`` in the text and from ``source`` on in the partner.
     """
     order = "first_doc_id IS NULL AS is_last, first_doc_id, xxhash64(text_key) AS tiebreak"
     age = f"struct({order}, text_id, size(hashes) AS length) AS age"
     aged = texts.selectExpr(age, "hashes", "sizes")
-    schema = f"age {aged.dtypes[0][1]}, place int, stop int, line long, size int"
-    placed = aged.mapInArrow(partial(_lines_and_passages, overlap.passage_chars), schema)
-    lines = aggregate(placed, ["line", "size", "age"], first="min(place)", last="max(place)")
-    holders = aggregate(lines, ["line", "size"], holders="count(*)", origin="min(struct(age, first, last))")
-    is_telling = f"holders > 1 AND (holders <= {overlap.rare_in} OR size >= {overlap.passage_chars})"
-    telling = materialize(holders.where(is_telling).drop("holders"))
-    shared = join_lookup(placed, telling, ["line", "size"])
-    shared = with_columns(shared, text_id="age.text_id", partner="origin.age.text_id")
+    schema = f"age {aged.dtypes[0][1]}, place int, stop int, passage long, size int"
+    placed, key = aged.mapInArrow(partial(_passages, overlap.min_block_chars), schema), ["passage", "size"]
+    held = aggregate(placed, [*key, "age"], first="min(place)", last="max(place)")
+    holders = aggregate(held, key, holders="count(*)", origin="min(struct(age, first, last))")
+    origins = materialize(holders.where("holders > 1").drop("holders"))
+    shared = with_columns(join_lookup(placed, origins, key), text_id="age.text_id", partner="origin.age.text_id")
 
     def reach(first: str, last: str, other: str) -> str:
         return f"struct(greatest(min({first} - {other}.length), 0) AS low, max({last} + {other}.length) AS high)"
 
-    weighed = aggregate(
-        shared.where("text_id != partner"),
-        ["text_id", "partner"],
-        size="sum(size)",
-        own=reach("place", "place", "origin.age"),
-        theirs=reach("origin.first", "origin.last", "age"),
-        runs="sort_array(collect_list(struct(place, stop, origin.first AS source)))",
+    pairs = materialize(
+        aggregate(
+            shared.where("text_id != partner"),
+            ["text_id", "partner"],
+            own=reach("place", "place", "origin.age"),
+            theirs=reach("origin.first", "origin.last", "age"),
+            runs="sort_array(collect_list(struct(place, stop, origin.first AS source)))",
+        )
     )
-    pairs = materialize(weighed.where(f"size >= {overlap.min_block_chars}").drop("size"))
-    release(telling)
+    release(origins)
     return pairs
 
 
-def _lines_and_passages(passage_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every filled line and, as if it were one more line, the shortest passage that each short line opens."""
+def _passages(min_block_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shortest blocks that each filled line opens and closes. Those inside a block cover all its filled lines."""
+    enough = max(min_block_chars, 1)
     for texts in (batch[some] for batch in batches for some in portions(len(batch), _ROWS_AT_ONCE)):
         (lines, bounds), chars = flat_lists(texts["hashes"]), flat_lists(texts["sizes"])[0]
         text_of, before, filled = owners(bounds), bounds_of(chars), np.flatnonzero(chars)
-        stops = np.searchsorted(before, before[filled] + passage_chars)
-        is_run = (stops > filled + 1) & (stops <= bounds[text_of[filled] + 1])
-        runs = span_hashes(lines.view(np.uint8), lines.itemsize * filled[is_run], lines.itemsize * stops[is_run])
-        places = np.concatenate([filled, filled[is_run]])
+        onward = np.searchsorted(before, before[:-1] + enough)
+        back = np.searchsorted(before, before[1:] - enough, "right") - 1
+        opening = filled[onward[filled] <= bounds[text_of[filled] + 1]]
+        closing = filled[back[filled] >= bounds[text_of[filled]]]
+        closing = closing[onward[back[closing]] != closing + 1]
+        starts, stops = np.concatenate([opening, back[closing]]), np.concatenate([onward[opening], closing + 1])
+        hashes = span_hashes(lines.view(np.uint8), lines.itemsize * starts, lines.itemsize * stops)
         yield pa.record_batch(
             {
-                "age": texts["age"].take(text_of[places]),
-                "place": (places - bounds[text_of[places]]).astype(np.int32),
-                "stop": (np.concatenate([filled + 1, stops[is_run]]) - bounds[text_of[places]]).astype(np.int32),
-                "line": np.concatenate([lines[filled], runs.view(np.int64)]),
-                "size": np.concatenate([chars[filled], np.full(len(runs), passage_chars, np.int32)]),
+                "age": texts["age"].take(text_of[starts]),
+                "place": (starts - bounds[text_of[starts]]).astype(np.int32),
+                "stop": (stops - bounds[text_of[starts]]).astype(np.int32),
+                "passage": hashes.view(np.int64),
+                "size": (before[stops] - before[starts]).astype(np.int32),
             }
         )
 

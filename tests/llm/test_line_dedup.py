@@ -1,6 +1,6 @@
 import random
 
-from hearthline.llm.line_dedup import Overlap, common_blocks, dedup_lines, drop_repeated_blocks, patience_matches
+from hearthline.llm.line_dedup import common_blocks, dedup_lines, drop_repeated_blocks, patience_matches
 from tests.llm.corpora import AWKWARD_ROWS, in_order, numbered, prose
 from tests.support import frame, rows
 
@@ -44,8 +44,8 @@ def test_later_documents_lose_their_aligned_blocks(spark, large_table_plans):
     cases = [
         (text("a", "b", "", "notice", "c"), text("a", "b", "", "notice", "c")),
         (text("d", "b", "", "notice", "e"), text("d", "e")),
-        (text("f", "notice"), text("f", "notice")),
-        (text("notice", "g") + "\nShort.", text("notice", "g") + "\nShort."),
+        (text("f", "notice"), text("f")),
+        (text("notice", "g") + "\nShort.", text("g") + "\nShort."),
         (f"Short.\n  {line('a')}\r\n{text('h', 'e')}", f"Short.\n{line('h')}"),
         (text("f", "notice"), ""),
         ("tiny", "tiny"),
@@ -53,7 +53,7 @@ def test_later_documents_lose_their_aligned_blocks(spark, large_table_plans):
         (f"{line(0)}\n{passage}", f"{line(0)}\n{passage}"),
         *((f"{passage}\n{line(number)}", line(number)) for number in range(1, 30)),
     ]
-    found = dedup_lines(numbered(spark, [given for given, _ in cases]), Overlap(rare_in=3)).orderBy("doc_id").collect()
+    found = dedup_lines(numbered(spark, [given for given, _ in cases])).orderBy("doc_id").collect()
     assert [row.text for row in found] == [expected for _, expected in cases]
     assert (found[1].removed_lines, found[1].n_removed_lines) == ([(1, 4)], 3)
 
@@ -65,7 +65,7 @@ def test_a_passage_of_short_lines_goes_however_often_it_was_copied(spark):
     given.append(f"{line('quoting')}\n{couplet}")
     found = rows(dedup_lines(numbered(spark, given)).orderBy("doc_id"), "text")
     without_verse = [text(f"above {number}", f"below {number}") for number in range(1, 80)]
-    assert [kept for (kept,) in found] == [given[0], *without_verse, given[-1]]
+    assert [kept for (kept,) in found] == [given[0], *without_verse, line("quoting")]
 
 
 def test_blocks_go_in_any_order_and_as_often_as_they_were_pasted(spark):
@@ -82,6 +82,31 @@ def test_blocks_go_in_any_order_and_as_often_as_they_were_pasted(spark):
     assert dict(zip(cases, found[1::2])) == {name: kept for name, (_, _, kept) in cases.items()}
 
 
+def test_the_shortest_block_goes_however_many_texts_hold_it(spark):
+    given, expected = [], []
+    for holders in (50, 51, 300):
+        chars = prose(holders, 60).replace(" ", "")
+        for block, goes in (chars[:50], True), (f"{chars[50:75]}\n{chars[75:100]}", True), (chars[100:149], False):
+            for number in range(holders):
+                own = line(f"own {len(given)}")
+                given.append(f"{own}\n{block}")
+                expected.append(own if goes and number else given[-1])
+    assert [kept for (kept,) in rows(dedup_lines(numbered(spark, given)).orderBy("doc_id"), "text")] == expected
+
+
+def test_the_filled_lines_that_go_are_those_of_any_block_of_any_earlier_text(spark, either_plan):
+    rng = random.Random(5)
+    pool = ["", *(letter * rng.choice([4, 12, 20, 30, 49, 50, 80]) for letter in "abcdefghijklmn")]
+    given = [rng.choices(pool, k=rng.choice([2, 5, 12, 40])) for _ in range(200)]
+    found = dedup_lines(numbered(spark, ["\n".join(lines) for lines in given])).orderBy("doc_id")
+    seen = set()
+    for lines, (kept,) in zip(given, rows(found, "text"), strict=True):
+        runs = {range(start, stop): tuple(lines[start:stop]) for stop in range(len(lines) + 1) for start in range(stop)}
+        gone = {place for places, run in runs.items() if run in seen for place in places}
+        assert kept.split() == [each for place, each in enumerate(lines) if each and place not in gone]
+        seen.update(run for run in runs.values() if sum(map(len, run)) >= 50)
+
+
 def test_texts_without_a_filled_line_stay_as_they_are(spark):
     blank = [None, "", " \n\t\n"]
     assert rows(dedup_lines(numbered(spark, blank)).orderBy("doc_id"), "text") == [(each,) for each in blank]
