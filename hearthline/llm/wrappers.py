@@ -4,15 +4,19 @@ The first page shape is the wrapper, and each further one is aligned with it. To
 become a repeated group if they are another copy of their neighbours, and an optional one otherwise.
 """
 
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 
+import numpy as np
+
 SLOT, GROUP = "#", "()"
 MAX_GROUP_TERMS = 4
 
-# Longer sequences are not aligned in quadratic time, but generalized to a repeated group of optional terms.
-MAX_ALIGNED_TERMS = 128
+# In a long list, so many siblings of one kind are repeats without another shape to show it.
+LONG_LIST_TERMS = 128
+MIN_SERIAL_TERMS = 32
 
 
 @dataclass(eq=False, slots=True)
@@ -64,7 +68,7 @@ def _parse(shape: str, number: int) -> Term:
             stack.append(Term(token[1:], {number: []}))
         else:
             element = stack.pop()
-            element.repeated, element.children = token.endswith("+"), _bounded(element.children)
+            element.repeated, element.children = token.endswith("+"), _fold_series(element.children)
             stack[-1].children.append(element)
     return stack[0].children[0]
 
@@ -77,7 +81,7 @@ def _merge(ours: Term, theirs: Term) -> Term:
     ours.repeated |= theirs.repeated
     if ours.children:
         regrouped = _regroup(theirs.children, [term for term in ours.children if term.label == GROUP])
-        ours.children = _bounded(_fold_repeats(_align(ours.children, regrouped)))
+        ours.children = _fold_repeats(_align(ours.children, regrouped), lambda term: term.optional)
     return ours
 
 
@@ -85,20 +89,14 @@ def _align(ours: list[Term], theirs: list[Term]) -> list[Term]:
     """Merge the terms that the best order-keeping matching pairs, and make all others optional."""
     if len(ours) == len(theirs) and all(_key(left) == _key(right) for left, right in zip(ours, theirs)):
         return [_merge(left, right) for left, right in zip(ours, theirs)]
-    left_sides, right_sides = ([(_key(term), _contents(term)) for term in side] for side in (ours, theirs))
-    best = [[0.0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
-    for row in reversed(range(len(ours))):
-        for column in reversed(range(len(theirs))):
-            (left_key, left), (right_key, right) = left_sides[row], right_sides[column]
-            paired = best[row + 1][column + 1] + 0.1 + _likeness(left, right) ** 2 if left_key == right_key else 0
-            best[row][column] = max(paired, best[row + 1][column], best[row][column + 1])
-
+    skips = _best_skips(ours, theirs)
     merged, row, column = [], 0, 0
     while row < len(ours) or column < len(theirs):
-        if row < len(ours) and best[row][column] == best[row + 1][column]:
+        remaining = len(theirs) - column
+        if row < len(ours) and skips[row][0] >> remaining & 1:
             term, row = ours[row], row + 1
             term.optional = True
-        elif best[row][column] == best[row][column + 1]:
+        elif row == len(ours) or skips[row][1] >> remaining & 1:
             term, column = theirs[column], column + 1
             term.optional = True
         else:
@@ -107,17 +105,54 @@ def _align(ours: list[Term], theirs: list[Term]) -> list[Term]:
     return merged
 
 
-def _fold_repeats(terms: list[Term]) -> list[Term]:
-    """Where an optional run of terms is a copy of the run next to it, make one repeated group of the two."""
+def _best_skips(ours: list[Term], theirs: list[Term]) -> list[tuple[int, int]]:
+    """For each of our terms, where a best matching can leave it out, and where it can leave out their next term.
+
+    Bit n of either number holds for the last n of their terms, so a long alignment keeps two bits for each pair.
+    """
+    places = defaultdict(lambda: defaultdict(list))
+    for place, term in enumerate(reversed(theirs)):
+        places[_key(term)][_contents(term)].append(place)
+    kinds = {key: [(right, np.array(some)) for right, some in each.items()] for key, each in places.items()}
+    best, skips = np.zeros(len(theirs) + 1), []
+    for term in reversed(ours):
+        if _key(term) not in kinds:
+            skips.append((~0, 0))
+            continue
+        below, best, left = best, best.copy(), _contents(term)
+        for right, some in kinds[_key(term)]:
+            best[some + 1] = below[some] + 0.1 + _likeness(left, right) ** 2
+        best = np.maximum.accumulate(np.maximum(best, below))
+        skips.append((_as_bits(best == below), _as_bits(best[1:] == best[:-1]) << 1))
+    return skips[::-1]
+
+
+def _as_bits(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+
+def _fold_series(terms: list[Term]) -> list[Term]:
+    """Fold the runs of the terms that a long list holds many times. All others keep their place and label."""
+    if len(terms) <= LONG_LIST_TERMS:
+        return terms
+    kinds = [(term.label, term.is_anonymous and _contents(term)) for term in terms]
+    counts = Counter(kinds)
+    serial = {term for term, kind in zip(terms, kinds) if counts[kind] >= MIN_SERIAL_TERMS}
+    return _fold_repeats(terms, lambda term: term in serial)
+
+
+def _fold_repeats(terms: list[Term], is_extra: Callable[[Term], bool]) -> list[Term]:
+    """Where a run of extra terms is a copy of the run next to it, make one repeated group of the two."""
     for size in range(1, MAX_GROUP_TERMS + 1):
         start = 0
         while start < len(terms):
             first, middle = _run(terms, start, size)
             second, stop = _run(terms, middle, size)
-            optional = [all(term.optional for term in run) for run in (terms[start:middle], terms[middle:stop])]
-            if len(first) == len(second) == size and any(optional) and all(map(_alike, first, second)):
+            extra = any(all(map(is_extra, run)) for run in (terms[start:middle], terms[middle:stop]))
+            if len(first) == len(second) == size and extra and all(map(_alike, first, second)):
+                optional = all(term.optional for term in terms[start:stop])
                 body = [_merge(left, right) for left, right in zip(first, second)]
-                terms[start:stop] = [_repeat(body, all(optional))]
+                terms[start:stop] = [_repeat(body, optional)]
                 start = max(start - size, 0)
             else:
                 start += 1
@@ -133,27 +168,14 @@ def _run(terms: list[Term], start: int, size: int) -> tuple[list[Term], int]:
 
 def _regroup(terms: list[Term], groups: list[Term]) -> list[Term]:
     """Enclose the runs of terms that spell out a known group, so that they can be aligned with it."""
-    for group in groups:
-        keys = [_key(term) for term in group.children]
+    for keys in dict.fromkeys(tuple(map(_key, group.children)) for group in groups):
         for start in range(len(terms)):
-            if [_key(term) for term in terms[start : start + len(keys)]] == keys:
+            if tuple(map(_key, terms[start : start + len(keys)])) == keys:
                 run = terms[start : start + len(keys)]
                 terms[start : start + len(keys)] = [_repeat(run, all(term.optional for term in run))]
     return terms
 
 
-def _bounded(terms: list[Term]) -> list[Term]:
-    if len(terms) <= MAX_ALIGNED_TERMS:
-        return terms
-    kinds: dict[str, Term] = {}
-    for term in [inner for term in terms for inner in (term.children if term.label == GROUP else [term])]:
-        if len(kinds) >= MAX_ALIGNED_TERMS // 2 and _key(term) not in kinds:
-            term.label = term.tag
-        term.optional = True
-        kinds[_key(term)] = _merge(kinds[_key(term)], term) if _key(term) in kinds else term
-    return [Term(GROUP, _shapes_of(kinds.values()), [kinds[key] for key in sorted(kinds)], repeated=True)]
-
-
 def _repeat(body: list[Term], optional: bool) -> Term:
     shapes = _shapes_of(body)
     for term in body:
@@ -171,11 +193,11 @@ def _key(term: Term) -> str:
     return f"({' '.join(map(_key, term.children))})" if term.label == GROUP else term.label
 
 
-def _contents(term: Term) -> set[tuple[str, str]]:
-    return {(inner.label, child.label) for inner in (term, *term.descendants()) for child in inner.children}
+def _contents(term: Term) -> frozenset[tuple[str, str]]:
+    return frozenset((inner.label, child.label) for inner in (term, *term.descendants()) for child in inner.children)
 
 
-def _likeness(left: set, right: set) -> float:
+def _likeness(left: frozenset, right: frozenset) -> float:
     return len(left & right) / len(left | right) if left else 1.0
 
 

@@ -106,6 +106,27 @@ def test_articles_come_out_of_many_templates(spark, monkeypatch, large_table_pla
     assert [host for (host, _, article), (text,) in zip(made, found, strict=True) if text != article] == []
 
 
+def test_a_long_list_of_children_keeps_its_order_and_labels():
+    boxes = [f'<div class="box{number}">a</div>' for number in range(300)]
+    expected = [f"<div.box{number}>#</>" + "?" * (number == 150) for number in range(300)]
+    assert wrapper_of("".join(boxes), "".join(boxes[:150] + boxes[151:])) == f"<page>{' '.join(expected)}</>"
+
+
+def test_a_box_beside_the_text_stays_out_however_long_the_article_is(spark):
+    rng, given, expected = random.Random(3), [], []
+    for pairs in (20, 60, 70, 400):
+        for tags in (["h2"], ["h2", "h3", "h4", "pre", "blockquote"]):
+            for more in range(4):
+                blocks = [(tag, prose(rng.random(), 9)) for _ in range(pairs + more) for tag in (rng.choice(tags), "p")]
+                blocks.insert(0, ("h1", prose(rng.random(), 5)))
+                markup = "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)
+                teaser = f"<div><p>{prose(rng.random(), 15)}</p></div>"
+                given.append((len(given), f"https://site{pairs}-{len(tags)}.example/", markup + teaser))
+                expected.append("\n\n".join(text for _, text in blocks))
+    found = rows(extract_main_text(pages(spark, given)).orderBy("page_id"), "url", "text")
+    assert [url for (url, text), article in zip(found, expected, strict=True) if text != article] == []
+
+
 def test_awkward_pages(spark):
     long_blocks = [prose(number, 20) for number in range(3000)]
     long_page = "".join(f"<h2>{text}</h2>" if place % 2 else f"<p>{text}" for place, text in enumerate(long_blocks))
