@@ -99,24 +99,23 @@ def _typing_errors(uses: DataFrame) -> DataFrame:
 def _buyer_side_errors(uses: DataFrame) -> DataFrame:
     """Link a rare name without agents to a common one a slip away, if it is mostly used in that one's cities.
 
-    Names a slip apart become equal when each loses at most one character. Among those that do, every name
-    is compared with the most used one alone.
+    Names a slip apart become equal when each loses at most one character. Only those are compared, and their
+    number is bounded by length and alphabet. Of the common names whose cities fit, the most used one wins.
     """
     names = materialize(aggregate(uses, ["node"], uses="sum(uses)", has_agents="count(agent) > 0"))
     shortened = f"xxhash64(overlay(node PLACING '' FROM place FOR 1), {_digits('node')})"
     blocked = names.selectExpr(
         "*", f"explode(array_distinct(transform(sequence(1, length(node) + 1), place -> {shortened}))) AS block"
     )
-    most_used = {"usual": "min(struct(-uses, node)).node", "usual_uses": "max(uses)"}
-    blocks = materialize(aggregate(blocked, ["block"], names="count(*)", **most_used).where("names > 1"))
-    suspects = blocked.join(broadcast_if_small(blocks), "block").where(
-        f"NOT has_agents AND usual_uses >= {MIN_USUAL_RATIO} * uses AND length(usual) >= {MIN_USUAL_LENGTH}"
-    )
-    guesses = aggregate(suspects, ["node", "uses"], usual="min(struct(-usual_uses, usual)).usual")
+    common = blocked.where(f"uses >= {MIN_USUAL_RATIO} AND length(node) >= {MIN_USUAL_LENGTH}")
+    common = materialize(common.selectExpr("block", "node AS usual", "uses AS usual_uses"))
+    suspects = blocked.where("NOT has_agents").join(broadcast_if_small(common), "block")
+    pair = ["node", "uses", "usual", "usual_uses"]
+    guesses = suspects.where(f"usual_uses >= {MIN_USUAL_RATIO} * uses").select(*pair).distinct()
     cities = aggregate(uses, ["node", "city"], there="sum(uses)")
     shared = guesses.join(cities, "node").join(cities.selectExpr("node AS usual", "city"), ["usual", "city"])
-    support = aggregate(shared, ["node", "usual", "uses"], support="sum(there)")
-    return support.where("2 * support > uses").select("node", "usual")
+    supported = aggregate(shared, pair, support="sum(there)").where("2 * support > uses")
+    return aggregate(supported, ["node"], usual="min(struct(-usual_uses, usual)).usual")
 
 
 def _digits(name: str) -> str:

@@ -117,6 +117,22 @@ def test_a_rare_buyer_side_slip_merges_but_similar_real_firms_stay_apart(spark):
     assert all(name == merged for name, merged in brokerage.items())
 
 
+def test_a_buyer_side_slip_finds_its_firm_behind_busier_ones(spark):
+    # The firms and their misspellings are made up for the test.
+    bought = [
+        *[("Alder Realty", "Faraway")] * 30,
+        *[("Alden Realty", "Ashby")] * 10,
+        ("Aldex Realty", "Ashby"),
+        *[("Birch Homes", city) for city in ("Ashby", "Brook", "Cove")] * 5,
+        *[("Birca Homes", "Ashby"), ("Birce Homes", "Brook"), ("Birco Homes", "Cove")] * 20,
+        *[("Bircx Homes", city) for city in ("Ashby", "Brook", "Cove")],
+    ]
+    changes = [{"buyer_office_name": name, "city": city} for name, city in bought]
+    brokerage = dict(rows(identities.match_office_names(records(spark, changes)), "office_name", "brokerage_name"))
+    merged = {name: usual for name, usual in brokerage.items() if name != usual}
+    assert merged == {"Aldex Realty": "Alden Realty", "Bircx Homes": "Birch Homes"}
+
+
 def test_network_rank_agrees_with_dense_power_iteration(spark):
     chance = random.Random(7)
     deals = [(chance.randrange(12), chance.choice([3, 3, chance.randrange(2, 15)])) for _ in range(80)]
