@@ -2,6 +2,7 @@
 
 import itertools
 import uuid
+from collections.abc import Sequence
 
 import pyarrow.fs
 from pyspark.sql import DataFrame
@@ -19,15 +20,21 @@ _NAME_ON_DISK = f"""if(file_name RLIKE r'{_PLAIN_NAME}', file_name,
     '{ESCAPED_PREFIX}' || replace(replace(url_encode(file_name), '*', '%2A'), '.', '%2E'))"""
 
 
-def unpack_lines(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
-    """Write (file_name, line_no, line_text) as UTF-8 files, long ones in pieces written side by side."""
+def unpack_lines(
+    lines: DataFrame, folder: str, lines_per_piece: int | None = None, then_by: Sequence[str] = ()
+) -> None:
+    """Write (file_name, line_no, line_text) as UTF-8 files, long ones in pieces written side by side.
+
+    A run of lines may share the number of its first line. It is written in the order of the columns ``then_by``.
+    """
     piece = f"line_no div {lines_per_piece or _piece_size(lines)}"
-    chunks = lines.selectExpr(f"{_NAME_ON_DISK} AS file_name", "line_no", "line_text").selectExpr(
+    chunks = lines.selectExpr(f"{_NAME_ON_DISK} AS file_name", "line_no", "line_text", *then_by).selectExpr(
         f"if({piece} = 0, file_name, format_string('{PIECE_FORMAT}', file_name, {piece})) AS name",
         "line_no",
+        *then_by,
         r"binary(concat(line_text, '\n')) AS content",
     )
-    _write_files(chunks.repartition("name").sortWithinPartitions("name", "line_no"), folder)
+    _write_files(chunks.repartition("name").sortWithinPartitions("name", "line_no", *then_by), folder)
 
 
 def _piece_size(lines: DataFrame) -> int:

@@ -32,7 +32,8 @@ ESCAPED_PREFIX = "escaped-"
 _NAME_ON_DISK = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 _WHOLE_NAME = f"regexp_replace({_NAME_ON_DISK}, r'{PIECE_SUFFIX}', '')"
 _UNESCAPED = f"try_url_decode(regexp_substr({_WHOLE_NAME}, '(?<=^{ESCAPED_PREFIX}).+'))"
-_FILE_NAME = f"coalesce({_UNESCAPED}, {_WHOLE_NAME})"
+_FILE_NAME = f"""if(contains(_metadata.file_name, '%') OR startswith(_metadata.file_name, '{ESCAPED_PREFIX}'),
+    coalesce({_UNESCAPED}, {_WHOLE_NAME}), regexp_replace(_metadata.file_name, r'{PIECE_SUFFIX}', ''))"""
 _BLOCK = ["file_name", "piece", "block_start"]
 
 _QUOTED = '"(?:[^"]|"")*'
@@ -82,10 +83,14 @@ class Feed:
         """Add ``dataset`` and ``status`` to anything that has a ``file_name``."""
         return with_columns(files, dataset=self.dataset, status=self.status)
 
+    def selects(self, dataset: Dataset | None = None) -> str:
+        """An expression for whether ``file_name`` is a file to load, of one dataset or of both."""
+        chosen = f"{self.status} = 'selected'"
+        return chosen if dataset is None else f"{chosen} AND {self.dataset} = '{dataset.name}'"
+
     def selected(self, rows: DataFrame, dataset: Dataset | None = None) -> DataFrame:
         """Keep the rows of the files to load, of one dataset or of both."""
-        chosen = rows.where(f"{self.status} = 'selected'")
-        return chosen if dataset is None else chosen.where(f"{self.dataset} = '{dataset.name}'")
+        return rows.where(self.selects(dataset))
 
 
 MONTHLY_FEED = Feed()
@@ -111,13 +116,17 @@ def stream_text_lines(spark: SparkSession, folder: str, feed: Feed = MONTHLY_FEE
 
 
 def _text_lines(text: DataFrame, feed: Feed, dataset: Dataset | None) -> DataFrame:
-    located = text.selectExpr(
+    """The decoded lines of the selected files, each with its file and block.
+
+    Spark works out the name again for every line. The lambda keeps it from doing so for every mention of it too.
+    """
+    selected = text.where(f"exists(array({_FILE_NAME}), file_name -> {feed.selects(dataset)})")
+    return selected.selectExpr(
         f"{_FILE_NAME} AS file_name",
         "_metadata.file_name AS piece",
         "_metadata.file_block_start AS block_start",
         f"decode(binary(value), {literal(feed.encoding)}) AS text",
     )
-    return feed.selected(located, dataset)
 
 
 def join_lines(text_lines: DataFrame) -> DataFrame:

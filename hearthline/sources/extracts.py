@@ -61,9 +61,9 @@ class Extracts:
 
     def fields(self) -> DataFrame:
         """(file_name, position, value) for every field that is not missing, positions counting from 1."""
-        texts = self._split(self._record_lines).selectExpr("file_name", "posexplode(fields) AS (offset, text)")
-        values = texts.selectExpr("file_name", "offset + 1 AS position", f"{null_if_missing('text')} AS value")
-        return values.where("value IS NOT NULL")
+        split = self._record_lines.selectExpr("file_name", f"explode({self._parsed_line()}) AS fields")
+        values = split.selectExpr("file_name", "posexplode(fields) AS (offset, value)")
+        return values.selectExpr("file_name", "offset + 1 AS position", "value").where("value IS NOT NULL")
 
     def last_lines(self) -> DataFrame:
         """(file_name, last_line) for every file that has a record."""
@@ -79,25 +79,27 @@ class Extracts:
         positions = f"transform({wanted}, name -> nullifzero(int(array_position(names, name)))) AS positions"
         layouts = broadcast_if_small(materialize(distinct.selectExpr("layout", positions)))
         files = broadcast_if_small(self.headers.select("file_name", "layout"))
-        split = self._split(self._record_lines.join(files, "file_name").join(layouts, "layout"))
-        texts = (null_if_missing(f"try_element_at(fields, positions[{offset}])") for offset in range(len(columns)))
-        return split.selectExpr("file_name", "line_no", *(f"{text} AS `{name}`" for text, name in zip(texts, columns)))
+        lines = self._record_lines.join(files, "file_name").join(layouts, "layout")
+        texts = (f"try_element_at(fields, positions[{offset}]) AS `{name}`" for offset, name in enumerate(columns))
+        # Picked in a projection instead, a wide record's fields make one method that is too long to be compiled.
+        record = f"transform({self._parsed_line()}, fields -> struct({', '.join(texts)}))"
+        return lines.selectExpr("file_name", "line_no", f"inline({record})")
 
     def known_records(self, *columns: str) -> DataFrame:
         """``records`` for some of the known fields, given by column name."""
         return self.records({column: KNOWN_COLUMNS[column] for column in columns})
 
-    def _split(self, lines: DataFrame) -> DataFrame:
-        """Parse each line into the array ``fields``.
+    def _parsed_line(self) -> str:
+        """An expression for an array of one element: the fields of ``line_text``, missing values as null.
 
-        It is a generator because the optimizer would copy a projection, and so the parsing, into filters.
+        It is for a generator, because the optimizer would copy a projection, and so the parsing, into filters.
         """
         slots = [f"field_{position}" for position in range(1, self._width + 1)]
         schema = ", ".join(f"{slot} string" for slot in slots)
         options = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in DIALECT.items())
         fields = f"array({', '.join(f'parsed.{slot}' for slot in slots)})"
-        once = f"transform(array(from_csv(line_text, '{schema}', map({options}))), parsed -> {fields})"
-        return lines.selectExpr("* EXCEPT (line_text)", f"explode({once}) AS fields")
+        values = f"transform({fields}, text -> {null_if_missing('text')})"
+        return f"transform(array(from_csv(line_text, '{schema}', map({options}))), parsed -> {values})"
 
 
 def loaded_table(extracts: Extracts) -> DataFrame:

@@ -14,10 +14,11 @@ from hearthline.plans.loading import combine_extracts
 from hearthline.schema import LISTINGS, SOLD
 from hearthline.sources.archive import unpack_files, unpack_lines
 from hearthline.sources.delivery import LEGACY_FEED, DeliveryError, Feed, list_files, read_lines
-from hearthline.sources.extracts import Extracts, loaded_table, name_columns
+from hearthline.sources.extracts import KNOWN_COLUMNS, Extracts, loaded_table, name_columns
 from tests.support import NAN, column, frame, recorded_plans, records, report, rows, sales, settings
 
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
+LONGEST_COMPILED_METHOD_BYTES = 8000
 
 
 @pytest.fixture
@@ -96,6 +97,36 @@ def test_loosely_quoted_blocks_read_like_the_csv_module_and_their_text_is_not_sh
     assert [list(record[1:]) for record in found] == list(csv.reader(io.StringIO(text)))[1:]
 
 
+def test_selecting_a_line_works_out_its_file_name_once(spark, delivery):
+    others = dict.fromkeys(["Sold1_filled.csv", "Listing1.csv", "notes.txt"], "La Cañada\n")
+    folder = delivery({"Sold+1.csv": "A\n", "Sold 2%.csv": "B\n", **others}, encoding="latin-1")
+    with recorded_plans() as plans:
+        lines = read_lines(spark, folder, dataset=SOLD)
+    assert sorted(rows(lines)) == [("Sold 2%.csv", 0, "B"), ("Sold+1.csv", 0, "A")]
+    steps = next(plan for plan in plans if "FileScan text" in plan).splitlines()
+    naming, selecting = (next(step for step in steps if f"+- {kind} " in step) for kind in ("Project", "Filter"))
+    assert selecting.count("regexp_replace") == naming.count("regexp_replace") > 0
+
+
+@pytest.mark.parametrize("further_fields", [0, 50])
+def test_wide_records_are_parsed_by_code_short_enough_to_be_compiled(spark, further_fields):
+    headers = [*KNOWN_COLUMNS.values(), *(f"Further{number}" for number in range(further_fields))]
+    values = tuple(str(number) for number in range(len(headers)))
+    lines = [("Sold1.csv", number, ",".join(fields)) for number, fields in enumerate([headers, values])]
+    with settings(spark, {"spark.sql.codegen.hugeMethodLimit": "65535"}):
+        extracts = Extracts(frame(spark, LINE_SCHEMA, lines))
+        parsed = extracts.records(extracts.columns)
+        assert rows(parsed) == [("Sold1.csv", 1, *values)]
+        stages = parsed._jdf.queryExecution().debug().codegenToSeq()
+    longest = max(stages.apply(index)._3().maxMethodCodeSize() for index in range(stages.size()))
+    assert 0 < longest <= LONGEST_COMPILED_METHOD_BYTES
+
+
+def test_records_without_any_wanted_field_keep_their_place(spark):
+    extracts = Extracts(frame(spark, LINE_SCHEMA, [("Sold1.csv", 0, "A"), ("Sold1.csv", 1, "1")]))
+    assert rows(extracts.records({})) == [("Sold1.csv", 1)]
+
+
 def test_a_file_that_ends_inside_quotes_is_refused(spark, delivery):
     with pytest.raises(DeliveryError, match="Sold2.csv ends inside a quoted field"):
         read_lines(spark, delivery({"Sold1.csv": "A\n1\n", "Sold2.csv": 'A\n"cut off\n'}))
@@ -163,6 +194,13 @@ def test_lines_unpacked_in_pieces_read_back_unchanged(spark, tmp_path):
     assert list_files(spark, str(folder)).count() == 2
 
 
+def test_lines_that_share_a_number_are_unpacked_in_the_given_order(spark, tmp_path):
+    lines = [("Sold1.csv", place // 4 * 4, str(place), place) for place in reversed(range(25))]
+    table = frame(spark, f"{LINE_SCHEMA}, place int", lines).repartition(3)
+    unpack_lines(table, str(tmp_path), lines_per_piece=10, then_by=["place"])
+    assert sorted(rows(read_lines(spark, str(tmp_path)))) == [("Sold1.csv", place, str(place)) for place in range(25)]
+
+
 def test_any_archived_name_stays_in_the_folder_and_reads_back(spark, tmp_path):
     names = ["../Sold1.csv", "old/notes.txt", "Sold 12:30*é.csv", "_Sold.csv", "..", "escaped-a", "a.piece000001"]
     folder = tmp_path / "delivery"
